@@ -1,46 +1,112 @@
-"""Aggregates over a series' last rows. A span includes the current row and is shorter at the start."""
+"""Statistics over a series' last rows. A span includes the current row and is shorter at the start.
+
+Spark walks a sliding frame anew for every row and statistic, so a 252-row maximum costs 252 steps per
+row. Here a span is tiled by a few blocks, each of these by a few smaller ones, and so on down to single
+rows. A block's summary is computed once and fetched by ``lag`` wherever a span needs it, which takes a
+number of steps that is logarithmic in the span.
+
+Unlike differences of running totals, a result depends only on the rows in its span. An outlier costs
+later rows no precision, and recomputing a part of the history gives the same bits.
+"""
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+
+from barloom.functions.columns import quote
+
+# A block is tiled by at most this many smaller ones. Three levels then cover a year of trading days.
+FAN_IN = 7
+
+
+class Series(NamedTuple):
+    """The columns that tell series apart, and those that put a series' rows in a strict order."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def window(self) -> WindowSpec:
+        """The series as a window specification."""
+        return Window.partitionBy(*map(quote, self.keys)).orderBy(*map(quote, self.order))
+
+    def over(self) -> str:
+        """The series as a SQL ``OVER`` clause."""
+        keys, order = (", ".join(map(quote, names)) for names in self)
+        return f"OVER (PARTITION BY {keys} ORDER BY {order})"
+
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+class Span(NamedTuple):
+    """The 'sum', 'mean', 'max' or sample 'stddev' of the last ``rows`` values of a column without nulls."""
 
-from barloom.functions.columns import ColumnLike
+    statistic: str
+    column: str
+    rows: int
 
 
-def last_rows(series: WindowSpec, n: int) -> WindowSpec:
-    """The frame of the current row and the ``n - 1`` before it."""
-    if n < 1:
-        raise ValueError("a span has at least one row")
-    return series.rowsBetween(1 - n, Window.currentRow)
+def with_rolling(rows: DataFrame, series: Series, spans: Mapping[str, Span]) -> DataFrame:
+    """Add one double column per span. All share one shuffle, one sort and their common blocks."""
+    blocks = _Blocks(series.over())
+    results = [f"{blocks.statistic(span)} AS {quote(name)}" for name, span in spans.items()]
+    working = rows
+    for step in sorted(blocks.steps):
+        working = working.selectExpr("*", *(f"{sql} AS {name}" for sql, name in blocks.steps[step].items()))
+    return working.selectExpr(*map(quote, rows.columns), *results)
 
 
-def rolling_mean(value: ColumnLike, series: WindowSpec, n: int) -> Column:
-    """The mean of the last ``n`` values."""
-    return F.avg(value).over(last_rows(series, n))
+class _Blocks:
+    """Collects the helper columns that some spans need, grouped into selects that build on each other."""
 
+    def __init__(self, over: str) -> None:
+        self.over = over
+        self.steps: dict[int, dict[str, str]] = defaultdict(dict)
 
-def rolling_sum(value: ColumnLike, series: WindowSpec, n: int) -> Column:
-    """The sum of the last ``n`` values."""
-    return F.sum(value).over(last_rows(series, n))
+    def statistic(self, span: Span) -> str:
+        statistic, column, n = span
+        if n < 1:
+            raise ValueError("a span has at least one row")
+        if statistic in ("sum", "max"):
+            return self._summary(statistic, column, n)
+        if statistic == "mean":
+            return f"{self._summary('sum', column, n)} / {self._count(0, n)}"
+        if statistic == "stddev":
+            return f"sqrt(try_divide({self._summary('scatter', column, n)}, {self._count(0, n)} - 1))"
+        raise ValueError(f"unknown statistic {statistic!r}")
 
+    def _helper(self, step: int, sql: str) -> str:
+        return self.steps[step].setdefault(sql, f"_rolling_{step}_{len(self.steps[step])}")
 
-def rolling_stddev(value: ColumnLike, series: WindowSpec, n: int) -> Column:
-    """The sample standard deviation of the last ``n`` values; null for a single one."""
-    return F.stddev_samp(value).over(last_rows(series, n))
+    def _count(self, offset: int, size: int) -> str:
+        """How many rows the series has in the block of that size which ends ``offset`` rows back."""
+        row_number = self._helper(0, f"row_number() {self.over}")
+        return f"least(greatest({row_number} - {offset}, 0), {size})" if offset else f"least({row_number}, {size})"
 
+    def _summary(self, kind: str, column: str, n: int) -> str:
+        """The 'sum', 'max' or 'scatter' (the sum of squared deviations) of the last ``n`` values."""
+        if n == 1:
+            return "0D" if kind == "scatter" else f"double({quote(column)})"
+        level = next(level for level in range(1, n) if n <= FAN_IN**level)
+        width = FAN_IN ** (level - 1)
+        tiles = [(offset, min(width, n - offset)) for offset in range(0, n, width)]
 
-def with_rolling_max(rows: DataFrame, name: str, value: ColumnLike, series: WindowSpec, n: int) -> DataFrame:
-    """Add the largest of the last ``n`` values as the column ``name``.
+        def fetched(kind: str, offset: int, size: int) -> str:
+            summary, absent = self._summary(kind, column, size), "NULL" if kind == "max" else "0D"
+            if offset == 0 or summary == absent:
+                return summary
+            if size == 1:
+                # Single values are fetched once for all kinds of summary.
+                return f"coalesce({self._helper(2 * level - 1, f'lag({summary}, {offset}) {self.over}')}, {absent})"
+            return self._helper(2 * level - 1, f"lag({summary}, {offset}, {absent}) {self.over}")
 
-    Spark walks a sliding frame anew for every row. Taking the maximum of a short block and then the
-    greatest of the blocks that tile the span cuts the work per row from n to a few times sqrt(n).
-    """
-    block = min(n, 2 * math.isqrt(n))
-    blocks = rows.withColumn(name, F.max(value).over(last_rows(series, block)))
-    if block == n:
-        return blocks
-    earlier = [F.lag(name, offset).over(series) for offset in (*range(block, n - block, block), n - block)]
-    return blocks.withColumn(name, F.greatest(name, *earlier))
+        parts = [fetched(kind, *tile) for tile in tiles]
+        if kind == "scatter":
+            # The scatter of a whole is that within its blocks plus that of their means around its own.
+            sums = [fetched("sum", *tile) for tile in tiles]
+            mean = f"({' + '.join(sums)}) / {self._count(0, n)}"
+            for total, tile in zip(sums, tiles):
+                count = self._count(*tile)
+                parts.append(f"pow({total} - {count} * ({mean}), 2) / greatest({count}, 1)")
+        return self._helper(2 * level, f"greatest({', '.join(parts)})" if kind == "max" else " + ".join(parts))

@@ -1,46 +1,126 @@
-"""Aggregates over a series' last rows. A span includes the current row and is shorter at the start."""
+"""Statistics over a series' last rows. A span includes the current row and is shorter at the start.
+
+Spark walks a sliding frame anew for every row and statistic, so a 252-row maximum costs 252 steps per
+row. Here a span is tiled by a few blocks, each of these by a few smaller ones, and so on down to single
+rows. A block is summarised once and fetched by ``lag`` wherever a span needs it::
+
+    sum_7  = x + lag(x, 1) + ... + lag(x, 6)
+    sum_20 = sum_7 + lag(sum_7, 7) + lag(sum_6, 14)
+
+Unlike a difference of running totals, a result depends only on the rows in its span. An outlier costs
+later rows no precision, and recomputing a part of the history gives the same bits.
+"""
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import ColumnLike
+from barloom.functions.columns import quote
+
+# A block is tiled by at most this many smaller ones. Three levels then cover a year of trading days.
+FAN_IN = 7
+
+
+class Span(NamedTuple):
+    """The 'sum', 'mean', 'max' or sample 'stddev' of the last ``rows`` values of a column without nulls."""
+
+    statistic: str
+    column: str
+    rows: int
+
+
+def with_rolling(rows: DataFrame, series: WindowSpec, spans: Mapping[str, Span]) -> DataFrame:
+    """Add one double column per span. All share one shuffle, one sort and their common blocks."""
+    blocks = _Blocks()
+    results = [f"{blocks.statistic(span)} AS {quote(name)}" for name, span in spans.items()]
+    working = rows
+    for level in sorted(blocks.fetches):
+        fetched = [F.expr(call).over(series).alias(name) for call, name in blocks.fetches[level].items()]
+        combined = [f"{sql} AS {name}" for sql, name in blocks.summaries[level].items()]
+        working = working.select("*", *fetched).selectExpr("*", *combined)
+    return working.selectExpr(*map(quote, rows.columns), *results)
+
+
+def _tiles(n: int) -> tuple[int, list[tuple[int, int]]]:
+    """The level of a block of ``n`` rows, and how far back each of its tiles ends and how long it is."""
+    level, width = 0, 1
+    while width * FAN_IN < n:
+        level, width = level + 1, width * FAN_IN
+    return level, [(back, min(width, n - back)) for back in range(0, n, width)]
 
 
-def last_rows(series: WindowSpec, n: int) -> WindowSpec:
-    """The frame of the current row and the ``n - 1`` before it."""
-    if n < 1:
-        raise ValueError("a span has at least one row")
-    return series.rowsBetween(1 - n, Window.currentRow)
+class _Blocks:
+    """The helper columns that some spans need, by level. Each method returns SQL over these columns."""
 
+    def __init__(self) -> None:
+        self.fetches: dict[int, dict[str, str]] = defaultdict(dict, {0: {"row_number()": "_row"}})
+        self.summaries: dict[int, dict[str, str]] = defaultdict(dict)
 
-def rolling_mean(value: ColumnLike, series: WindowSpec, n: int) -> Column:
-    """The mean of the last ``n`` values."""
-    return F.avg(value).over(last_rows(series, n))
+    def statistic(self, span: Span) -> str:
+        value, n = f"double({quote(span.column)})", span.rows
+        if n < 1:
+            raise ValueError("a span has at least one row")
+        count = f"least(_row, {n})"
+        match span.statistic:
+            case "sum":
+                return self._sum(value, n)
+            case "mean":
+                return f"{self._sum(value, n)} / {count}"
+            case "max":
+                return self._max(value, n)
+            case "stddev":
+                gaps, squares = self._deviations(value, n)
+                return f"sqrt(try_divide({squares} - {gaps} * {gaps} / {count}, {count} - 1))"
+        raise ValueError(f"unknown statistic {span.statistic!r}")
 
+    def _sum(self, value: str, n: int) -> str:
+        if n == 1:
+            return value
+        level, tiles = _tiles(n)
+        parts = [self._earlier(level, self._sum(value, size), back) for back, size in tiles]
+        return self._total(level, parts)
 
-def rolling_sum(value: ColumnLike, series: WindowSpec, n: int) -> Column:
-    """The sum of the last ``n`` values."""
-    return F.sum(value).over(last_rows(series, n))
+    def _max(self, value: str, n: int) -> str:
+        if n == 1:
+            return value
+        level, tiles = _tiles(n)
+        parts = [self._earlier(level, self._max(value, size), back) for back, size in tiles]
+        return self._summary(level, f"greatest({', '.join(parts)})")
 
+    def _deviations(self, value: str, n: int) -> tuple[str, str]:
+        """The sum and the sum of squares of a block's differences from its newest value.
 
-def rolling_stddev(value: ColumnLike, series: WindowSpec, n: int) -> Column:
-    """The sample standard deviation of the last ``n`` values; null for a single one."""
-    return F.stddev_samp(value).over(last_rows(series, n))
+        Measured from a value inside the block, they stay small, and are exactly 0 for a flat series.
+        """
+        if n == 1:
+            return "0D", "0D"
+        level, tiles = _tiles(n)
+        gaps, squares = [], []
+        for back, size in tiles:
+            step = f"({self._earlier(level, value, back)} - {value})"
+            if size == 1:
+                gaps.append(step)
+                squares.append(f"pow({step}, 2)")
+            else:
+                count = f"least(_row - {back}, {size})"
+                gap, square = (self._earlier(level, own, back) for own in self._deviations(value, size))
+                gaps.append(f"{gap} + {count} * {step}")
+                squares.append(f"{square} + {step} * (2 * {gap} + {count} * {step})")
+        return self._total(level, gaps), self._total(level, squares)
 
+    def _earlier(self, level: int, sql: str, back: int) -> str:
+        known = self.fetches[level]
+        return known.setdefault(f"lag({sql}, {back})", f"_lag_{level}_{len(known)}") if back else sql
 
-def with_rolling_max(rows: DataFrame, name: str, value: ColumnLike, series: WindowSpec, n: int) -> DataFrame:
-    """Add the largest of the last ``n`` values as the column ``name``.
+    def _total(self, level: int, parts: list[str]) -> str:
+        """The sum of the tiles' parts, which are null for tiles before the start of the series."""
+        return self._summary(level, " + ".join(f"coalesce({part}, 0D)" for part in parts))
 
-    Spark walks a sliding frame anew for every row. Taking the maximum of a short block and then the
-    greatest of the blocks that tile the span cuts the work per row from n to a few times sqrt(n).
-    """
-    block = min(n, 2 * math.isqrt(n))
-    blocks = rows.withColumn(name, F.max(value).over(last_rows(series, block)))
-    if block == n:
-        return blocks
-    earlier = [F.lag(name, offset).over(series) for offset in (*range(block, n - block, block), n - block)]
-    return blocks.withColumn(name, F.greatest(name, *earlier))
+    def _summary(self, level: int, sql: str) -> str:
+        known = self.summaries[level]
+        return known.setdefault(sql, f"_block_{level}_{len(known)}")

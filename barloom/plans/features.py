@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.sizing import broadcast_within, measure
-from barloom.plans.indicators import ticker_indicators, volume_ratio
+from barloom.plans.indicators import ticker_indicators
 from barloom.plans.marts import BAR_KEY, daily_bars, macro_by_date, ticker_sectors
 from barloom.plans.staging import stg_macro, stg_prices
 from barloom.session import concurrently
@@ -49,7 +49,7 @@ def ticker_features(bars: DataFrame, companies: DataFrame) -> DataFrame:
     The sector is joined after the windows, when the rows are already partitioned and sorted by ticker.
     """
     return (
-        ticker_indicators(bars.select(*BAR_KEY, "close", volume_ratio().alias("volume_ratio")))
+        ticker_indicators(bars.select(*BAR_KEY, *FEATURE_MEASURES))
         .join(ticker_sectors(companies), "ticker", "left")
         .withColumnsRenamed({"sector": "_sector", "return_5d": "_return_5d"})
     )
@@ -90,6 +90,5 @@ def price_features(bars: DataFrame, companies: DataFrame, macro: DataFrame) -> D
 
 def features_from_raw(raw_prices: DataFrame, raw_companies: DataFrame, raw_indicators: DataFrame) -> DataFrame:
     """:func:`price_features` in one plan from the raw tables, for when the marts aren't stored."""
-    prices = stg_prices(raw_prices)
-    rows = ticker_features(daily_bars(prices, FEATURE_MEASURES), raw_companies)
-    return with_market_features(rows, stg_macro(raw_indicators), sector_days_bytes(prices, raw_companies))
+    rows = ticker_features(daily_bars(stg_prices(raw_prices), FEATURE_MEASURES), raw_companies)
+    return with_market_features(rows, stg_macro(raw_indicators), sector_days_bytes(raw_prices, raw_companies))

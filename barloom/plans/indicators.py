@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import safe_divide
 from barloom.operators.long_series import over_chunks
 from barloom.operators.recurrence import Recurrence, exponential_average, with_recurrences
-from barloom.operators.rolling import rolling_mean, rolling_stddev, rolling_sum, with_rolling_max
+from barloom.operators.rolling import Span, with_rolling
 from barloom.plans.marts import BAR_KEY, log_return, ticker_history
 
 # The indicators' spans in bars, and the Bollinger bands' distance from the mean in standard deviations.
@@ -34,45 +34,44 @@ def _strength_index(gains: Column, losses: Column) -> Column:
     return F.when(losses == 0, 100.0).otherwise(100 * (gains / (gains + losses)))
 
 
-def volume_ratio() -> Column:
-    """A bar's volume over the mean of the last 20; null if nothing was traded in them."""
-    return safe_divide("volume", rolling_mean("volume", ticker_history(), VOLUME_SPAN))
+def _short_mean(column: str, span: int) -> Column:
+    """The mean of a few bars, for which a plain sliding frame is the cheapest way."""
+    return F.avg(column).over(ticker_history().rowsBetween(1 - span, Window.currentRow))
 
 
 def with_indicators(bars: DataFrame) -> DataFrame:
-    """Add every indicator of the close to each bar, a ticker's first included.
+    """Add every indicator to each bar, a ticker's first included. ``volume_ratio`` needs a volume column.
 
     All windows share one shuffle and one sort, and Spark drops those that no one selects. Two
     definitions are simpler than the textbook's: RSI and MACD use plain means, not smoothed ones
     (see :func:`smoothed_rsi` and :func:`exponential_macd`). Volatility is that of the price.
     """
-    history = ticker_history()
-    spans = bars.withColumns(
-        {
-            "return_1d": log_return(1),
-            "return_5d": log_return(5),
-            **_gain_and_loss(),
-            **{f"ma_{span}": rolling_mean("close", history, span) for span in MEAN_SPANS},
-            "volatility_20d": rolling_stddev("close", history, BAND_SPAN),
-            "macd": rolling_mean("close", history, MACD_FAST) - rolling_mean("close", history, MACD_SLOW),
-        }
-    )
-    stacked = with_rolling_max(spans, "high_52w", "close", history, YEAR_SPAN).withColumns(
-        {
-            "_gain": rolling_sum("_gain", history, RSI_SPAN),
-            "_loss": rolling_sum("_loss", history, RSI_SPAN),
-            "macd_signal": rolling_mean("macd", history, MACD_SIGNAL),
-        }
-    )
+    spans = {
+        **{f"ma_{span}": Span("mean", "close", span) for span in (*MEAN_SPANS, MACD_FAST, MACD_SLOW)},
+        "volatility_20d": Span("stddev", "close", BAND_SPAN),
+        "high_52w": Span("max", "close", YEAR_SPAN),
+        "_gains": Span("sum", "_gain", RSI_SPAN),
+        "_losses": Span("sum", "_loss", RSI_SPAN),
+    }
     middle, reach = F.col(f"ma_{BAND_SPAN}"), BAND_WIDTH * F.col("volatility_20d")
-    return stacked.withColumns(
-        {
-            "rsi_14": _strength_index(F.col("_gain"), F.col("_loss")),
-            "bb_upper": middle + reach,
-            "bb_lower": middle - reach,
-            "price_vs_52w_high": F.col("close") / F.col("high_52w"),
-        }
-    ).drop("_gain", "_loss")
+    derived = {
+        "rsi_14": _strength_index(F.col("_gains"), F.col("_losses")),
+        "bb_upper": middle + reach,
+        "bb_lower": middle - reach,
+        "macd": F.col(f"ma_{MACD_FAST}") - F.col(f"ma_{MACD_SLOW}"),
+        "price_vs_52w_high": F.col("close") / F.col("high_52w"),
+    }
+    if "volume" in bars.columns:
+        spans["_usual_volume"] = Span("mean", "volume", VOLUME_SPAN)
+        derived["volume_ratio"] = safe_divide("volume", "_usual_volume")
+
+    moves = bars.withColumns({"return_1d": log_return(1), "return_5d": log_return(5), **_gain_and_loss()})
+    return (
+        with_rolling(moves, ticker_history(), spans)
+        .withColumns(derived)
+        .withColumn("macd_signal", _short_mean("macd", MACD_SIGNAL))
+        .drop("_gain", "_loss", "_gains", "_losses", "_usual_volume")
+    )
 
 
 def ticker_indicators(bars: DataFrame) -> DataFrame:
@@ -104,7 +103,7 @@ def smoothed_rsi(closes: DataFrame) -> DataFrame:
     each next one.
     """
     moves = _with_bar_number(closes).withColumns(_gain_and_loss())
-    seeds = {f"{move}_seed": rolling_mean(move, ticker_history(), RSI_SPAN) for move in ("_gain", "_loss")}
+    seeds = {f"{move}_seed": _short_mean(move, RSI_SPAN) for move in ("_gain", "_loss")}
     seeded = moves.withColumns({**seeds, "_step": F.col("_step") - RSI_SPAN}).where(F.col("_step") >= 0)
 
     def average(move: str) -> Recurrence:
@@ -121,10 +120,13 @@ def long_series_indicators(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, chunk_rows: int | None = None
 ) -> DataFrame:
     """Rolling means, volatility and high of ``value`` for series of any length, such as tick data."""
+    spans = {
+        **{f"ma_{span}": Span("mean", value, span) for span in (20, 50)},
+        "volatility_20": Span("stddev", value, BAND_SPAN),
+        "high_252": Span("max", value, YEAR_SPAN),
+    }
 
     def add_indicators(chunks: DataFrame, series: WindowSpec) -> DataFrame:
-        means = {f"ma_{span}": rolling_mean(value, series, span) for span in (20, 50)}
-        chunks = chunks.withColumns({**means, "volatility_20": rolling_stddev(value, series, BAND_SPAN)})
-        return with_rolling_max(chunks, "high_252", value, series, YEAR_SPAN)
+        return with_rolling(chunks, series, spans)
 
     return over_chunks(rows, keys, order_by, add_indicators, preceding=LOOKBACK_BARS, chunk_rows=chunk_rows)

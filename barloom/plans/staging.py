@@ -35,16 +35,12 @@ def with_finite_prices(rows: DataFrame) -> DataFrame:
 
 def stg_prices(raw_prices: DataFrame) -> DataFrame:
     """The price rows with usable values and a valid date, under their normalised ticker."""
-    return (
-        raw_prices.where(has_usable_values())
-        .select(
-            normalize_ticker("ticker").alias("ticker"),
-            parse_day("date").alias("date"),
-            *(finite(F.col(name).cast("double")).alias(name) for name in ("open", "high", "low")),
-            F.col("close").cast("double"),
-            F.col("volume").cast("bigint"),
-        )
-        .where(F.col("date").isNotNull())
+    return raw_prices.where(has_usable_values() & parse_day("date").isNotNull()).select(
+        normalize_ticker("ticker").alias("ticker"),
+        F.col("date").try_cast("date").alias("date"),
+        *(finite(F.col(name).cast("double")).alias(name) for name in ("open", "high", "low")),
+        F.col("close").cast("double"),
+        F.col("volume").cast("bigint"),
     )
 
 

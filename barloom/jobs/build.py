@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -63,7 +64,7 @@ BUILD_STEPS = (
         ),
     ),
 )
-MODELS = tuple(model for step in BUILD_STEPS for model in step)
+MODELS = {model.name: model for step in BUILD_STEPS for model in step}
 
 
 class BuildError(RuntimeError):
@@ -84,14 +85,25 @@ def lineage(raw: Mapping[str, Table]) -> Properties:
     return {BUILT_FROM: {name: table.version_number() for name, table in raw.items()}, APPENDED_FROM: None}
 
 
-def build_models(warehouse: Warehouse, layers: Sequence[str] = ("staging", "mart", "features")) -> dict[str, DataFrame]:
-    """Build the models of the given layers, publish them to the session's SQL and return them by name.
+def _with_upstream(names: Iterable[str]) -> set[str]:
+    """The named models, and every model and raw table that they read, directly or not."""
+    names = set(names)
+    inputs = {read for name in names if name not in RAW_TABLES for read in MODELS[name].inputs}
+    return names | _with_upstream(inputs) if inputs else names
+
+
+def build_models(warehouse: Warehouse, select: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    """Build the models, publish them to the session's SQL and return them by name.
+
+    Args:
+        select: Build only these models and those that they read.
 
     Raises:
         SchemaError: A raw table lacks a declared column. Nothing has been built.
         BuildError: A model failed. All that don't depend on it have been built.
     """
-    raw = pinned_raw_tables(warehouse)
+    wanted = _with_upstream(select or MODELS)
+    raw = {name: table for name, table in pinned_raw_tables(warehouse).items() if name in wanted}
     relations = {name: require_declared_columns(table.read(), name) for name, table in raw.items()}
     failed: dict[str, Exception] = {}
     skipped: list[str] = []
@@ -112,21 +124,26 @@ def build_models(warehouse: Warehouse, layers: Sequence[str] = ("staging", "mart
             failed[model.name] = error
 
     for step in BUILD_STEPS:
-        concurrently(warehouse.spark, *(partial(build, model) for model in step if model.layer in layers))
+        concurrently(warehouse.spark, *(partial(build, model) for model in step if model.name in wanted))
     if failed or skipped:
         raise BuildError(failed, sorted(skipped)) from next(iter(failed.values()), None)
     return {name: rows for name, rows in relations.items() if name not in raw}
 
 
+def open_model(warehouse: Warehouse, name: str) -> DataFrame:
+    """Publish a model to this session's SQL: a table as it was last built, a view on the current raw rows."""
+    model = MODELS[name]
+    if model.kind == "table":
+        return publish_view(model.path, warehouse.read(model.path))
+    return publish_view(model.path, model.plan(*(warehouse.read(f"raw.{table}") for table in model.inputs)))
+
+
 def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Publish the models of an earlier build to this session's SQL and return them by name."""
+    """:func:`open_model` for every model whose data exists so far."""
     models = {}
-    for model in MODELS:
-        if model.kind == "view":
-            rows = model.plan(*(warehouse.read(f"raw.{name}") for name in model.inputs))
-        else:
-            rows = warehouse.read(model.path)
-        models[model.name] = publish_view(model.path, rows)
+    for name in MODELS:
+        with suppress(FileNotFoundError):
+            models[name] = open_model(warehouse, name)
     return models
 
 
@@ -140,7 +157,7 @@ def model_sizes(models: Mapping[str, DataFrame]) -> DataFrame:
                 F.lit(model.kind).alias("kind"),
                 F.count("*").alias("n_rows"),
             )
-            for model in MODELS
+            for model in MODELS.values()
             if model.name in models
         ]
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.dates import add_days
 from barloom.learning.examples import dated_from, settled_before
-from barloom.learning.registry import save_model
+from barloom.learning.registry import load_model, save_model
 from barloom.plans.marts import BAR_KEY
 from barloom.sources.warehouse import Warehouse
 
@@ -135,6 +135,11 @@ def train_direction_model(warehouse: Warehouse, examples: DataFrame, cutoff: dat
     return model
 
 
+def load_direction_model(warehouse: Warehouse) -> DirectionModel:
+    """The model that was saved last."""
+    return DirectionModel(**load_model(warehouse, MODEL_NAME)["model"])
+
+
 def predict_direction(examples: DataFrame, model: DirectionModel) -> DataFrame:
     """Each example's ``label``, 1 for a rise, and ``p_up``, the model's chance of that."""
     label = F.col("next_is_up").cast("int")

@@ -13,8 +13,8 @@ from barloom.plans.marts import BAR_KEY, ticker_history
 INPUTS = ("return_1d", "price_vs_ma_20", "price_vs_52w_high")
 
 
-def next_bar_examples(closes: DataFrame) -> DataFrame:
-    """Every bar between two others, with inputs known at its close and what the next bar did."""
+def _with_outcomes(closes: DataFrame) -> DataFrame:
+    """Every bar but a ticker's first, with inputs known at its close and what the next bar, if any, did."""
     close, next_close = F.col("close"), F.lead("close").over(ticker_history())
     outcomes = {
         "next_date": F.lead("date").over(ticker_history()),
@@ -24,11 +24,20 @@ def next_bar_examples(closes: DataFrame) -> DataFrame:
     return (
         ticker_indicators(closes)
         .withColumns({"price_vs_ma_20": close / F.col("ma_20"), **outcomes})
-        .where(F.col("next_date").isNotNull())
         .select(*BAR_KEY, *INPUTS, *outcomes)
     )
 
 
+def next_bar_examples(closes: DataFrame) -> DataFrame:
+    """Every bar between two others, with its inputs and what the next bar did."""
+    return _with_outcomes(closes).where(F.col("next_date").isNotNull())
+
+
+def newest_inputs(closes: DataFrame) -> DataFrame:
+    """The inputs of each ticker's newest bar, whose outcome is still to be forecast."""
+    return _with_outcomes(closes).where(F.col("next_date").isNull()).select(*BAR_KEY, *INPUTS)
+
+
 def settled_before(cutoff: date) -> Column:
     """Whether an example's outcome was known before ``cutoff``, so that it may be trained on."""
     return F.col("next_date") < cutoff.isoformat()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barloom.learning.examples import INPUTS, dated_from, settled_before
 from barloom.learning.least_squares import LinearModel, Moments
-from barloom.learning.registry import save_model
+from barloom.learning.registry import load_model, save_model
 from barloom.operators.generate import literal_table
 from barloom.plans.marts import BAR_KEY
 from barloom.sources.warehouse import Warehouse
@@ -45,6 +45,11 @@ def train_return_model(warehouse: Warehouse, examples: DataFrame, cutoff: date)
     return model
 
 
+def load_return_model(warehouse: Warehouse) -> LinearModel:
+    """The model that was saved last."""
+    return LinearModel(**load_model(warehouse, MODEL_NAME)["model"])
+
+
 def predict_returns(examples: DataFrame, model: LinearModel | None) -> DataFrame:
     """Each example's ``label`` and ``prediction``; the latter is null without a model."""
     prediction = model.prediction() if model else F.lit(None).cast("double")

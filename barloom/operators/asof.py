@@ -6,14 +6,18 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import named
+from barloom.functions.columns import named, quote
 from barloom.functions.dates import clock_seconds, wall_clock
+from barloom.operators.sizing import fits_broadcast, measure
+from barloom.operators.skew import SALT, salted
 
-MAX_SLOTS_PER_ROW = 64
-SLOTS_PER_ERA = 512
+# An era lasts this many times the greatest age, so that one history row in as many is needed in two eras.
+AGES_PER_ERA = 16
+# A broadcast history is indexed by time slots, of which this many make up the greatest age.
+SLOTS_PER_AGE = 16
 
 
 def asof_join(
@@ -23,7 +27,6 @@ def asof_join(
     request_time: str,
     history_time: str,
     max_age: timedelta,
-    spacing: timedelta = timedelta(days=1),
 ) -> DataFrame:
     """Give each request the newest history row of its key that is at most ``max_age`` old.
 
@@ -31,14 +34,7 @@ def asof_join(
     columns added, or nulls if nothing matches. Without keys, one history serves all requests. Of
     history rows with the same key and time, the greatest wins.
 
-    Each history row is valid until the next one or until it expires, and is copied into the time
-    slots that this span touches. Spans don't overlap, so a plain left join on key and slot finds at
-    most one row. The requests are never grouped or ranked: a hot key spreads over its slots, and
-    adaptive execution splits a slot that is still too large.
-
-    Args:
-        spacing: About how far apart a key's history rows are. It sets the slot width, and so
-            affects only speed.
+    Unlike a range join, this never pairs a request with more than one row, however long ``max_age`` is.
     """
     if max_age < timedelta(0):
         raise ValueError("max_age must not be negative")
@@ -46,44 +42,65 @@ def asof_join(
     if clashes := {name.lower() for name in added} & {name.lower() for name in requests.columns}:
         raise ValueError(f"both sides have the columns {sorted(clashes)}")
 
-    slot_seconds = max(1, math.ceil(max(spacing, max_age / MAX_SLOTS_PER_ROW).total_seconds()))
-    spans = _validity_spans(history, keys, history_time, max_age, slot_seconds * SLOTS_PER_ERA)
-    first_slot, last_slot, request_slot = (
-        F.floor(clock_seconds(named(name)) / slot_seconds) for name in ("_from", "_through", request_time)
+    asked = requests.withColumn("_time", wall_clock(named(request_time)))
+    known = history.where(" AND ".join(f"{quote(name)} IS NOT NULL" for name in (*keys, history_time))).select(
+        *map(named, keys), wall_clock(named(history_time)).alias("_time"), F.struct(*map(named, added)).alias("_row")
     )
-    slotted = spans.select(
-        *(named(key).alias(f"_key_{key}") for key in keys),
-        F.explode(F.sequence(first_slot, last_slot)).alias("_slot"),
-        "_from",
-        "_through",
-        *map(named, added),
+    if not keys and fits_broadcast(history.sparkSession, measure(history).bytes * (SLOTS_PER_AGE + 1)):
+        paired = _by_time_slot(asked, known, max_age)
+    else:
+        paired = _by_timeline(asked, known, keys, max_age)
+    is_fresh = wall_clock(F.col("_newest")[history_time]) + F.lit(max_age) >= F.col("_time")
+    return paired.withColumn("_newest", F.when(is_fresh, F.col("_newest"))).selectExpr(
+        *map(quote, requests.columns), "_newest.*"
     )
-    matches = [
-        *(named(key) == named(f"_key_{key}") for key in keys),
-        request_slot == F.col("_slot"),
-        wall_clock(named(request_time)).between(F.col("_from"), F.col("_through")),
-    ]
-    return requests.join(slotted, matches, "left").select(*map(named, [*requests.columns, *added]))
 
 
-def _validity_spans(
-    history: DataFrame, keys: Sequence[str], time: str, max_age: timedelta, era_seconds: int
-) -> DataFrame:
-    """Add ``_from`` and ``_through``, the first and last moment at which a row is its key's answer.
+def _periods(length: timedelta, *moments: Column) -> list[Column]:
+    """The number of the period that each moment falls in, when time is cut into periods of that length."""
+    return [F.floor(clock_seconds(moment) / max(1, math.ceil(length.total_seconds()))) for moment in moments]
+
 
-    A key's history is cut into eras, so no task sorts all of it. Only a successor within ``max_age``
-    shortens a span, so it is enough to show each era the rows that close behind its end.
+def _by_timeline(asked: DataFrame, known: DataFrame, keys: Sequence[str], max_age: timedelta) -> DataFrame:
+    """Sort requests and history into one timeline per key, and carry the newest history row forward.
+
+    That takes one shuffle. A timeline is cut into eras, each of which also gets the history rows that
+    are still fresh at its start. An era that is crowded with requests all the same is salted.
     """
-    start, age = F.col("_from"), F.lit(max_age)
-    seconds = clock_seconds(start)
-    own_era = F.floor(seconds / era_seconds)
-    earliest_era = F.floor((seconds - math.ceil(max_age.total_seconds())) / era_seconds)
-    tie_breaks = [named(name) for name in history.columns if name not in (*keys, time)]
-    timeline = Window.partitionBy(*map(named, keys), "_era").orderBy(start, *tie_breaks)
-    superseded = F.lead(start).over(timeline) - F.lit(timedelta.resolution)
+    time = F.col("_time")
+    own_era, last_era = _periods(AGES_PER_ERA * max_age, time, time + F.lit(max_age))
+    asked, known = salted(
+        asked.withColumn("_era", own_era),
+        known.withColumn("_era", F.explode(F.sequence(own_era, last_era))),
+        [*keys, "_era"],
+    )
+    so_far = (
+        Window.partitionBy(*map(named, keys), "_era", SALT)
+        .orderBy(time, F.asc_nulls_last("_row"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     return (
-        history.withColumn("_from", wall_clock(named(time)))
-        .withColumn("_era", F.explode(F.sequence(earliest_era, own_era)))
-        .withColumn("_through", F.least(start + age, superseded))
-        .where((F.col("_era") == own_era) & (F.col("_through") >= start))
+        asked.unionByName(known, allowMissingColumns=True)
+        .withColumn("_newest", F.last("_row", ignorenulls=True).over(so_far))
+        .where(F.col("_row").isNull())
+    )
+
+
+def _by_time_slot(asked: DataFrame, known: DataFrame, max_age: timedelta) -> DataFrame:
+    """Broadcast a small history without keys, so that the requests aren't shuffled at all.
+
+    Each row is listed under the time slots in which it can be the answer, with the time of its successor.
+    """
+    start, until, slot = F.col("_from"), F.col("_until"), F.col("_slot")
+    first_slot, last_slot, superseded_in, request_slot = _periods(
+        max_age / SLOTS_PER_AGE, start, start + F.lit(max_age), until, F.col("_time")
+    )
+    listed = (
+        known.withColumnRenamed("_time", "_from")
+        .withColumn("_slot", F.explode(F.sequence(first_slot, last_slot)))
+        .withColumn("_until", F.lead(start).over(Window.partitionBy(slot).orderBy(start, "_row")))
+        .where(until.isNull() | (superseded_in >= slot))
     )
+    is_newest = F.expr("_from <= _time AND (_time < _until OR _until IS NULL)")
+    paired = asked.join(F.broadcast(listed), [request_slot == slot, is_newest], "left")
+    return paired.withColumnRenamed("_row", "_newest")

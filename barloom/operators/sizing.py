@@ -1,42 +1,70 @@
-"""Broadcast joins that rest on a measured size instead of a guess."""
+"""Measured sizes, so that a broadcast rests on a fact instead of the planner's guess."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from barloom.functions.columns import named
+from barloom.functions.columns import quote
 from barloom.session import checkpointed
 
 BROADCAST_SETTING = "spark.barloom.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 << 20
+DEFAULT_BROADCAST_BYTES = 64 << 20
 BYTES_PER_FIELD = 16
 
 
 class Size(NamedTuple):
+    """How many rows a table has, and how many bytes they take in memory at most."""
+
     rows: int
     bytes: int
 
 
-def measure(rows: DataFrame) -> Size:
-    """Count the rows of a table of flat columns, and the bytes that they take in memory."""
-    width = F.lit(BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
+class Settled(NamedTuple):
+    """Checkpointed rows, with their size and the further aggregates that were taken on the way."""
+
+    rows: DataFrame
+    size: Size
+    observed: dict[str, Any]
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """The aggregate behind :attr:`Size.bytes`. A nested value counts as a field per character of its JSON."""
+    widths = [f"{BYTES_PER_FIELD * len(rows.columns)}L"]
     for field in rows.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"can't measure the nested column {field.name}")
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            width += F.coalesce(F.octet_length(named(field.name)), F.lit(0))
-    count, total = rows.agg(F.count("*"), F.sum(width)).first()
-    return Size(count, total or 0)
+        name = quote(field.name)
+        if isinstance(field.dataType, StringType | BinaryType):
+            widths.append(f"coalesce(octet_length({name}), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            widths.append(f"{BYTES_PER_FIELD}L * octet_length(to_json(array({name})))")
+    return F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
+
+
+def measure(rows: DataFrame) -> Size:
+    """Compute the size of a table."""
+    return Size(*rows.agg(F.count("*"), total_bytes(rows)).first())
+
+
+def settle(rows: DataFrame, **aggregates: Column) -> Settled:
+    """Compute ``rows`` once into the shared folder, and measure them in the same pass."""
+    observation = Observation()
+    metrics = {"_rows": F.count("*"), "_bytes": total_bytes(rows), **aggregates}
+    stored = checkpointed(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))
+    observed = dict(observation.get)
+    return Settled(stored, Size(observed.pop("_rows"), observed.pop("_bytes")), observed)
+
+
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether so many bytes may be sent to every executor."""
+    return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def broadcast_within(rows: DataFrame, at_most_bytes: int) -> DataFrame:
     """Mark ``rows`` for broadcast if their proven size allows it; otherwise the join shuffles them."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(rows) if at_most_bytes <= limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, at_most_bytes) else rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -45,5 +73,5 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     This is for the small result of a large computation. Adaptive execution would find out too, but
     only after it has shuffled the other side of the join.
     """
-    settled = checkpointed(rows)
-    return broadcast_within(settled, measure(settled).bytes)
+    settled = settle(rows)
+    return broadcast_within(settled.rows, settled.size.bytes)

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
+from barloom.operators.sizing import fits_broadcast, settle
+from barloom.operators.skew import lookup_join
 
 
 @dataclass(frozen=True)
@@ -30,15 +32,20 @@ class MergeRule:
     combine: Mapping[str, Callable[[Column, Column], Column]] = field(default_factory=dict)
 
 
-def upsert(target: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
+def upsert(target: DataFrame, changes: DataFrame, rule: MergeRule, changes_bytes: int | None = None) -> DataFrame:
     """Update every target row that has a change with its key, and insert the other changes.
 
     ``changes`` must have at most one row per key; the target may repeat keys. A column that only the
     changes have is added, and one that only the target has is kept, and null in inserted rows.
 
-    A left join and an anti join stand in for the usual full outer join, which Spark can neither
-    broadcast nor split at a hot key. With a small batch the target's rows aren't shuffled at all.
+    A left join and an anti join stand in for the usual full outer join, which can be neither broadcast
+    nor salted. With a small batch the target's rows aren't shuffled at all.
+
+    Args:
+        changes_bytes: The size of changes that are stored already. Without it they are checkpointed first.
     """
+    if changes_bytes is None:
+        changes, (_, changes_bytes), _ = settle(changes)
     keys = list(rule.keys)
     values = [name for name in changes.columns if name not in keys]
     updated = values if rule.update is None else rule.update
@@ -59,11 +66,16 @@ def upsert(target: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
 
     packed = changes.select(*map(named, keys), F.struct(*map(named, values)).alias("_incoming"))
     kept = (
-        target.join(packed, keys, "left")
+        lookup_join(target, packed, keys, "left", changes_bytes)
         .withColumn("_wins", wins)
         .select(*(merged(name).alias(name) for name in target.columns))
     )
-    inserted = changes.join(target.select(*map(named, keys)).distinct(), keys, "left_anti")
+    taken = target.select(*map(named, keys))
+    if fits_broadcast(target.sparkSession, changes_bytes):
+        taken = F.broadcast(taken.join(F.broadcast(changes), keys, "left_semi").distinct())
+    else:
+        taken = taken.distinct()
+    inserted = changes.join(taken, keys, "left_anti")
     return kept.unionByName(inserted, allowMissingColumns=True)
 
 

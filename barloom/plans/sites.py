@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.geo import UNITS_PER_MILE, haversine_distance
+from barloom.operators.skew import lookup_join
 
 
 def head_office_distances(sites: DataFrame) -> DataFrame:
@@ -25,4 +26,4 @@ def head_office_distances(sites: DataFrame) -> DataFrame:
         haversine_distance("lat", "lon", "head_lat", "head_lon", unit).alias(f"distance_{unit}")
         for unit in UNITS_PER_MILE
     ]
-    return placed.join(heads, "ticker").select("site_id", "head_site_id", *distances)
+    return lookup_join(placed, heads, ["ticker"], "inner").select("site_id", "head_site_id", *distances)

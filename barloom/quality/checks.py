@@ -19,6 +19,7 @@ from barloom.functions.columns import ColumnLike, named
 from barloom.functions.dates import shift, wall_clock
 from barloom.operators.generate import literal_table
 from barloom.operators.long_series import over_groups
+from barloom.operators.skew import lookup_join
 from barloom.operators.union import count_both, symmetric_difference
 from barloom.quality.rules import violations
 
@@ -101,9 +102,9 @@ def relationships(
     to_condition: ColumnLike = "true",
 ) -> DataFrame:
     """The rows whose non-null ``column`` is no ``field`` of the other table, each side filtered first."""
-    parents = other.where(to_condition).select(named(field).alias("_parent")).distinct()
+    parents = other.where(to_condition).select(named(field).alias(column)).distinct()
     children = rows.where(from_condition).where(named(column).isNotNull())
-    return children.join(parents, named(column) == F.col("_parent"), "left_anti")
+    return lookup_join(children, parents, [column], "left_anti")
 
 
 def cardinality_equality(

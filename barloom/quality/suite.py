@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.text import slugify_name
 from barloom.operators.generate import literal_table
 from barloom.plans.audits import close_jumps
 from barloom.quality import checks, rules
@@ -70,6 +71,8 @@ COMPARISONS = {
 # The warehouse layer in which failing rows are kept, one table per check.
 FAILURES_LAYER = "failures"
 
+BUNDLED_SUITES = ("models", "raw")
+
 REPORT_SCHEMA = (
     "name string, relation string, kind string, column string, n_failures bigint, status string, error string"
 )
@@ -116,7 +119,13 @@ class Check:
         for threshold in (self.warn_if, self.error_if):
             _meets(0, threshold)
         if not self.name:
-            object.__setattr__(self, "name", "_".join(filter(None, (self.relation, self.kind, self.column))))
+            parts = filter(None, (*self.relation.split("."), self.kind, self.column))
+            object.__setattr__(self, "name", slugify_name("_".join(parts)))
+
+    @property
+    def relations(self) -> list[str]:
+        """The names of the tables that the check reads."""
+        return [name for name in (self.relation, self.arguments.get("other")) if name]
 
     @property
     def column(self) -> str | None:
@@ -163,10 +172,15 @@ class SuiteReport:
 
     results: Sequence[CheckResult]
 
+    @property
+    def errors(self) -> list[str]:
+        """The names of the checks that ended in an error."""
+        return [result.check.name for result in self.results if result.status == "error"]
+
     @property
     def failed(self) -> bool:
         """Whether any check ended in an error. Warnings don't count."""
-        return any(result.status == "error" for result in self.results)
+        return bool(self.errors)
 
     def records(self) -> list[dict[str, Any]]:
         """One plain record per check."""
@@ -191,7 +205,7 @@ def parse_suite(text: str) -> list[Check]:
 
 
 def bundled_suite(name: str) -> list[Check]:
-    """A suite that comes with the package: 'models' or 'raw'."""
+    """One of the ``BUNDLED_SUITES``, which come with the package."""
     return parse_suite(resources.files(__package__).joinpath(f"{name}.toml").read_text(encoding="utf-8"))
 
 
@@ -203,6 +217,8 @@ def run_checks(
     Row rules on the same table share one scan. With ``keep_failures_in``, each check instead writes
     its rows to the table ``failures.<name>`` and is counted while it does.
     """
+    if not suite:
+        return SuiteReport([])
     names = [check.name for check in suite]
     if repeated := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"several checks are called {repeated}; give them names of their own")

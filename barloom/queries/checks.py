@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.union import union_relations
 from barloom.plans.audits import close_jumps
-from barloom.plans.staging import has_usable_values, with_finite_prices
+from barloom.plans.staging import has_usable_values, stg_companies, with_finite_prices
 from barloom.quality import checks, rules
 from barloom.quality.suite import FAILURES_LAYER, Check, bundled_suite, run_checks
 from barloom.queries.inputs import closes, staged_prices
@@ -45,6 +45,19 @@ def check_close_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_jumps(closes(spark, data_dir))
 
 
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw price rows without a ticker, a date or a close, once for each that they lack."""
+    required = ("ticker", "date", "close")
+    prices = read_input(spark, data_dir, "stock_prices")
+    missing = rules.violations(prices, {name: rules.is_null(name) for name in required}, "column_name")
+    return missing.select("column_name", *required)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers that several company rows share once their spelling is normalised."""
+    return checks.unique(stg_companies(read_input(spark, data_dir, "company_info")), "ticker")
+
+
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing venues that aren't among the known ones."""
     return checks.accepted_values(read_as_stored(spark, data_dir, "listing_periods"), "venue", VENUES)
@@ -123,6 +136,12 @@ def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.sequential_values(periods, "period_no", group_by=["ticker"])
 
 
+def check_sequential_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a ticker's prices resume after a whole calendar month or more without any."""
+    months = staged_prices(spark, data_dir).select("ticker", F.trunc("date", "month").alias("month"))
+    return checks.sequential_values(months.distinct(), "month", part="month", group_by=["ticker"])
+
+
 def check_recency(spark: SparkSession, data_dir: str, now: datetime = YEAR_END_EVENING) -> DataFrame:
     """Tickers without a delivery in the last 24 hours, and whether they are late by date alone too."""
     stage = read_input(spark, data_dir, "stock_prices_stage")

@@ -5,6 +5,15 @@ from barloom.queries.loads_sql import COMPANY_ANSWERS
 
 CHECK_CLOSE_JUMPS = jumps_in(BARS)
 
+CHECK_NOT_NULL = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, ticker, date, close FROM stock_prices WHERE {name} IS NULL"
+    for name in ("ticker", "date", "close")
+)
+
+CHECK_UNIQUE = """
+    SELECT upper(trim(ticker, ' ')) AS ticker, count(*) AS n_rows
+    FROM company_info WHERE ticker IS NOT NULL GROUP BY 1 HAVING n_rows > 1"""
+
 CHECK_ACCEPTED_VALUES = """
     SELECT venue, count(*) AS n_records FROM listing_periods
     WHERE venue NOT IN ('NORTHBOARD', 'HARBOUR', 'MERIDIAN', 'OPENFLOOR', 'GREY') GROUP BY venue"""
@@ -69,6 +78,11 @@ CHECK_SEQUENTIAL_VALUES = """
     SELECT ticker, period_no, lag(period_no) OVER (PARTITION BY ticker ORDER BY period_no) AS previous_period_no
     FROM listing_periods WHERE period_no IS NOT NULL QUALIFY period_no <> previous_period_no::BIGINT + 1"""
 
+CHECK_SEQUENTIAL_MONTHS = f"""
+    SELECT ticker, month, lag(month) OVER (PARTITION BY ticker ORDER BY month) AS previous_month
+    FROM (SELECT DISTINCT ticker, date_trunc('month', date)::DATE AS month FROM ({CLEAN_PRICES}))
+    QUALIFY date_diff('month', previous_month, month) > 1"""
+
 CHECK_RECENCY = """
     SELECT ticker, max(ingested_at) AS most_recent, TIMESTAMP '2024-12-30 21:00:00' AS threshold,
            most_recent::DATE < DATE '2024-12-30' AS fails_by_date

@@ -64,3 +64,17 @@ ONLINE_FEATURES = f"""
     FROM (SELECT DISTINCT ticker FROM entity_rows WHERE ticker IS NOT NULL) LEFT JOIN ({_LATEST}) USING (ticker)"""
 
 REFRESH_RESTATED_FEATURES = f"WITH stock_prices AS ({MERGE_STAGED_PRICES}) {PRICE_FEATURES}"
+
+_N_DIFFERING = " + ".join(
+    f"coalesce(abs(served.{name} - stored.{name}) > 1e-9, served.{name} IS DISTINCT FROM stored.{name})::INT"
+    for name in _SERVING
+)
+
+SERVING_SKEW_AUDIT = f"""
+    SELECT ticker,
+           CASE WHEN served.date IS NULL THEN 'missing' WHEN stored.date IS NULL THEN 'orphaned'
+                WHEN served.date <> stored.date THEN 'outdated' ELSE 'restated' END AS problem,
+           served.date AS served_date, stored.date AS stored_date, {_N_DIFFERING} AS n_differing
+    FROM ({_LATEST}) AS served
+    FULL JOIN (WITH stock_prices AS ({MERGE_STAGED_PRICES}) {_LATEST}) AS stored USING (ticker)
+    WHERE served.date IS DISTINCT FROM stored.date OR n_differing > 0"""

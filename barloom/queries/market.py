@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import is_finite
 from barloom.operators.profile import profile_columns
 from barloom.operators.sketches import distinct_counts, frequent_values
-from barloom.plans import audits, indicators, market, marts
+from barloom.plans import audits, deliveries, indicators, market, marts, revisions
 from barloom.queries.inputs import closes, staged_macro, staged_prices
+from barloom.sources.company_payloads import parse_company_payloads
+from barloom.sources.macro_payloads import observations, parse_macro_payloads
 from barloom.sources.schemas import read_as_stored, read_input
 
 
@@ -72,6 +74,24 @@ def price_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.restatement_audit(stage, read_input(spark, data_dir, "stock_prices"))
 
 
+def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits and dividends for which the stage rescales a ticker's history, and the bars it leaves out."""
+    delivered = deliveries.delivered_closes(read_input(spark, data_dir, "stock_prices_stage"))
+    return revisions.price_adjustments(closes(spark, data_dir), deliveries.newest_closes(delivered))
+
+
+def macro_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The macro observations that the provider revised, with the first and the newest value."""
+    payloads = read_input(spark, data_dir, "macro_payloads")
+    return revisions.macro_revisions(observations(parse_macro_payloads(payloads)))
+
+
+def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each company was reported in which sector and industry."""
+    payloads = read_input(spark, data_dir, "company_payloads")
+    return revisions.classification_history(parse_company_payloads(payloads))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls, distinct values and commonest value's count of every column of the price stage."""
     return profile_columns(read_input(spark, data_dir, "stock_prices_stage"))

@@ -9,8 +9,9 @@ from barloom.queries.common_sql import (
     last_bars,
     readings_of,
 )
-from barloom.queries.loads_sql import STAGE_WINNERS
+from barloom.queries.loads_sql import COMPANY_ANSWERS, DATED_OBSERVATIONS, STAGE_WINNERS
 from barloom.queries.models_sql import FCT_RETURNS, STG_MACRO
+from barloom.queries.streams_sql import DELIVERED_BARS
 
 MACRO_PIVOT = f"""
     SELECT date, max(value) FILTER (indicator = 'vix') AS vix_close,
@@ -105,6 +106,44 @@ PRICE_RESTATEMENT_AUDIT = f"""
            count(*) FILTER (is_same) AS n_unchanged, min(date::DATE) FILTER (NOT is_same) AS first_changed_date
     FROM compared GROUP BY ticker"""
 
+PRICE_ADJUSTMENTS = f"""
+    WITH compared AS MATERIALIZED (
+        SELECT ticker, date, ln(new.close / old.close) AS move
+        FROM ({BARS}) AS old LEFT JOIN ({DELIVERED_BARS}) AS new USING (ticker, date)),
+    rescaled AS (
+        SELECT ticker, exp(avg(move)) AS factor, max(date) AS rescaled_through, count(*) AS n_rescaled
+        FROM compared WHERE abs(move) > 0.001
+        GROUP BY ticker HAVING count(*) >= 10 AND stddev_pop(move) <= abs(avg(move)) / 4)
+    SELECT ticker,
+           CASE WHEN factor < 0.8 THEN 'split' WHEN factor > 1.25 THEN 'reverse_split'
+                ELSE 'dividend' END AS kind,
+           factor, rescaled_through, n_rescaled,
+           (SELECT count(*) FROM compared
+            WHERE compared.ticker = rescaled.ticker AND move IS NULL AND date < rescaled_through
+           ) AS n_left_behind
+    FROM rescaled"""
+
+MACRO_REVISIONS = f"""
+    SELECT series_id, date,
+           first(value ORDER BY fetched_at, payload_id, position) AS first_value,
+           min(fetched_at) AS first_fetched_at,
+           last(value ORDER BY fetched_at, payload_id, position) AS latest_value,
+           max(fetched_at) AS latest_fetched_at
+    FROM ({DATED_OBSERVATIONS}) WHERE value IS NOT NULL
+    GROUP BY series_id, date HAVING first_value <> latest_value"""
+
+COMPANY_HISTORY = f"""
+    WITH answers AS (
+        SELECT symbol AS ticker, doc ->> 'Sector' AS sector, doc ->> 'Industry' AS industry,
+               fetched_at AS valid_from
+        FROM ({COMPANY_ANSWERS}) WHERE symbol IS NOT NULL AND NOT throttled
+        QUALIFY payload_id = max(payload_id) OVER (PARTITION BY symbol, fetched_at)),
+    changes AS (
+        SELECT * FROM answers WINDOW by_time AS (PARTITION BY ticker ORDER BY valid_from)
+        QUALIFY row_number() OVER by_time = 1 OR sector IS DISTINCT FROM lag(sector) OVER by_time
+                OR industry IS DISTINCT FROM lag(industry) OVER by_time)
+    SELECT *, lead(valid_from) OVER (PARTITION BY ticker ORDER BY valid_from) AS valid_to FROM changes"""
+
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_null,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.jobs.build import build_models, check_models, model_sizes
 from barloom.jobs.daily import run_evening
 from barloom.plans import features, marts, staging
-from barloom.quality.suite import Check, run_checks
+from barloom.quality.suite import Check, bundled_suite, run_checks
 from barloom.queries.inputs import closes, staged_macro, staged_prices
 from barloom.sources.schemas import RAW_TABLES, read_input
 from barloom.sources.warehouse import Warehouse, publish_view
@@ -68,7 +68,8 @@ def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging and mart models and report the failures of their 17 declared checks."""
-    models = build_models(Warehouse.scratch(spark).import_raw(data_dir), layers=("staging", "mart"))
+    checked = {check.relation for check in bundled_suite("models")}
+    models = build_models(Warehouse.scratch(spark).import_raw(data_dir), checked)
     return check_models(models).to_frame(spark).select(
         F.col("relation").alias("model"),
         F.col("kind").alias("check_name"),

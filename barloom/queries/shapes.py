@@ -9,7 +9,7 @@ from barloom.functions.dates import add_days, period_start
 from barloom.operators import generate
 from barloom.operators.dedupe import greatest_per_key
 from barloom.operators.lookup import column_values, top_values, value_sets
-from barloom.operators.projection import nullify_empty, star
+from barloom.operators.projection import group_by_first, nullify_empty, star
 from barloom.operators.reshape import pivot_columns, unpivot, widen
 from barloom.operators.union import union_relations
 from barloom.plans.marts import BAR_KEY, BAR_RANKING
@@ -95,6 +95,14 @@ def star_select(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def staff_by_site_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites and staff per company and kind of site, grouped by whatever descriptive columns the table has."""
+    sites = read_as_stored(spark, data_dir, "company_sites")
+    kinds = star(sites, ["site_id", "url", "lat", "lon", "staff"])
+    groups = group_by_first(sites.select(*kinds, "staff"), len(kinds))
+    return groups.agg(F.count("*").alias("n_sites"), F.sum("staff").alias("staff"))
+
+
 def nullcheck_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites with null in place of every empty text."""
     return nullify_empty(read_as_stored(spark, data_dir, "company_sites"))

@@ -68,3 +68,7 @@ COLUMN_VALUE_SETS = " UNION ALL ".join(
            count(DISTINCT {name}) AS n_values, count({name}) < count(*) AS has_null FROM company_info"""
     for name in ("sector", "industry")
 )
+
+STAFF_BY_SITE_KIND = """
+    SELECT ticker, is_head_office, is_active, count(*) AS n_sites, sum(staff)::BIGINT AS staff
+    FROM company_sites GROUP BY 1, 2, 3"""

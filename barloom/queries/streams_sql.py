@@ -8,14 +8,14 @@ STREAM_MERGE_PRICES = MERGE_STAGED_PRICES
 STREAM_MERGE_MACRO = INGEST_MACRO
 STREAM_MERGE_FUNDAMENTALS = INGEST_FUNDAMENTALS
 
-_DELIVERED_BARS = f"""
+DELIVERED_BARS = f"""
     SELECT upper(trim(ticker, ' ')) AS ticker, {LEADING_DAY} AS date,
            first(close ORDER BY ingested_at DESC, close DESC) AS close
     FROM stock_prices_stage WHERE {USABLE_VALUES} AND {LEADING_DAY} IS NOT NULL GROUP BY 1, 2"""
 
 STREAM_LATEST_FEATURES = f"""
     SELECT ticker, date, close, return_1d, ma_5, ma_20, volatility_20d, rsi_14
-    FROM ({indicators_of(_DELIVERED_BARS)}) QUALIFY date = max(date) OVER (PARTITION BY ticker)"""
+    FROM ({indicators_of(DELIVERED_BARS)}) QUALIFY date = max(date) OVER (PARTITION BY ticker)"""
 
 STREAM_FEATURE_LOOKUP = f"""
     WITH features AS MATERIALIZED ({indicators_of(BARS)})
@@ -32,4 +32,4 @@ STREAM_LOAD_QUALITY = f"""
           FROM stock_prices_stage)
     GROUP BY 1"""
 
-STREAM_JUMP_ALERTS = jumps_in(_DELIVERED_BARS)
+STREAM_JUMP_ALERTS = jumps_in(DELIVERED_BARS)

@@ -60,6 +60,12 @@ def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(path)
 
 
+def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """:func:`read_declared` for data of unknown origin, in which an absent column is an error, not null."""
+    require_declared_columns(spark.read.parquet(path), name)
+    return read_declared(spark, path, name)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder with its declared schema."""
     return read_declared(spark, input_path(data_dir, name), name)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.columns import named
+from barloom.operators.sizing import settle
 from barloom.operators.upsert import MergeRule, upsert
 from barloom.sources.files import DocumentLog, Folder
 
@@ -192,13 +193,15 @@ class Table:
         base = self.version()
         if not base.number:
             return self._write(base, changes, [], properties)
-        periods = self._periods_of(base, changes, rule)
-        if not periods:
+        by_period = self.dated_by in rule.keys
+        period = base.period_column(named(self.dated_by)) if by_period else F.lit(UNDATED)
+        changes, size, observed = settle(changes, periods=F.collect_set(period))
+        if not size.rows:
             if properties:
                 self._commit(base, base.schema, base.folders, properties)
             return 0
-        folders = base.folders_holding(periods.__contains__)
-        merged = upsert(self._scan(base, folders, bookkeeping=True), changes, rule)
+        folders = base.folders_holding(lambda period: not by_period or period in observed["periods"])
+        merged = upsert(self._scan(base, folders, bookkeeping=True), changes, rule, size.bytes)
         return self._write(base, merged, folders, properties)
 
     def set_properties(self, properties: Properties) -> None:
@@ -219,12 +222,6 @@ class Table:
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in visible))
         return self.spark.read.schema(StructType(visible)).parquet(*paths)
 
-    def _periods_of(self, base: Version, changes: DataFrame, rule: MergeRule) -> set[int]:
-        if self.dated_by not in rule.keys:
-            return set() if changes.isEmpty() else {UNDATED, *base.folders.values()}
-        periods = changes.select(base.period_column(named(self.dated_by))).distinct()
-        return {period for (period,) in periods.collect()}
-
     def _periods_in(self, folder: str) -> dict[str, int]:
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         return {f"{folder}/{name}": int(name.split("=")[1]) for name in names if name.startswith(PERIOD)}

@@ -6,13 +6,14 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
 from barloom.functions.dates import add_days, wall_clock
 from barloom.operators.asof import asof_join
 from barloom.operators.dedupe import greatest_per_key
+from barloom.operators.sizing import fits_broadcast, total_bytes
 from barloom.operators.upsert import MergeRule
 from barloom.sources.tables import Table
 from barloom.sources.warehouse import Warehouse
@@ -24,12 +25,15 @@ LATEST_LAYER = "online"
 WATERMARK = "watermark"
 EPOCH = date(1970, 1, 1)
 
+# Two builds may add up a mean in different orders. Differences this small don't count as a restatement.
+ROUNDING_NOISE = 1e-9
+
 
 class FeatureStore:
     """The feature views of one warehouse.
 
     Features are asked for as 'view:feature'. They come back as ``view__feature``, or under their own
-    name without ``full_names``. ``with_times`` adds the time of each view's row, named likewise.
+    name without ``full_names``. ``with_times`` adds the time of each view's row, as ``view__column``.
     """
 
     def __init__(self, warehouse: Warehouse, views: Sequence[FeatureView] = (PRICE_FEATURES,)) -> None:
@@ -61,49 +65,44 @@ class FeatureStore:
     ) -> DataFrame:
         """Add to each request the features that were known, and not yet expired, at its time.
 
-        Nothing later can leak in. Only the periods that the requests span are read.
+        Nothing later can leak in.
         """
-        views = self.resolve(features)
-        day_number = F.unix_date(wall_clock(named(time_column)).cast("date"))
-        first, last = (add_days(EPOCH, n or 0) for n in requests.agg(F.min(day_number), F.max(day_number)).first())
-        for view in views:
-            names = _output_names(view, full_names)
-            history = self._history(view, add_days(first, -view.ttl.days - 1), last).withColumnsRenamed(names)
-            requests = asof_join(requests, history, view.keys, time_column, names[view.time_column], view.ttl)
-            requests = requests if with_times else requests.drop(names[view.time_column])
-        return requests
+        answers = requests
+        for view in self.resolve(features):
+            names = view.output_names(full_names)
+            history = self._history_for(view, requests, time_column).withColumnsRenamed(names)
+            answers = asof_join(answers, history, view.keys, time_column, names[view.time_column], view.ttl)
+            answers = answers if with_times else answers.drop(names[view.time_column])
+        return answers
 
     def latest_table(self, view: str) -> Table:
         """The table with each entity's newest materialised row of a view."""
-        return self.warehouse.table(f"{LATEST_LAYER}.{self.view(view).name}")
+        if not self.view(view).keys:
+            raise ValueError(f"the view {view} has no entity to keep latest values for")
+        return self.warehouse.table(f"{LATEST_LAYER}.{view}")
 
     def watermark(self, view: str) -> datetime | None:
         """The time up to which a view has been materialised."""
         return _watermark_of(self.latest_table(view))
 
-    def materialize(self, view_name: str, end: datetime) -> int:
+    def materialize(self, view_name: str, end: datetime, *, full: bool = False) -> int:
         """Copy each entity's newest row after the watermark and up to ``end`` into the latest table.
 
-        The watermark is committed together with the rows, so a failed run doesn't move it. Returns the
+        The watermark is committed together with the rows, so a failed run doesn't move it. A ``full``
+        run ignores it and replaces the table, which repairs what :meth:`serving_skew` finds. Returns the
         number of rows written.
         """
         view, table = self.view(view_name), self.latest_table(view_name).pinned()
-        if not view.keys:
-            raise ValueError(f"the view {view.name} has no entity to keep latest values for")
-        watermark, known_at = _watermark_of(table), wall_clock(named(view.time_column))
+        watermark = None if full else _watermark_of(table)
         if watermark and end <= watermark:
             return 0
 
-        rows = self._history(view, watermark.date() if watermark else date.min, end.date())
-        rows = rows.dropna(subset=list(view.keys)).where(known_at <= wall_clock(end))
-        if watermark:
-            rows = rows.where(known_at > wall_clock(watermark))
-        newest = greatest_per_key(rows, view.keys, [view.time_column, *view.features])
-        written = table.merge(
-            newest.withColumn("materialized_at", wall_clock(end)),
-            MergeRule(view.keys, newer_by=[view.time_column]),
-            {WATERMARK: end.isoformat()},
-        )
+        newest = self._newest(view, watermark, end).withColumn("materialized_at", wall_clock(end))
+        progress = {WATERMARK: end.isoformat()}
+        if full:
+            written = table.replace(newest, progress)
+        else:
+            written = table.merge(newest, MergeRule(view.keys, newer_by=[view.time_column]), progress)
         log.info("%s: materialised up to %s, wrote %d rows", view.name, end, written)
         return written
 
@@ -119,11 +118,11 @@ class FeatureStore:
         """Add to each entity its latest materialised features; null if they have expired by ``now``."""
         moment = wall_clock(now or F.localtimestamp())
         for view in self.resolve(features):
-            names, known_at = _output_names(view, full_names), wall_clock(named(view.time_column))
-            is_fresh = known_at >= moment - F.lit(view.ttl)
+            names = view.output_names(full_names)
+            is_fresh = view.known_at() >= moment - F.lit(view.ttl)
             latest = (
                 view.project(self.latest_table(view.name).read())
-                .where(known_at <= moment)
+                .where(view.known_at() <= moment)
                 .withColumns({name: F.when(is_fresh, named(name)) for name in view.features})
                 .withColumnsRenamed(names)
             )
@@ -131,17 +130,66 @@ class FeatureStore:
             entities = entities if with_times else entities.drop(names[view.time_column])
         return entities
 
+    def serving_skew(self, view_name: str) -> DataFrame:
+        """The entities that are served other values than a training set would get at the watermark.
+
+        Incremental runs never look behind the watermark, so they miss late and corrected rows. The
+        ``problem`` is 'missing' from the latest table, 'orphaned' there, 'outdated' by a row of another
+        time, or 'restated'. ``n_differing`` counts the features that disagree.
+        """
+        view, table = self.view(view_name), self.latest_table(view_name).pinned()
+        served = view.project(table.read())
+        stored = self._newest(view, None, _watermark_of(table))
+        served_time, stored_time = (side[view.time_column] for side in (served, stored))
+
+        def differs(name: str) -> Column:
+            same = served[name].eqNullSafe(stored[name])
+            if view.features[name] == "double":
+                same |= (F.abs(served[name] - stored[name]) <= ROUNDING_NOISE).eqNullSafe(True)
+            return (~same).cast("int")
+
+        n_differing = sum(map(differs, view.features))
+        problem = (
+            F.when(served_time.isNull(), "missing")
+            .when(stored_time.isNull(), "orphaned")
+            .when(served_time != stored_time, "outdated")
+            .when(n_differing > 0, "restated")
+        )
+        compared = served.join(stored, list(view.keys), "full").select(
+            *view.keys,
+            problem.alias("problem"),
+            served_time.alias(f"served_{view.time_column}"),
+            stored_time.alias(f"stored_{view.time_column}"),
+            n_differing.alias("n_differing"),
+        )
+        return compared.where(F.col("problem").isNotNull())
+
     def _history(self, view: FeatureView, first: date, last: date) -> DataFrame:
         """At least the view's rows from ``first`` to ``last``."""
         table = self.warehouse.table(view.table)
-        return view.project(table.read_days(first, last) if table.dated_by == view.time_column else table.read())
+        is_dated = table.dated_by == view.time_column
+        return view.project(table.read_days(first, last) if is_dated else table.read())
+
+    def _history_for(self, view: FeatureView, requests: DataFrame, time_column: str) -> DataFrame:
+        """The days of a view that the requests reach and, if they are few, only their entities."""
+        entities = requests.select(*map(named, view.keys))
+        day = F.unix_date(wall_clock(named(time_column)).cast("date"))
+        first, last, entity_bytes = requests.agg(F.min(day), F.max(day), total_bytes(entities)).first()
+        first, last = add_days(EPOCH, (first or 0) - view.ttl.days - 1), add_days(EPOCH, last or 0)
+        history = self._history(view, first, last)
+        if view.keys and fits_broadcast(self.warehouse.spark, entity_bytes):
+            return history.join(F.broadcast(entities.distinct()), list(view.keys), "left_semi")
+        return history
+
+    def _newest(self, view: FeatureView, after: datetime | None, end: datetime) -> DataFrame:
+        """Each entity's newest row timed after ``after`` and up to ``end``."""
+        rows = self._history(view, after.date() if after else date.min, end.date())
+        rows = rows.dropna(subset=list(view.keys)).where(view.known_at() <= wall_clock(end))
+        if after:
+            rows = rows.where(view.known_at() > wall_clock(after))
+        return greatest_per_key(rows, view.keys, [view.time_column, *view.features])
 
 
 def _watermark_of(table: Table) -> datetime | None:
     stored = table.properties.get(WATERMARK)
     return datetime.fromisoformat(stored) if stored else None
-
-
-def _output_names(view: FeatureView, full_names: bool) -> dict[str, str]:
-    names = {name: f"{view.name}__{name}" if full_names else name for name in view.features}
-    return {view.time_column: f"{view.name}__{view.time_column}", **names}

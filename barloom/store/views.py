@@ -6,9 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from barloom.functions.columns import named
+from barloom.functions.dates import wall_clock
 from barloom.plans.features import FEATURES
 
 
@@ -42,6 +43,19 @@ class FeatureView:
             raise UnknownFeatureError(f"the view {self.name} has no features {unknown}")
         return replace(self, features={name: self.features[name] for name in features})
 
+    def references(self) -> list[str]:
+        """The request for all of the view's features."""
+        return [f"{self.name}:{name}" for name in self.features]
+
+    def output_names(self, full_names: bool) -> dict[str, str]:
+        """What the time column and each feature are called in an answer."""
+        names = {name: f"{self.name}__{name}" if full_names else name for name in self.features}
+        return {self.time_column: f"{self.name}__{self.time_column}", **names}
+
+    def known_at(self) -> Column:
+        """The moment at which a row became known."""
+        return wall_clock(named(self.time_column))
+
     def project(self, rows: DataFrame) -> DataFrame:
         """The keys, the time and the features of ``rows``, the features in their declared types."""
         typed = [named(name).cast(data_type).alias(name) for name, data_type in self.features.items()]

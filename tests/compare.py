@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -59,3 +63,21 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
         columns = list(zip(expected.columns, types))
         assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
         assert_rows(actual, expected.fetchall())
+
+
+def values(rows: DataFrame, column: Column | str) -> list:
+    """One column's values, in row order."""
+    return [value for (value,) in rows.select(column).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints for the DataFrame."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def largest_partition(rows: DataFrame) -> int:
+    """The most rows that any one task produces."""
+    tasks = [row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()]
+    return max(Counter(tasks).values())

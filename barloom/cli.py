@@ -17,6 +17,7 @@ from barloom.learning.examples import newest_inputs, next_bar_examples
 from barloom.plans.marts import BAR_KEY
 from barloom.quality.suite import BUNDLED_SUITES, bundled_suite, parse_suite, run_checks
 from barloom.session import build_session
+from barloom.sources.downloads import read_downloads
 from barloom.sources.files import ConcurrentWriteError
 from barloom.sources.schemas import SchemaError, read_as_stored, read_checked
 from barloom.sources.seeds import load_seed
@@ -59,8 +60,8 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(PREVIEW_ROWS, truncate=False)
 
 
-def _landed(warehouse: Warehouse, kind: str, path: str) -> DataFrame:
-    return read_checked(warehouse.spark, path, LOADS[kind][0])
+def _landed(warehouse: Warehouse, args: Namespace, *kinds: str) -> list[DataFrame]:
+    return [read_checked(warehouse.spark, getattr(args, kind), LOADS[kind][0]) for kind in kinds]
 
 
 def _closes(warehouse: Warehouse) -> DataFrame:
@@ -74,12 +75,14 @@ def _init(warehouse: Warehouse, args: Namespace) -> None:
 
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Merge landed price files, staged bars, macro answers or company answers into their raw table."""
-    LOADS[args.kind][1](warehouse, _landed(warehouse, args.kind, args.path))
+    spark, (name, load) = warehouse.spark, LOADS[args.kind]
+    rows = read_downloads(spark.read, args.path, name) if args.plain else read_checked(spark, args.path, name)
+    load(warehouse, rows)
 
 
 def _rejects(warehouse: Warehouse, args: Namespace) -> None:
     """List the downloads that must be fetched again."""
-    landed = (_landed(warehouse, kind, getattr(args, kind)) for kind in ("prices", "macro", "companies"))
+    landed = _landed(warehouse, args, "prices", "macro", "companies")
     _deliver(loads.list_landing_rejects(warehouse, *landed), args)
 
 
@@ -136,15 +139,13 @@ def _online(warehouse: Warehouse, args: Namespace) -> None:
 
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """Do the whole evening run. Failing checks are logged but don't fail it."""
-    landed = (_landed(warehouse, kind, getattr(args, kind)) for kind in ("stage", "macro", "companies"))
-    daily.run_evening(warehouse, *landed, args.end)
+    daily.run_evening(warehouse, *_landed(warehouse, args, "stage", "macro", "companies"), args.end)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job on the files in a landing folder that it hasn't seen yet."""
-    job = STREAM_JOBS[args.job]
-    query = job.start(warehouse, args.landing, every=args.every, files_per_batch=args.files_per_batch)
-    query.awaitTermination()
+    reading = {"files_per_batch": args.files_per_batch, "plain": args.plain}
+    STREAM_JOBS[args.job].start(warehouse, args.landing, args.every, **reading).awaitTermination()
 
 
 def _train(warehouse: Warehouse, args: Namespace) -> None:
@@ -208,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     moment = {"type": _moment, "default": "now", "help": "an ISO time; by default now, in UTC"}
+    plain = {"action": "store_true", "help": "read one download per file, such as ACME.csv, not Parquet"}
     features = {"nargs": "+", "default": PRICE_FEATURES.references(), "metavar": "VIEW:FEATURE"}
 
     sub = command(_init)
@@ -216,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_load)
     sub.add_argument("kind", choices=LOADS)
     sub.add_argument("path")
+    sub.add_argument("--plain", **plain)
 
     sub = command(_rejects, delivers=True)
     for kind in ("prices", "macro", "companies"):
@@ -260,6 +263,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("landing")
     sub.add_argument("--every", help="keep polling, such as '1 minute'; else stop once caught up")
     sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--plain", **plain)
 
     sub = command(_train)
     sub.add_argument("--cutoff", type=date.fromisoformat, required=True, help="the first held-out day")

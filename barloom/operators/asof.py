@@ -35,6 +35,8 @@ def asof_join(
     history rows with the same key and time, the greatest wins.
 
     Unlike a range join, this never pairs a request with more than one row, however long ``max_age`` is.
+    The requests may be skewed in any way. A history that repeats a key and time very often should be
+    deduplicated first.
     """
     if max_age < timedelta(0):
         raise ValueError("max_age must not be negative")

@@ -7,10 +7,9 @@ table, and it never splits a window. So hot keys are found by a count and salted
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import named, quote
@@ -19,14 +18,28 @@ from barloom.operators.sizing import fits_broadcast, settle
 
 SALT = "_salt"
 
-# Keys are counted in this many hash buckets, which bounds the count's shuffle and its result.
-BUCKETS = 16_384
-# A hot bucket is cut into pieces of about this many average buckets, unless it is small anyway.
-BUCKETS_PER_PIECE = 8
+# A hot key is cut into pieces as large as an average shuffle partition, of at least this many partitions.
+MIN_PARTITIONS = 2048
+# Keys are counted in this many hash buckets per partition, which bounds the count's shuffle and result.
+BUCKETS_PER_PARTITION = 8
+
 UNSALTED_SETTING = "spark.barloom.maxUnsaltedRows"
 DEFAULT_UNSALTED_ROWS = 20_000
 
 
+def _hot_buckets(rows: DataFrame, bucket: Column, partitions: int) -> list[Row]:
+    """Each ``_bucket`` that overfills a partition, with the ``_pieces`` that it must be cut into."""
+    unsalted = int(rows.sparkSession.conf.get(UNSALTED_SETTING, str(DEFAULT_UNSALTED_ROWS)))
+    counts = rows.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("n"))
+    return (
+        counts.selectExpr("collect_list((_bucket, n)) AS counts", f"sum(n) / {partitions} AS share")
+        .selectExpr("inline(counts)", f"greatest(share, {unsalted}) AS piece_rows")
+        .where("n > piece_rows")
+        .selectExpr("_bucket", "ceil(n / piece_rows) AS _pieces")
+        .collect()
+    )
+
+
 def salted(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both tables, so that grouping by keys and salt spreads the hot keys of ``rows``.
 
@@ -35,25 +48,23 @@ def salted(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[D
     input partition and not from chance, so a retried task salts it the same way.
     """
     spark = rows.sparkSession
+    partitions = max(MIN_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     key_types = rows.select(*map(named, keys)).union(partners.select(*map(named, keys))).dtypes
-    bucket = F.pmod(F.xxhash64(*(named(key).cast(data_type) for key, data_type in key_types)), F.lit(BUCKETS))
-    unsalted = int(spark.conf.get(UNSALTED_SETTING, str(DEFAULT_UNSALTED_ROWS)))
-    counts = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n"))
-    total, large = counts.selectExpr("sum(n)", f"collect_list(if(n > {unsalted}, (bucket, n), NULL))").first()
-
-    piece_rows = max(unsalted, (total or 0) * BUCKETS_PER_PIECE / BUCKETS)
-    hot = [{"_bucket": number, "_pieces": math.ceil(n / piece_rows)} for number, n in large if n > piece_rows]
+    key_hash = F.xxhash64(*(named(key).cast(data_type) for key, data_type in key_types))
+    bucket = F.pmod(key_hash, F.lit(partitions * BUCKETS_PER_PARTITION))
+    hot = _hot_buckets(rows, bucket, partitions)
     if not hot:
         return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
 
-    hot_buckets = F.broadcast(literal_table(spark, hot, "_bucket bigint, _pieces int"))
+    listing = F.broadcast(literal_table(spark, map(Row.asDict, hot), "_bucket bigint, _pieces int"))
     pieces = F.coalesce("_pieces", F.lit(1))
-    salts = (F.spark_partition_id() % pieces, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    rows, partners = (
-        side.join(hot_buckets, bucket == F.col("_bucket"), "left").withColumn(SALT, salt).drop("_bucket", "_pieces")
-        for side, salt in zip((rows, partners), salts)
-    )
-    return rows, partners
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        listed = side.join(listing, bucket == F.col("_bucket"), "left")
+        return listed.withColumn(SALT, salt).drop("_bucket", "_pieces")
+
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return with_salt(rows, F.spark_partition_id() % pieces), with_salt(partners, every_salt)
 
 
 def lookup_join(

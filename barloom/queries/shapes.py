@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from barloom.operators.reshape import pivot_columns, unpivot, widen
 from barloom.operators.union import union_relations
 from barloom.plans.marts import BAR_KEY, BAR_RANKING
 from barloom.sources.macro_payloads import OBSERVATION_RANKING, observations, parse_macro_payloads
-from barloom.sources.schemas import read_as_stored, read_input
+from barloom.sources.schemas import has_input, read_as_stored, read_input
 
 
 def deduplicate_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +127,14 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.join(hourly, "date_hour", "left").fillna({"n_requests": 0})
 
 
-def top_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 tickers for which features are most often requested."""
+def top_column_values(spark: SparkSession, data_dir: str, default: Sequence[str] | None = None) -> DataFrame:
+    """The 20 tickers for which features are most often requested.
+
+    While there is no table of requests, the answer is the ``default`` tickers, or an error without any.
+    """
+    if default is not None and not has_input(spark, data_dir, "entity_rows"):
+        records = [{"position": n, "ticker": ticker, "n_rows": 0} for n, ticker in enumerate(default, 1)]
+        return generate.literal_table(spark, records, "position int, ticker string, n_rows bigint")
     requests = read_input(spark, data_dir, "entity_rows")
     top = top_values(requests, "ticker", 20, where=F.col("event_timestamp").isNotNull())
     return top.toDF("position", "ticker", "n_rows")

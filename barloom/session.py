@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -42,7 +44,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
-    A cluster must name it in ``spark.checkpoint.dir``. Only a local session gets a temporary one.
+    A cluster must name it in ``spark.checkpoint.dir``. Only a local session gets a temporary one,
+    which lasts as long as the program.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -50,7 +53,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barloom-"))
+    temporary = tempfile.mkdtemp(prefix="barloom-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.dates import parse_leading_day
+from barloom.functions.dates import parse_day, parse_leading_day
 from barloom.functions.numbers import parse_double, parse_long
 from barloom.sources.rejects import has_empty_body, rejected
 from barloom.sources.schemas import MEASURES, PRICES
 
 LINE_END = r"\r?\n"
+DATED_LINE = r"\n(\d{4}-\d\d-\d\d)"
 HISTORY_MONTHS = 60
 
 
 def _header() -> Column:
-    return F.split(F.lower(F.split("body", LINE_END, 2)[0]), ",")
+    first_line = F.regexp_replace(F.substring_index("body", "\n", 1), r"\r\z", "")
+    return F.split(F.lower(first_line), ",")
 
 
 def _names_all_measures() -> Column:
@@ -49,8 +51,10 @@ def file_bars(files: DataFrame) -> DataFrame:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The files that are 'empty', have a 'bad_header', or have 'no_data' lines."""
-    lines = F.split("body", LINE_END)
-    has_data = F.exists(F.slice(lines, 2, F.size(lines)), lambda line: parse_leading_day(line).isNotNull())
+    # The first line that looks dated nearly always is, which spares searching the rest of the file.
+    first = F.regexp_extract("body", DATED_LINE, 1)
+    every = F.regexp_extract_all("body", F.lit(DATED_LINE), 1)
+    has_data = parse_day(first).isNotNull() | F.exists(every, lambda text: parse_day(text).isNotNull())
     reason = F.when(has_empty_body(), "empty").when(~_names_all_measures(), "bad_header")
     judged = files.withColumn("reason", reason.when(~has_data, "no_data"))
     return rejected(judged, "price_files", "file_id", "ticker")

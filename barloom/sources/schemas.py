@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.sources.files import Folder
+
 PRICES = ("open", "high", "low", "close")
 MEASURES = (*PRICES, "volume")
 
@@ -55,6 +57,11 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder has the table."""
+    return Folder(spark, data_dir).has(f"{name}.parquet")
+
+
 def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet data with the declared schema of the table ``name``."""
     return spark.read.schema(schema_of(name)).parquet(path)

@@ -14,10 +14,11 @@ from barloom.sources.tables import Table
 
 DEFAULT_LAYER = "main"
 
-# The tables that are partitioned by their date column. They hold a row per ticker and day.
+# The tables that are partitioned by their date column. They grow by the day.
 DATED_TABLES = frozenset(
     {
         "raw.stock_prices",
+        "raw.economic_indicators",
         "mart.fct_daily_prices",
         "mart.fct_returns",
         "features.price_features",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.dedupe import top_per_key
+from barloom.operators.sizing import broadcast_if_small
 from barloom.plans.deliveries import delivered_closes, newest_closes
 from barloom.plans.indicators import BAND_SPAN, RSI_SPAN, ticker_indicators
 from barloom.plans.marts import BAR_KEY, ticker_history
@@ -30,17 +31,33 @@ def _newest_bars(closes: DataFrame) -> DataFrame:
     return top_per_key(newest_closes(closes), ["ticker"], [F.desc("date")], BARS_KEPT)
 
 
+def _newest_indicators(closes: DataFrame) -> DataFrame:
+    indicators = ticker_indicators(closes).withColumn("next_date", F.lead("date").over(ticker_history()))
+    return indicators.where(F.col("next_date").isNull()).select(*BAR_KEY, "close", *LIVE_FEATURES)
+
+
 def update_live_indicators(warehouse: Warehouse, batch: Batch) -> None:
-    """Bring the indicators of each ticker's newest bar up to date.
+    """Bring the indicators of each delivered ticker's newest bar up to date.
 
     Deliveries add and correct bars but never remove one. A bar that has dropped out of a ticker's
     newest few can thus never matter again, and those few are all the state that an exact answer needs.
+    Other tickers' rows are only copied. Both writes can be repeated without effect.
     """
-    recent = warehouse.table(RECENT_CLOSES)
-    batch.fold_into(recent, delivered_closes(batch.rows), _newest_bars)
-    indicators = ticker_indicators(recent.read()).withColumn("next_date", F.lead("date").over(ticker_history()))
-    newest = indicators.where(F.col("next_date").isNull()).select(*BAR_KEY, "close", *LIVE_FEATURES)
-    warehouse.table(LIVE_INDICATORS).replace(newest)
+    delivered = delivered_closes(batch.rows)
+    if not warehouse.table(LIVE_INDICATORS).exists():
+        recent = warehouse.store(RECENT_CLOSES, _newest_bars(delivered))
+        warehouse.table(LIVE_INDICATORS).replace(_newest_indicators(recent))
+        return
+
+    touched = broadcast_if_small(delivered.select("ticker").distinct())
+
+    def replace_touched(name: str, rows: DataFrame) -> DataFrame:
+        others = warehouse.read(name).join(touched, "ticker", "left_anti")
+        return warehouse.store(name, others.unionByName(rows))
+
+    known = warehouse.read(RECENT_CLOSES).join(touched, "ticker")
+    recent = replace_touched(RECENT_CLOSES, _newest_bars(delivered.unionByName(known)))
+    replace_touched(LIVE_INDICATORS, _newest_indicators(recent.join(touched, "ticker")))
 
 
 def answer_requests(warehouse: Warehouse, batch: Batch, features: Sequence[str] = DEFAULT_REQUEST) -> None:

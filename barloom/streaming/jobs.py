@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,10 +24,10 @@ class StreamJob:
     writes: str
 
     def start(
-        self, warehouse: Warehouse, landing: str, *, every: str | None = None, files_per_batch: int | None = None
+        self, warehouse: Warehouse, landing: str, every: str | None = None, **reading: Any
     ) -> StreamingQuery:
-        """Start on the files at ``landing`` that earlier runs haven't taken."""
-        stream = read_landing(warehouse.spark, landing, self.reads, files_per_batch)
+        """Start on the files at ``landing`` that earlier runs haven't taken, as ``read_landing`` reads them."""
+        stream = read_landing(warehouse.spark, landing, self.reads, **reading)
         return start_stream(warehouse, self.name, stream, self.apply, every)
 
 

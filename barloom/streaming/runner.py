@@ -9,21 +9,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barloom.sources.downloads import read_downloads
 from barloom.sources.files import Folder
 from barloom.sources.schemas import schema_of
 from barloom.sources.tables import Properties, Table
 from barloom.sources.warehouse import Warehouse
 
 
-def read_landing(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land at ``path``, with the declared schema of the table ``name``."""
-    reader = spark.readStream.schema(schema_of(name))
+def read_landing(
+    spark: SparkSession, path: str, name: str, *, files_per_batch: int | None = None, plain: bool = False
+) -> DataFrame:
+    """Stream what lands at ``path`` as rows of the declared table ``name``.
+
+    The files are Parquet files of such rows or, with ``plain``, the downloads themselves.
+    """
     # By default Spark skips files that are a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder, while a pattern may also match a single file.
-    return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", str(path)))
+    if plain:
+        return read_downloads(reader, path, name)
+    # A literal path must be a folder, while a pattern may also match a single file.
+    return reader.schema(schema_of(name)).parquet(re.sub(r"\.parquet$", ".{parquet}", str(path)))
 
 
 @dataclass(frozen=True)

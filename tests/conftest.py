@@ -37,12 +37,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         # A zone with clock changes shows that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.leafNodeDefaultParallelism": "3",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
         # Tests are too short for the optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,5 +1,7 @@
 """The command line, driven as a scheduler would drive it."""
 
+import os
+
 import pytest
 
 from barloom.cli import main
@@ -7,7 +9,7 @@ from barloom.queries import features_sql, loads_sql, models_sql, streams_sql
 from barloom.queries.features import TRAINING
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_rows, values
-from tests.samples import day
+from tests.samples import at, day, price_body
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +89,14 @@ def test_mistakes_are_explained_without_a_traceback(run, caplog):
     assert run("materialize") == 1
     for hint in ("lacks the declared columns", "no features ['luck']", "there is no table"):
         assert hint in caplog.text
+
+
+@pytest.mark.parametrize("command", [("load", "prices"), ("stream", "price_files")], ids=" ".join)
+def test_plain_downloads_are_taken_once_under_their_name_and_time(run, warehouse, tmp_path, command):
+    download = tmp_path / "downloads" / "2024-12-02" / "^A+B.C.csv"
+    download.parent.mkdir(parents=True)
+    download.write_text(price_body("2024-12-02,1,2,3,4,5"))
+    os.utime(download, (0, at("2024-12-02T18:00Z").timestamp()))
+    assert run(*command, tmp_path / "downloads", "--plain") == run(*command, tmp_path / "downloads", "--plain") == 0
+    staged = warehouse.read("stage.price_file_bars").select("ticker", "close", "fetched_at")
+    assert_rows(staged, [("^A+B.C", 4.0, at("2024-12-02 18:00"))])

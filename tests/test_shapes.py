@@ -1,11 +1,12 @@
 """Deduplicating, pivoting, stacking, projecting, generating and looking up."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from barloom.operators import dedupe, generate, lookup, projection, reshape, union
 from barloom.queries.loads_sql import DATED_OBSERVATIONS
-from barloom.queries.shapes import pivot_all_series
+from barloom.queries.shapes import pivot_all_series, top_column_values
 from tests.compare import assert_rows, connect, values
 from tests.samples import NAN, at, day
 
@@ -159,3 +160,9 @@ def test_results_by_column_keep_the_row_order(listings):
 def test_value_sets_list_every_column_even_without_rows(listings):
     assert_rows(lookup.value_sets(listings, ["venue"]), [("venue", ["Grey", "St. John's"], 2, True)])
     assert_rows(lookup.value_sets(listings.limit(0), ["venue"]), [("venue", [], 0, False)])
+
+
+def test_the_top_tickers_fall_back_to_a_default_only_if_given(spark, tmp_path):
+    assert_rows(top_column_values(spark, str(tmp_path), default=["Z"]), [(1, "Z", 0)])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        top_column_values(spark, str(tmp_path))

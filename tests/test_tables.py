@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from barloom import session
 from barloom.operators.upsert import MergeRule
@@ -63,6 +64,19 @@ def test_a_failing_task_leaves_the_table_whole(table):
     assert table.properties == {"note": "first"}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_retried_tasks_neither_lose_nor_double_rows(spark, table):
+    def die_once_midway(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("lost this attempt")
+
+    changes = spark.range(100, numPartitions=2).selectExpr("string(id) key", "'2024-02-01' date", "1 x")
+    assert table.merge(changes.mapInArrow(die_once_midway, SCHEMA), RULE) == 101
+    assert table.append(changes.mapInArrow(die_once_midway, SCHEMA)) == 100
+    assert_rows(table.read(), ROWS + changes.collect() * 2)
+
+
 def test_a_write_that_stops_before_its_commit_is_invisible(table, frame, stop_before_commit):
     stop_before_commit("main.table")
     with pytest.raises(InterruptedError):

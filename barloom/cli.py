@@ -172,6 +172,11 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
     _deliver(warehouse.spark.sql(args.query), args)
 
 
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Gather the many small folders that appends and streams leave in a table."""
+    log.info("%s: rewrote %d rows", args.table, warehouse.table(args.table).compact())
+
+
 def _tables(warehouse: Warehouse, args: Namespace) -> None:
     """List the stored tables with their versions, or the data folders that no job needs any more."""
     if args.unused:
@@ -273,6 +278,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_sql, delivers=True)
     sub.add_argument("query")
 
+    sub = command(_compact)
+    sub.add_argument("table", metavar="LAYER.TABLE")
+
     sub = command(_tables)
     sub.add_argument("--unused", action="store_true")
     return parser

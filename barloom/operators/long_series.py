@@ -8,19 +8,18 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import ColumnLike
+from barloom.operators.skew import PIECES, HotKeys
 from barloom.session import checkpointed
 
 AddColumns = Callable[[DataFrame, WindowSpec], DataFrame]
 
-GROUP_SETTING = "spark.barloom.maxWindowRows"
-DEFAULT_GROUP_ROWS = 1_000_000
-
 # Spark keeps a window partition in a plain array up to this many rows.
 WINDOW_BUFFER_ROWS = 4096
 # monotonically_increasing_id() holds the row's number in these low bits and its partition above them.
@@ -82,8 +81,13 @@ def over_groups(
     preceding: int = 0,
     following: int = 0,
 ) -> DataFrame:
-    """:func:`over_chunks` for groups that are usually small: if a count proves it, one window does."""
-    limit = int(rows.sparkSession.conf.get(GROUP_SETTING, str(DEFAULT_GROUP_ROWS)))
-    if keys and rows.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > limit).isEmpty():
-        return add_columns(rows, Window.partitionBy(*keys).orderBy(*order_by))
-    return over_chunks(rows, keys, order_by, add_columns, preceding=preceding, following=following)
+    """:func:`over_chunks` for groups that are mostly small. Only the hot ones are cut into chunks."""
+    chunked = partial(over_chunks, preceding=preceding, following=following)
+    if not keys:
+        return chunked(rows, keys, order_by, add_columns)
+    window, hot = Window.partitionBy(*keys).orderBy(*order_by), HotKeys(rows, keys)
+    if not hot:
+        return add_columns(rows, window)
+    marked = hot.mark(rows)
+    small, large = (marked.where(side).drop(PIECES) for side in (F.isnull(PIECES), F.isnotnull(PIECES)))
+    return add_columns(small, window).unionByName(chunked(large, keys, order_by, add_columns))

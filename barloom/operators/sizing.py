@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from barloom.functions.columns import quote
 from barloom.session import checkpointed
 
 BROADCAST_SETTING = "spark.barloom.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 BYTES_PER_FIELD = 16
 
 
@@ -23,14 +23,6 @@ class Size(NamedTuple):
     bytes: int
 
 
-class Settled(NamedTuple):
-    """Checkpointed rows, with their size and the further aggregates that were taken on the way."""
-
-    rows: DataFrame
-    size: Size
-    observed: dict[str, Any]
-
-
 def total_bytes(rows: DataFrame) -> Column:
     """The aggregate behind :attr:`Size.bytes`. A nested value counts as a field per character of its JSON."""
     widths = [f"{BYTES_PER_FIELD * len(rows.columns)}L"]
@@ -48,13 +40,10 @@ def measure(rows: DataFrame) -> Size:
     return Size(*rows.agg(F.count("*"), total_bytes(rows)).first())
 
 
-def settle(rows: DataFrame, **aggregates: Column) -> Settled:
-    """Compute ``rows`` once into the shared folder, and measure them in the same pass."""
+def settle(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Compute ``rows`` once into the shared folder, and measure their bytes in the same pass."""
     observation = Observation()
-    metrics = {"_rows": F.count("*"), "_bytes": total_bytes(rows), **aggregates}
-    stored = checkpointed(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))
-    observed = dict(observation.get)
-    return Settled(stored, Size(observed.pop("_rows"), observed.pop("_bytes")), observed)
+    return checkpointed(rows.observe(observation, total_bytes(rows).alias("bytes"))), observation.get["bytes"]
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
@@ -73,5 +62,4 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     This is for the small result of a large computation. Adaptive execution would find out too, but
     only after it has shuffled the other side of the join.
     """
-    settled = settle(rows)
-    return broadcast_within(settled.rows, settled.size.bytes)
+    return broadcast_within(*settle(rows))

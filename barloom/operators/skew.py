@@ -1,70 +1,95 @@
-"""Joins in which one key may hold a large share of all rows.
+"""Finding the keys that hold a large share of all rows, and joins that spread them over many tasks.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. It does nothing
 when one side was just aggregated or deduplicated by the join key, which is the usual case for a lookup
-table, and it never splits a window. So hot keys are found by a count and salted here.
+table, and it never splits a full outer join or a window. So hot keys are counted and salted here.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
-from barloom.functions.columns import named, quote
+from barloom.functions.columns import ColumnLike, named, quote
 from barloom.operators.generate import literal_table
 from barloom.operators.sizing import fits_broadcast, settle
 
-SALT = "_salt"
+SALT, PIECES = "_salt", "_pieces"
 
-# A hot key is cut into pieces as large as an average shuffle partition, of at least this many partitions.
+# A key is hot if it overfills an average shuffle partition, of at least this many partitions.
 MIN_PARTITIONS = 2048
 # Keys are counted in this many hash buckets per partition, which bounds the count's shuffle and result.
 BUCKETS_PER_PARTITION = 8
 
-UNSALTED_SETTING = "spark.barloom.maxUnsaltedRows"
-DEFAULT_UNSALTED_ROWS = 20_000
+HOT_ROWS_SETTING = "spark.barloom.minHotKeyRows"
+DEFAULT_HOT_ROWS = 20_000
 
 
-def _hot_buckets(rows: DataFrame, bucket: Column, partitions: int) -> list[Row]:
-    """Each ``_bucket`` that overfills a partition, with the ``_pieces`` that it must be cut into."""
-    unsalted = int(rows.sparkSession.conf.get(UNSALTED_SETTING, str(DEFAULT_UNSALTED_ROWS)))
-    counts = rows.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("n"))
-    return (
-        counts.selectExpr("collect_list((_bucket, n)) AS counts", f"sum(n) / {partitions} AS share")
-        .selectExpr("inline(counts)", f"greatest(share, {unsalted}) AS piece_rows")
-        .where("n > piece_rows")
-        .selectExpr("_bucket", "ceil(n / piece_rows) AS _pieces")
-        .collect()
-    )
+class HotKeys:
+    """The hash buckets of a table's keys that are too large for one task. Counting them takes one scan."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[ColumnLike]) -> None:
+        settings = rows.sparkSession.conf
+        partitions = max(MIN_PARTITIONS, int(settings.get("spark.sql.shuffle.partitions")))
+        min_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * BUCKETS_PER_PARTITION))
+        self._hot = (
+            rows.groupBy(self._bucket.alias("_bucket"))
+            .agg(F.count("*").alias("n"))
+            .selectExpr("collect_list((_bucket, n)) AS counts", f"sum(n) / {partitions} AS share")
+            .selectExpr("inline(counts)", f"greatest(share, {min_rows}) AS piece_rows")
+            .where("n > piece_rows")
+            .selectExpr("_bucket", f"ceil(n / piece_rows) AS {PIECES}")
+            .collect()
+        )
+
+    def __bool__(self) -> bool:
+        return bool(self._hot)
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``_pieces`` to any table with these keys: how many tasks a hot key needs, and null for others."""
+        if not self._hot:
+            return rows.withColumn(PIECES, F.lit(None).cast("int"))
+        listing = literal_table(rows.sparkSession, map(Row.asDict, self._hot), f"_bucket bigint, {PIECES} int")
+        return rows.join(F.broadcast(listing), self._bucket == F.col("_bucket"), "left").drop("_bucket")
 
 
 def salted(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt`` to both tables, so that grouping by keys and salt spreads the hot keys of ``rows``.
+    """Mark both tables and add ``_salt``, so that grouping by keys and salt spreads the hot keys of ``rows``.
 
     Each row still meets all partners of its key, because these are copied to every salt in use. However
     hot the keys are, the copies add up to an eighth of the buckets at most. A row's salt comes from its
-    input partition and not from chance, so a retried task salts it the same way.
+    values and its input partition, not from chance, so a retried task salts it the same way.
     """
-    spark = rows.sparkSession
-    partitions = max(MIN_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    key_types = rows.select(*map(named, keys)).union(partners.select(*map(named, keys))).dtypes
-    key_hash = F.xxhash64(*(named(key).cast(data_type) for key, data_type in key_types))
-    bucket = F.pmod(key_hash, F.lit(partitions * BUCKETS_PER_PARTITION))
-    hot = _hot_buckets(rows, bucket, partitions)
-    if not hot:
-        return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
-
-    listing = F.broadcast(literal_table(spark, map(Row.asDict, hot), "_bucket bigint, _pieces int"))
-    pieces = F.coalesce("_pieces", F.lit(1))
+    common_types = rows.select(*map(named, keys)).union(partners.select(*map(named, keys))).dtypes
+    hot = HotKeys(rows, [named(key).cast(data_type) for key, data_type in common_types])
+    one_salt = every_salt = F.lit(0)
+    if hot:
+        hashable = [
+            named(column.name)
+            for column in rows.schema
+            if isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, VariantType)
+        ]
+        pieces = F.coalesce(PIECES, F.lit(1))
+        one_salt = F.when(pieces > 1, F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces)).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return hot.mark(rows).withColumn(SALT, one_salt), hot.mark(partners).withColumn(SALT, every_salt)
+
+
+def _sized(lookup: DataFrame, lookup_bytes: int | None) -> tuple[DataFrame, bool]:
+    """A lookup table, checkpointed if it had to be measured, and whether it may be broadcast."""
+    if lookup_bytes is None:
+        lookup, lookup_bytes = settle(lookup)
+    return lookup, fits_broadcast(lookup.sparkSession, lookup_bytes)
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        listed = side.join(listing, bucket == F.col("_bucket"), "left")
-        return listed.withColumn(SALT, salt).drop("_bucket", "_pieces")
 
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    return with_salt(rows, F.spark_partition_id() % pieces), with_salt(partners, every_salt)
+def _in_order(joined: DataFrame, rows: DataFrame) -> DataFrame:
+    """The columns of ``rows`` in their own order, then the added ones."""
+    added = [name for name in joined.columns if name not in (*rows.columns, SALT, PIECES)]
+    return joined.selectExpr(*map(quote, [*rows.columns, *added]))
 
 
 def lookup_join(
@@ -78,12 +103,32 @@ def lookup_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join would repeat the unmatched copies of salted lookup rows")
-    if lookup_bytes is None:
-        lookup, (_, lookup_bytes), _ = settle(lookup)
-    if fits_broadcast(rows.sparkSession, lookup_bytes):
-        joined = rows.join(F.broadcast(lookup), list(keys), how)
+    lookup, is_small = _sized(lookup, lookup_bytes)
+    if is_small:
+        return _in_order(rows.join(F.broadcast(lookup), list(keys), how), rows)
+    spread, copies = salted(rows, lookup, keys)
+    return _in_order(spread.join(copies, [*keys, SALT], how), rows)
+
+
+def outer_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int | None = None
+) -> DataFrame:
+    """:func:`lookup_join` as a full outer join.
+
+    Once a lookup row is copied, by broadcast or by salting, no single task can tell whether it is
+    unmatched. For those rows an anti join with the distinct keys does.
+    """
+    keys, key_columns = list(keys), [named(key) for key in keys]
+    lookup, is_small = _sized(lookup, lookup_bytes)
+    if is_small:
+        joined = rows.join(F.broadcast(lookup), keys, "left")
+        matched_keys = rows.join(F.broadcast(lookup), keys, "left_semi").select(key_columns).distinct()
+        unmatched = lookup.join(F.broadcast(matched_keys), keys, "left_anti")
     else:
         spread, copies = salted(rows, lookup, keys)
-        joined = spread.join(copies, [*keys, SALT], how)
-    added = [name for name in joined.columns if name not in (*rows.columns, SALT)]
-    return joined.selectExpr(*map(quote, [*rows.columns, *added]))
+        is_hot = F.col(PIECES).isNotNull()
+        paired = spread.withColumnRenamed(PIECES, "_row_pieces").join(copies, [*keys, SALT], "full")
+        joined = paired.where(~is_hot | F.col("_row_pieces").isNotNull()).drop("_row_pieces")
+        hot_keys = spread.where(is_hot).select(key_columns).distinct()
+        unmatched = copies.where(is_hot & (F.col(SALT) == 0)).join(hot_keys, keys, "left_anti")
+    return _in_order(joined.unionByName(unmatched, allowMissingColumns=True), rows)

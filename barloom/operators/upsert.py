@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
-from barloom.operators.sizing import fits_broadcast, settle
-from barloom.operators.skew import lookup_join
+from barloom.operators.dedupe import greatest_per_key
+from barloom.operators.skew import outer_join
 
 
 @dataclass(frozen=True)
@@ -20,8 +20,9 @@ class MergeRule:
     Attributes:
         keys: The columns that must be equal. A null key matches nothing.
         update: The columns that a match overwrites, nulls included. By default all that come in.
-        newer_by: If given, a match overwrites only when these columns rank the incoming row above
-            the stored one. Merges then commute, so late and replayed batches do no harm.
+        newer_by: If given, the row that is greatest in these columns wins, among the incoming rows of a
+            key and against the stored one. Merges then commute, so late and replayed batches do no harm.
+            Without it, no key may come in twice.
         combine: Columns that every match computes from the stored and the incoming row, which the
             function gets as two structs.
     """
@@ -31,23 +32,21 @@ class MergeRule:
     newer_by: Sequence[str] = ()
     combine: Mapping[str, Callable[[Column, Column], Column]] = field(default_factory=dict)
 
+    def winners(self, changes: DataFrame) -> DataFrame:
+        """The one incoming row of each key that counts."""
+        return greatest_per_key(changes, self.keys, self.newer_by) if self.newer_by else changes
+
 
 def upsert(target: DataFrame, changes: DataFrame, rule: MergeRule, changes_bytes: int | None = None) -> DataFrame:
     """Update every target row that has a change with its key, and insert the other changes.
 
-    ``changes`` must have at most one row per key; the target may repeat keys. A column that only the
-    changes have is added, and one that only the target has is kept, and null in inserted rows.
-
-    A left join and an anti join stand in for the usual full outer join, which can be neither broadcast
-    nor salted. With a small batch the target's rows aren't shuffled at all.
+    The target may repeat keys. A column that only the changes have is added, and one that only the target
+    has is kept, and null in inserted rows. With few changes the target's rows aren't shuffled at all.
 
     Args:
-        changes_bytes: The size of changes that are stored already. Without it they are checkpointed first.
+        changes_bytes: A proven bound for the size of the changes. Without one they are measured first.
     """
-    if changes_bytes is None:
-        changes, (_, changes_bytes), _ = settle(changes)
-    keys = list(rule.keys)
-    values = [name for name in changes.columns if name not in keys]
+    values = [name for name in changes.columns if name not in rule.keys]
     updated = values if rule.update is None else rule.update
     target = _with_columns_of(target, changes)
     stored, incoming = F.struct(*map(named, target.columns)), F.col("_incoming")
@@ -56,27 +55,21 @@ def upsert(target: DataFrame, changes: DataFrame, rule: MergeRule, changes_bytes
     if rule.newer_by:
         incoming_rank = F.struct(*(incoming[name].alias(name) for name in rule.newer_by))
         wins = matched & (incoming_rank > F.struct(*map(named, rule.newer_by)))
+    is_insert, is_update = F.isnull("_is_stored"), F.col("_wins")
 
     def merged(name: str) -> Column:
+        if name not in values:
+            return named(name)
+        cases = F.when(is_insert, incoming[name])
         if name in rule.combine:
-            return F.when(matched, rule.combine[name](stored, incoming)).otherwise(named(name))
-        if name in updated:
-            return F.when(F.col("_wins"), incoming[name]).otherwise(named(name))
-        return named(name)
-
-    packed = changes.select(*map(named, keys), F.struct(*map(named, values)).alias("_incoming"))
-    kept = (
-        lookup_join(target, packed, keys, "left", changes_bytes)
-        .withColumn("_wins", wins)
-        .select(*(merged(name).alias(name) for name in target.columns))
-    )
-    taken = target.select(*map(named, keys))
-    if fits_broadcast(target.sparkSession, changes_bytes):
-        taken = F.broadcast(taken.join(F.broadcast(changes), keys, "left_semi").distinct())
-    else:
-        taken = taken.distinct()
-    inserted = changes.join(taken, keys, "left_anti")
-    return kept.unionByName(inserted, allowMissingColumns=True)
+            cases = cases.when(matched, rule.combine[name](stored, incoming))
+        elif name in updated:
+            cases = cases.when(is_update, incoming[name])
+        return cases.otherwise(named(name)).alias(name)
+
+    packed = rule.winners(changes).select(*map(named, rule.keys), F.struct(*map(named, values)).alias("_incoming"))
+    paired = outer_join(target.withColumn("_is_stored", F.lit(True)), packed, rule.keys, changes_bytes)
+    return paired.withColumn("_wins", wins).select(*map(merged, target.columns))
 
 
 def _with_columns_of(target: DataFrame, changes: DataFrame) -> DataFrame:

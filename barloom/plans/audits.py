@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.dates import wall_clock
 from barloom.functions.numbers import safe_divide
 from barloom.operators.sizing import broadcast_if_small
-from barloom.plans.deliveries import staged_price_changes
+from barloom.plans.deliveries import PRICE_MERGE, staged_price_changes
 from barloom.plans.marts import BAR_KEY, ticker_history
 from barloom.plans.staging import with_finite_prices
 from barloom.sources.schemas import MEASURES
@@ -63,7 +63,7 @@ def restatement_audit(stage: DataFrame, raw_prices: DataFrame) -> DataFrame:
     is_new = F.col("least").isNull()
     is_unchanged = measures.eqNullSafe(F.col("least")) & measures.eqNullSafe(F.col("greatest"))
     return (
-        staged_price_changes(stage)
+        PRICE_MERGE.winners(staged_price_changes(stage))
         .join(stored, list(BAR_KEY), "left")
         .groupBy("ticker")
         .agg(

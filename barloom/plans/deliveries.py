@@ -1,4 +1,4 @@
-"""What the loads make of delivered rows: one change per key, and the rule by which it is merged.
+"""What the loads make of delivered rows: changes to the raw tables, and the rules for merging them.
 
 Every change carries its delivery's identity in bookkeeping columns, and these are stored with it.
 A merge can thus tell whether a delivery is newer than the stored row, so the raw tables come out the
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from barloom.functions.dates import parse_leading_day
 from barloom.functions.text import normalize_ticker
-from barloom.operators.dedupe import greatest_per_key
 from barloom.operators.upsert import MergeRule
 from barloom.plans.marts import BAR_KEY, BAR_RANKING
 from barloom.plans.staging import has_usable_close, has_usable_values, has_usable_volume, with_finite_prices
@@ -41,10 +40,6 @@ MACRO_MERGE = MergeRule(
 CLOSE_MERGE = MergeRule(BAR_KEY, newer_by=("ingested_at", "close"))
 
 
-def _winners(rows: DataFrame, rule: MergeRule) -> DataFrame:
-    return greatest_per_key(rows, rule.keys, rule.newer_by)
-
-
 def has_valid_key() -> Column:
     """Whether a staged row has a ticker and a date text that starts with a valid day. Never null."""
     return F.col("ticker").isNotNull() & parse_leading_day("date").isNotNull()
@@ -58,26 +53,24 @@ def delivery_class() -> Column:
 
 
 def staged_price_changes(stage: DataFrame) -> DataFrame:
-    """The newest delivery of each bar in the stage, keyed by the ticker as written and the day's text."""
+    """The staged bars that have a valid key: the ticker as written and the day's text."""
     keyed = with_finite_prices(stage.where(has_valid_key())).select(
         "ticker", F.substring("date", 1, 10).alias("date"), *MEASURES, F.col("ingested_at").alias(LOADED_AT)
     )
-    unknown_source = {LOAD_ID: F.lit(None).cast("bigint"), POSITION: F.lit(None).cast("int")}
-    return greatest_per_key(keyed, BAR_KEY, (LOADED_AT, *BAR_RANKING)).withColumns(unknown_source)
+    return keyed.withColumns({LOAD_ID: F.lit(None).cast("bigint"), POSITION: F.lit(None).cast("int")})
 
 
 def file_price_changes(bars: DataFrame) -> DataFrame:
-    """For each ticker and day in parsed price files, the last line of the newest file."""
+    """The bars of parsed price files, identified so that the last line of the newest file wins."""
     identity = dict(zip(("fetched_at", "file_id", "line_no"), DELIVERY))
-    keyed = bars.select("ticker", F.col("date").cast("string"), *MEASURES, *identity)
-    return greatest_per_key(keyed.withColumnsRenamed(identity), BAR_KEY, DELIVERY)
+    return bars.select("ticker", F.col("date").cast("string"), *MEASURES, *identity).withColumnsRenamed(identity)
 
 
 def company_changes(parsed: DataFrame) -> DataFrame:
-    """The newest usable answer about each company."""
+    """The usable answers about companies."""
     identity = {"fetched_at": LOADED_AT, "payload_id": LOAD_ID}
-    usable = parsed.where(F.col("reason").isNull()).select(*COLUMNS["company_info"], *identity)
-    return _winners(usable.withColumnsRenamed(identity), COMPANY_MERGE)
+    usable = parsed.where(F.col("reason").isNull())
+    return usable.select(*COLUMNS["company_info"], *identity).withColumnsRenamed(identity)
 
 
 def macro_changes(observations: DataFrame) -> DataFrame:
@@ -106,8 +99,3 @@ def delivered_closes(stage: DataFrame) -> DataFrame:
         "close",
         "ingested_at",
     )
-
-
-def newest_closes(closes: DataFrame) -> DataFrame:
-    """Of :func:`delivered_closes`, the newest for each ticker and day."""
-    return _winners(closes, CLOSE_MERGE)

@@ -77,7 +77,7 @@ def price_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The splits and dividends for which the stage rescales a ticker's history, and the bars it leaves out."""
     delivered = deliveries.delivered_closes(read_input(spark, data_dir, "stock_prices_stage"))
-    return revisions.price_adjustments(closes(spark, data_dir), deliveries.newest_closes(delivered))
+    return revisions.price_adjustments(closes(spark, data_dir), deliveries.CLOSE_MERGE.winners(delivered))
 
 
 def macro_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def pivot_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     All observations of all payloads count. A cell holds the most recently fetched value, or null.
     """
     payloads = read_input(spark, data_dir, "macro_payloads")
-    newest = greatest_per_key(observations(parse_macro_payloads(payloads)), ["series_id", "date"], OBSERVATION_RANKING)
+    observed = observations(parse_macro_payloads(payloads))
+    newest = greatest_per_key(observed, ["series_id", "date"], OBSERVATION_RANKING)
     return widen(newest, ["date"], "series_id", "value", sorted(column_values(payloads, "series_id")))
 
 

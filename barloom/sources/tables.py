@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import copy
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.columns import named
-from barloom.operators.sizing import settle
+from barloom.operators.sizing import total_bytes
 from barloom.operators.upsert import MergeRule, upsert
 from barloom.sources.files import DocumentLog, Folder
 
@@ -188,22 +189,29 @@ class Table:
     def merge(self, changes: DataFrame, rule: MergeRule, properties: Properties | None = None) -> int:
         """Upsert ``changes``, rewriting only their periods. An absent table is created.
 
-        Columns that only one side has are null on the other; stored ones are never overwritten by that.
+        The changes are read more than once, so cache them if they are costly to compute.
         """
         base = self.version()
         if not base.number:
-            return self._write(base, changes, [], properties)
+            return self._write(base, rule.winners(changes), [], properties)
         by_period = self.dated_by in rule.keys
-        period = base.period_column(named(self.dated_by)) if by_period else F.lit(UNDATED)
-        changes, size, observed = settle(changes, periods=F.collect_set(period))
-        if not size.rows:
+        period = base.period_column(named(self.dated_by)) if by_period else F.lit(None)
+        bytes_in = dict(changes.groupBy(period).agg(total_bytes(changes)).collect())
+        if not bytes_in:
             if properties:
                 self._commit(base, base.schema, base.folders, properties)
             return 0
-        folders = base.folders_holding(lambda period: not by_period or period in observed["periods"])
-        merged = upsert(self._scan(base, folders, bookkeeping=True), changes, rule, size.bytes)
+        folders = base.folders_holding(bytes_in.__contains__) if by_period else list(base.folders)
+        merged = upsert(self._scan(base, folders, bookkeeping=True), changes, rule, sum(bytes_in.values()))
         return self._write(base, merged, folders, properties)
 
+    def compact(self) -> int:
+        """Gather each period that appends have scattered over several folders into one."""
+        base = self._existing()
+        pieces = Counter(base.folders.values())
+        folders = [folder for folder, period in base.folders.items() if pieces[period] > 1]
+        return self._write(base, self._scan(base, folders, bookkeeping=True), folders, None) if folders else 0
+
     def set_properties(self, properties: Properties) -> None:
         """Commit new properties and leave the rows as they are."""
         base = self._existing()

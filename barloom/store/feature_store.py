@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from barloom.functions.columns import named
 from barloom.functions.dates import add_days, wall_clock
 from barloom.operators.asof import asof_join
-from barloom.operators.dedupe import greatest_per_key
 from barloom.operators.sizing import fits_broadcast, total_bytes
-from barloom.operators.upsert import MergeRule
 from barloom.sources.tables import Table
 from barloom.sources.warehouse import Warehouse
 from barloom.store.views import PRICE_FEATURES, FeatureView, UnknownFeatureError
@@ -97,12 +95,9 @@ class FeatureStore:
         if watermark and end <= watermark:
             return 0
 
-        newest = self._newest(view, watermark, end).withColumn("materialized_at", wall_clock(end))
-        progress = {WATERMARK: end.isoformat()}
-        if full:
-            written = table.replace(newest, progress)
-        else:
-            written = table.merge(newest, MergeRule(view.keys, newer_by=[view.time_column]), progress)
+        rows = self._timed(view, watermark, end).withColumn("materialized_at", wall_clock(end))
+        rule, progress = view.newest_wins(), {WATERMARK: end.isoformat()}
+        written = table.replace(rule.winners(rows), progress) if full else table.merge(rows, rule, progress)
         log.info("%s: materialised up to %s, wrote %d rows", view.name, end, written)
         return written
 
@@ -139,7 +134,7 @@ class FeatureStore:
         """
         view, table = self.view(view_name), self.latest_table(view_name).pinned()
         served = view.project(table.read())
-        stored = self._newest(view, None, _watermark_of(table))
+        stored = view.newest_wins().winners(self._timed(view, None, _watermark_of(table)))
         served_time, stored_time = (side[view.time_column] for side in (served, stored))
 
         def differs(name: str) -> Column:
@@ -181,13 +176,11 @@ class FeatureStore:
             return history.join(F.broadcast(entities.distinct()), list(view.keys), "left_semi")
         return history
 
-    def _newest(self, view: FeatureView, after: datetime | None, end: datetime) -> DataFrame:
-        """Each entity's newest row timed after ``after`` and up to ``end``."""
+    def _timed(self, view: FeatureView, after: datetime | None, end: datetime) -> DataFrame:
+        """The rows that have an entity and are timed after ``after`` and up to ``end``."""
         rows = self._history(view, after.date() if after else date.min, end.date())
         rows = rows.dropna(subset=list(view.keys)).where(view.known_at() <= wall_clock(end))
-        if after:
-            rows = rows.where(view.known_at() > wall_clock(after))
-        return greatest_per_key(rows, view.keys, [view.time_column, *view.features])
+        return rows.where(view.known_at() > wall_clock(after)) if after else rows
 
 
 def _watermark_of(table: Table) -> datetime | None:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from barloom.functions.columns import named
 from barloom.functions.dates import wall_clock
+from barloom.operators.upsert import MergeRule
 from barloom.plans.features import FEATURES
 
 
@@ -56,6 +57,10 @@ class FeatureView:
         """The moment at which a row became known."""
         return wall_clock(named(self.time_column))
 
+    def newest_wins(self) -> MergeRule:
+        """The rule that keeps each entity's newest row. As in a training set, ties go to the greatest."""
+        return MergeRule(self.keys, newer_by=[self.time_column, *self.features])
+
     def project(self, rows: DataFrame) -> DataFrame:
         """The keys, the time and the features of ``rows``, the features in their declared types."""
         typed = [named(name).cast(data_type).alias(name) for name, data_type in self.features.items()]

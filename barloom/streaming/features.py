@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.dedupe import top_per_key
 from barloom.operators.sizing import broadcast_if_small
-from barloom.plans.deliveries import delivered_closes, newest_closes
+from barloom.plans.deliveries import CLOSE_MERGE, delivered_closes
 from barloom.plans.indicators import BAND_SPAN, RSI_SPAN, ticker_indicators
 from barloom.plans.marts import BAR_KEY, ticker_history
 from barloom.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ DEFAULT_REQUEST = ("price_features:return_1d", "price_features:ma_5")
 
 
 def _newest_bars(closes: DataFrame) -> DataFrame:
-    return top_per_key(newest_closes(closes), ["ticker"], [F.desc("date")], BARS_KEPT)
+    return top_per_key(CLOSE_MERGE.winners(closes), ["ticker"], [F.desc("date")], BARS_KEPT)
 
 
 def _newest_indicators(closes: DataFrame) -> DataFrame:

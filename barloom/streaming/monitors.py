@@ -43,7 +43,7 @@ def update_jump_alerts(warehouse: Warehouse, batch: Batch) -> None:
     """
     delivered = deliveries.delivered_closes(batch.rows)
     closes, alerts = warehouse.table(DELIVERED_CLOSES), warehouse.table(JUMP_ALERTS).pinned()
-    closes.merge(deliveries.newest_closes(delivered), deliveries.CLOSE_MERGE)
+    closes.merge(delivered, deliveries.CLOSE_MERGE)
     if not alerts.exists():
         alerts.replace(close_jumps(closes.read()))
         return

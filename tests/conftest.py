@@ -9,9 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators.long_series import GROUP_SETTING
 from barloom.operators.sizing import BROADCAST_SETTING
-from barloom.operators.skew import UNSALTED_SETTING
+from barloom.operators.skew import HOT_ROWS_SETTING
 from barloom.session import CHECKPOINT_SETTING, build_session
 from barloom.sources.files import Folder
 from barloom.sources.warehouse import Warehouse
@@ -21,8 +20,7 @@ from tests.samples import arrow_table
 # With these, a few rows take the paths that otherwise only very large or skewed tables take.
 LARGE_DATA_SETTINGS = {
     BROADCAST_SETTING: "-1",
-    GROUP_SETTING: "2",
-    UNSALTED_SETTING: "2",
+    HOT_ROWS_SETTING: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.asof import asof_join
 from barloom.operators.sizing import Size, broadcast_if_small, measure, settle
-from barloom.operators.skew import lookup_join
+from barloom.operators.skew import lookup_join, outer_join
 from barloom.operators.upsert import MergeRule, upsert
 from tests.compare import assert_rows, largest_partition, physical_plan
 from tests.samples import at, day
@@ -20,7 +20,7 @@ NUDGES = (-MICROSECOND, timedelta(0), MICROSECOND)
 def test_sizes_count_the_bytes_of_texts_and_nested_values(frame):
     assert measure(frame("a string, b int", [("é" * 100, 1), (None, None)])) == Size(2, 264)
     assert measure(frame("a array<bigint>", [([1] * 100,), (None,)])).bytes > 800
-    assert settle(frame("a string")).size == Size(0, 0)
+    assert settle(frame("a string"))[1] == 0
 
 
 def test_a_table_is_broadcast_only_if_it_was_measured_as_small(spark, request):
@@ -40,7 +40,14 @@ def test_a_lookup_join_equals_a_plain_join(frame, how):
     assert_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-def test_outer_joins_cannot_be_salted(frame):
+@pytest.mark.usefixtures("at_any_size")
+def test_an_outer_join_keeps_unmatched_rows_once_even_in_hot_buckets(spark):
+    rows = spark.range(900, numPartitions=4).selectExpr("nullif(id % 30, 0) AS key", "id AS n")
+    lookup = spark.range(40_000).selectExpr("nullif(id, 1) AS key", "-id AS label")
+    assert_rows(outer_join(rows, lookup, ["key"]), rows.join(lookup, "key", "full"))
+
+
+def test_a_lookup_join_refuses_outer_joins(frame):
     with pytest.raises(ValueError, match="full"):
         lookup_join(frame("key int"), frame("key int"), ["key"], "full")
 

@@ -52,7 +52,8 @@ def log_loss(outcomes):
 
 def test_the_return_model_is_the_least_squares_fit(spark, data_dir, examples):
     train, test = split(examples, CUTOFF)
-    expected = [(row["ticker"], row["date"], row["next_return"], y) for row, y in zip(test, least_squares(train, test))]
+    predicted = zip(test, least_squares(train, test))
+    expected = [(row["ticker"], row["date"], row["next_return"], y) for row, y in predicted]
     assert_rows(forecasts.fit_return_model(spark, data_dir), expected)
 
 

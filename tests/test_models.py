@@ -88,7 +88,8 @@ def test_a_failed_model_skips_only_those_that_read_it(warehouse, market, stop_be
     stop_before_commit("mart.fct_daily_prices")
     with pytest.raises(build.BuildError) as stopped:
         build.build_models(warehouse)
-    assert (list(stopped.value.failed), stopped.value.skipped) == (["fct_daily_prices"], ["fct_returns", "price_features"])
+    assert list(stopped.value.failed) == ["fct_daily_prices"]
+    assert stopped.value.skipped == ["fct_returns", "price_features"]
     assert [name for name in warehouse.table_names() if not name.startswith("raw.")] == ["mart.dim_companies"]
 
 

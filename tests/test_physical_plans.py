@@ -7,6 +7,7 @@ import pytest
 
 from barloom.operators.asof import asof_join
 from barloom.operators.upsert import MergeRule, upsert
+from barloom.plans.deliveries import PRICE_MERGE, staged_price_changes
 from barloom.plans.features import features_from_raw
 from barloom.plans.indicators import ticker_indicators
 from barloom.queries import checks, shapes
@@ -47,7 +48,8 @@ def test_the_feature_table_has_no_step_in_one_task_or_in_python(spark, folder):
 
 
 def test_deduplication_reduces_each_task_before_the_shuffle(spark, folder):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(shapes.deduplicate_latest(spark, folder)))
+    plan = physical_plan(shapes.deduplicate_latest(spark, folder))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_a_small_merge_leaves_the_stored_rows_where_they_are(spark, folder):
@@ -55,6 +57,12 @@ def test_a_small_merge_leaves_the_stored_rows_where_they_are(spark, folder):
     assert "SortMergeJoin" not in physical_plan(upsert(stored, stored.limit(1), MergeRule(["ticker", "date"])))
 
 
+def test_a_large_merge_without_hot_keys_shuffles_each_side_once(spark, folder):
+    stored, stage = (read_input(spark, folder, name) for name in ("stock_prices", "stock_prices_stage"))
+    merged = upsert(stored, staged_price_changes(stage), PRICE_MERGE, changes_bytes=1 << 40)
+    assert shuffles(physical_plan(merged)) == ["ticker, date"] * 2
+
+
 def test_a_point_in_time_join_shuffles_requests_once_or_not_at_all(spark, folder):
     requests, macro = read_input(spark, folder, "entity_rows"), staged_macro(spark, folder)
 

@@ -9,7 +9,8 @@ from tests.samples import NAN, at, day
 
 
 def test_row_rules_let_nulls_pass(frame):
-    rows = frame("id int, x int, cap int, text string", [(1, 0, 5, ""), (2, 6, 5, " "), (3, 9, None, "\t"), (4, *[None] * 3)])
+    records = [(1, 0, 5, ""), (2, 6, 5, " "), (3, 9, None, "\t"), (4, None, None, None)]
+    rows = frame("id int, x int, cap int, text string", records)
 
     def failing(rule):
         return values(rows.where(rule), "id")

@@ -99,6 +99,14 @@ def test_appending_checks_the_schema_and_can_skip_known_keys(table, frame):
     assert table.append_new(frame(SCHEMA, [*ROWS, ("b", None, 5)]), ["key"]) == 1
 
 
+def test_compacting_gathers_scattered_periods_and_keeps_rows_and_properties(table, frame):
+    table.append(frame(SCHEMA, ROWS[:1]))
+    assert (table.compact(), table.compact()) == (2, 0)
+    assert sorted(table.version().folders.values()) == [0, 202401, 202402]
+    assert_rows(table.read(), ROWS + ROWS[:1])
+    assert table.properties == {"note": "first"}
+
+
 def test_adopted_data_is_never_changed(warehouse, frame, tmp_path):
     source = Path(write_parquet(tmp_path / "source.parquet", SCHEMA, ROWS))
     content, table = source.read_bytes(), warehouse.table("raw.adopted")

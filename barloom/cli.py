@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs import build, daily, incremental, loads
@@ -19,7 +20,7 @@ from barloom.quality.suite import BUNDLED_SUITES, bundled_suite, parse_suite, ru
 from barloom.session import build_session
 from barloom.sources.downloads import read_downloads
 from barloom.sources.files import ConcurrentWriteError
-from barloom.sources.schemas import SchemaError, read_as_stored, read_checked
+from barloom.sources.schemas import read_as_stored, read_checked
 from barloom.sources.seeds import load_seed
 from barloom.sources.warehouse import Warehouse, publish_view
 from barloom.store.feature_store import FeatureStore
@@ -42,14 +43,15 @@ class ChecksFailedError(RuntimeError):
     """At least one check of a suite ended in an error."""
 
 
-# The failures that need no traceback to be understood.
+# The failures that come from the arguments or the data, and need no traceback to be understood.
 EXPECTED_ERRORS = (
+    AnalysisException,
     build.BuildError,
     ChecksFailedError,
     ConcurrentWriteError,
     FileNotFoundError,
-    SchemaError,
     UnknownFeatureError,
+    ValueError,
 )
 
 

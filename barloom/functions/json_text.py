@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 from barloom.functions.columns import ColumnLike
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARK = "barloom: end of text"
 
 
 def parse_object(text: ColumnLike, value_type: str = "string") -> Column:
     """The fields of a well-formed JSON object as a map, or null for any other text.
 
     A map tells a missing key from a null value. ``from_json`` alone ignores whatever follows the
-    object, so the text is parsed as the first of two list items, and counts if the second is reached.
+    object, so the text is parsed as a list's first item, and counts only if an end mark is the second.
+
+    With the ``value_type`` 'variant', a nested object that repeats a key counts as malformed.
 
     Select the result as a column of its own. It is a generator of exactly one row, which stops the
     optimiser from copying the parse into every filter and column that reads a field.
     """
-    padded = F.concat(F.lit("["), text, F.lit(",{}]"))
-    items = F.from_json(padded, f"array<map<string,{value_type}>>", STRICT_JSON)
-    return F.explode(F.transform(F.array(items), lambda parsed: F.when(F.size(parsed) == 2, parsed[0])))
+
+    def if_complete(items: Column) -> Column:
+        return F.when(F.map_contains_key(F.get(items, 1), END_MARK), items[0])
+
+    padded = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}": null}}]'))
+    parsed = F.from_json(padded, f"array<map<string,{value_type}>>", STRICT_JSON)
+    return F.explode(F.transform(F.array(parsed), if_complete))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import ColumnLike
-from barloom.operators.skew import PIECES, HotKeys
+from barloom.operators.skew import HotKeys
 from barloom.session import checkpointed
 
 AddColumns = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -88,6 +88,5 @@ def over_groups(
     window, hot = Window.partitionBy(*keys).orderBy(*order_by), HotKeys(rows, keys)
     if not hot:
         return add_columns(rows, window)
-    marked = hot.mark(rows)
-    small, large = (marked.where(side).drop(PIECES) for side in (F.isnull(PIECES), F.isnotnull(PIECES)))
+    small, large = hot.split(rows)
     return add_columns(small, window).unionByName(chunked(large, keys, order_by, add_columns))

@@ -1,4 +1,4 @@
-"""Measured sizes, so that a broadcast rests on a fact instead of the planner's guess."""
+"""Measured sizes, so that broadcasts and parallelism rest on facts instead of the planner's guesses."""
 
 from __future__ import annotations
 
@@ -63,3 +63,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     only after it has shuffled the other side of the join.
     """
     return broadcast_within(*settle(rows))
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that are costly to process, if their scan may be too short to keep every core busy.
+
+    Spark splits a scan by compressed bytes and never within a row group. A scan of more than one wave
+    of tasks is left as it is, so only small inputs are shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)

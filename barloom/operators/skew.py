@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType, TimestampType
 
 from barloom.functions.columns import ColumnLike, named, quote
 from barloom.operators.generate import literal_table
@@ -27,6 +27,9 @@ BUCKETS_PER_PARTITION = 8
 HOT_ROWS_SETTING = "spark.barloom.minHotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 
+# The values that a salt may depend on. A float can differ in its last bit when a lost task is recomputed.
+EXACT_TYPES = (DateType, IntegralType, StringType, TimestampNTZType, TimestampType)
+
 
 class HotKeys:
     """The hash buckets of a table's keys that are too large for one task. Counting them takes one scan."""
@@ -56,6 +59,17 @@ class HotKeys:
         listing = literal_table(rows.sparkSession, map(Row.asDict, self._hot), f"_bucket bigint, {PIECES} int")
         return rows.join(F.broadcast(listing), self._bucket == F.col("_bucket"), "left").drop("_bucket")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ordinary and the hot rows of any table with these keys."""
+        marked, is_hot = self.mark(rows), F.isnotnull(PIECES)
+        return marked.where(~is_hot).drop(PIECES), marked.where(is_hot).drop(PIECES)
+
+
+def _hot_join_keys(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys of ``rows``, hashed in the types in which a join with the partners compares them."""
+    common_types = rows.select(*map(named, keys)).union(partners.select(*map(named, keys))).dtypes
+    return HotKeys(rows, [named(key).cast(data_type) for key, data_type in common_types])
+
 
 def salted(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Mark both tables and add ``_salt``, so that grouping by keys and salt spreads the hot keys of ``rows``.
@@ -64,17 +78,12 @@ def salted(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[D
     hot the keys are, the copies add up to an eighth of the buckets at most. A row's salt comes from its
     values and its input partition, not from chance, so a retried task salts it the same way.
     """
-    common_types = rows.select(*map(named, keys)).union(partners.select(*map(named, keys))).dtypes
-    hot = HotKeys(rows, [named(key).cast(data_type) for key, data_type in common_types])
+    hot = _hot_join_keys(rows, partners, keys)
     one_salt = every_salt = F.lit(0)
     if hot:
-        hashable = [
-            named(column.name)
-            for column in rows.schema
-            if isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, VariantType)
-        ]
+        exact = [named(column.name) for column in rows.schema if isinstance(column.dataType, EXACT_TYPES)]
         pieces = F.coalesce(PIECES, F.lit(1))
-        one_salt = F.when(pieces > 1, F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces)).otherwise(0)
+        one_salt = F.when(pieces > 1, F.pmod(F.hash(F.spark_partition_id(), *exact), pieces)).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     return hot.mark(rows).withColumn(SALT, one_salt), hot.mark(partners).withColumn(SALT, every_salt)
 
@@ -110,6 +119,18 @@ def lookup_join(
     return _in_order(spread.join(copies, [*keys, SALT], how), rows)
 
 
+def left_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which the partners may have hot keys too. For those the two sides swap roles."""
+    hot = _hot_join_keys(partners, rows, keys)
+    if not hot:
+        return lookup_join(rows, partners, keys)
+    (ordinary, crowded), (few, many) = hot.split(rows), hot.split(partners)
+    unmatched = lookup_join(crowded, many.select(*map(named, keys)).distinct(), keys, "left_anti")
+    spread, copies = salted(many, crowded, keys)
+    matched = spread.join(copies, [*keys, SALT]).drop(SALT, PIECES)
+    return lookup_join(ordinary, few, keys).unionByName(matched).unionByName(unmatched, allowMissingColumns=True)
+
+
 def outer_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int | None = None
 ) -> DataFrame:

@@ -36,6 +36,13 @@ class MergeRule:
         """The one incoming row of each key that counts."""
         return greatest_per_key(changes, self.keys, self.newer_by) if self.newer_by else changes
 
+    def overwrites(self, stored: Column, incoming: Column) -> Column:
+        """Whether an incoming row wins against the stored one that it matches."""
+        if not self.newer_by:
+            return F.lit(True)
+        old, new = (F.struct(*(row[name].alias(name) for name in self.newer_by)) for row in (stored, incoming))
+        return new > old
+
 
 def upsert(target: DataFrame, changes: DataFrame, rule: MergeRule, changes_bytes: int | None = None) -> DataFrame:
     """Update every target row that has a change with its key, and insert the other changes.
@@ -50,26 +57,21 @@ def upsert(target: DataFrame, changes: DataFrame, rule: MergeRule, changes_bytes
     updated = values if rule.update is None else rule.update
     target = _with_columns_of(target, changes)
     stored, incoming = F.struct(*map(named, target.columns)), F.col("_incoming")
-
-    matched = wins = incoming.isNotNull()
-    if rule.newer_by:
-        incoming_rank = F.struct(*(incoming[name].alias(name) for name in rule.newer_by))
-        wins = matched & (incoming_rank > F.struct(*map(named, rule.newer_by)))
-    is_insert, is_update = F.isnull("_is_stored"), F.col("_wins")
+    is_insert, is_match, is_update = F.isnull("_is_stored"), incoming.isNotNull(), F.col("_wins")
 
     def merged(name: str) -> Column:
         if name not in values:
             return named(name)
         cases = F.when(is_insert, incoming[name])
         if name in rule.combine:
-            cases = cases.when(matched, rule.combine[name](stored, incoming))
+            cases = cases.when(is_match, rule.combine[name](stored, incoming))
         elif name in updated:
             cases = cases.when(is_update, incoming[name])
         return cases.otherwise(named(name)).alias(name)
 
     packed = rule.winners(changes).select(*map(named, rule.keys), F.struct(*map(named, values)).alias("_incoming"))
     paired = outer_join(target.withColumn("_is_stored", F.lit(True)), packed, rule.keys, changes_bytes)
-    return paired.withColumn("_wins", wins).select(*map(merged, target.columns))
+    return paired.withColumn("_wins", is_match & rule.overwrites(stored, incoming)).select(*map(merged, target.columns))
 
 
 def _with_columns_of(target: DataFrame, changes: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ from barloom.sources.schemas import COLUMNS, MEASURES
 # When a row was fetched, in which file or payload, and where in it. Null in rows that no load wrote.
 LOADED_AT, LOAD_ID, POSITION = DELIVERY = ("_loaded_at", "_load_id", "_position")
 
+# The version of the raw prices in which a load last changed a row's close or volume.
+REPRICED_IN = "_repriced_in"
+
 # The classes of a delivered bar, in the order in which they are tried.
 BAD_CLASSES = ("bad_key", "bad_close", "bad_volume")
 VALID = "valid"
@@ -32,7 +35,14 @@ def _first_load(stored: Column, incoming: Column) -> Column:
     return F.when(stored["_inserted"], earliest).otherwise(stored["ingested_at"])
 
 
-PRICE_MERGE = MergeRule(BAR_KEY, newer_by=(*DELIVERY, *BAR_RANKING))
+def _last_repricing(stored: Column, incoming: Column) -> Column:
+    """Most deliveries only repeat what is stored, and shouldn't make anyone recompute features."""
+    is_same = stored["close"].eqNullSafe(incoming["close"]) & stored["volume"].eqNullSafe(incoming["volume"])
+    is_repriced = ~is_same & PRICE_MERGE.overwrites(stored, incoming)
+    return F.when(is_repriced, incoming[REPRICED_IN]).otherwise(stored[REPRICED_IN])
+
+
+PRICE_MERGE = MergeRule(BAR_KEY, newer_by=(*DELIVERY, *BAR_RANKING), combine={REPRICED_IN: _last_repricing})
 COMPANY_MERGE = MergeRule(["ticker"], newer_by=(LOADED_AT, LOAD_ID))
 MACRO_MERGE = MergeRule(
     ["series_id", "date"], update=("value", *DELIVERY), newer_by=DELIVERY, combine={"ingested_at": _first_load}

@@ -24,7 +24,7 @@ MACRO_COLUMNS = {"vix": "vix_close", "treasury_10y": "treasury_10y", "fed_rate":
 
 
 def ticker_history() -> WindowSpec:
-    """A ticker's bars in date order."""
+    """A ticker's bars in date order. With one bar per day, the calendar bounds even a hot ticker's window."""
     return Window.partitionBy("ticker").orderBy("date")
 
 

@@ -13,6 +13,7 @@ from barloom.operators.dedupe import greatest_per_key
 from barloom.operators.lookup import column_values, top_values, value_sets
 from barloom.operators.projection import group_by_first, nullify_empty, star
 from barloom.operators.reshape import pivot_columns, unpivot, widen
+from barloom.operators.skew import left_join
 from barloom.operators.union import union_relations
 from barloom.plans.marts import BAR_KEY, BAR_RANKING
 from barloom.sources.macro_payloads import OBSERVATION_RANKING, observations, parse_macro_payloads
@@ -91,11 +92,9 @@ def stacked_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site with its company's raw columns, both column lists being taken from the schemas."""
     sites, companies = (read_as_stored(spark, data_dir, name) for name in ("company_sites", "company_info"))
-    joined = sites.alias("site").join(companies.alias("company"), F.expr("site.ticker = company.ticker"), "left")
-    return joined.select(
-        *star(sites, ["url", "lat", "lon"], alias="site"),
-        *star(companies, ["ticker", "description"], alias="company", prefix="company_", suffix="_raw"),
-    )
+    site_columns = star(sites, ["url", "lat", "lon"])
+    company_columns = star(companies, ["ticker", "description"], prefix="company_", suffix="_raw")
+    return left_join(sites.select(*site_columns), companies.select("ticker", *company_columns), ["ticker"])
 
 
 def staff_by_site_kind(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ SETTINGS = {
     # The jobs repeat many plans, streams above all. These two let them reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Observed row counts and sizes arrive through this queue, which must not overflow on a busy cluster.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.ui.enabled": "false",
 }
 
@@ -66,10 +69,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    # The context reads the setting only when it starts, while a session can be given it later.
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.dates import parse_day
 from barloom.functions.json_text import parse_object
 from barloom.functions.numbers import parse_double
+from barloom.operators.sizing import on_all_cores
 from barloom.sources.rejects import has_empty_body, rejected
 
 OBSERVATIONS_SCHEMA = "array<struct<date: string, value: string>>"
@@ -48,9 +49,8 @@ def parse_macro_payloads(payloads: DataFrame, newest: int | None = None) -> Data
     )
     identity = ("payload_id", "series_id", "fetched_at")
     return (
-        payloads.select(
-            *identity, has_empty_body().alias("is_empty"), parse_object("body", "variant").alias("fields")
-        )
+        on_all_cores(payloads, "payload_id")
+        .select(*identity, has_empty_body().alias("is_empty"), parse_object("body", "variant").alias("fields"))
         .withColumn("listed", F.try_variant_get(fields["observations"], "$", OBSERVATIONS_SCHEMA))
         .select(
             *identity,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.dates import parse_day, parse_leading_day
 from barloom.functions.numbers import parse_double, parse_long
+from barloom.operators.sizing import on_all_cores
 from barloom.sources.rejects import has_empty_body, rejected
 from barloom.sources.schemas import MEASURES, PRICES
 
@@ -31,7 +32,8 @@ def file_bars(files: DataFrame) -> DataFrame:
     Measures that are missing or no finite number are null, so no line can fail the load.
     """
     lines = (
-        files.where(_names_all_measures())
+        on_all_cores(files, "file_id")
+        .where(_names_all_measures())
         .withColumn("header", _header())
         .withColumns({name: F.array_position("header", name).cast("int") for name in MEASURES})
         .select("file_id", "ticker", "fetched_at", *MEASURES, F.posexplode(F.split("body", LINE_END)))

@@ -135,13 +135,6 @@ class Table:
         rows = self._scan(state, state.folders_holding(newest.__eq__), bookkeeping=False)
         return rows.agg(F.max(named(self.dated_by).try_cast("date"))).first()[0]
 
-    def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the folders that were dropped, and of those added, after that version."""
-        then, now = self.pinned(version)._existing(), self._existing()
-        dropped = [folder for folder in then.folders if folder not in now.folders]
-        added = [folder for folder in now.folders if folder not in then.folders]
-        return self._scan(then, dropped, bookkeeping=False), self._scan(now, added, bookkeeping=False)
-
     def unused_folders(self, keep_from: int | None = None) -> list[str]:
         """The data folders that no version from ``keep_from`` on lists; by default the current one.
 
@@ -189,7 +182,7 @@ class Table:
     def merge(self, changes: DataFrame, rule: MergeRule, properties: Properties | None = None) -> int:
         """Upsert ``changes``, rewriting only their periods. An absent table is created.
 
-        The changes are read more than once, so cache them if they are costly to compute.
+        Without changes nothing is committed. They are read more than once, so cache costly ones.
         """
         base = self.version()
         if not base.number:
@@ -198,8 +191,6 @@ class Table:
         period = base.period_column(named(self.dated_by)) if by_period else F.lit(None)
         bytes_in = dict(changes.groupBy(period).agg(total_bytes(changes)).collect())
         if not bytes_in:
-            if properties:
-                self._commit(base, base.schema, base.folders, properties)
             return 0
         folders = base.folders_holding(bytes_in.__contains__) if by_period else list(base.folders)
         merged = upsert(self._scan(base, folders, bookkeeping=True), changes, rule, sum(bytes_in.values()))
@@ -250,7 +241,7 @@ class Table:
         folders = {name: period for name, period in base.folders.items() if name not in replaced}
         if written:
             folders |= self._periods_in(folder) if self.dated_by else {folder: None}
-        if not base.number or folders != base.folders or properties:
+        if folders != base.folders or schema.simpleString() != base.schema.simpleString() or properties:
             self._commit(base, schema, folders, properties)
         return written
 

@@ -97,7 +97,10 @@ class FeatureStore:
 
         rows = self._timed(view, watermark, end).withColumn("materialized_at", wall_clock(end))
         rule, progress = view.newest_wins(), {WATERMARK: end.isoformat()}
-        written = table.replace(rule.winners(rows), progress) if full else table.merge(rows, rule, progress)
+        if watermark is None:
+            written = table.replace(rule.winners(rows), progress)
+        elif not (written := table.merge(rows, rule, progress)):
+            table.set_properties(progress)
         log.info("%s: materialised up to %s, wrote %d rows", view.name, end, written)
         return written
 

@@ -86,8 +86,8 @@ def test_the_exit_status_tells_whether_checks_pass(run, warehouse, data, tmp_pat
 def test_mistakes_are_explained_without_a_traceback(run, caplog):
     assert run("load", "macro", "@entity_rows") == 1
     assert run("historical", "@entity_rows", "--features", "price_features:luck") == 1
-    assert run("materialize") == 1
-    for hint in ("lacks the declared columns", "no features ['luck']", "there is no table"):
+    assert run("materialize") == run("load", "macro", "@nothing") == run("compact", "../x") == 1
+    for hint in ("lacks the declared columns", "no features ['luck']", "no table", "PATH_NOT_FOUND", "no name"):
         assert hint in caplog.text
 
 

@@ -1,4 +1,4 @@
-"""The column expressions, on hand-worked cases."""
+"""The column expressions, on hand-worked cases. The links and the broken JSON are made up."""
 
 import hashlib
 import math
@@ -124,6 +124,7 @@ def test_distances_are_exact_for_equal_and_opposite_points(frame):
 
 def test_only_well_formed_json_objects_parse(check):
     invalid = ['{"a": "1"} x', '{"a": "1"}{}', '[{"a": "1"}]', "{'a': '1'}", '{"a": NaN}', '{"a', "1", " ", None]
+    invalid += ['{"a": "1"},{}]', '{"a": "1",}', "null"]
     check(json_text.parse_object, {'{"a": null,\n"b": "\\u00e9"}': {"a": None, "b": "é"}, **dict.fromkeys(invalid)})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.asof import asof_join
 from barloom.operators.sizing import Size, broadcast_if_small, measure, settle
-from barloom.operators.skew import lookup_join, outer_join
+from barloom.operators.skew import left_join, lookup_join, outer_join
 from barloom.operators.upsert import MergeRule, upsert
 from tests.compare import assert_rows, largest_partition, physical_plan
 from tests.samples import at, day
@@ -47,6 +47,13 @@ def test_an_outer_join_keeps_unmatched_rows_once_even_in_hot_buckets(spark):
     assert_rows(outer_join(rows, lookup, ["key"]), rows.join(lookup, "key", "full"))
 
 
+@pytest.mark.usefixtures("at_any_size")
+def test_a_left_join_takes_hot_keys_on_either_side(spark):
+    rows = spark.range(40_000, numPartitions=4).selectExpr("if(id < 20, id % 2, nullif(id, 20)) AS key", "id AS n")
+    partners = spark.range(900, numPartitions=4).selectExpr("nullif(id % 30, 0) AS key", "-id AS label")
+    assert_rows(left_join(rows, partners, ["key"]), rows.join(partners, "key", "left"))
+
+
 def test_a_lookup_join_refuses_outer_joins(frame):
     with pytest.raises(ValueError, match="full"):
         lookup_join(frame("key int"), frame("key int"), ["key"], "full")
@@ -57,6 +64,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, frame):
     hot = spark.range(6400, numPartitions=32).selectExpr("id * 0 AS key", "timestamp_ntz '2024-01-02' AS time")
     one = frame("key bigint, since date, x int", [(0, day("2024-01-01"), 1)])
     assert largest_partition(lookup_join(hot, one, ["key"])) <= 2000
+    assert largest_partition(left_join(one, hot, ["key"])) <= 2000
     assert largest_partition(upsert(hot, one, MergeRule(["key"]))) <= 2000
     assert largest_partition(asof_join(hot, one, ["key"], "time", "since", timedelta(days=1))) <= 2000
 

@@ -166,9 +166,23 @@ def test_a_refresh_removes_appended_rows_whose_bars_were_withdrawn(warehouse, ma
     market.assert_features_are_current()
 
 
-def test_a_redelivery_without_changes_rewrites_no_features(warehouse, market):
+def test_repeated_and_outdated_deliveries_rewrite_no_features(warehouse, market, frame):
     rebuild_features(warehouse)
     market.deliver(*walk("GONE", STORED_DAYS[:8]))
-    assert unused_folders(warehouse) == []
+    loads.merge_deliveries(warehouse, frame("stock_prices_stage", [(*bar("GONE", DAYS[1], 1.0), at("2020-01-01"))]))
+    market.classify(market.sectors)
+
+    def tables_with_unused_folders():
+        return {folder.split("/data/")[-2].rsplit("/", 1)[1] for folder in unused_folders(warehouse)}
+
+    assert tables_with_unused_folders() == {"stock_prices"}
     assert refresh_features(warehouse) == 0
-    assert [folder.rsplit("/", 1)[1] for folder in unused_folders(warehouse)] == ["_period=202201"]
+    assert tables_with_unused_folders() == {"stock_prices", "company_info"}
+
+
+def test_a_refresh_rebuilds_after_the_raw_prices_were_replaced_by_hand(warehouse, market):
+    rebuild_features(warehouse)
+    warehouse.store(loads.RAW_PRICES, warehouse.read(loads.RAW_PRICES).where("ticker != 'PEER'"))
+    market.prices = {key: row for key, row in market.prices.items() if key[0] != "PEER"}
+    refresh_features(warehouse)
+    market.assert_features_are_current()

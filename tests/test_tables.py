@@ -40,10 +40,6 @@ def test_a_merge_rewrites_only_the_periods_it_touches(table, frame):
     assert [Path(folder).name for folder in table.unused_folders()] == ["_period=202402"]
     assert table.unused_folders(keep_from=1) == []
 
-    dropped, added = table.rewritten_since(1)
-    assert_rows(dropped, [ROWS[1]])
-    assert added.count() == 2
-
 
 def test_reading_some_days_opens_only_their_periods(table):
     february = table.read_days(day("2024-02-01"))

@@ -199,13 +199,6 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barloom", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     parser.add_argument("--master", help="the Spark master; by default the one that spark-submit sets")
-    parser.add_argument(
-        "--months-per-period",
-        type=int,
-        choices=(1, 2, 3, 4, 6, 12),
-        default=12,
-        help="the partition length of new tables of daily rows",
-    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[Warehouse, Namespace], None], delivers: bool = False) -> argparse.ArgumentParser:
@@ -295,7 +288,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("barloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
-        args.run(Warehouse(spark, args.warehouse, args.months_per_period), args)
+        args.run(Warehouse(spark, args.warehouse), args)
     except EXPECTED_ERRORS as error:
         log.error("%s", error)
         return 1

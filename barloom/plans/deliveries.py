@@ -105,7 +105,7 @@ def delivered_closes(stage: DataFrame) -> DataFrame:
     """Every usable delivery of a close, under its normalised ticker and typed date."""
     return stage.where(has_valid_key() & has_usable_values()).select(
         normalize_ticker("ticker").alias("ticker"),
-        parse_leading_day("date").alias("date"),
+        F.substring("date", 1, 10).try_cast("date").alias("date"),
         "close",
         "ingested_at",
     )

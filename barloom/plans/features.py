@@ -48,10 +48,13 @@ def ticker_features(bars: DataFrame, companies: DataFrame) -> DataFrame:
 
     The sector is joined after the windows, when the rows are already partitioned and sorted by ticker.
     """
+    # Every bar has a volume. Reading it here makes the sector means need the same columns of the bars as
+    # the other features do, so Spark shuffles the bars once for both instead of once for each.
+    weekly_return = F.when(F.col("volume").isNotNull(), F.col("return_5d"))
     return (
         ticker_indicators(bars.select(*BAR_KEY, *FEATURE_MEASURES))
-        .join(ticker_sectors(companies), "ticker", "left")
-        .withColumnsRenamed({"sector": "_sector", "return_5d": "_return_5d"})
+        .withColumn("_return_5d", weekly_return)
+        .join(ticker_sectors(companies).withColumnRenamed("sector", "_sector"), "ticker", "left")
     )
 
 

@@ -39,7 +39,7 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Results don't depend on them; speed does."""
+    """Start a session with the recommended settings. Any other session works too."""
     builder = SparkSession.builder.appName("barloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -78,9 +78,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. The lineage stays, so lost blocks are recomputed."""
+    """Cache ``rows`` for the length of a block. The lineage stays, so lost blocks are recomputed.
+
+    The cache is filled at once. Jobs that start side by side would otherwise each compute the rows.
+    """
     rows.persist()
     try:
+        rows.select().write.format("noop").mode("overwrite").save()
         yield rows
     finally:
         rows.unpersist()

@@ -14,6 +14,10 @@ from barloom.sources.tables import Table
 
 DEFAULT_LAYER = "main"
 
+# The partition length of new dated tables. A merge rewrites whole periods, so set it to 1 once a year of
+# prices is more than a few hundred gigabytes.
+PERIOD_SETTING = "spark.barloom.monthsPerPeriod"
+
 # The tables that are partitioned by their date column. They grow by the day.
 DATED_TABLES = frozenset(
     {
@@ -37,15 +41,11 @@ def split_name(name: str) -> tuple[str, str]:
 
 
 class Warehouse:
-    """The tables under one root folder.
-
-    Args:
-        months_per_period: The partition length of new dated tables. A merge rewrites whole periods,
-            so use 1 once a year of prices is more than a few hundred gigabytes.
-    """
+    """The tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, months_per_period: int = 12) -> None:
-        self.spark, self.root, self.months_per_period = spark, str(root).rstrip("/"), months_per_period
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, str(root).rstrip("/")
+        self.months_per_period = int(spark.conf.get(PERIOD_SETTING, "12"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

@@ -7,6 +7,7 @@ import pytest
 from barloom.cli import main
 from barloom.queries import features_sql, loads_sql, models_sql, streams_sql
 from barloom.queries.features import TRAINING
+from barloom.sources.warehouse import PERIOD_SETTING
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_rows, values
 from tests.samples import at, day, price_body
@@ -18,15 +19,17 @@ def data(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def run(warehouse, data):
+def run(spark, warehouse, data):
     """Run a command in a warehouse with raw tables. '@name' stands for that table of the data folder."""
 
     def command(*words):
         words = [data / f"{word[1:]}.parquet" if str(word).startswith("@") else word for word in words]
-        return main(["--warehouse", warehouse.root, "--months-per-period", "6", *map(str, words)])
+        return main(["--warehouse", warehouse.root, *map(str, words)])
 
+    spark.conf.set(PERIOD_SETTING, "6")
     assert command("init", data) == 0
-    return command
+    yield command
+    spark.conf.unset(PERIOD_SETTING)
 
 
 @pytest.fixture

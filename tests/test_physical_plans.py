@@ -47,6 +47,12 @@ def test_the_feature_table_has_no_step_in_one_task_or_in_python(spark, folder):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Pandas", plan)
 
 
+def test_sector_means_and_ticker_features_share_one_shuffle_of_the_bars(spark, folder):
+    features = features_from_raw(*(read_input(spark, folder, name) for name in RAW_TABLES))
+    features.collect()
+    assert re.search(r"ReusedExchange \[.*close.*Exchange hashpartitioning\(ticker#\d+, 8", physical_plan(features))
+
+
 def test_deduplication_reduces_each_task_before_the_shuffle(spark, folder):
     plan = physical_plan(shapes.deduplicate_latest(spark, folder))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

@@ -80,6 +80,12 @@ def test_unpivoting_keeps_nulls_and_ignores_case(frame):
         reshape.unpivot(rows, keep=rows.columns)
 
 
+def test_widening_undoes_unpivoting(frame):
+    wide = frame("id int, a double, b double", [(1, 1.5, None), (2, NAN, -1.0), (None, None, None)])
+    long = reshape.unpivot(wide, keep=["id"], cast_to="double")
+    assert_rows(reshape.widen(long, ["id"], "field_name", "value"), wide)
+
+
 def test_stacking_aligns_columns_by_name_and_first_type(frame):
     first = frame("id int, day string", [(1, "x")])
     second = frame("DAY date, extra int, id int", [(day("2024-01-02"), 7, 2), (None, 7, 3)])

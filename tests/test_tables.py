@@ -169,6 +169,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_cache_is_filled_before_its_block_and_dropped_after(spark, tmp_path):
+    source = Path(write_parquet(tmp_path / "source.parquet", SCHEMA, ROWS))
+    with session.cached(spark.read.parquet(str(source))) as rows:
+        source.write_bytes(b"")
+        assert_rows(rows, ROWS)
+    assert not rows.is_cached
+
+
 def test_concurrent_actions_all_finish_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -66,10 +66,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out rows that are costly to process, if their scan may be too short to keep every core busy.
+    """Deal out rows that are costly to process, if too few tasks hold any to keep every core busy.
 
-    Spark splits a scan by compressed bytes and never within a row group. A scan of more than one wave
-    of tasks is left as it is, so only small inputs are shuffled.
+    Spark splits a scan by compressed bytes and never within a row group. Larger inputs stay as they are.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
+    (busy,) = rows.select(F.spark_partition_id().alias("task")).agg(F.size(F.collect_set("task"))).first()
+    return rows if busy >= cores else rows.repartition(cores, key)

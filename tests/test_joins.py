@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.operators.asof import asof_join
-from barloom.operators.sizing import Size, broadcast_if_small, measure, settle
+from barloom.operators.sizing import Size, broadcast_if_small, measure, on_all_cores, settle
 from barloom.operators.skew import left_join, lookup_join, outer_join
 from barloom.operators.upsert import MergeRule, upsert
 from tests.compare import assert_rows, largest_partition, physical_plan
@@ -23,6 +23,13 @@ def test_sizes_count_the_bytes_of_texts_and_nested_values(frame):
     assert settle(frame("a string"))[1] == 0
 
 
+def test_only_rows_that_leave_cores_idle_are_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    packed, spread = (spark.range(1000 * cores, numPartitions=n) for n in (1, cores))
+    assert largest_partition(on_all_cores(packed, "id")) < 1200
+    assert on_all_cores(spread, "id") is spread
+
+
 def test_a_table_is_broadcast_only_if_it_was_measured_as_small(spark, request):
     def plan():
         return physical_plan(spark.range(10).join(broadcast_if_small(spark.range(5)), "id", "left"))

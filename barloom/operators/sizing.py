@@ -6,7 +6,17 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from barloom.functions.columns import quote
 from barloom.session import checkpointed
@@ -14,6 +24,8 @@ from barloom.session import checkpointed
 BROADCAST_SETTING = "spark.barloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 BYTES_PER_FIELD = 16
+# A number in an array, with its null bit.
+BYTES_PER_NUMBER = 9
 
 
 class Size(NamedTuple):
@@ -24,15 +36,27 @@ class Size(NamedTuple):
 
 
 def total_bytes(rows: DataFrame) -> Column:
-    """The aggregate behind :attr:`Size.bytes`. A nested value counts as a field per character of its JSON."""
-    widths = [f"{BYTES_PER_FIELD * len(rows.columns)}L"]
-    for field in rows.schema:
-        name = quote(field.name)
-        if isinstance(field.dataType, StringType | BinaryType):
-            widths.append(f"coalesce(octet_length({name}), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            widths.append(f"{BYTES_PER_FIELD}L * octet_length(to_json(array({name})))")
-    return F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
+    """The aggregate behind :attr:`Size.bytes`."""
+    widths = (_bytes(quote(field.name), field.dataType) for field in rows.schema)
+    return F.expr(f"coalesce(sum({' + '.join(['0L', *widths])}), 0)")
+
+
+def _bytes(value: str, data_type: DataType) -> str:
+    """SQL for the size of one value."""
+    if isinstance(data_type, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(data_type, StructType):
+        content = " + ".join(["0", *(_bytes(f"{value}.{quote(field.name)}", field.dataType) for field in data_type)])
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, IntegralType | FloatType | DoubleType):
+        content = f"{BYTES_PER_FIELD} + {BYTES_PER_NUMBER}L * array_size({value})"
+    elif isinstance(data_type, ArrayType):
+        content = f"aggregate({value}, 0L, (size, item) -> size + {_bytes('item', data_type.elementType)})"
+    elif isinstance(data_type, MapType):
+        keys, values = ArrayType(data_type.keyType), ArrayType(data_type.valueType)
+        content = f"{_bytes(f'map_keys({value})', keys)} + {_bytes(f'map_values({value})', values)}"
+    else:
+        return str(BYTES_PER_FIELD)
+    return f"{BYTES_PER_FIELD}L + coalesce({content}, 0)"
 
 
 def measure(rows: DataFrame) -> Size:

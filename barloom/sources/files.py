@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from barloom.session import scratch_folder
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer got there first. Nothing was changed, and the job can be run again."""
@@ -22,6 +24,14 @@ class Folder:
         self._system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._root = self._system.makeQualified(root)
 
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Folder:
+        """Make a new folder inside the session's shared one, which is removed when the program ends."""
+        folder = cls(spark, scratch_folder(spark))
+        folder._system.mkdirs(folder._root)
+        folder._system.deleteOnExit(folder._root)
+        return folder
+
     @property
     def uri(self) -> str:
         """The absolute location, with its scheme."""
@@ -46,11 +56,15 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> None:
-        """Make a new JSON file appear whole or not at all. An existing one is never replaced."""
+        """:meth:`create` for a JSON document."""
+        self.create(name, json.dumps(content, indent=1).encode())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Make a new file appear whole or not at all. An existing one is never replaced."""
         draft = self._child(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._child(name)):

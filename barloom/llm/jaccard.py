@@ -1,6 +1,6 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, by a MinHash LSH forest.
 
-In every tree of the forest a text has a label of :data:`DEPTH` MinHash digits, and sorted by label the
+In every tree of the forest a text has a label of eight MinHash digits, and sorted by label the
 texts form that tree's prefix trie. Two texts of similarity ``s`` share a prefix of ``d`` digits in some tree
 with probability ``1 - (1 - s**d) ** n_trees``.
 
@@ -18,24 +18,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from barloom.functions.columns import named
-from barloom.llm.arrays import from_lists, mix, offsets_of, owners, run_offsets, to_lists
+from barloom.llm.arrays import from_lists, offsets_of, owners, to_lists
 from barloom.llm.components import connected_components
 from barloom.llm.links import TALLY_SCHEMA, Tally, link_groups, with_copies
+from barloom.llm.minhash import DEPTH, minhash_labels, shingle_sets
 from barloom.llm.runtime import Batches, map_batches, one_per_id, slices, stored, text_of
-from barloom.llm.words import Words
 from barloom.operators.skew import lookup_join
 
-# A label is one 64-bit number of eight digits, the first in the highest byte.
-DEPTH = 8
 # In a tile's size an item counts as at least this many shingles, which bounds the items per tile.
 MIN_ITEM_SHINGLES = 500
-SHINGLES_PER_STEP = 1024
 BITMAP_BYTES_PER_STEP = 8 << 20
 
 
@@ -93,9 +89,9 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
     def sketch(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
-            sets = _shingle_sets(batch["text"], forest.shingle_words)
+            sets = shingle_sets(batch["text"], forest.shingle_words)
             digests = pa.array([xxh3_128_digest(each.data) if len(each) else None for each in sets], pa.binary())
-            labels = to_lists(_labels(sets, forest.n_trees).ravel(), np.arange(len(sets) + 1) * forest.n_trees)
+            labels = to_lists(minhash_labels(sets, forest.n_trees).ravel(), np.arange(len(sets) + 1) * forest.n_trees)
             sizes = np.fromiter(map(len, sets), np.int64)
             yield pa.record_batch({"doc_id": batch["doc_id"], "digest": digests, "size": sizes, "labels": labels})
 
@@ -143,26 +139,6 @@ def _tiles(items: DataFrame, depth: int, tile_shingles: int) -> DataFrame:
     return tiled.join(visits, "doc_id", "left").select("doc_id", "copies", "labels", "cluster", "tile", partners)
 
 
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """The sorted, distinct shingle hashes of each text."""
-    hashes, offsets = Words(pc.utf8_lower(texts)).shingles(shingle_words)
-    for each in np.split(hashes, offsets[1:-1]):
-        each.sort()
-    firsts = run_offsets(owners(offsets), hashes)[:-1]
-    return np.split(hashes[firsts], np.searchsorted(firsts, offsets[1:-1]))
-
-
-def _labels(sets: list[np.ndarray], n_trees: int) -> np.ndarray:
-    """Each set's label in each tree. A digit is a byte drawn from the set's least value under one permutation."""
-    permutations = (mix(np.arange(n_trees * DEPTH)) | 1).astype(np.uint32)
-    least = np.full((len(sets), len(permutations)), np.iinfo(np.uint32).max, np.uint32)
-    for row, shingles in zip(least, sets):
-        for start in range(0, len(shingles), SHINGLES_PER_STEP):
-            values = shingles[start : start + SHINGLES_PER_STEP].astype(np.uint32) | 1
-            np.minimum(row, np.multiply.outer(values, permutations).min(axis=0), out=row)
-    return mix(least).astype(np.uint8).view("<i8")
-
-
 def _compare_tiles(items: pa.Table, low: int, high: int, forest: Forest) -> pa.Table:
     """The links between two tiles, or within one if both numbers are the same."""
     tile = items["tile"].to_numpy()
@@ -173,7 +149,7 @@ def _compare_tiles(items: pa.Table, low: int, high: int, forest: Forest) -> pa.T
     left, right = rows[left], columns[right]
 
     tally = Tally(items["doc_id"].to_numpy(), items["copies"].to_numpy())
-    sets = _shingle_sets(items["text"].combine_chunks(), forest.shingle_words)
+    sets = shingle_sets(items["text"].combine_chunks(), forest.shingle_words)
     is_link = _similarities(sets, left, right) >= forest.threshold
     tally.add(left[is_link], right[is_link])
     return tally.table()

@@ -1,10 +1,10 @@
 """Toxicity from two class-conditional Kneser-Ney models of the letters in words.
 
 One model is estimated from toxic texts and one from ordinary texts. Each keeps discounted counts of its own
-for the n-grams that the two classes use at clearly different rates. For every other n-gram, and so for all
-rare expressions, both back off to one interpolated Kneser-Ney model of their shared counts. A text's evidence
-is its log-likelihood under the toxic model minus that under the ordinary one, divided by its length, and a
-logistic curve that was fitted on cross-validated evidence turns this into a probability.
+for the n-grams that toxic texts use clearly more often. For every other n-gram, and so for all rare
+expressions, both back off to one interpolated Kneser-Ney model of their shared counts. A text's evidence is
+its length-normalised log-likelihood under the toxic model minus that under the ordinary one, and a logistic
+curve that was fitted on cross-validated evidence turns this into a probability.
 
 Letters rather than words are modelled so that inflected and misspelled insults count too.
 """
@@ -21,20 +21,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import gram_hashes, offsets_of, owners, ranges, run_offsets, sums
-from barloom.llm.runtime import Batches, map_batches, slices, stored, text_of
+from barloom.llm.minhash import minhash_labels, shingle_sets
+from barloom.llm.runtime import Batches, map_batches, one_per_id, slices, stored, text_of
 from barloom.llm.words import Words, code_points
 from barloom.operators.dedupe import top_per_key
 from barloom.operators.skew import lookup_join
 
-ORDER = 5
+ORDER = 6
 DISCOUNT = 0.75
 FOLDS = 3
 # The model that is fitted to all folds. Models 0 to FOLDS - 1 each leave out that fold.
 FINAL = FOLDS
-# Added to a text's length, so that a few words can't give extreme evidence by chance.
-EXTRA_WORDS = 50
-# Training texts that share their least hash of this many consecutive words count as copies.
-FAMILY_WORDS = 8
+# Log-likelihoods are divided by (words + EXTRA_WORDS) ** LENGTH_EXPONENT. Chance evidence grows with the root
+# of the length, so this judges short and long texts alike.
+EXTRA_WORDS, LENGTH_EXPONENT = 10, 0.5
+# Training texts count as copies if they share any of so many MinHash labels of shingles of so many words.
+COPY_LABELS, COPY_SHINGLE_WORDS = 8, 5
 CLASSES = ("toxic", "ordinary")
 # An n-gram's count, with the sum and the number of the counts that share its history.
 KNESER_NEY_TERM = "struct<length: int, n: bigint, total: bigint, types: bigint>"
@@ -63,12 +65,12 @@ class LikelihoodRatios:
         return cls(grams, ratios[gram_rows], histories, backoff_ratios[history_rows])
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Each text's log-likelihood ratio per word. A word counts once however often it is repeated."""
+        """Each text's length-normalised log-likelihood ratio. A word counts once however often it is repeated."""
         spellings, used, offsets = _distinct_words(texts)
         points, starts, gram_offsets = _gram_places(spellings)
         backoff = _looked_up(self.histories, self.backoff_ratios, gram_hashes(points, ORDER - 1)[starts], 0.0)
         ratios = _looked_up(self.grams, self.gram_ratios, gram_hashes(points, ORDER)[starts], backoff)
-        return sums(sums(ratios, gram_offsets)[used], offsets) / (np.diff(offsets) + EXTRA_WORDS)
+        return sums(sums(ratios, gram_offsets)[used], offsets) / (np.diff(offsets) + EXTRA_WORDS) ** LENGTH_EXPONENT
 
 
 @dataclass(frozen=True)
@@ -87,8 +89,9 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 20_000,
-    min_g_statistic: float = 15.0,
+    max_examples: int = 10_000,
+    min_g_statistic: float = 10.0,
+    min_ratio: float = 2.0,
     max_grams: int = 200_000,
 ) -> ToxicityModel:
     """Fit the models to the ``text`` of the documents whose ``toxic`` in ``labels`` is 0 or 1.
@@ -100,11 +103,13 @@ def fit_toxicity_model(
     Args:
         max_examples: The size of each class's training sample, at most. It is drawn by a hash of the texts.
         min_g_statistic: How clearly the classes must differ, by a G-test, for an n-gram to keep own counts.
+        min_ratio: How many times likelier the toxic model must then find it. Smaller differences come from the
+            languages and topics that happen to be labelled toxic.
         max_grams: How many n-grams may keep own counts, the clearest first. This bounds the model's size.
     """
     examples = _training_sample(docs, labels, max_examples)
     counts = map_batches(examples, _count_grams, "fold int, gram string, toxic bigint, ordinary bigint")
-    table = _likelihood_ratios(_counts_per_model(counts), min_g_statistic, max_grams).toArrow()
+    table = _likelihood_ratios(_counts_per_model(counts), min_g_statistic, min_ratio, max_grams).toArrow()
     models = [LikelihoodRatios.of(table.filter(pc.field("model") == number)) for number in range(FINAL + 1)]
     held_out = docs.sparkSession.sparkContext.broadcast(models[:FINAL])
 
@@ -147,25 +152,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``text``, ``toxic`` and ``fold`` of one text per family of copies, for a bounded number of families."""
+    """``text``, ``toxic`` and ``fold`` of a bounded number of labelled texts that copy no earlier one."""
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     marks = marks.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of())
     labelled = lookup_join(texts, marks, ["doc_id"], "inner")
-    families = map_batches(labelled, _families, "doc_id bigint, toxic boolean, family bigint")
-    firsts = families.groupBy("toxic", "family").agg(F.min("doc_id").alias("doc_id"))
-    drawn = top_per_key(firsts, ["toxic"], [F.xxhash64("family"), "family"], max_examples)
-    chosen = drawn.select("doc_id", "toxic", F.pmod(F.hash("family"), F.lit(FOLDS)).alias("fold"))
-    return stored(lookup_join(texts, chosen, ["doc_id"], "inner").dropDuplicates(["doc_id"]).drop("doc_id"))
+    marked = map_batches(labelled, _copy_labels, "doc_id bigint, toxic boolean, label bigint")
+    firsts = marked.groupBy("toxic", "label").agg(F.min("doc_id").alias("doc_id")).groupBy("toxic", "doc_id")
+    originals = firsts.agg(F.count("*").alias("n"), F.xxhash64(F.min("label")).alias("lot")).where(f"n >= {COPY_LABELS}")
+    drawn = top_per_key(originals, ["toxic"], ["lot", "doc_id"], max_examples)
+    chosen = drawn.select("doc_id", "toxic", F.pmod(F.hash("lot"), F.lit(FOLDS)).alias("fold"))
+    return stored(one_per_id(lookup_join(texts, chosen, ["doc_id"], "inner"), "doc_id", "text").drop("doc_id"))
 
 
-def _families(batches: Batches) -> Batches:
+def _copy_labels(batches: Batches) -> Batches:
     for batch in slices(batches, "text"):
-        words = Words(batch["text"])
-        hashes, offsets = words.shingles(FAMILY_WORDS)
-        family, filled = np.zeros(len(batch), np.uint64), np.diff(offsets) > 0
-        family[filled] = np.minimum.reduceat(hashes, offsets[:-1][filled])
-        yield batch.select(["doc_id", "toxic"]).append_column("family", pa.array(family.view(np.int64)))
+        labels = minhash_labels(shingle_sets(batch["text"], COPY_SHINGLE_WORDS), COPY_LABELS) ^ np.arange(COPY_LABELS)
+        rows = batch.select(["doc_id", "toxic"]).take(np.arange(len(batch)).repeat(COPY_LABELS))
+        yield rows.append_column("label", pa.array(labels.ravel()))
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -224,21 +228,22 @@ def _counts_per_model(counts: DataFrame) -> DataFrame:
     )
 
 
-def _likelihood_ratios(counts: DataFrame, min_g_statistic: float, max_grams: int) -> DataFrame:
+def _likelihood_ratios(counts: DataFrame, min_g_statistic: float, min_ratio: float, max_grams: int) -> DataFrame:
     """``model``, ``gram``, ``ratio`` and ``backoff_ratio`` of the n-grams that keep counts of their own."""
     rate = "((toxic + ordinary) / (toxic_total + ordinary_total))"
     g_statistic = " + ".join(f"if({name} > 0, 2 * {name} * ln({name} / {name}_total / {rate}), 0)" for name in CLASSES)
     telling = counts.withColumn("g", F.expr(g_statistic)).where(F.col("g") >= min_g_statistic)
+    telling = telling.where("double(toxic) * ordinary_total > double(ordinary) * toxic_total")
     rows = _with_shared_probability(top_per_key(telling, ["model"], [F.desc("g"), "gram"], max_grams), counts)
+    for name in CLASSES:
+        own, spare = f"greatest({name} - {DISCOUNT}D, 0)", f"{DISCOUNT}D * types"
+        rows = rows.withColumn(f"p_{name}", F.expr(f"({own} + {spare} * shared) / ({name}_total + {spare})"))
 
     # What a class doesn't keep for its own n-grams goes to the others, in proportion to the shared model.
-    by_history = Window.partitionBy("model", "history")
-    for name in CLASSES:
-        kept = f"greatest({name} - {DISCOUNT}D, 0)"
-        probability = F.expr(f"({kept} + {DISCOUNT}D * types * shared) / ({name}_total + {DISCOUNT}D * types)")
-        rows = rows.withColumns({f"p_{name}": probability, f"rest_{name}": 1 - F.sum(probability).over(by_history)})
-    return rows.selectExpr(
-        "model", "gram", "ln(p_toxic / p_ordinary) AS ratio", "ln(rest_toxic / rest_ordinary) AS backoff_ratio"
+    toxic_rest, ordinary_rest = (1 - F.sum(f"p_{name}").over(Window.partitionBy("model", "history")) for name in CLASSES)
+    ratio = F.col("p_toxic") / F.col("p_ordinary")
+    return rows.where(ratio >= min_ratio).select(
+        "model", "gram", F.ln(ratio).alias("ratio"), F.ln(toxic_rest / ordinary_rest).alias("backoff_ratio")
     )
 
 

@@ -23,6 +23,7 @@ from barloom.session import checkpointed
 
 BROADCAST_SETTING = "spark.barloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
+MIN_TASK_BYTES = 4 << 20
 BYTES_PER_FIELD = 16
 # A number in an array, with its null bit.
 BYTES_PER_NUMBER = 9
@@ -65,9 +66,14 @@ def measure(rows: DataFrame) -> Size:
 
 
 def settle(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Compute ``rows`` once into the shared folder, and measure their bytes in the same pass."""
+    """Compute ``rows`` once into the shared folder, and measure their bytes in the same pass.
+
+    They are read back by no more tasks than that size is worth.
+    """
     observation = Observation()
-    return checkpointed(rows.observe(observation, total_bytes(rows).alias("bytes"))), observation.get["bytes"]
+    settled = checkpointed(rows.observe(observation, total_bytes(rows).alias("bytes")))
+    n_bytes = observation.get["bytes"]
+    return settled.coalesce(n_bytes // MIN_TASK_BYTES + 1), n_bytes
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:

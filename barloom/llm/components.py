@@ -15,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its least node) for every node that the two columns link to another.
 
     Each step merges every node into the first of itself and its neighbours, and goes on with the links
-    between the merged nodes. First means least in even steps, which finishes a star around its least node
-    at once, and least by a fresh hash in odd steps, which shortens any chain by a constant factor. So the
+    between the merged nodes. First means least, which finishes a star around its least node at once. In
+    every third step it means least by a fresh hash, which shortens any chain by a constant factor, so the
     number of steps is logarithmic. Hubs are pre-aggregated or salted, and every step is checkpointed.
     """
     links, steps = links.toDF("a", "b"), []
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         around = links.selectExpr("explode(array(a, b)) AS node", "array(a, b) AS ends")
         around = around.selectExpr("node", "explode(ends) AS near")
-        first = F.min_by("near", F.xxhash64(F.lit(step), "near")) if step % 2 else F.min("near")
+        first = F.min_by("near", F.xxhash64(F.lit(step), "near")) if step and step % 3 == 0 else F.min("near")
         steps.append(settle(around.groupBy("node").agg(first.alias("merged"))))
         links = _renamed(_renamed(links, "a", *steps[-1]), "b", *steps[-1])
     if not steps:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.links import TALLY_SCHEMA, Tally, link_groups, with_copies
-from barloom.llm.runtime import Batches, map_batches, stored
+from barloom.llm.runtime import Batches, map_batches, spread, stored
 from barloom.llm.vectors import to_matrix, usable_vectors
 from barloom.operators.skew import lookup_join
 
@@ -57,13 +57,12 @@ def cosine_duplicates(embeddings: DataFrame, threshold: float = 0.95, tile_bytes
 
     projected = map_batches(items, project, items.withColumn("lead", F.lit(0.0)).schema)
     tiled = _tiled(stored(projected), n_items, tile_rows=max(1, tile_bytes // (8 * dimension)))
-    tallies = (
+    visits = (
         lookup_join(tiled, _tiles_within(tiled, math.sqrt(max(2 - 2 * threshold, 0) + SLACK)), ["tile"], "inner")
         .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .selectExpr("least(tile, partner) AS low", "greatest(tile, partner) AS high", "tile", *items.columns)
-        .groupBy("low", "high")
-        .applyInArrow(compare, TALLY_SCHEMA)
     )
+    tallies = spread(visits, "low", "high").groupBy("low", "high").applyInArrow(compare, TALLY_SCHEMA)
     return link_groups(members.select("vec_id", "item", "copies"), tallies).selectExpr(
         "vec_id", "n_links", "coalesce(component, vec_id) AS component_id", "coalesce(component = vec_id, true) AS kept"
     )

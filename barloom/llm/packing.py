@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
-from barloom.llm.runtime import ship_package, stored
+from barloom.llm.runtime import stored
 from barloom.operators.skew import EXACT_TYPES
+from barloom.shipping import ship_package
 
 
 def pack_sequences(

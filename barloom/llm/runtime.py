@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +15,7 @@ from barloom.functions.columns import named
 from barloom.operators.dedupe import deduplicate
 from barloom.operators.skew import lookup_join
 from barloom.session import setting
+from barloom.shipping import ship_package
 from barloom.sources.files import Folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -27,8 +23,6 @@ Batches = Iterator[pa.RecordBatch]
 # A task works on this many bytes of text at a time. Its arrays take about twenty times as much.
 SLICE_BYTES = 4 << 20
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-PACKAGE_FILE = "barloom-tasks.zip"
-_SHIPPING = threading.Lock()
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -43,6 +37,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are little data but much work, so that adaptive execution doesn't merge their tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def one_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     """Of the rows that share an id, keep the one with the greatest content. Rows without an id all stay.
 
@@ -75,24 +74,3 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLIC
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         _, starts, lengths = np.unique(np.cumsum(sizes) // max_bytes, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, lengths)
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this package without having it installed. It is sent once per application."""
-    with _SHIPPING:
-        if any(name.endswith(f"/{PACKAGE_FILE}") for name in spark.sparkContext.listFiles):
-            return
-        packed, folder = io.BytesIO(), Folder.temporary(spark)
-        with zipfile.ZipFile(packed, "w") as archive:
-            for name, source in _sources(files("barloom"), "barloom"):
-                archive.writestr(name, source)
-        folder.create(PACKAGE_FILE, packed.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.uri}/{PACKAGE_FILE}")
-
-
-def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{path}/{entry.name}", entry.read_bytes()

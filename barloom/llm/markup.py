@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -97,6 +98,11 @@ class Page:
         self._add_text(html[at:])
         self._end_block()
 
+    def text_of(self, numbers: Iterable[int]) -> str:
+        """The blocks of the branches with these numbers, one per line."""
+        wanted = {self.branches[number] for number in numbers}
+        return "\n".join(text for branch, text in self.blocks if branch in wanted)
+
     def _add_text(self, text: str) -> None:
         if text and not self._unseen:
             self._text.append(text := unescape(text))

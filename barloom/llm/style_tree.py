@@ -11,13 +11,14 @@ So importance is weighted by what the markup says a branch is for, and by its sh
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.llm.markup import Branch, Page, fingerprint
 from barloom.llm.runtime import Batches, map_batches, slices, stored, text_of
@@ -26,8 +27,14 @@ from barloom.operators.skew import lookup_join
 HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 # How much of a node's importance comes from its presentation rather than from its content.
 PRESENTATION_SHARE = 0.1
-# The rating of a node that only one page has.
-UNIQUE = {"presentation": 1.0, "content": 1.0}
+
+BRANCH = {
+    **dict.fromkeys(("number", "parent", "n_chars"), pa.int32()),
+    **dict.fromkeys(("path", "style"), pa.int64()),
+    **dict.fromkeys(("weight", "unlinked"), pa.float64()),
+    "blocks": pa.map_(pa.int64(), pa.int32()),
+}
+OUTLINE = pa.schema({"page": pa.int64(), "site": pa.int64(), "branches": pa.list_(pa.struct(BRANCH))})
 
 # Elements, and words in classes, ids and roles, that mark what surrounds an article.
 SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -56,23 +63,27 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))
     pages = pages.select("page_id", "url", F.xxhash64(host).alias("site"), text_of("html"))
     pages = pages.withColumn("page", F.xxhash64("site", "html"))
-    schema = "page bigint, site bigint, nodes array<struct<path: bigint, style: bigint, blocks: map<bigint, int>>>"
-    outlines = stored(map_batches(pages.select("page", "site", "html"), _outlines, schema).dropDuplicates(["page"]))
-    nodes = outlines.select("page", "site", F.inline("nodes"))
+    outlines = map_batches(pages.select("page", "site", "html"), _outlines, from_arrow_schema(OUTLINE))
+    branches = stored(outlines.dropDuplicates(["page"])).select("page", "site", F.inline("branches"))
+
+    # A node that only one page has is as important as can be.
+    importance = F.expr(f"coalesce({PRESENTATION_SHARE} * presentation + {1 - PRESENTATION_SHARE} * content, 1)")
+    rated = F.struct("number", "parent", "n_chars", "weight", (importance * F.col("unlinked")).alias("importance"))
+    in_trees = lookup_join(branches.drop("blocks"), site_style_trees(branches.dropna(subset="style")), ["site", "path"])
 
-    rated = lookup_join(nodes.select("page", "site", "path"), site_style_trees(nodes), ["site", "path"], "inner")
-    ratings = rated.groupBy("page").agg(F.collect_list(F.struct("path", "presentation", "content")).alias("ratings"))
+    def prune(batches: Batches) -> Batches:
+        for batch in batches:
+            kept = [important_branches(tree.as_py(), min_importance) for tree in batch["tree"]]
+            yield pa.record_batch({"page": batch["page"], "kept": pa.array(kept, pa.list_(pa.int32()))})
 
     def extract(batches: Batches) -> Batches:
         for batch in slices(batches, "html"):
-            texts = [
-                main_text(Page(html), {node["path"]: node for node in known or ()}, min_importance)
-                for html, known in zip(batch["html"].to_pylist(), batch["ratings"].to_pylist())
-            ]
+            texts = map(Page.text_of, map(Page, batch["html"].to_pylist()), batch["kept"].to_pylist())
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    result = pages.select("page_id", "url", F.col("html").alias("text")).schema
-    return map_batches(lookup_join(pages, stored(ratings), ["page"]), extract, result)
+    trees = in_trees.groupBy("page").agg(F.sort_array(F.collect_list(rated)).alias("tree"))
+    decided = lookup_join(pages, map_batches(trees, prune, "page bigint, kept array<int>"), ["page"], "inner")
+    return map_batches(decided, extract, pages.select("page_id", "url", F.col("html").alias("text")).schema)
 
 
 def site_style_trees(nodes: DataFrame) -> DataFrame:
@@ -94,46 +105,57 @@ def site_style_trees(nodes: DataFrame) -> DataFrame:
     )
 
 
-def main_text(page: Page, ratings: Mapping[int, Mapping[str, float]], min_importance: float) -> str:
-    """The blocks of a page's important branches, given its site's ratings by path."""
-    weights, own = _weights(page), {}
-    for branch in page.branches:
-        rating = ratings.get(branch.path, UNIQUE)
-        unlinked = 1 if _is_article(branch) else 1 - branch.n_link_chars / max(branch.n_chars, 1)
-        importance = PRESENTATION_SHARE * rating["presentation"] + (1 - PRESENTATION_SHARE) * rating["content"]
-        own[branch] = importance * weights[branch] * unlinked
+def outline(page: Page) -> list[dict]:
+    """A page without its text: one record per branch, with the hashes and lengths of its blocks.
+
+    Of branches with the same path, the first stands for all in the site's tree; the others have no ``style``.
+    """
+    weights, blocks = _weights(page), {branch.path: {} for branch in page.branches}
+    for branch, text in page.blocks:
+        blocks[branch.path][fingerprint(text)] = len(text)
+    numbers = {branch: number for number, branch in enumerate(page.branches)}
+    return [
+        {
+            "number": number,
+            "parent": numbers.get(branch.parent),
+            "path": branch.path,
+            "n_chars": branch.n_chars,
+            "weight": weights[branch],
+            "unlinked": 1.0 if _is_article(branch) else 1 - branch.n_link_chars / max(branch.n_chars, 1),
+            "style": fingerprint(" ".join(branch.style)) if branch.path in blocks else None,
+            "blocks": list(blocks.pop(branch.path, {}).items()),
+        }
+        for branch, number in numbers.items()
+    ]
+
+
+def important_branches(tree: Sequence[Mapping], min_importance: float) -> list[int]:
+    """The numbers of the branches whose own text stays, given a page's :func:`outline` with each ``importance``."""
+    own = [branch["weight"] * branch["importance"] for branch in tree]
 
     # A branch's composite importance is the mean over all text in and below it.
     mass, length = Counter(), Counter()
-    for branch in reversed(page.branches):
-        mass[branch] += own[branch] * branch.n_chars
-        length[branch] += branch.n_chars
-        mass[branch.parent] += mass[branch]
-        length[branch.parent] += length[branch]
-
-    main = max(page.branches, key=lambda branch: (branch.n_chars and weights[branch], own[branch] * branch.n_chars))
-    bar, standing = min_importance * own[main], {None}
-    while main:
-        standing.add(main)
-        main = main.parent
-    for branch in page.branches:
-        if branch.parent in standing and mass[branch] >= bar * length[branch]:
-            standing.add(branch)
-    return "\n".join(text for branch, text in page.blocks if branch in standing and own[branch] >= bar > 0)
+    for number, branch in reversed(list(enumerate(tree))):
+        mass[number] += own[number] * branch["n_chars"]
+        length[number] += branch["n_chars"]
+        mass[branch["parent"]] += mass[number]
+        length[branch["parent"]] += length[number]
+
+    main = max(tree, key=lambda each: (each["n_chars"] and each["weight"], each["importance"] * each["n_chars"]))
+    number, bar, standing = main["number"], min_importance * own[main["number"]], {None}
+    while number is not None:
+        standing.add(number)
+        number = tree[number]["parent"]
+    for number, branch in enumerate(tree):
+        if branch["parent"] in standing and mass[number] >= bar * length[number]:
+            standing.add(number)
+    return [number for number in sorted(standing - {None}) if tree[number]["n_chars"] and own[number] >= bar > 0]
 
 
 def _outlines(batches: Batches) -> Batches:
-    """What each page adds to its site's tree: per path, its style and the hashes and lengths of its blocks."""
-    node_type = pa.struct({"path": pa.int64(), "style": pa.int64(), "blocks": pa.map_(pa.int64(), pa.int32())})
     for batch in slices(batches, "html"):
-        outlines = []
-        for page in map(Page, batch["html"].to_pylist()):
-            styles = {branch.path: fingerprint(" ".join(branch.style)) for branch in page.branches}
-            blocks = defaultdict(dict)
-            for branch, text in page.blocks:
-                blocks[branch.path][fingerprint(text)] = len(text)
-            outlines.append([(path, style, list(blocks[path].items())) for path, style in styles.items()])
-        yield batch.select(["page", "site"]).append_column("nodes", pa.array(outlines, pa.list_(node_type)))
+        outlines = [outline(Page(html)) for html in batch["html"].to_pylist()]
+        yield pa.record_batch([batch["page"], batch["site"], outlines], OUTLINE)
 
 
 def _is_article(branch: Branch) -> bool:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from barloom.llm.markup import Page
-from barloom.llm.style_tree import extract_main_text, main_text
+from barloom.llm.style_tree import extract_main_text, important_branches, outline
 from tests.compare import assert_rows
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -34,7 +34,9 @@ SURROUNDED = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><
     ids=range(9),
 )
 def test_a_single_page_is_judged_by_its_markup(html, text):
-    assert main_text(Page(html), {}, 0.5) == text
+    page = Page(html)
+    tree = [{**branch, "importance": branch["unlinked"]} for branch in outline(page)]
+    assert page.text_of(important_branches(tree, 0.5)) == text
 
 
 def test_a_template_without_telling_markup_is_learned_from_its_site(frame, at_any_size):

@@ -23,16 +23,18 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from barloom.functions.columns import named
-from barloom.llm.arrays import from_lists, offsets_of, owners, to_lists
+from barloom.llm.arrays import offsets_of, owners, to_lists
 from barloom.llm.components import connected_components
 from barloom.llm.links import TALLY_SCHEMA, Tally, link_groups, with_copies
 from barloom.llm.minhash import DEPTH, minhash_labels, shingle_sets
-from barloom.llm.runtime import Batches, map_batches, one_per_id, slices, stored, text_of
+from barloom.llm.runtime import Batches, map_batches, one_per_id, slices, spread, stored, text_of
 from barloom.operators.skew import lookup_join
 
 # In a tile's size an item counts as at least this many shingles, which bounds the items per tile.
 MIN_ITEM_SHINGLES = 500
 BITMAP_BYTES_PER_STEP = 8 << 20
+# What one comparison works on: two tiles of a cluster.
+TASK = ("cluster", "low", "high")
 
 
 @dataclass(frozen=True)
@@ -102,14 +104,13 @@ def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
     sketches = stored(map_batches(texts, sketch, "doc_id bigint, digest binary, size bigint, labels array<bigint>"))
     members = with_copies(sketches, "doc_id")
     tiles = _tiles(members.where("doc_id = item"), depth, forest.tile_shingles)
-    tallies = (
+    visits = (
         lookup_join(texts, tiles, ["doc_id"], "inner")
         .withColumn("partner", F.explode("partners"))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .drop("partners", "partner")
-        .groupBy("cluster", "low", "high")
-        .applyInArrow(compare, TALLY_SCHEMA)
     )
+    tallies = spread(visits, *TASK).groupBy(*TASK).applyInArrow(compare, TALLY_SCHEMA)
     return link_groups(members.select("doc_id", "item", "copies"), tallies).selectExpr(
         "doc_id", "coalesce(component, doc_id) AS class_id", "n_links", "coalesce(component = doc_id, true) AS kept"
     )
@@ -124,7 +125,7 @@ def _tiles(items: DataFrame, depth: int, tile_shingles: int) -> DataFrame:
     leaves = stored(lookup_join(leaves, shared.drop("n"), ["subtrie"], "inner"))
 
     clusters = connected_components(leaves.select("doc_id", "first")).toDF("doc_id", "cluster")
-    clustered = stored(lookup_join(items.select("doc_id", "copies", "size", "labels"), clusters, ["doc_id"], "inner"))
+    clustered = stored(lookup_join(items.select("doc_id", "copies", "size"), clusters, ["doc_id"], "inner"))
     weight = F.sum(F.greatest("size", F.lit(MIN_ITEM_SHINGLES)))
     large = clustered.groupBy("cluster").agg(F.ceil(weight / tile_shingles).alias("n_tiles")).where("n_tiles > 1")
     tile = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_tiles", F.lit(1)))
@@ -136,20 +137,19 @@ def _tiles(items: DataFrame, depth: int, tile_shingles: int) -> DataFrame:
     visits = lookup_join(placed, reached, ["subtrie"], "inner").groupBy("doc_id")
     visits = visits.agg(F.array_distinct(F.flatten(F.collect_list("reached"))).alias("partners"))
     partners = F.coalesce("partners", F.array("tile")).alias("partners")
-    return tiled.join(visits, "doc_id", "left").select("doc_id", "copies", "labels", "cluster", "tile", partners)
+    return tiled.join(visits, "doc_id", "left").select("doc_id", "copies", "cluster", "tile", partners)
 
 
 def _compare_tiles(items: pa.Table, low: int, high: int, forest: Forest) -> pa.Table:
     """The links between two tiles, or within one if both numbers are the same."""
     tile = items["tile"].to_numpy()
     rows, columns = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
-    labels = from_lists(items["labels"])[0].view(np.uint64).reshape(len(items), forest.n_trees)
-    matched = _ascend(labels, rows, columns, forest)
+    sets = shingle_sets(items["text"].combine_chunks(), forest.shingle_words)
+    matched = _ascend(minhash_labels(sets, forest.n_trees).view(np.uint64), rows, columns, forest)
     left, right = np.nonzero(np.triu(matched, 1) if low == high else matched)
     left, right = rows[left], columns[right]
 
     tally = Tally(items["doc_id"].to_numpy(), items["copies"].to_numpy())
-    sets = shingle_sets(items["text"].combine_chunks(), forest.shingle_words)
     is_link = _similarities(sets, left, right) >= forest.threshold
     tally.add(left[is_link], right[is_link])
     return tally.table()

@@ -21,18 +21,20 @@ from pyspark.sql import functions as F
 
 from barloom.llm.arrays import from_lists, owners, ranges, run_offsets, to_lists
 from barloom.llm.links import with_copies
-from barloom.llm.runtime import ship_package, stored
+from barloom.llm.runtime import spread, stored
 from barloom.llm.vectors import to_matrix, usable_vectors
 from barloom.operators.dedupe import top_per_key
+from barloom.shipping import ship_package
 
 # Lists of nodes, best first, that belong to an owner. ``fresh`` marks those whose turn is still to come.
 OFFER_SCHEMA = "owner bigint, nodes array<bigint>, scores array<double>"
 LIST_SCHEMA = f"{OFFER_SCHEMA}, fresh array<boolean>"
 # The constants of the "minimal standard" generator, whose step is a hash that Spark and NumPy both can compute.
 HASH_MODULUS, HASH_FACTOR = 2**31 - 1, 48271
-START_GROUP_ROWS = 256
-PAIRS_PER_STEP = 1 << 20
-MAX_PENDING_OFFERS = 1 << 20
+# A start group holds this share of all nodes, within these bounds.
+START_SHARE, MIN_START_ROWS, MAX_START_ROWS = 0.05, 256, 1024
+PAIRS_PER_STEP = 1 << 17
+MAX_PENDING_OFFERS = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ def build_graph(
     embeddings: DataFrame,
     degree: int = 32,
     max_iterations: int = 12,
-    min_change: float = 0.1,
+    min_change: float = 0.25,
     block_bytes: int = 128 << 20,
 ) -> NeighbourGraph:
     """Index every usable vector.
@@ -85,7 +87,7 @@ def build_graph(
         (n_fresh,) = lists.agg(F.expr("coalesce(sum(size(array_remove(fresh, false))), 0)")).first()
         if n_fresh <= min_change * degree * n_nodes:
             break
-    adjacent = _neighbourhoods(lists, degree).groupBy("owner").agg(F.collect_list("node"))
+    adjacent = _neighbourhoods(lists, degree).groupBy("owner").agg(F.collect_set("node"))
     linked = stored(nodes.join(adjacent.toDF("node", "neighbours"), "node", "left"))
     return NeighbourGraph(linked, members.selectExpr("vec_id", "item AS node"), n_nodes, dimension, n_blocks)
 
@@ -102,14 +104,10 @@ def block_column(name: str, n_blocks: int) -> Column:
 
 
 def by_block(rows: DataFrame, name: str | None = None, n_blocks: int = 1) -> GroupedData:
-    """Group rows by the block of an id column, or by the ``block`` that they have.
-
-    A block is little data but much work, so its partitions aren't left for adaptive execution to merge.
-    """
+    """Group rows by the block of an id column, or by the ``block`` that they have."""
     rows = rows.select("*", block_column(name, n_blocks)) if name else rows
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # New column identities let both sides of a cogroup come from one table.
-    return rows.repartition(n_partitions, "block").toDF(*rows.columns).groupBy("block")
+    return spread(rows, "block").toDF(*rows.columns).groupBy("block")
 
 
 def best_places(owner: np.ndarray, node: np.ndarray, score: np.ndarray, n: int) -> np.ndarray:
@@ -117,13 +115,22 @@ def best_places(owner: np.ndarray, node: np.ndarray, score: np.ndarray, n: int)
 
     Of an owner's entries for the same node the first counts.
     """
-    by_node = np.lexsort((node, owner))
-    distinct = by_node[run_offsets(owner[by_node], node[by_node])[:-1]]
-    ranked = distinct[np.lexsort((-score[distinct], owner[distinct]))]
+    owner_code = _codes(owner)
+    distinct = run_offsets(np.maximum.accumulate(_codes(owner_code << 32 | _codes(node))))[:-1]
+    by_score = distinct[np.argsort(-score[distinct])]
+    ranked = by_score[np.sort(owner_code[by_score] << 32 | np.arange(len(by_score))) & 0xFFFFFFFF]
+    ties = run_offsets(owner[ranked], score[ranked])
+    if len(ties) <= len(ranked):
+        ranked = ranked[np.lexsort((node[ranked], owners(ties)))]
     offsets = run_offsets(owner[ranked])
     return ranked[ranges(offsets[:-1], np.minimum(np.diff(offsets), n))]
 
 
+def _codes(values: np.ndarray) -> np.ndarray:
+    """Number the distinct values in the order in which they first occur."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def best_offers(owner: np.ndarray, node: np.ndarray, score: np.ndarray, n: int, n_old: int | None = None) -> pa.Table:
     """Each owner's :func:`best_places` as one row. With ``n_old``, entries after so many are marked ``fresh``."""
     places = best_places(owner, node, score, n)
@@ -163,7 +170,7 @@ def _random_offers(vectors: DataFrame, n_nodes: int, dimension: int, degree: int
         owner, node = np.nonzero((scores >= bar) & ~np.eye(len(ids), dtype=bool))
         return best_offers(ids[owner], ids[node], scores[owner, node], degree)
 
-    n_groups = max(1, math.ceil(n_nodes / START_GROUP_ROWS))
+    n_groups = max(1, math.ceil(n_nodes / min(max(START_SHARE * n_nodes, MIN_START_ROWS), MAX_START_ROWS)))
     dealt = vectors.withColumn("deal", F.explode(F.lit([0, 1])))
     dealt = dealt.withColumn("block", F.expr(f"deal * {n_groups} + pmod(xxhash64(deal, node), {n_groups})"))
     return by_block(dealt).applyInArrow(nearest, OFFER_SCHEMA)
@@ -174,9 +181,7 @@ def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
     edges = lists.select("owner", F.inline(F.arrays_zip("nodes", "scores", "fresh")))
     edges = edges.toDF("owner", "node", "score", "fresh")
     turned = edges.selectExpr("node AS owner", "owner AS node", "score", "fresh")
-    both = edges.withColumn("is_turned", F.lit(False)).union(turned.withColumn("is_turned", F.lit(True)))
-    nearest = top_per_key(both, ["owner"], ["is_turned", F.desc("score"), "node"], 2 * degree)
-    return nearest.groupBy("owner", "node").agg(F.min("fresh").alias("fresh"))
+    return edges.union(top_per_key(turned, ["owner"], [F.desc("score"), "node"], degree)).drop("score")
 
 
 def _neighbours_of_neighbours(
@@ -185,13 +190,12 @@ def _neighbours_of_neighbours(
     """Offer to each other the nodes that share a neighbourhood."""
     members = stored(_neighbourhoods(lists, degree).select("*", block_column("owner", n_blocks)))
     bars = lists.select(F.col("owner").alias("node"), F.get("scores", degree - 1).alias("bar"))
-    needed_in = members.groupBy("node").agg(F.collect_set("block").alias("blocks"))
-    supplies = vectors.join(bars, "node").join(needed_in, "node").withColumn("block", F.explode("blocks"))
+    supplies = members.select("block", "node").distinct().join(vectors.join(bars, "node"), "node")
 
     def compare(neighbourhoods: pa.Table, known: pa.Table) -> pa.Table:
         return _local_joins(neighbourhoods.sort_by("owner"), known, dimension, degree)
 
-    return by_block(members).cogroup(by_block(supplies.drop("blocks"))).applyInArrow(compare, OFFER_SCHEMA)
+    return by_block(members).cogroup(by_block(supplies)).applyInArrow(compare, OFFER_SCHEMA)
 
 
 def _local_joins(members: pa.Table, known: pa.Table, dimension: int, degree: int) -> pa.Table:
@@ -204,14 +208,16 @@ def _local_joins(members: pa.Table, known: pa.Table, dimension: int, degree: int
     places[is_filled] = pc.index_in(members["node"], known["node"].combine_chunks()).to_numpy()
     is_fresh[is_filled] = members["fresh"].to_numpy()
 
-    step, is_pair, offers = max(1, PAIRS_PER_STEP // sizes.max() ** 2), ~np.eye(sizes.max(), dtype=bool), []
+    width = sizes.max()
+    step, offers = max(1, PAIRS_PER_STEP // width**2), []
     for start in range(0, len(sizes), step):
         at, filled, fresh = (each[start : start + step] for each in (places, is_filled, is_fresh))
         gathered = matrix[at]
         scores = gathered @ gathered.transpose(0, 2, 1).copy()
         beats = scores > np.where(filled, bars[at], np.inf)[:, :, None]
-        group, row, column = np.nonzero(beats & filled[:, None] & is_pair & (fresh[:, :, None] | fresh[:, None]))
-        offers.append((ids[at[group, row]], ids[at[group, column]], scores[group, row, column]))
+        pairs = np.flatnonzero(beats & filled[:, None] & (fresh[:, :, None] | fresh[:, None]))
+        owner, node = at.ravel()[pairs // width], at.ravel()[pairs // width**2 * width + pairs % width]
+        offers.append(tuple(each[owner != node] for each in (ids[owner], ids[node], scores.ravel()[pairs])))
         if sum(len(owner) for owner, _, _ in offers[1:]) > MAX_PENDING_OFFERS:
             offers = [entries(best_offers(*map(np.concatenate, zip(*offers)), degree))]
     return best_offers(*map(np.concatenate, zip(*offers)), degree)

@@ -2,8 +2,8 @@
 
 A query keeps a beam of the best nodes found. In each hop the beam's fresh nodes are joined with their
 neighbours, the query visits the blocks that hold those, and whatever beats the beam's worst node is merged in.
-A query is done when a hop brings nothing new. Recall is then measured against an exact scan for a sample of
-the queries, and the search goes on with a wider beam until it is high enough.
+A query is done when a hop leaves its answer as it was. Recall is then measured against an exact scan for a
+sample of the queries, and the search goes on with a wider beam until it is high enough.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 N_ENTRY_NODES = 16
 # One task routes about this many beam entries, each with all its neighbours.
-BEAM_ENTRIES_PER_TASK = 32_768
+BEAM_ENTRIES_PER_TASK = 16_384
 SCAN_ROWS = 4096
 
 
@@ -37,7 +37,7 @@ def nearest_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int,
-    beam: int = 160,
+    beam: int = 256,
     min_recall: float = 0.93,
     recall_queries: int = 200,
     max_beam: int = 16_384,
@@ -62,7 +62,7 @@ def nearest_neighbours(
 
     seeds = _entry_nodes(graph, asked)
     while True:
-        beams = _search(graph, asked.drop("digest"), seeds, width, n_queries)
+        beams = _search(graph, asked.drop("digest"), seeds, k + 1, width, n_queries)
         recall = _recall(beams, exact)
         log.log(logging.INFO if recall >= min_recall else logging.WARNING, "recall %.3f at beam %d", recall, width)
         if recall >= min_recall or width >= min(graph.n_nodes, max_beam):
@@ -93,28 +93,29 @@ def exact_lists(graph: NeighbourGraph, few_queries: DataFrame, length: int) -> D
 
 
 def _entry_nodes(graph: NeighbourGraph, asked: DataFrame, n: int = N_ENTRY_NODES) -> DataFrame:
-    """Where each query starts: at ``n`` nodes that all share, and at the node of its own vector, if there is one."""
+    """Where each query starts: at ``n`` nodes that all share, and around the node of its own vector, if any."""
     common = [row.node for row in graph.nodes.select("node").orderBy(F.xxhash64("node"), "node").limit(n).collect()]
-    own = lookup_join(asked, graph.nodes.select("digest", "node"), ["digest"])
-    shared = F.from_json(F.lit(str(common)), "array<bigint>")
-    return own.select("owner", F.array_compact(F.array_append(shared, F.col("node"))).alias("nodes"))
+    own = F.array_append(F.coalesce("neighbours", F.array()), F.col("node"))
+    nodes = F.array_compact(F.concat(F.from_json(F.lit(str(common)), "array<bigint>"), own))
+    return asked.join(graph.nodes, "digest", "left").select("owner", nodes.alias("nodes"))
 
 
-def _search(graph: NeighbourGraph, asked: DataFrame, seeds: DataFrame, width: int, n_queries: int) -> DataFrame:
-    """Every query's beam once none has a fresh node left."""
+def _search(
+    graph: NeighbourGraph, asked: DataFrame, seeds: DataFrame, n_answers: int, width: int, n_queries: int
+) -> DataFrame:
+    """Every query's beam once none of its first ``n_answers`` nodes is fresh."""
     n_groups = max(1, math.ceil(n_queries * width / BEAM_ENTRIES_PER_TASK))
-    unbarred = asked.withColumn("bar", F.lit(None).cast("double"))
-    beams = stored(merge_offers(None, _visit(graph, unbarred, seeds, width, n_groups), width, n_groups))
-    finished, is_active = [], F.array_contains("fresh", True)
+    wanted, active, finished = seeds.withColumn("bar", F.lit(None).cast("double")), None, []
+    is_active = F.array_contains(F.slice("fresh", 1, n_answers), True)
     while True:
+        beams = stored(merge_offers(active, _visit(graph, asked, wanted, width, n_groups), width, n_groups))
         finished.append(beams.where(~is_active))
         active = beams.where(is_active)
         if active.isEmpty():
             return stored(reduce(DataFrame.union, finished))
-        frontier = active.select("owner", F.explode(F.expr("filter(nodes, (node, at) -> fresh[at])")).alias("node"))
-        reached = frontier.join(graph.nodes, "node").select("owner", F.col("neighbours").alias("nodes"))
-        barred = asked.join(active.select("owner", F.get("scores", width - 1).alias("bar")), "owner")
-        beams = stored(merge_offers(active, _visit(graph, barred, reached, width, n_groups), width, n_groups))
+        fresh = F.explode(F.expr("filter(nodes, (node, at) -> fresh[at])")).alias("node")
+        frontier = active.select("owner", F.get("scores", width - 1).alias("bar"), fresh)
+        wanted = frontier.join(graph.nodes, "node").select("owner", "bar", F.col("neighbours").alias("nodes"))
 
 
 def _visit(graph: NeighbourGraph, asked: DataFrame, wanted: DataFrame, width: int, n_groups: int) -> DataFrame:
@@ -127,6 +128,7 @@ def _visit(graph: NeighbourGraph, asked: DataFrame, wanted: DataFrame, width: in
     def route(queries: pa.Table, wishes: pa.Table) -> pa.Table:
         nodes, offsets = from_lists(wishes["nodes"])
         query = pc.index_in(wishes["owner"], queries["owner"].combine_chunks()).to_numpy()[owners(offsets)]
+        bars = wishes["bar"].take(pc.index_in(queries["owner"], wishes["owner"].combine_chunks()))
         encoded = pa.array(nodes).dictionary_encode()
         distinct = encoded.dictionary.to_numpy()
         order = np.argsort(block_of(distinct, n_blocks))
@@ -135,7 +137,7 @@ def _visit(graph: NeighbourGraph, asked: DataFrame, wanted: DataFrame, width: in
         query, nodes = keys >> 32, distinct[order][keys & 0xFFFFFFFF]
         blocks = block_of(distinct[order], n_blocks)[keys & 0xFFFFFFFF]
         offsets = run_offsets(query, blocks)
-        visits = queries.drop_columns("block").take(query[offsets[:-1]])
+        visits = queries.drop_columns("block").append_column("bar", bars).take(query[offsets[:-1]])
         return visits.append_column("block", [blocks[offsets[:-1]]]).append_column("nodes", to_lists(nodes, offsets))
 
     def score(visits: pa.Table, block: pa.Table) -> pa.Table:
@@ -148,7 +150,7 @@ def _visit(graph: NeighbourGraph, asked: DataFrame, wanted: DataFrame, width: in
         is_good = scores >= visits["bar"].fill_null(-np.inf).to_numpy()[visit]
         return best_offers(visits["owner"].to_numpy()[visit[is_good]], nodes[is_good], scores[is_good], width)
 
-    schema = f"{asked.schema.toDDL()}, block bigint, nodes array<bigint>"
+    schema = f"{asked.schema.toDDL()}, bar double, block bigint, nodes array<bigint>"
     visits = by_block(asked, "owner", n_groups).cogroup(by_block(wanted, "owner", n_groups)).applyInArrow(route, schema)
     blocks = by_block(graph.nodes.select("node", "embedding"), "node", n_blocks)
     return by_block(visits).cogroup(blocks).applyInArrow(score, OFFER_SCHEMA)

@@ -12,39 +12,36 @@ others, which finds every link that could still join two groups.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
 from barloom.llm.components import connected_components
-from barloom.llm.runtime import one_per_id, stored
+from barloom.llm.runtime import one_per_id, spread, stored
 from barloom.operators.sizing import settle
 from barloom.operators.skew import lookup_join
 
 NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
-# Votes are summed three at a time, in lanes of 21 bits of one long. A block takes eleven such sums.
-LANES, LANE_BITS, SUMS_PER_BLOCK = 3, 21, 11
-BLOCK_BITS, N_BLOCKS = LANES * SUMS_PER_BLOCK, 6
-LANE_ONES = sum(1 << lane * LANE_BITS for lane in range(LANES))
-MAX_VOTES = (1 << LANE_BITS) - 1
+# A SimHash is made of parts of 63 bits, each of which holds two blocks.
+PART_BITS, N_PARTS = 63, 3
+# Votes are summed several at a time, in lanes of one long. Narrow lanes are faster but hold fewer words.
+NARROW_LANE_BITS, WIDE_LANE_BITS = 9, 21
 # Lines whose SimHashes differ in more than this share of their bits aren't worth an edit distance.
 MAX_DIFFERING_BITS = 0.3
 
 
-def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, n_blocks: int = N_BLOCKS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, n_parts: int = N_PARTS) -> DataFrame:
     """The rows with the text that :func:`deduplicate_lines` leaves, without those that lost all their words."""
     docs = one_per_id(docs, "doc_id", "text")
     whole = docs.select("doc_id", F.struct(*map(named, docs.columns)).alias("whole"))
-    marked = lookup_join(whole, repeated_lines(docs, min_similarity, n_blocks), ["doc_id"])
+    marked = lookup_join(whole, repeated_lines(docs, min_similarity, n_parts), ["doc_id"])
     cleaned = marked.withColumn("rest", _without(F.col("whole.text"), F.col("removed")))
     survivors = cleaned.where(F.isnull("removed") | (F.size("removed") < F.col("n_worded")))
     return survivors.select(F.col("whole").withField("text", F.col("rest")).alias("whole")).select("whole.*")
 
 
-def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8, n_blocks: int = N_BLOCKS) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8, n_parts: int = N_PARTS) -> DataFrame:
     """Return ``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` without the removed lines.
 
     Lines end at line feeds, and those that stay are unchanged. The first occurrence is the one with the
@@ -54,10 +51,10 @@ def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8, n_blocks: in
 
     Args:
         min_similarity: The least value of 1 - word edits / words of the longer line for a link.
-        n_blocks: The SimHash's length in blocks of 33 bits. More blocks find more of the similar lines.
+        n_parts: The SimHash's length, in parts of two blocks. More blocks find more of the similar lines.
     """
     docs = one_per_id(docs.select("doc_id", "text"), "doc_id", "text")
-    return lookup_join(docs, repeated_lines(docs, min_similarity, n_blocks), ["doc_id"]).select(
+    return lookup_join(docs, repeated_lines(docs, min_similarity, n_parts), ["doc_id"]).select(
         "doc_id",
         F.coalesce(F.array_size(_lines(F.col("text"))), F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint").alias("n_removed"),
@@ -65,12 +62,12 @@ def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8, n_blocks: in
     )
 
 
-def repeated_lines(docs: DataFrame, min_similarity: float, n_blocks: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_similarity: float, n_parts: int) -> DataFrame:
     """For each document that loses lines: their numbers, ``removed``, and how many lines are ``n_worded``."""
     docs = docs.select("doc_id", "text").dropna()
-    occurrences = stored(simhash_lines(docs, n_blocks))
+    occurrences = stored(simhash_lines(docs, n_parts))
     groups = _similar_lines(docs, occurrences, min_similarity).toDF("line", "group")
-    grouped = lookup_join(occurrences.drop("blocks"), groups, ["line"])
+    grouped = lookup_join(occurrences.drop("simhash"), groups, ["line"])
     grouped = grouped.selectExpr("doc_id", "number", "coalesce(group, line) AS group")
     firsts = grouped.groupBy("group").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
 
@@ -86,53 +83,68 @@ def repeated_lines(docs: DataFrame, min_similarity: float, n_blocks: int) -> Dat
     return per_doc.where("size(removed) > 0")
 
 
-def simhash_lines(docs: DataFrame, n_blocks: int) -> DataFrame:
-    """``doc_id``, ``number``, ``line`` (a hash of its words) and SimHash ``blocks`` of each line with words.
+def simhash_lines(docs: DataFrame, n_parts: int) -> DataFrame:
+    """``doc_id``, ``number``, ``line`` (a hash of its words) and the ``simhash`` of each line with words.
 
-    Every distinct word of a line votes on each bit. The documents are dealt out first, so that the votes
-    are summed where they arise and never shuffled.
+    The documents are dealt out first, so that the words' votes are summed where they arise and never shuffled.
     """
     lines = docs.repartition("doc_id").select("doc_id", F.posexplode(_lines(F.col("text"))).alias("number", "text"))
+    # A word takes at least two bytes with its separator, so these lines can't overflow a narrow lane.
+    is_short = F.octet_length("text") < 2 * (2**NARROW_LANE_BITS - 1)
+    short, long = lines.where(is_short), lines.where(~is_short)
+    return _simhashes(short, n_parts, NARROW_LANE_BITS).union(_simhashes(long, n_parts, WIDE_LANE_BITS))
+
+
+def _simhashes(lines: DataFrame, n_parts: int, lane_bits: int) -> DataFrame:
+    """Let every distinct word of a line vote on each bit. The result doesn't depend on the lanes' width."""
     words = lines.select("doc_id", "number", _words(F.col("text")).alias("words"))
     voters = words.selectExpr("doc_id", "number", "xxhash64(words) AS line", "array_distinct(words) AS voters")
     # The outer form keeps Spark from computing the words a second time, to skip empty lines early.
     votes = voters.select("doc_id", "number", "line", F.posexplode_outer("voters").alias("place", "word"))
-    votes = votes.where(F.col("place") < MAX_VOTES).withColumn("word", F.xxhash64("word"))
-    votes = votes.withColumns({f"hash_{block}": F.xxhash64("word", F.lit(block)) for block in range(n_blocks)})
-
+    votes = votes.where(F.col("place") < 2**lane_bits - 1).withColumn("word", F.xxhash64("word"))
+    votes = votes.withColumns({f"hash_{part}": F.xxhash64("word", F.lit(part)) for part in range(n_parts)})
+
+    ones, shifts = f"{sum(1 << start for start in range(0, PART_BITS, lane_bits))}L", range(lane_bits)
+    tallies = [
+        F.expr(f"coalesce(sum((hash_{part} >> {shift}) & {ones}), 0) AS votes_{part}_{shift}")
+        for part in range(n_parts)
+        for shift in shifts
+    ]
     # After this is added, a lane's top bit is set if more than half of the words voted for it.
-    to_majority = f"({MAX_VOTES // 2} - count(*) div 2) * {LANE_ONES}L"
+    bias = F.expr(f"({2 ** (lane_bits - 1) - 1} - (count(*) >> 1)) * {ones} AS bias")
 
-    def block_bits(block: int) -> Column:
-        tallies = (f"sum((hash_{block} >> {shift}) & {LANE_ONES}L)" for shift in range(SUMS_PER_BLOCK))
-        majorities = (f"((({tally} + {to_majority}) >> {LANE_BITS - 1}) & {LANE_ONES}L)" for tally in tallies)
-        return F.expr(" | ".join(f"({majority} << {shift})" for shift, majority in enumerate(majorities)))
+    def majorities(part: int) -> Column:
+        tops = (f"((((votes_{part}_{shift} + bias) >> {lane_bits - 1}) & {ones}) << {shift})" for shift in shifts)
+        return F.expr(" | ".join(tops))
 
-    return votes.groupBy("doc_id", "number", "line").agg(F.array(*map(block_bits, range(n_blocks))).alias("blocks"))
+    counted = votes.groupBy("doc_id", "number", "line").agg(bias, *tallies)
+    return counted.select("doc_id", "number", "line", F.array(*map(majorities, range(n_parts))).alias("simhash"))
 
 
 def _similar_lines(docs: DataFrame, occurrences: DataFrame, min_similarity: float) -> DataFrame:
     """The connected components of the distinct lines that are linked to another."""
-    entries = occurrences.select("*", F.posexplode("blocks").alias("block", "bits"))
-    entries = entries.withColumn("bucket", F.expr("bits | shiftleft(bigint(block), 56)"))
+    halves = F.array(F.col("bits") % 2**32, F.shiftright("bits", 32))
+    entries = occurrences.select("*", F.posexplode("simhash").alias("part", "bits"))
+    entries = entries.select("*", F.posexplode(halves).alias("half", "block"))
+    entries = entries.withColumn("bucket", (2 * F.col("part") + F.col("half")) * 2**32 + F.col("block"))
     buckets = entries.groupBy("bucket").agg(F.min("line").alias("least"), F.max("line").alias("greatest"))
     members = stored(
         lookup_join(entries, buckets.where("least < greatest").drop("greatest"), ["bucket"], "inner")
-        .groupBy("bucket", "least", "line", "blocks")
+        .groupBy("bucket", "least", "line", "simhash")
         .agg(F.min(F.struct("doc_id", "number")).alias("first"))
     )
     spelled = settle(_spelled(docs, members.select("line", "first.*").distinct()))
 
-    pivots = members.where("line = least").selectExpr("bucket", "line AS other", "blocks AS other_blocks")
-    links = stored(_verified(lookup_join(members, pivots, ["bucket"], "inner"), *spelled, min_similarity))
-    components = connected_components(links).toDF("line", "group")
+    pivots = members.where("line = least").selectExpr("bucket", "line AS other", "simhash AS other_simhash")
+    first_round = lookup_join(members, pivots, ["bucket"], "inner")
+    components = connected_components(_verified(first_round, *spelled, min_similarity)).toDF("line", "group")
     grouped = stored(lookup_join(members, components, ["line"]).withColumn("group", F.coalesce("group", "line")))
 
     sizes = grouped.groupBy("bucket", "group").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
     others = grouped.where("line != least")
     outsiders = lookup_join(others, largest, ["bucket", "group"], "left_anti")
-    outsiders = outsiders.selectExpr("bucket", "line AS other", "blocks AS other_blocks", "group AS other_group")
+    outsiders = outsiders.selectExpr("bucket", "line AS other", "simhash AS other_simhash", "group AS other_group")
     apart = lookup_join(others, outsiders, ["bucket"], "inner").where("group != other_group")
     return connected_components(grouped.select("line", "group").union(_verified(apart, *spelled, min_similarity)))
 
@@ -153,11 +165,12 @@ def _spelled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _verified(candidates: DataFrame, spelled: DataFrame, spelled_bytes: int, min_similarity: float) -> DataFrame:
     """The distinct pairs of a ``line`` and an ``other`` whose SimHashes and words are close enough."""
-    differing = "aggregate(zip_with(blocks, other_blocks, (a, b) -> bit_count(a ^ b)), 0, (total, n) -> total + n)"
-    close = candidates.where(f"line != other AND {differing} <= {MAX_DIFFERING_BITS * BLOCK_BITS} * size(blocks)")
-    pairs = stored(close.selectExpr("least(line, other) AS a", "greatest(line, other) AS b").distinct())
-    spellings = (spelled.toDF(end, f"{end}_words") for end in "ab")
-    pairs = reduce(lambda rows, side: lookup_join(rows, side, side.columns[:1], "left", spelled_bytes), spellings, pairs)
+    differing = "aggregate(zip_with(simhash, other_simhash, (a, b) -> bit_count(a ^ b)), 0, (total, n) -> total + n)"
+    close = candidates.where(f"line != other AND {differing} <= {MAX_DIFFERING_BITS * PART_BITS} * size(simhash)")
+    pairs = close.selectExpr("least(line, other) AS a", "greatest(line, other) AS b")
+    pairs = spread(pairs, "a", "b").distinct()
+    for end in "ab":
+        pairs = lookup_join(pairs, spelled.toDF(end, f"{end}_words"), [end], "inner", spelled_bytes)
     allowed = f"int(greatest(length(a_words), length(b_words)) * {1 - min_similarity}D + 1e-9)"
     return pairs.where(f"levenshtein(a_words, b_words, {allowed}) >= 0").select("a", "b")
 

@@ -9,12 +9,9 @@ import regex
 from xxhash import xxh64_intdigest
 
 from barloom.llm.lines import (
-    BLOCK_BITS,
-    LANE_BITS,
-    LANES,
     MAX_DIFFERING_BITS,
-    N_BLOCKS,
-    SUMS_PER_BLOCK,
+    N_PARTS,
+    PART_BITS,
     deduplicate_lines,
     drop_repeated_lines,
     simhash_lines,
@@ -30,12 +27,11 @@ def _words(line):
 def _simhash(parts):
     """A majority vote of the distinct words on each bit, with the hashes that Spark's xxhash64 gives."""
     seeds = [xxh64_intdigest(struct.pack("<Q", xxh64_intdigest(word.encode(), 42)), 42) for word in set(parts)]
-    bits = [lane * LANE_BITS + shift for lane in range(LANES) for shift in range(SUMS_PER_BLOCK)]
-    blocks = []
-    for block in range(N_BLOCKS):
-        hashes = [xxh64_intdigest(struct.pack("<i", block), seed) for seed in seeds]
-        blocks.append(sum(1 << bit for bit in bits if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes)))
-    return blocks
+    voters = [[xxh64_intdigest(struct.pack("<i", part), seed) for seed in seeds] for part in range(N_PARTS)]
+    return [
+        sum(1 << bit for bit in range(PART_BITS) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
+        for hashes in voters
+    ]
 
 
 def _edit_distance(a, b):
@@ -58,8 +54,8 @@ def all_pairs(rows):
     def is_link(a, b):
         differences = [x ^ y for x, y in zip(hashes[a], hashes[b])]
         return (
-            0 in differences
-            and sum(map(int.bit_count, differences)) <= MAX_DIFFERING_BITS * BLOCK_BITS * N_BLOCKS
+            any(bits >> 32 == 0 or bits % 2**32 == 0 for bits in differences)
+            and sum(map(int.bit_count, differences)) <= MAX_DIFFERING_BITS * PART_BITS * N_PARTS
             and 5 * _edit_distance(a, b) <= max(len(a), len(b))
         )
 
@@ -89,7 +85,7 @@ def rows():
 
 def test_simhashes_are_majority_votes_also_on_a_very_long_line(frame):
     texts = ["One", "one, two", "a b c a", " ".join(f"w{number}" for number in range(40_000))]
-    found = simhash_lines(frame(TEXTS, enumerate(texts)), N_BLOCKS).select("doc_id", "blocks")
+    found = simhash_lines(frame(TEXTS, enumerate(texts)), N_PARTS).select("doc_id", "simhash")
     assert_rows(found, [(doc_id, _simhash(_words(text))) for doc_id, text in enumerate(texts)])
 
 

@@ -5,27 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import ColumnLike
+from barloom.functions.columns import ColumnLike, quote
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARK = "barloom: end of text"
 
 
-def parse_object(text: ColumnLike, value_type: str = "string") -> Column:
+def parse_object(text: ColumnLike) -> Column:
     """The fields of a well-formed JSON object as a map, or null for any other text.
 
     A map tells a missing key from a null value. ``from_json`` alone ignores whatever follows the
-    object, so the text is parsed as a list's first item, and counts only if an end mark is the second.
-
-    With the ``value_type`` 'variant', a nested object that repeats a key counts as malformed.
+    object, so the text is parsed as a list's first item, and counts only if an end mark is the second and
+    last. The mark is a digest of the text, which the text can't hold itself.
 
     Select the result as a column of its own. It is a generator of exactly one row, which stops the
     optimiser from copying the parse into every filter and column that reads a field.
     """
+    end_mark = F.md5(text)
 
     def if_complete(items: Column) -> Column:
-        return F.when(F.map_contains_key(F.get(items, 1), END_MARK), items[0])
+        return F.when((F.array_size(items) == 2) & (F.get(items, 1)["end"] == end_mark), items[0])
 
-    padded = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}": null}}]'))
-    parsed = F.from_json(padded, f"array<map<string,{value_type}>>", STRICT_JSON)
+    padded = F.concat(F.lit("["), text, F.lit(',{"end": "'), end_mark, F.lit('"}]'))
+    parsed = F.from_json(padded, "array<map<string,string>>", STRICT_JSON)
     return F.explode(F.transform(F.array(parsed), if_complete))
+
+
+def parse_list_field(text: ColumnLike, field: str, item_type: str) -> Column:
+    """A JSON object's list of objects, read with their declared type; null if the field is no list.
+
+    An item that is no object becomes an item of nulls, and doesn't spoil the others.
+    """
+
+    def as_list_of(element_type: str) -> Column:
+        return F.from_json(text, f"struct<{quote(field)}: array<{element_type}>>", STRICT_JSON)[field]
+
+    one_by_one = F.transform(as_list_of("string"), lambda item: F.from_json(item, item_type, STRICT_JSON))
+    return F.coalesce(as_list_of(item_type), one_by_one)

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.dates import parse_day
-from barloom.functions.json_text import parse_object
+from barloom.functions.json_text import parse_list_field, parse_object
 from barloom.functions.numbers import parse_double
 from barloom.operators.sizing import on_all_cores
 from barloom.sources.rejects import has_empty_body, rejected
 
-OBSERVATIONS_SCHEMA = "array<struct<date: string, value: string>>"
+OBSERVATION_TYPE = "struct<date: string, value: string>"
 
 # The indicator names of the series that the models use.
 INDICATOR_NAMES = {"VIXCLS": "vix", "DGS10": "treasury_10y", "FEDFUNDS": "fed_rate"}
@@ -47,11 +47,12 @@ def parse_macro_payloads(payloads: DataFrame, newest: int | None = None) -> Data
         .when(fields.isNull(), "malformed")
         .when(listed.isNull() | (F.size(listed) == 0), "no_data")
     )
+    found = parse_list_field("body", "observations", OBSERVATION_TYPE)
     identity = ("payload_id", "series_id", "fetched_at")
     return (
         on_all_cores(payloads, "payload_id")
-        .select(*identity, has_empty_body().alias("is_empty"), parse_object("body", "variant").alias("fields"))
-        .withColumn("listed", F.try_variant_get(fields["observations"], "$", OBSERVATIONS_SCHEMA))
+        .withColumns({"is_empty": has_empty_body(), "fields": parse_object("body")})
+        .withColumn("listed", F.explode(F.array(F.when(fields.isNotNull(), found))))
         .select(
             *identity,
             reason.alias("reason"),

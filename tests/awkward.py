@@ -128,6 +128,8 @@ TABLES = {
         (6, "DGS10", MONDAY, '{"observations": {"date": "2024-12-03", "value": "1"}}'),
         (7, "DGS10", MONDAY, macro_body()),
         (8, "DGS10", MONDAY, '{"error_code": 429}'),
+        (9, "JOBS", MONDAY, '{"meta": {"a": 1, "a": 2}, "observations": [{"date": "2024-12-02", "value": "8"}]}'),
+        (10, "JOBS", TUESDAY, macro_body(("2024-12-02", "9")) + ',{"end": null}]'),
         *((100 + index, "DGS10", TUESDAY, body) for index, body in enumerate(BROKEN_JSON)),
     ],
     "entity_rows": [

@@ -1,7 +1,7 @@
 """Small answers about a table that shape another query, such as the values to pivot on.
 
-Whatever comes back as Python values is bounded: a larger answer raises an error instead of being
-cut short, and stays available as a DataFrame.
+An answer that comes back as Python values is never cut short. A caller may state how many it expects at most,
+and gets an error beyond that; every answer is also available as a DataFrame.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from barloom.functions.columns import ColumnLike, as_column, named
 
-MAX_LOOKUP_ROWS = 100_000
 
-
-def collect_bounded(rows: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> list[Row]:
-    """All rows of a result that is expected to be small; an error if there are over ``max_rows``."""
+def collect_bounded(rows: DataFrame, max_rows: int | None) -> list[Row]:
+    """All rows of a result that is expected to be small; an error if there are over ``max_rows``, if given."""
+    if max_rows is None:
+        return rows.collect()
     found = rows.limit(max_rows + 1).collect()
     if len(found) > max_rows:
         raise ValueError(f"the result has more than {max_rows} rows; keep it as a DataFrame")
@@ -55,10 +55,12 @@ def top_values(rows: DataFrame, column: ColumnLike, n: int, *, ascending: bool =
     return top.select(F.row_number().over(Window.orderBy(*_best_first(ascending))).alias("position"), "*")
 
 
-def column_values(rows: DataFrame, column: ColumnLike, *, top: int | None = None, **ranking: Any) -> list:
+def column_values(
+    rows: DataFrame, column: ColumnLike, *, top: int | None = None, max_values: int | None = None, **ranking: Any
+) -> list:
     """The values of :func:`ranked_values` as a list: all of them, or the ``top`` ones."""
     ranked = ranked_values(rows, column, **ranking)
-    return [row.value for row in collect_bounded(ranked if top is None else ranked.limit(top))]
+    return [row.value for row in collect_bounded(ranked if top is None else ranked.limit(top), max_values)]
 
 
 def table_values(
@@ -80,9 +82,9 @@ def single_value(rows: DataFrame, default: Any = None) -> Column:
     return F.coalesce(rows.select(named(rows.columns[0])).limit(1).scalar(), F.lit(default))
 
 
-def results_by_column(rows: DataFrame) -> dict[str, tuple]:
+def results_by_column(rows: DataFrame, max_rows: int | None = None) -> dict[str, tuple]:
     """A small result as a mapping from column name to that column's values, in row order."""
-    found = collect_bounded(rows)
+    found = collect_bounded(rows, max_rows)
     return {name: tuple(row[index] for row in found) for index, name in enumerate(rows.columns)}
 
 

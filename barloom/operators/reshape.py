@@ -9,10 +9,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import ColumnLike, as_column, as_expression, named
+from barloom.functions.columns import ColumnLike, as_column, as_expression, named, quote
 from barloom.functions.text import slugify_name
+from barloom.operators.generate import literal_table
 from barloom.operators.lookup import column_values
 from barloom.operators.projection import column_names
+from barloom.operators.skew import lookup_join
 
 
 def safe_names(labels: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
@@ -61,14 +63,26 @@ def widen(
 ) -> DataFrame:
     """One row per key and one column per label, holding the largest value or null.
 
-    The labels default to all that occur, in sorted order.
+    The labels default to all that occur, in sorted order. Rows are shuffled narrow and widened once, so the
+    work grows with the filled cells until the result itself is made.
     """
     if labels is None:
         labels = sorted(column_values(rows, label, where=named(label).isNotNull()))
     if not labels:
         return rows.select(*keys).distinct()
-    wide = rows.groupBy(*keys).pivot(label, list(labels)).agg(F.max(named(value)))
-    return wide.toDF(*keys, *safe_names(map(str, labels), taken=keys))
+    key_columns, label_type = [named(key) for key in keys], rows.schema[label].dataType.simpleString()
+    numbered = ({"_label": each, "_at": at} for at, each in enumerate(labels))
+    places = literal_table(rows.sparkSession, numbered, f"_label {label_type}, _at int")
+    narrow = rows.select(*key_columns, named(label).alias("_label"), named(value).alias("_value"))
+    cells = lookup_join(narrow, places, ["_label"]).groupBy(*key_columns, "_at").agg(F.max("_value").alias("_value"))
+    filled = F.expr("sort_array(collect_list(if(_at IS NULL, NULL, (_at, _value)))) AS _filled")
+
+    # Each filled cell brings the empty ones before it. The generator keeps this from being done per column.
+    gap = "cell._at - coalesce(get(_filled, n - 1)._at, -1) - 1"
+    dense = f"flatten(transform(_filled, (cell, n) -> concat(array_repeat(NULL, {gap}), array(cell._value))))"
+    wide = cells.groupBy(*key_columns).agg(filled).withColumn("_cells", F.expr(f"explode_outer(array({dense}))"))
+    names = safe_names(map(str, labels), taken=keys)
+    return wide.selectExpr(*map(quote, keys), *(f"get(_cells, {at}) AS {quote(name)}" for at, name in enumerate(names)))
 
 
 def unpivot(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from barloom.operators import dedupe, generate, lookup, projection, reshape, union
 from barloom.queries.loads_sql import DATED_OBSERVATIONS
 from barloom.queries.shapes import pivot_all_series, top_column_values
-from tests.compare import assert_rows, connect, values
+from tests.compare import assert_rows, connect, physical_plan, values
 from tests.samples import NAN, at, day
 
 
@@ -59,6 +59,14 @@ def test_widening_finds_the_labels(listings):
     assert_rows(wide, [("A", 5, 1), ("B", 2, None)])
 
 
+def test_thousands_of_labels_are_shuffled_narrow_and_widened_once(spark):
+    rows = spark.range(3000).selectExpr("id % 2 AS key", "format_string('s%04d', id) AS label", "id AS value")
+    wide = reshape.widen(rows, ["key"], "label", "value")
+    assert "pivotfirst" not in physical_plan(wide) and wide.columns[-1] == "s2999"
+    assert_rows(wide, [(key, *(n if n % 2 == key else None for n in range(3000))) for key in (0, 1)])
+    assert len(lookup.column_values(spark.range(100_001), "id")) == 100_001
+
+
 def test_every_macro_series_becomes_a_column_of_its_newest_values(spark, data_dir):
     newest = f"""
         SELECT date, series_id, last(value ORDER BY fetched_at, payload_id, position)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.operators.lookup import single_value
@@ -46,6 +46,33 @@ def indicator_signals(closes: DataFrame) -> DataFrame:
     return ticker_indicators(closes).groupBy("date").agg(F.count("*").alias("n_bars"), *counts)
 
 
+def rsi_backtest(closes: DataFrame, buy_at: float = OVERSOLD_RSI, sell_at: float = OVERBOUGHT_RSI) -> DataFrame:
+    """Replay buying each ticker at a close with a low RSI and selling it at one with a high RSI, without costs.
+
+    A ticker is held exactly if its last signal was to buy, so the replay needs no loop and shares the
+    indicators' shuffle and sort. ``max_drawdown`` is the deepest fall of the earned log returns from their
+    high so far, the starting 0 included.
+    """
+    so_far, rsi = ticker_history().rowsBetween(Window.unboundedPreceding, 0), F.round("rsi_14", RSI_DECIMALS)
+    signal = F.when(rsi <= buy_at, True).when(rsi >= sell_at, False)
+    earned, total = F.when(F.col("was_held"), F.col("return_1d")).otherwise(0.0), F.col("total")
+    return (
+        ticker_indicators(closes)
+        .withColumn("is_held", F.last(signal, ignorenulls=True).over(so_far).eqNullSafe(True))
+        .withColumn("was_held", F.lag("is_held", 1, False).over(ticker_history()))
+        .withColumn("total", F.sum(earned).over(so_far))
+        .withColumn("drawdown", F.greatest(F.max(total).over(so_far), F.lit(0.0)) - total)
+        .groupBy("ticker")
+        .agg(
+            F.count_if(F.col("is_held") & ~F.col("was_held")).alias("n_buys"),
+            F.count_if("was_held").alias("n_bars_held"),
+            F.sum(earned).alias("strategy_return"),
+            F.sum("return_1d").alias("hold_return"),
+            F.max("drawdown").alias("max_drawdown"),
+        )
+    )
+
+
 def monthly_bars(bars: DataFrame) -> DataFrame:
     """One bar per ticker and month: the first open, the extremes, the last close and the total volume."""
     return bars.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(

@@ -9,67 +9,81 @@ from barloom.operators.dedupe import greatest_per_key
 from barloom.operators.long_series import over_groups
 from barloom.plans.marts import BAR_KEY
 from barloom.session import checkpointed
-from barloom.sources.macro_payloads import OBSERVATION_RANKING
-
-# A close counts as rescaled if its logarithm moved by more than this. An adjustment rescales at least so
-# many closes, and their moves spread by at most this share of their mean; corrections of single bars don't.
-MIN_MOVE = 1e-3
-MIN_RESCALED_BARS = 10
-MAX_SPREAD = 0.25
-# A factor beyond this, or beyond its inverse, is too large for a dividend.
-SPLIT_FACTOR = 0.8
 
 CLASSIFICATION = ("sector", "industry")
 
 
-def price_adjustments(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def price_adjustments(
+    stored: DataFrame,
+    delivered: DataFrame,
+    *,
+    min_move: float = 0.0,
+    tolerance: float = 0.25,
+    min_agreement: float = 0.5,
+    min_bars: int = 10,
+    split_factor: float = 0.8,
+) -> DataFrame:
     """The tickers whose delivered closes are the stored ones times a common ``factor``.
 
-    Both inputs have one close per ticker and day. ``kind`` is 'split', 'reverse_split' or 'dividend'.
+    Both inputs have one close per ticker and day. A bar's move is the logarithm of its delivered over its
+    stored close, and the factor is that of the median move, so a few wrong closes don't disturb it. ``kind`` is
+    'split' or 'dividend' for a fall, and 'reverse_split' or, since no dividend raises past prices, 'rise'.
     ``n_left_behind`` counts the stored bars up to ``rescaled_through`` that weren't delivered again. They
     keep the old scale after a merge and distort every indicator that spans them, until they are fetched.
+
+    Args:
+        min_move: Moves up to this size count as none.
+        tolerance: A bar is rescaled if its move is off the median by at most this share of the median.
+        min_agreement: More than this share of the bars delivered up to ``rescaled_through`` must be rescaled.
+        min_bars: And at least so many, which tells an adjustment from corrected bars. Of a shorter history
+            the same share must be, and at least two bars.
+        split_factor: A factor below this, or above its inverse, is a split.
     """
-    move = F.ln(F.col("delivered") / F.col("close"))
-    rescaling = F.when(F.abs(move) > MIN_MOVE, move)
-    through = F.max(F.when(rescaling.isNotNull(), F.col("date"))).over(Window.partitionBy("ticker"))
-    is_left_behind = F.col("delivered").isNull() & (F.col("date") < F.col("rescaled_through"))
-    factor = F.exp("mean_move")
-    kind = F.when(factor < SPLIT_FACTOR, "split").when(factor > 1 / SPLIT_FACTOR, "reverse_split")
+    ticker, move, median = Window.partitionBy("ticker"), F.col("move"), F.col("median_move")
+    is_rescaled = F.abs(move - median) <= tolerance * F.abs(median)
+    is_early, n_rescaled, factor = F.col("date") <= F.col("rescaled_through"), F.col("n_rescaled"), F.exp(median)
+    is_short_history = (F.col("n_stored") < min_bars) & (n_rescaled > min_agreement * F.col("n_stored"))
+    kind = F.when(factor < split_factor, "split").when(factor < 1, "dividend").when(factor <= 1 / split_factor, "rise")
     return (
         stored.join(delivered.select(*BAR_KEY, F.col("close").alias("delivered")), list(BAR_KEY), "left")
-        .withColumn("rescaled_through", through)
-        .groupBy("ticker", "rescaled_through")
+        .withColumn("move", F.ln(F.col("delivered") / F.col("close")))
+        .withColumn("median_move", F.median(F.when(F.abs(move) > min_move, move)).over(ticker))
+        .withColumn("rescaled_through", F.max(F.when(is_rescaled, F.col("date"))).over(ticker))
+        .groupBy("ticker", "median_move", "rescaled_through")
         .agg(
-            F.count(rescaling).alias("n_rescaled"),
-            F.count_if(is_left_behind).alias("n_left_behind"),
-            F.avg(rescaling).alias("mean_move"),
-            F.stddev_pop(rescaling).alias("spread"),
+            F.count_if(is_rescaled).alias("n_rescaled"),
+            F.count_if(is_early & move.isNull()).alias("n_left_behind"),
+            F.count_if(is_early).alias("n_stored"),
         )
-        .where(F.col("n_rescaled") >= MIN_RESCALED_BARS)
-        .where(F.col("spread") <= MAX_SPREAD * F.abs("mean_move"))
-        .withColumns({"kind": kind.otherwise("dividend"), "factor": factor})
+        .where(n_rescaled > min_agreement * (F.col("n_stored") - F.col("n_left_behind")))
+        .where((n_rescaled >= min_bars) | (is_short_history & (n_rescaled >= 2)))
+        .withColumns({"kind": kind.otherwise("reverse_split"), "factor": factor})
         .select("ticker", "kind", "factor", "rescaled_through", "n_rescaled", "n_left_behind")
     )
 
 
 def macro_revisions(observations: DataFrame) -> DataFrame:
-    """The observations whose newest value differs from the one first published, with both and their times.
+    """The observations to which answers gave different values, also if the first value came back later.
 
-    A backtest that reads the raw table sees the revised value on days when only the first was known.
+    Each has its first and newest value with their times, its least and greatest, and the number of answers.
+    An answer that lists a date twice gives its later value. A backtest that reads the raw table sees the
+    newest value on days when another was known.
     """
-    published = F.struct(*OBSERVATION_RANKING, "value")
+    answers = observations.groupBy("series_id", "date", "fetched_at", "payload_id")
+    published = F.struct("fetched_at", "payload_id", "value")
     return (
-        observations.groupBy("series_id", "date")
-        .agg(F.min(published).alias("first"), F.max(published).alias("latest"))
-        .where("first.value != latest.value")
-        .selectExpr(
-            "series_id",
-            "date",
-            "first.value AS first_value",
-            "first.fetched_at AS first_fetched_at",
-            "latest.value AS latest_value",
-            "latest.fetched_at AS latest_fetched_at",
+        answers.agg(F.max_by("value", "position").alias("value"))
+        .groupBy("series_id", "date")
+        .agg(
+            F.min(published)["value"].alias("first_value"),
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max(published)["value"].alias("latest_value"),
+            F.max("fetched_at").alias("latest_fetched_at"),
+            F.min("value").alias("least_value"),
+            F.max("value").alias("greatest_value"),
+            F.count("*").alias("n_answers"),
         )
+        .where("least_value < greatest_value")
     )
 
 

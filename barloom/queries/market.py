@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import is_finite
+from barloom.operators.peers import most_correlated
 from barloom.operators.profile import profile_columns
 from barloom.operators.sketches import distinct_counts, frequent_values
 from barloom.plans import audits, deliveries, indicators, market, marts, revisions
@@ -31,6 +32,18 @@ def indicator_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.indicator_signals(closes(spark, data_dir))
 
 
+def backtest_rsi_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, what buying when oversold and selling when overbought would have earned, beside just holding."""
+    return market.rsi_backtest(closes(spark, data_dir))
+
+
+def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ticker the five others whose daily returns move most closely with its own, on 60 shared days or more."""
+    returns = marts.fct_returns(closes(spark, data_dir))
+    peers = most_correlated(returns, "ticker", "date", "return_1d", top=5, min_shared=60, min_deviation=1e-6)
+    return peers.withColumnRenamed("n_shared", "n_days")
+
+
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars rolled up to one per ticker and month."""
     return market.monthly_bars(marts.daily_bars(staged_prices(spark, data_dir)))
@@ -81,7 +94,7 @@ def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def macro_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The macro observations that the provider revised, with the first and the newest value."""
+    """The macro observations that later answers revised, also if they were revised back."""
     payloads = read_input(spark, data_dir, "macro_payloads")
     return revisions.macro_revisions(observations(parse_macro_payloads(payloads)))
 

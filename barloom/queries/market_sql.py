@@ -110,27 +110,52 @@ PRICE_ADJUSTMENTS = f"""
     WITH compared AS MATERIALIZED (
         SELECT ticker, date, ln(new.close / old.close) AS move
         FROM ({BARS}) AS old LEFT JOIN ({DELIVERED_BARS}) AS new USING (ticker, date)),
+    typical AS (SELECT ticker, median(move) AS usual FROM compared WHERE move <> 0 GROUP BY ticker),
     rescaled AS (
-        SELECT ticker, exp(avg(move)) AS factor, max(date) AS rescaled_through, count(*) AS n_rescaled
-        FROM compared WHERE abs(move) > 0.001
-        GROUP BY ticker HAVING count(*) >= 10 AND stddev_pop(move) <= abs(avg(move)) / 4)
+        SELECT ticker, exp(usual) AS factor, max(date) AS rescaled_through, count(*) AS n_rescaled
+        FROM compared JOIN typical USING (ticker) WHERE abs(move - usual) <= abs(usual) / 4 GROUP BY ticker, usual)
     SELECT ticker,
            CASE WHEN factor < 0.8 THEN 'split' WHEN factor > 1.25 THEN 'reverse_split'
-                ELSE 'dividend' END AS kind,
-           factor, rescaled_through, n_rescaled,
-           (SELECT count(*) FROM compared
-            WHERE compared.ticker = rescaled.ticker AND move IS NULL AND date < rescaled_through
-           ) AS n_left_behind
-    FROM rescaled"""
+                WHEN factor < 1 THEN 'dividend' ELSE 'rise' END AS kind,
+           factor, rescaled_through, n_rescaled, count(*) - count(move) AS n_left_behind
+    FROM rescaled JOIN compared USING (ticker) WHERE date <= rescaled_through
+    GROUP BY ticker, factor, rescaled_through, n_rescaled
+    HAVING 2 * n_rescaled > count(move)
+       AND (n_rescaled >= 10 OR count(*) < 10 AND n_rescaled >= 2 AND 2 * n_rescaled > count(*))"""
 
 MACRO_REVISIONS = f"""
     SELECT series_id, date,
-           first(value ORDER BY fetched_at, payload_id, position) AS first_value,
-           min(fetched_at) AS first_fetched_at,
-           last(value ORDER BY fetched_at, payload_id, position) AS latest_value,
-           max(fetched_at) AS latest_fetched_at
-    FROM ({DATED_OBSERVATIONS}) WHERE value IS NOT NULL
-    GROUP BY series_id, date HAVING first_value <> latest_value"""
+           first(value ORDER BY fetched_at, payload_id) AS first_value, min(fetched_at) AS first_fetched_at,
+           last(value ORDER BY fetched_at, payload_id) AS latest_value, max(fetched_at) AS latest_fetched_at,
+           min(value) AS least_value, max(value) AS greatest_value, count(*) AS n_answers
+    FROM (SELECT * FROM ({DATED_OBSERVATIONS}) WHERE value IS NOT NULL
+          QUALIFY position = max(position) OVER (PARTITION BY payload_id, date))
+    GROUP BY series_id, date HAVING count(DISTINCT value) > 1"""
+
+BACKTEST_RSI_SIGNALS = f"""
+    WITH RECURSIVE bars AS MATERIALIZED (
+        SELECT ticker, row_number() OVER history AS n, round(rsi_14, 6) AS rsi, return_1d
+        FROM ({indicators_of(BARS)}) {TICKER_HISTORY}),
+    replay(ticker, n, held, n_buys, n_bars_held, earned, total, peak, fall) AS (
+        SELECT ticker, 0::BIGINT, false, 0::BIGINT, 0::BIGINT, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE
+        FROM bars WHERE n = 1
+        UNION ALL
+        SELECT bars.ticker, bars.n, CASE WHEN held THEN rsi < 70 ELSE rsi <= 30 END,
+               n_buys + (NOT held AND rsi <= 30)::INT, n_bars_held + held::INT,
+               earned + held::INT * return_1d AS now, total + return_1d, greatest(peak, now), greatest(fall, peak - now)
+        FROM replay JOIN bars ON bars.ticker = replay.ticker AND bars.n = replay.n + 1)
+    SELECT ticker, n_buys, n_bars_held, earned AS strategy_return, total AS hold_return, fall AS max_drawdown
+    FROM replay QUALIFY n = max(n) OVER (PARTITION BY ticker)"""
+
+CORRELATED_PEERS = f"""
+    WITH returns AS MATERIALIZED ({FCT_RETURNS})
+    SELECT ticker, (row_number() OVER (PARTITION BY ticker ORDER BY round(correlation, 9) DESC, peer))::INT AS position,
+           peer, n_days, correlation
+    FROM (SELECT own.ticker, other.ticker AS peer, count(*) AS n_days, corr(own.return_1d, other.return_1d) AS correlation
+          FROM returns AS own JOIN returns AS other ON own.date = other.date AND own.ticker <> other.ticker
+          GROUP BY 1, 2
+          HAVING n_days >= 60 AND least(stddev_samp(own.return_1d), stddev_samp(other.return_1d)) > 1e-6)
+    QUALIFY position <= 5"""
 
 COMPANY_HISTORY = f"""
     WITH answers AS (

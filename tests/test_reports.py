@@ -1,11 +1,14 @@
 """Reports and audits on hand-worked rows."""
 
+from math import log
+
 import pytest
 
 from barloom.plans import audits, market, revisions
 from barloom.sources.company_payloads import parse_company_payloads
+from barloom.sources.macro_payloads import observations, parse_macro_payloads
 from tests.compare import assert_rows
-from tests.samples import at, company_body, day, weekdays
+from tests.samples import at, company_body, day, macro_body, weekdays
 
 CLOSES = "ticker string, date date, close double"
 DAYS = weekdays("2024-01-01", 30)
@@ -17,6 +20,10 @@ def test_only_a_common_factor_is_an_adjustment(frame):
         "MERGED": {on: 10.0 for on in DAYS},
         "PAID": {on: 0.99 if on <= DAYS[19] else 1.0 for on in DAYS},
         "FEW": {on: 0.5 for on in DAYS[-9:]},
+        "SPOILED": {on: 98.0 if on == DAYS[3] else 0.98 for on in DAYS},
+        "TINY": {on: 0.9995 for on in DAYS},
+        "RAISED": {on: 1.1 for on in DAYS},
+        "CORRECTED": {on: 1.01 if on >= DAYS[-12] else 1.0 for on in DAYS},
         "NOISY": {on: 1 + on.day % 3 / 10 for on in DAYS},
     }
     stored = frame(CLOSES, [(ticker, on, 80.0) for ticker in factors for on in DAYS])
@@ -25,10 +32,39 @@ def test_only_a_common_factor_is_an_adjustment(frame):
         ("SPLIT", "split", 0.25, DAYS[-1], 25, 5),
         ("MERGED", "reverse_split", 10.0, DAYS[-1], 30, 0),
         ("PAID", "dividend", 0.99, DAYS[19], 20, 0),
+        ("SPOILED", "dividend", 0.98, DAYS[-1], 29, 0),
+        ("TINY", "dividend", 0.9995, DAYS[-1], 30, 0),
+        ("RAISED", "rise", 1.1, DAYS[-1], 30, 0),
     ]
     assert_rows(revisions.price_adjustments(stored, delivered), expected)
 
 
+def test_a_short_history_can_be_split_but_one_bar_is_only_corrected(frame):
+    stored = [("SHORT", on, 80.0) for on in DAYS[:4]] + [("SINGLE", DAYS[0], 80.0)]
+    found = revisions.price_adjustments(frame(CLOSES, stored), frame(CLOSES, [(*row[:2], 40.0) for row in stored]))
+    assert_rows(found, [("SHORT", "split", 0.5, DAYS[3], 4, 0)])
+
+
+def test_a_value_that_is_revised_back_is_listed_and_a_repeat_in_one_answer_is_not(frame):
+    moments = [at(f"2024-05-0{n}") for n in (1, 2, 3)]
+    repeated = [("2024-03-01", "1"), ("2024-03-01", "2")]
+    bodies = [macro_body(("2024-04-01", value), *repeated) for value in ("7.43", "7.44", "7.43")]
+    payloads = frame("macro_payloads", [(n, "JOBS", moments[n], body) for n, body in enumerate(bodies)])
+    found = revisions.macro_revisions(observations(parse_macro_payloads(payloads)))
+    assert_rows(found, [("JOBS", day("2024-04-01"), 7.43, moments[0], 7.43, moments[2], 7.43, 7.44, 3)])
+
+
+def test_a_backtest_buys_low_sells_high_and_keeps_an_open_position(frame):
+    histories = {"TRADED": [10, 8, 4, 32, 64], "OPEN": [10, 8, 4], "NEVER": [1, 2], "SINGLE": [1]}
+    closes = frame(CLOSES, [(ticker, on, float(x)) for ticker, own in histories.items() for on, x in zip(DAYS, own)])
+    expected = [
+        ("TRADED", 1, 2, log(4), log(6.4), log(2)),
+        ("OPEN", 1, 1, log(0.5), log(0.4), log(2)),
+        ("NEVER", 0, 0, 0.0, log(2), 0.0),
+    ]
+    assert_rows(market.rsi_backtest(closes), expected)
+
+
 @pytest.mark.usefixtures("at_any_size")
 def test_a_sector_that_returns_starts_a_new_period(frame):
     sundays = [at(f"2024-01-{n:02}") for n in (7, 14, 21, 21, 28)]

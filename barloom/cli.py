@@ -82,6 +82,11 @@ def _load(warehouse: Warehouse, args: Namespace) -> None:
     load(warehouse, rows)
 
 
+def _merge(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the bars that the stream of price files has staged into the raw prices."""
+    loads.report_load(loads.RAW_PRICES, loads.merge_file_stage(warehouse), {})
+
+
 def _rejects(warehouse: Warehouse, args: Namespace) -> None:
     """List the downloads that must be fetched again."""
     landed = _landed(warehouse, args, "prices", "macro", "companies")
@@ -98,6 +103,12 @@ def _build(warehouse: Warehouse, args: Namespace) -> None:
     build.build_models(warehouse, args.select)
 
 
+def _publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Put the staging views into Spark's catalog, where other sessions see the current raw data through them."""
+    for view in build.publish_staging_views(warehouse, args.schema_prefix).values():
+        print(view)
+
+
 def _check(warehouse: Warehouse, args: Namespace) -> None:
     """Run a suite of data checks."""
     is_bundled = args.suite in BUNDLED_SUITES
@@ -140,8 +151,9 @@ def _online(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
-    """Do the whole evening run. Failing checks are logged but don't fail it."""
-    daily.run_evening(warehouse, *_landed(warehouse, args, "stage", "macro", "companies"), args.end)
+    """Do the whole evening run, from price files or from a stage. Failing checks are logged but don't fail it."""
+    run, prices = (daily.run_evening, "stage") if args.stage else (daily.run_evening_from_downloads, "prices")
+    run(warehouse, *_landed(warehouse, args, prices, "macro", "companies"), args.end)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -220,6 +232,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("path")
     sub.add_argument("--plain", **plain)
 
+    command(_merge)
+
     sub = command(_rejects, delivers=True)
     for kind in ("prices", "macro", "companies"):
         sub.add_argument(f"--{kind}", required=True, metavar="PATH")
@@ -232,6 +246,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_build)
     sub.add_argument("--select", nargs="+", choices=build.MODELS, metavar="MODEL")
 
+    sub = command(_publish)
+    sub.add_argument("--schema-prefix", default="", help="put before the schema names raw and staging")
+
     sub = command(_check, delivers=True)
     sub.add_argument("--suite", default="models", help=f"one of {BUNDLED_SUITES}, or a TOML file")
     sub.add_argument("--data-dir", help="where to find relations that are neither a model nor a layer.table")
@@ -254,7 +271,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--now", **moment)
 
     sub = command(_daily)
-    for kind in ("stage", "macro", "companies"):
+    prices = sub.add_mutually_exclusive_group(required=True)
+    prices.add_argument("--prices", metavar="PATH", help="downloaded price files")
+    prices.add_argument("--stage", metavar="PATH", help="bars that are staged already")
+    for kind in ("macro", "companies"):
         sub.add_argument(f"--{kind}", required=True, metavar="PATH")
     sub.add_argument("--end", **moment)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barloom.functions.columns import ColumnLike, as_column
 
 NULL_KEY_TEXT = "_surrogate_key_null_"
+WORD_OR_GAP = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
 
 # The rewrites that turn lower-case text into a slug, in order. They read the same in Python and Java.
 SLUG_REWRITES = (("[ -]+", "_"), ("[^a-z0-9_]+", ""), ("^(?=[0-9])", "_"))
@@ -26,7 +27,7 @@ def title_case(text: ColumnLike) -> Column:
 
     Spark's ``initcap`` breaks only at spaces and would give 'Health-care' for 'HEALTH-CARE'.
     """
-    pieces = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"), 0)
+    pieces = F.regexp_extract_all(text, F.lit(WORD_OR_GAP), 0)
 
     def capitalized(piece: Column) -> Column:
         return F.concat(F.upper(F.substring(piece, 1, 1)), F.lower(F.substr(piece, F.lit(2))))

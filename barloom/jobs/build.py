@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.union import union_all
-from barloom.plans import features, marts, staging
+from barloom.plans import features, marts, staging, staging_views
 from barloom.quality.suite import SuiteReport, bundled_suite, run_checks
 from barloom.session import concurrently
 from barloom.sources.schemas import RAW_TABLES, require_declared_columns
@@ -51,16 +51,17 @@ BUILD_STEPS = (
     ),
     (
         Model("mart", "dim_companies", "table", marts.dim_companies, ["stg_companies"]),
-        Model("mart", "fct_daily_prices", "table", marts.fct_daily_prices, ["stg_prices", "stg_companies"]),
+        # The raw sectors, because casing a title-cased one again doesn't always give the same letters.
+        Model("mart", "fct_daily_prices", "table", marts.fct_daily_prices, ["stg_prices", "company_info"]),
     ),
+    (Model("mart", "fct_returns", "table", marts.fct_returns, ["fct_daily_prices"]),),
     (
-        Model("mart", "fct_returns", "table", marts.fct_returns, ["fct_daily_prices"]),
         Model(
             "features",
             "price_features",
             "table",
             features.price_features,
-            ["fct_daily_prices", "stg_companies", "stg_macro"],
+            ["fct_daily_prices", "fct_returns", "company_info", "stg_macro"],
         ),
     ),
 )
@@ -147,6 +148,22 @@ def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     return models
 
 
+def publish_staging_views(warehouse: Warehouse, schema_prefix: str = "") -> dict[str, str]:
+    """Put the staging views into Spark's catalog, and return the name by which SQL finds each.
+
+    They store no rows. Any session that shares the catalog and the storage sees the current raw data through
+    them, and they last as long as the catalog does. Publishing again changes nothing.
+
+    Args:
+        schema_prefix: Put before the layers' names, so that several warehouses can share a catalog.
+    """
+    raw = {name: warehouse.publish_table(f"raw.{name}", schema_prefix) for name in RAW_TABLES}
+    return {
+        name: warehouse.define_view(MODELS[name].path, query, schema_prefix)
+        for name, query in staging_views.definitions(**raw).items()
+    }
+
+
 def model_sizes(models: Mapping[str, DataFrame]) -> DataFrame:
     """Each model's layer, kind and number of rows."""
     return union_all(

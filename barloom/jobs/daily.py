@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barloom.functions.dates import wall_clock
 from barloom.jobs.build import build_models, check_models
-from barloom.jobs.loads import LoadReport, load_companies, load_macro, merge_price_stage
+from barloom.jobs.loads import LoadReport, load_companies, load_macro, load_new_price_files, merge_price_stage
 from barloom.quality.suite import SuiteReport
 from barloom.session import concurrently
 from barloom.sources.warehouse import Warehouse
@@ -34,9 +37,28 @@ def run_evening(
     A step that raises stops the later ones; failing checks are only reported. Every step commits whole
     and changes nothing when repeated, so a stopped run is resumed by starting it again.
     """
+    return _run(warehouse, lambda: merge_price_stage(warehouse, stage), macro_payloads, company_payloads, end)
+
+
+def run_evening_from_downloads(
+    warehouse: Warehouse, files: DataFrame, macro_payloads: DataFrame, company_payloads: DataFrame, end: datetime
+) -> DailyReport:
+    """:func:`run_evening` straight from the price files. Whatever was fetched after ``end`` waits for a later run."""
+    is_due = F.col("fetched_at") <= wall_clock(end)
+    load_prices = partial(load_new_price_files, warehouse, files.where(is_due))
+    return _run(warehouse, load_prices, macro_payloads.where(is_due), company_payloads.where(is_due), end)
+
+
+def _run(
+    warehouse: Warehouse,
+    load_prices: Callable[[], LoadReport],
+    macro_payloads: DataFrame,
+    company_payloads: DataFrame,
+    end: datetime,
+) -> DailyReport:
     loads = concurrently(
         warehouse.spark,
-        lambda: merge_price_stage(warehouse, stage),
+        load_prices,
         lambda: load_macro(warehouse, macro_payloads),
         lambda: load_companies(warehouse, company_payloads),
     )

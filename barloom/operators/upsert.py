@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +55,25 @@ def upsert(target: DataFrame, changes: DataFrame, rule: MergeRule, changes_bytes
     Args:
         changes_bytes: A proven bound for the size of the changes. Without one they are measured first.
     """
+    paired, merged = _paired(target, changes, rule, changes_bytes)
+    return paired.select(*(value.alias(name) for name, value in merged.items()))
+
+
+def changed_keys(target: DataFrame, changes: DataFrame, rule: MergeRule, changes_bytes: int | None = None) -> DataFrame:
+    """The keys of the rows that :func:`upsert` would insert or alter. Changes that lose or repeat give none."""
+    if rule.newer_by and not rule.combine:
+        target, changes = (
+            rows.select(*map(named, [*rule.keys, *rule.newer_by])) for rows in (_with_columns_of(target, changes), changes)
+        )
+    paired, merged = _paired(target, changes, rule, changes_bytes)
+    differences = (~value.eqNullSafe(named(name)) for name, value in merged.items() if name not in rule.keys)
+    return paired.where(reduce(or_, differences, F.isnull("_is_stored"))).select(*map(named, rule.keys))
+
+
+def _paired(
+    target: DataFrame, changes: DataFrame, rule: MergeRule, changes_bytes: int | None
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The stored rows joined with the incoming ones, and each column's value after the merge."""
     values = [name for name in changes.columns if name not in rule.keys]
     updated = values if rule.update is None else rule.update
     target = _with_columns_of(target, changes)
@@ -67,11 +88,12 @@ def upsert(target: DataFrame, changes: DataFrame, rule: MergeRule, changes_bytes
             cases = cases.when(is_match, rule.combine[name](stored, incoming))
         elif name in updated:
             cases = cases.when(is_update, incoming[name])
-        return cases.otherwise(named(name)).alias(name)
+        return cases.otherwise(named(name))
 
     packed = rule.winners(changes).select(*map(named, rule.keys), F.struct(*map(named, values)).alias("_incoming"))
     paired = outer_join(target.withColumn("_is_stored", F.lit(True)), packed, rule.keys, changes_bytes)
-    return paired.withColumn("_wins", is_match & rule.overwrites(stored, incoming)).select(*map(merged, target.columns))
+    paired = paired.withColumn("_wins", is_match & rule.overwrites(stored, incoming))
+    return paired, {name: merged(name) for name in target.columns}
 
 
 def _with_columns_of(target: DataFrame, changes: DataFrame) -> DataFrame:

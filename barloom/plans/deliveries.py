@@ -16,13 +16,7 @@ from barloom.operators.upsert import MergeRule
 from barloom.plans.marts import BAR_KEY, BAR_RANKING
 from barloom.plans.staging import has_usable_close, has_usable_values, has_usable_volume, with_finite_prices
 from barloom.sources.macro_payloads import OBSERVATION_RANKING, indicator_name
-from barloom.sources.schemas import COLUMNS, MEASURES
-
-# When a row was fetched, in which file or payload, and where in it. Null in rows that no load wrote.
-LOADED_AT, LOAD_ID, POSITION = DELIVERY = ("_loaded_at", "_load_id", "_position")
-
-# The version of the raw prices in which a load last changed a row's close or volume.
-REPRICED_IN = "_repriced_in"
+from barloom.sources.schemas import COLUMNS, DELIVERY, INSERTED, LOAD_ID, LOADED_AT, MEASURES, POSITION, REPRICED_IN
 
 # The classes of a delivered bar, in the order in which they are tried.
 BAD_CLASSES = ("bad_key", "bad_close", "bad_volume")
@@ -32,7 +26,7 @@ VALID = "valid"
 def _first_load(stored: Column, incoming: Column) -> Column:
     """A row that a load inserted dates from its earliest delivery, even if that one arrives last."""
     earliest = F.least(stored["ingested_at"], incoming["ingested_at"])
-    return F.when(stored["_inserted"], earliest).otherwise(stored["ingested_at"])
+    return F.when(stored[INSERTED], earliest).otherwise(stored["ingested_at"])
 
 
 def _last_repricing(stored: Column, incoming: Column) -> Column:
@@ -96,7 +90,7 @@ def macro_changes(observations: DataFrame) -> DataFrame:
             "newest.value",
             "ingested_at",
             *(F.col("newest")[field].alias(name) for field, name in zip(OBSERVATION_RANKING, DELIVERY)),
-            F.lit(True).alias("_inserted"),
+            F.lit(True).alias(INSERTED),
         )
     )
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.sizing import broadcast_within, measure
+from barloom.functions.dates import parse_day
+from barloom.operators.sizing import measure
+from barloom.operators.skew import lookup_join
 from barloom.plans.indicators import ticker_indicators
 from barloom.plans.marts import BAR_KEY, daily_bars, macro_by_date, ticker_sectors
 from barloom.plans.staging import stg_macro, stg_prices
 from barloom.session import concurrently
+from barloom.sources.schemas import SECTOR_INPUTS
 
 FEATURES = (
     "return_1d",
@@ -31,9 +34,6 @@ FEATURES = (
 # The measures of a bar that the features read.
 FEATURE_MEASURES = ("close", "volume")
 
-# Stored beside the features, so that a sector's mean can be redone without redoing its tickers' windows.
-BOOKKEEPING = ("_sector", "_return_5d")
-
 # An upper bound for a row of values per sector and day, without the sector's name.
 SECTOR_DAY_BYTES = 96
 
@@ -51,47 +51,59 @@ def ticker_features(bars: DataFrame, companies: DataFrame) -> DataFrame:
     # Every bar has a volume. Reading it here makes the sector means need the same columns of the bars as
     # the other features do, so Spark shuffles the bars once for both instead of once for each.
     weekly_return = F.when(F.col("volume").isNotNull(), F.col("return_5d"))
-    return (
-        ticker_indicators(bars.select(*BAR_KEY, *FEATURE_MEASURES))
-        .withColumn("_return_5d", weekly_return)
-        .join(ticker_sectors(companies).withColumnRenamed("sector", "_sector"), "ticker", "left")
-    )
+    rows = ticker_indicators(bars.select(*BAR_KEY, *FEATURE_MEASURES)).withColumn("_return_5d", weekly_return)
+    return _with_sector(rows, companies)
 
 
-def join_sector_days(rows: DataFrame, sector_days: DataFrame) -> DataFrame:
-    """Add the values of each row's sector and date. Tickers without a sector form one group."""
-    keyed = sector_days.withColumnsRenamed({"_sector": "_group", "date": "_day"})
-    same_group = F.col("_sector").eqNullSafe(F.col("_group")) & (F.col("date") == F.col("_day"))
-    return rows.join(keyed, same_group, "left").drop("_group", "_day")
+def _with_sector(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    return rows.join(ticker_sectors(companies).withColumnRenamed("sector", "_sector"), "ticker", "left")
 
 
-def sector_days_bytes(dated: DataFrame, companies: DataFrame) -> int:
-    """An upper bound for the size of a table with a row per sector and date."""
-    sectors, days = concurrently(
-        dated.sparkSession,
-        lambda: measure(companies.select(F.upper("sector").alias("sector")).distinct()),
-        lambda: measure(dated.select("date").distinct()),
-    )
-    return days.rows * (sectors.bytes + (sectors.rows + 1) * SECTOR_DAY_BYTES)
+def join_sector_days(rows: DataFrame, sector_days: DataFrame, at_most_bytes: int | None = None) -> DataFrame:
+    """Add the values of each row's sector and date. Tickers without a sector form one group.
+
+    The values are broadcast if they are few. Otherwise the days of a crowded sector are salted.
+    """
+    # Unlike a null sector, this key can be joined on.
+    group = F.coalesce(F.concat(F.lit("+"), "_sector"), F.lit(""))
+    keyed = sector_days.withColumn("_group", group).drop("_sector")
+    joined = lookup_join(rows.withColumn("_group", group), keyed, ["_group", "date"], lookup_bytes=at_most_bytes)
+    return joined.drop("_group")
 
 
-def with_market_features(rows: DataFrame, macro: DataFrame, at_most_bytes: int) -> DataFrame:
+def with_market_features(
+    rows: DataFrame, macro: DataFrame, returns: DataFrame | None = None, at_most_bytes: int | None = None
+) -> DataFrame:
     """Complete :func:`ticker_features` rows by their sector's mean weekly return and the day's VIX.
 
     A window per sector and date would shuffle every feature row again, and a large sector into few
     tasks. The means are aggregated instead, from just the columns they need, and joined back.
+
+    Args:
+        returns: The same rows' ``date``, ``_sector`` and ``_return_5d``, if there is a cheaper way to them.
+        at_most_bytes: A proven bound for the size of the means. Without one they are computed and measured first.
     """
-    means = rows.groupBy("_sector", "date").agg(F.avg("_return_5d").alias("sector_return_1w"))
-    sector_days = broadcast_within(with_vix(means, macro), at_most_bytes)
-    return join_sector_days(rows, sector_days).select(*BAR_KEY, *FEATURES, *BOOKKEEPING)
+    sector_days = (rows if returns is None else returns).groupBy("_sector", "date")
+    means = with_vix(sector_days.agg(F.avg("_return_5d").alias("sector_return_1w")), macro)
+    return join_sector_days(rows, means, at_most_bytes).select(*BAR_KEY, *FEATURES, *SECTOR_INPUTS)
+
 
+def price_features(bars: DataFrame, returns: DataFrame, companies: DataFrame, macro: DataFrame) -> DataFrame:
+    """The 14 features of every stored bar but each ticker's first, followed by the bookkeeping columns.
 
-def price_features(bars: DataFrame, companies: DataFrame, macro: DataFrame) -> DataFrame:
-    """The 14 features of every stored bar but each ticker's first, followed by the bookkeeping columns."""
-    return with_market_features(ticker_features(bars, companies), macro, sector_days_bytes(bars, companies))
+    The sector means come from the stored returns, so the bars are sorted and windowed once.
+    """
+    weekly = _with_sector(returns.selectExpr(*BAR_KEY, "return_5d AS _return_5d"), companies)
+    return with_market_features(ticker_features(bars, companies), macro, weekly)
 
 
 def features_from_raw(raw_prices: DataFrame, raw_companies: DataFrame, raw_indicators: DataFrame) -> DataFrame:
     """:func:`price_features` in one plan from the raw tables, for when the marts aren't stored."""
+    sectors, n_days = concurrently(
+        raw_prices.sparkSession,
+        lambda: measure(raw_companies.select(F.upper("sector").alias("sector")).distinct()),
+        lambda: raw_prices.select("date").distinct().agg(F.count(parse_day("date"))).first()[0],
+    )
+    means_bytes = n_days * (sectors.bytes + (sectors.rows + 1) * SECTOR_DAY_BYTES)
     rows = ticker_features(daily_bars(stg_prices(raw_prices), FEATURE_MEASURES), raw_companies)
-    return with_market_features(rows, stg_macro(raw_indicators), sector_days_bytes(raw_prices, raw_companies))
+    return with_market_features(rows, stg_macro(raw_indicators), at_most_bytes=means_bytes)

@@ -1,6 +1,7 @@
 """Training sets, current features and the refreshed feature table, in DuckDB SQL."""
 
-from barloom.queries.common_sql import newest_within, readings_of
+from barloom.plans.features import FEATURES
+from barloom.queries.common_sql import TICKER_HISTORY, newest_within, readings_of
 from barloom.queries.loads_sql import MERGE_STAGED_PRICES
 from barloom.queries.models_sql import FCT_RETURNS, PRICE_FEATURES
 
@@ -67,7 +68,7 @@ REFRESH_RESTATED_FEATURES = f"WITH stock_prices AS ({MERGE_STAGED_PRICES}) {PRIC
 
 _N_DIFFERING = " + ".join(
     f"coalesce(abs(served.{name} - stored.{name}) > 1e-9, served.{name} IS DISTINCT FROM stored.{name})::INT"
-    for name in _SERVING
+    for name in FEATURES
 )
 
 SERVING_SKEW_AUDIT = f"""
@@ -78,3 +79,24 @@ SERVING_SKEW_AUDIT = f"""
     FROM ({_LATEST}) AS served
     FULL JOIN (WITH stock_prices AS ({MERGE_STAGED_PRICES}) {_LATEST}) AS stored USING (ticker)
     WHERE served.date IS DISTINCT FROM stored.date OR n_differing > 0"""
+
+
+def _mean_rank(column: str) -> str:
+    ties = f"count(*) OVER (PARTITION BY feature, date, {column})"
+    return f"rank() OVER (PARTITION BY feature, date ORDER BY {column}) + ({ties} - 1) / 2"
+
+
+FEATURE_RANK_CORRELATIONS = f"""
+    WITH labelled AS (
+        SELECT * EXCLUDE (vix_close), lead(return_1d) OVER history AS label FROM ({PRICE_FEATURES}) {TICKER_HISTORY}),
+    examples AS (
+        SELECT feature, date, round(value, 6) AS value, round(label, 6) AS label
+        FROM (UNPIVOT labelled ON COLUMNS(* EXCLUDE (ticker, date, label)) INTO NAME feature VALUE value)
+        WHERE label IS NOT NULL),
+    days AS (
+        SELECT feature, date, count(*) AS n, corr(x, y) AS correlation
+        FROM (SELECT feature, date, {_mean_rank("value")} AS x, {_mean_rank("label")} AS y FROM examples)
+        GROUP BY feature, date HAVING count(DISTINCT x) > 1 AND count(DISTINCT y) > 1)
+    SELECT feature, year(date)::INT AS year, count(*) AS n_days, sum(n)::BIGINT AS n_examples,
+           avg(correlation) AS mean_correlation, stddev_samp(correlation) AS std_correlation
+    FROM days GROUP BY 1, 2"""

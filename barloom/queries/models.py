@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.jobs import build, loads
 from barloom.jobs.build import build_models, check_models, model_sizes
-from barloom.jobs.daily import run_evening
+from barloom.jobs.daily import run_evening, run_evening_from_downloads
+from barloom.operators.union import union_all
 from barloom.plans import features, marts, staging
 from barloom.quality.suite import Check, bundled_suite, run_checks
 from barloom.queries.inputs import closes, staged_macro, staged_prices
+from barloom.session import concurrently
 from barloom.sources.schemas import RAW_TABLES, read_input
 from barloom.sources.warehouse import Warehouse, publish_view
 from barloom.store.feature_store import FeatureStore
 from barloom.store.views import PRICE_FEATURES
 
 YEAR_END_EVENING = datetime(2024, 12, 31, 21)
+DECEMBER_EVENINGS = (datetime(2024, 12, 20, 21), YEAR_END_EVENING)
+VIEW_SIZES = "monitoring.view_sizes"
 
 
 def stg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +92,41 @@ def daily_run(spark: SparkSession, data_dir: str, end: datetime = YEAR_END_EVENI
     landed = ("stock_prices_stage", "macro_payloads", "company_payloads")
     run_evening(warehouse, *(read_input(spark, data_dir, name) for name in landed), end)
     return FeatureStore(warehouse).latest_table(PRICE_FEATURES.name).read().drop("materialized_at")
+
+
+def daily_run_from_files(spark: SparkSession, data_dir: str, ends: Sequence[datetime] = DECEMBER_EVENINGS) -> DataFrame:
+    """The latest-feature store after evening runs that each load the files and answers fetched by then."""
+    warehouse = Warehouse.scratch(spark).import_raw(data_dir)
+    landed = [read_input(spark, data_dir, name) for name in ("price_files", "macro_payloads", "company_payloads")]
+    for end in ends:
+        run_evening_from_downloads(warehouse, *landed, end)
+    return FeatureStore(warehouse).latest_table(PRICE_FEATURES.name).read()
+
+
+def publish_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session sees in the published staging views before and after the loads, with no build between."""
+    warehouse, reader = Warehouse.scratch(spark).import_raw(data_dir), spark.newSession()
+    views = build.publish_staging_views(warehouse, schema_prefix=f"scratch_{uuid.uuid4().hex}_")
+    sizes = Warehouse(reader, warehouse.root).table(VIEW_SIZES)
+    sizes.append(_view_sizes(reader, views, "before"))
+    concurrently(
+        spark,
+        lambda: loads.load_price_files(warehouse, read_input(spark, data_dir, "price_files")),
+        lambda: loads.load_macro(warehouse, read_input(spark, data_dir, "macro_payloads")),
+        lambda: loads.load_companies(warehouse, read_input(spark, data_dir, "company_payloads")),
+    )
+    sizes.append(_view_sizes(reader, views, "after"))
+    return warehouse.read(VIEW_SIZES)
+
+
+def _view_sizes(reader: SparkSession, views: Mapping[str, str], moment: str) -> DataFrame:
+    def size(name: str, rows: DataFrame) -> DataFrame:
+        return rows.agg(
+            F.lit(name).alias("view_name"),
+            F.lit(moment).alias("moment"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("ticker" if "ticker" in rows.columns else "series_id").alias("n_keys"),
+            F.max("date" if "date" in rows.columns else F.lit(None).cast("date")).alias("newest_date"),
+        )
+
+    return union_all([size(name, reader.table(view)) for name, view in views.items()])

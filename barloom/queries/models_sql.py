@@ -12,7 +12,7 @@ from barloom.queries.common_sql import (
     readings_of,
     title_cased,
 )
-from barloom.queries.loads_sql import INGEST_FUNDAMENTALS, INGEST_MACRO, MERGE_STAGED_PRICES
+from barloom.queries.loads_sql import INGEST_FUNDAMENTALS, INGEST_MACRO, INGEST_PRICES, MERGE_STAGED_PRICES
 
 STG_PRICES = CLEAN_PRICES
 
@@ -94,3 +94,33 @@ DAILY_RUN = f"""
          company_info AS ({INGEST_FUNDAMENTALS})
     SELECT * FROM ({PRICE_FEATURES}) WHERE date <= DATE '2024-12-31'
     QUALIFY date = max(date) OVER (PARTITION BY ticker)"""
+
+_LOADED = f"""
+    stock_prices AS ({INGEST_PRICES}), economic_indicators AS ({INGEST_MACRO}),
+    company_info AS ({INGEST_FUNDAMENTALS})"""
+
+
+def _stored_by_run(watermark: str, end: str) -> str:
+    landed = ("price_files", "macro_payloads", "company_payloads")
+    due = ", ".join(f"{name} AS (FROM main.{name} WHERE fetched_at <= TIMESTAMP '{end}')" for name in landed)
+    return f"""(
+    WITH {due}, {_LOADED}
+    SELECT *, TIMESTAMP '{end}' AS materialized_at FROM ({PRICE_FEATURES})
+    WHERE date > TIMESTAMP '{watermark}' AND date <= TIMESTAMP '{end}')"""
+
+
+DAILY_RUN_FROM_FILES = f"""
+    FROM ({_stored_by_run("-infinity", "2024-12-20 21:00:00")}
+          UNION ALL {_stored_by_run("2024-12-20 21:00:00", "2024-12-31 21:00:00")})
+    QUALIFY date = max(date) OVER (PARTITION BY ticker)"""
+
+
+def _view_sizes(moment: str) -> str:
+    return f"""
+    SELECT 'stg_prices' AS view_name, '{moment}' AS moment, count(*) AS n_rows, count(DISTINCT ticker) AS n_keys,
+           max(date) AS newest_date FROM ({STG_PRICES})
+    UNION ALL SELECT 'stg_companies', '{moment}', count(*), count(DISTINCT ticker), NULL FROM ({STG_COMPANIES})
+    UNION ALL SELECT 'stg_macro', '{moment}', count(*), count(DISTINCT series_id), max(date) FROM ({STG_MACRO})"""
+
+
+PUBLISH_STAGING_VIEWS = f"{_view_sizes('before')} UNION ALL (WITH {_LOADED} {_view_sizes('after')})"

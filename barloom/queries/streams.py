@@ -23,6 +23,11 @@ def stream_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(jobs.PRICE_FILES, Warehouse.scratch(spark), data_dir)
 
 
+def stream_ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw prices with price files staged and merged as they land. An older file never undoes a newer one."""
+    return _catch_up(jobs.PRICE_LOAD, Warehouse.scratch(spark).import_raw(data_dir, ["stock_prices"]), data_dir)
+
+
 def stream_merge_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw prices with deliveries merged as they arrive. A late one never undoes a newer one."""
     return _catch_up(jobs.PRICES, Warehouse.scratch(spark).import_raw(data_dir, ["stock_prices"]), data_dir)

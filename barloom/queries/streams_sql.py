@@ -1,9 +1,10 @@
 """The tables that the streams end with, stated as batch queries in DuckDB SQL."""
 
 from barloom.queries.common_sql import BARS, LEADING_DAY, USABLE_VALUES, indicators_of, jumps_in, newest_within
-from barloom.queries.loads_sql import FILE_BARS, INGEST_FUNDAMENTALS, INGEST_MACRO, MERGE_STAGED_PRICES
+from barloom.queries.loads_sql import FILE_BARS, INGEST_FUNDAMENTALS, INGEST_MACRO, INGEST_PRICES, MERGE_STAGED_PRICES
 
 STREAM_PRICE_FILES = FILE_BARS
+STREAM_INGEST_PRICES = INGEST_PRICES
 STREAM_MERGE_PRICES = MERGE_STAGED_PRICES
 STREAM_MERGE_MACRO = INGEST_MACRO
 STREAM_MERGE_FUNDAMENTALS = INGEST_FUNDAMENTALS

@@ -34,6 +34,15 @@ COLUMNS = {
 # The stored tables that the loads merge into and the models read.
 RAW_TABLES = ("stock_prices", "company_info", "economic_indicators")
 
+# Bookkeeping that the loads store with a raw row, and that is null in rows which no load wrote: when it was
+# fetched, in which file or payload and where in it; the version of the raw prices in which a load last changed
+# its close or volume; and whether a load inserted it.
+LOADED_AT, LOAD_ID, POSITION = DELIVERY = ("_loaded_at", "_load_id", "_position")
+REPRICED_IN = "_repriced_in"
+INSERTED = "_inserted"
+# Stored beside the features, so that a sector's mean can be redone without redoing its tickers' windows.
+SECTOR_INPUTS = ("_sector", "_return_5d")
+
 
 class SchemaError(ValueError):
     """A table lacks columns that are declared for it."""

@@ -6,8 +6,9 @@ new folder, and a small JSON file, written last, lists the folders that make up
     <table>/data/<random id>/_period=202401/part-*.parquet
     <table>/versions/0000000007.json
 
-A stopped write leaves only an unlisted folder behind. Periods that a write doesn't touch keep their
-folders. Nothing is ever deleted; :meth:`Table.unused_folders` tells what may be.
+A table is divided into parts: periods of a date column, or hash buckets of a key. Parts that a write doesn't
+change keep their folders, and a stopped write leaves only an unlisted folder behind.
+Nothing is ever deleted; :meth:`Table.unused_folders` tells what may be.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import copy
 import uuid
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -24,14 +25,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.functions.columns import named
+from barloom.functions.columns import named, quote
 from barloom.operators.sizing import total_bytes
-from barloom.operators.upsert import MergeRule, upsert
+from barloom.operators.upsert import MergeRule, changed_keys, upsert
+from barloom.session import setting
 from barloom.sources.files import DocumentLog, Folder
 
-PERIOD = "_period"
+PERIOD, BUCKET = "_period", "_bucket"
 UNDATED = 0
 
+# Spark starts a job to list more than 32 folders, which costs more than listing a few hundred directly.
+LISTING_SETTING, FOLDERS_LISTED_DIRECTLY = "spark.sql.sources.parallelPartitionDiscovery.threshold", "256"
+
 Properties = Mapping[str, Any]
 
 
@@ -39,8 +44,8 @@ Properties = Mapping[str, Any]
 class Version:
     """One state of a table. Number 0 stands for a table that doesn't exist yet.
 
-    ``folders`` maps each folder to its period (yyyymm of the first month), or to None if its rows
-    aren't partitioned.
+    ``folders`` maps each folder to its part: a bucket, a period (yyyymm of the first month), or None if
+    its rows aren't partitioned.
     """
 
     number: int
@@ -48,6 +53,7 @@ class Version:
     schema: StructType = field(default_factory=StructType)
     folders: Mapping[str, int | None] = field(default_factory=dict)
     properties: Properties = field(default_factory=dict)
+    n_buckets: int = 1
 
     def period_of(self, day: date) -> int:
         """The period that holds a day."""
@@ -59,30 +65,48 @@ class Version:
         period = F.year(day) * 100 + F.month(day) - (F.month(day) - 1) % self.months_per_period
         return F.coalesce(period, F.lit(UNDATED))
 
+    def months_of(self, period: int) -> list[date]:
+        """The first day of each month of a period."""
+        year, first = divmod(period, 100)
+        return [date(year, first + later, 1) for later in range(self.months_per_period) if 1 <= year <= date.max.year]
+
     def folders_holding(self, wanted: Callable[[int], bool]) -> list[str]:
-        """The folders that may hold rows of the wanted periods."""
-        return [folder for folder, period in self.folders.items() if period is None or wanted(period)]
+        """The folders that may hold rows of the wanted parts."""
+        return [folder for folder, part in self.folders.items() if part is None or wanted(part)]
 
 
 class Table:
     """A stored table with one writer at a time and any number of readers.
 
-    Columns whose names start with an underscore are bookkeeping, which readers don't see by default.
     Properties, such as a watermark, are committed together with the rows and carry over to later
     versions. Every write returns the number of rows that it wrote.
 
     Args:
         dated_by: The date column by whose periods the table is partitioned, if any.
         months_per_period: The length of a period, a divisor of 12. An existing table keeps its own.
+        bucketed_by: The column by whose hash the table is partitioned instead.
+        n_buckets: The number of these buckets. An existing table keeps its own.
+        bookkeeping: The columns that readers don't see unless they ask for them.
+        on_write: Called with the table after every write, also one that changed nothing.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, dated_by: str | None = None, months_per_period: int = 12
+        self,
+        spark: SparkSession,
+        path: str,
+        dated_by: str | None = None,
+        months_per_period: int = 1,
+        *,
+        bucketed_by: str | None = None,
+        n_buckets: int = 1,
+        bookkeeping: Collection[str] = (),
+        on_write: Callable[[Table], None] = lambda table: None,
     ) -> None:
         if months_per_period < 1 or 12 % months_per_period:
             raise ValueError("months_per_period must divide 12")
-        self.spark, self.path, self.dated_by = spark, str(path).rstrip("/"), dated_by
-        self._absent = Version(0, months_per_period)
+        self.spark, self.path, self.dated_by, self.bucketed_by = spark, str(path).rstrip("/"), dated_by, bucketed_by
+        self._bookkeeping, self._on_write = bookkeeping, on_write
+        self._absent = Version(0, months_per_period, n_buckets=n_buckets)
         self._log = DocumentLog(spark, f"{self.path}/versions")
         self._pinned: int | None = None
 
@@ -128,6 +152,41 @@ class Table:
         rows = self._scan(state, state.folders_holding(periods.__contains__), bookkeeping=False)
         return rows.where(named(self.dated_by).try_cast("date").between(first.isoformat(), last.isoformat()))
 
+    def periods_of(self, days: Iterable[date]) -> set[int]:
+        """The parts of a dated table that hold these days."""
+        return set(map(self.version().period_of, days))
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts to which some rows belong. They need only the column that the table is partitioned by."""
+        return set(rows.agg(F.collect_set(self._part(self.version()))).first()[0])
+
+    def read_parts(self, parts: Collection[int]) -> DataFrame:
+        """The rows of some parts, and those that aren't partitioned."""
+        state = self._existing()
+        return self._scan(state, state.folders_holding(parts.__contains__), bookkeeping=False)
+
+    def read_written_since(self, number: int) -> DataFrame:
+        """The rows, with their bookkeeping, in the folders that an earlier version didn't have."""
+        state, known = self._existing(), self.pinned(number).version().folders
+        return self._scan(state, [folder for folder in state.folders if folder not in known], bookkeeping=True)
+
+    def parts_changed_since(self, number: int) -> set[int | None]:
+        """The parts whose folders differ from those of an earlier version."""
+        now, then = self.version().folders, self.pinned(number).version().folders
+        return {part for _, part in now.items() ^ then.items()}
+
+    def as_sql(self) -> str:
+        """A query for the rows that :meth:`read` gives now, which any session can run without this class."""
+        state, root = self._existing(), Folder(self.spark, self.path).uri
+        visible = self._visible(state, bookkeeping=False)
+        if not state.folders:
+            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {quote(column.name)}" for column in visible)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        own = [folder for folder in state.folders if folder.startswith("data/")]
+        paths = [folder for folder in state.folders if folder not in own] + [f"{root}/{{{','.join(own)}}}"] * bool(own)
+        names = ", ".join(map(quote, visible.names))
+        return " UNION ALL ".join(f"SELECT {names} FROM parquet.{quote(path)}" for path in paths)
+
     def last_day(self) -> date | None:
         """The newest date in the table, read from its newest period only."""
         state = self._existing()
@@ -144,7 +203,7 @@ class Table:
         kept = [self.pinned(number).version() for number in range(min(keep_from or last, last), last + 1)]
         used = {folder for state in kept for folder in state.folders}
         writes = [f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()]
-        stored = [folder for write in writes for folder in self._periods_in(write) or [write]]
+        stored = [folder for write in writes for folder in self._parts_in(write) or [write]]
         return [f"{self.path}/{folder}" for folder in stored if folder not in used]
 
     def adopt(self, path: str) -> None:
@@ -171,33 +230,43 @@ class Table:
             rows = unseen.select(*map(named, rows.columns))
         return self.append(rows)
 
-    def rewrite_from(
-        self, first: date, rewrite: Callable[[DataFrame], DataFrame], properties: Properties | None = None
+    def rewrite_parts(
+        self, parts: Collection[int], rewrite: Callable[[DataFrame], DataFrame], properties: Properties | None = None
     ) -> int:
-        """Replace the period of ``first`` and all later ones by ``rewrite`` of their rows."""
+        """Replace some parts by ``rewrite`` of their rows. The other parts are neither read nor written."""
         base = self._existing()
-        folders = base.folders_holding(lambda period: period >= base.period_of(first))
+        folders = base.folders_holding(parts.__contains__)
         return self._write(base, rewrite(self._scan(base, folders, bookkeeping=True)), folders, properties)
 
     def merge(self, changes: DataFrame, rule: MergeRule, properties: Properties | None = None) -> int:
-        """Upsert ``changes``, rewriting only their periods. An absent table is created.
+        """Upsert ``changes``, rewriting only the parts in which they alter a row. An absent table is created.
 
-        Without changes nothing is committed. They are read more than once, so cache costly ones.
+        If they alter none, nothing is committed. They are read more than once, so cache costly ones.
         """
         base = self.version()
         if not base.number:
             return self._write(base, rule.winners(changes), [], properties)
-        by_period = self.dated_by in rule.keys
-        period = base.period_column(named(self.dated_by)) if by_period else F.lit(None)
-        bytes_in = dict(changes.groupBy(period).agg(total_bytes(changes)).collect())
+        part = self._part(base) if (self.dated_by or self.bucketed_by) in rule.keys else F.lit(None).cast("int")
+        bytes_in = dict(changes.groupBy(part).agg(total_bytes(changes)).collect())
+
+        def folders_of(parts: Collection[int | None]) -> list[str]:
+            return base.folders_holding(lambda each: each in parts or None in parts)
+
+        # Unpartitioned rows are rewritten whole, and new columns alter every match, so a comparison is moot.
+        is_first_load = None in base.folders.values() and not set(changes.columns) <= set(base.schema.names)
+        if folders_of(bytes_in) and bytes_in and not is_first_load:
+            stored = self._scan(base, folders_of(bytes_in), bookkeeping=True)
+            altered = changed_keys(stored, changes, rule, sum(bytes_in.values())).select(part).distinct().collect()
+            bytes_in = {each: bytes_in[each] for (each,) in altered}
+            changes = changes if None in bytes_in else changes.where(part.isin(list(bytes_in)))
         if not bytes_in:
+            self._on_write(self)
             return 0
-        folders = base.folders_holding(bytes_in.__contains__) if by_period else list(base.folders)
-        merged = upsert(self._scan(base, folders, bookkeeping=True), changes, rule, sum(bytes_in.values()))
-        return self._write(base, merged, folders, properties)
+        merged = upsert(self._scan(base, folders_of(bytes_in), bookkeeping=True), changes, rule, sum(bytes_in.values()))
+        return self._write(base, merged, folders_of(bytes_in), properties)
 
     def compact(self) -> int:
-        """Gather each period that appends have scattered over several folders into one."""
+        """Gather each part that appends have scattered over several folders into one."""
         base = self._existing()
         pieces = Counter(base.folders.values())
         folders = [folder for folder, period in base.folders.items() if pieces[period] > 1]
@@ -214,35 +283,45 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return state
 
+    def _part(self, state: Version) -> Column:
+        if self.dated_by:
+            return state.period_column(named(self.dated_by))
+        return F.pmod(F.xxhash64(named(self.bucketed_by)), F.lit(state.n_buckets))
+
+    def _visible(self, state: Version, bookkeeping: bool) -> StructType:
+        return StructType([column for column in state.schema if bookkeeping or column.name not in self._bookkeeping])
+
     def _scan(self, state: Version, folders: Sequence[str], bookkeeping: bool) -> DataFrame:
         paths = [f"{self.path}/{folder}" if folder.startswith("data/") else folder for folder in folders]
-        visible = [column for column in state.schema if bookkeeping or not column.name.startswith("_")]
+        visible = self._visible(state, bookkeeping)
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in visible))
-        return self.spark.read.schema(StructType(visible)).parquet(*paths)
+        with setting(self.spark, LISTING_SETTING, FOLDERS_LISTED_DIRECTLY):
+            return self.spark.read.schema(visible).parquet(*paths)
 
-    def _periods_in(self, folder: str) -> dict[str, int]:
+    def _parts_in(self, folder: str) -> dict[str, int]:
         names = Folder(self.spark, f"{self.path}/{folder}").names()
-        return {f"{folder}/{name}": int(name.split("=")[1]) for name in names if name.startswith(PERIOD)}
+        return {f"{folder}/{name}": int(name.split("=")[1]) for name in names if name.startswith((PERIOD, BUCKET))}
 
     def _write(
         self, base: Version, rows: DataFrame, replaced: Sequence[str], properties: Properties | None
     ) -> int:
         folder, schema, counter = f"data/{uuid.uuid4().hex}", rows.schema, Observation()
-        if self.dated_by:
-            rows = rows.withColumn(PERIOD, base.period_column(named(self.dated_by)))
-            if base.months_per_period < 12:
-                # With many periods, every task would otherwise write a small file to each of them.
-                rows = rows.hint("rebalance", PERIOD)
-        writer = rows.observe(counter, F.count("*").alias("rows")).write
-        writer.parquet(f"{self.path}/{folder}", partitionBy=PERIOD if self.dated_by else None)
+        partition = PERIOD if self.dated_by else BUCKET if self.bucketed_by else None
+        if partition:
+            rows = rows.withColumn(partition, self._part(base))
+            if self.bucketed_by or base.months_per_period < 12:
+                # With many parts, every task would otherwise write a small file to each of them.
+                rows = rows.hint("rebalance", partition)
+        rows.observe(counter, F.count("*").alias("rows")).write.parquet(f"{self.path}/{folder}", partitionBy=partition)
 
         written = counter.get["rows"]
-        folders = {name: period for name, period in base.folders.items() if name not in replaced}
+        folders = {name: part for name, part in base.folders.items() if name not in replaced}
         if written:
-            folders |= self._periods_in(folder) if self.dated_by else {folder: None}
+            folders |= self._parts_in(folder) if partition else {folder: None}
         if folders != base.folders or schema.simpleString() != base.schema.simpleString() or properties:
             self._commit(base, schema, folders, properties)
+        self._on_write(self)
         return written
 
     def _commit(
@@ -254,6 +333,7 @@ class Table:
     ) -> None:
         record = {
             "months_per_period": base.months_per_period,
+            "n_buckets": base.n_buckets,
             "folders": folders,
             "properties": {**base.properties, **(properties or {})},
             "schema": schema.jsonValue(),

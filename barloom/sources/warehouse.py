@@ -7,28 +7,42 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.columns import quote
 from barloom.session import concurrently, scratch_folder
 from barloom.sources.files import Folder
-from barloom.sources.schemas import RAW_TABLES, input_path
+from barloom.sources.schemas import DELIVERY, INSERTED, RAW_TABLES, REPRICED_IN, SECTOR_INPUTS, input_path
 from barloom.sources.tables import Table
 
 DEFAULT_LAYER = "main"
 
-# The partition length of new dated tables. A merge rewrites whole periods, so set it to 1 once a year of
-# prices is more than a few hundred gigabytes.
+# The tables that are partitioned by their date column, with the months in a period. A write replaces whole
+# periods, so the tables that are corrected in place have short ones. The setting overrides all of these.
 PERIOD_SETTING = "spark.barloom.monthsPerPeriod"
-
-# The tables that are partitioned by their date column. They grow by the day.
-DATED_TABLES = frozenset(
-    {
-        "raw.stock_prices",
-        "raw.economic_indicators",
-        "mart.fct_daily_prices",
-        "mart.fct_returns",
-        "features.price_features",
-        "state.delivered_closes",
-    }
-)
+DATED_TABLES = {
+    "raw.stock_prices": 1,
+    "raw.economic_indicators": 1,
+    "features.price_features": 1,
+    "state.delivered_closes": 1,
+    "monitoring.jump_alerts": 1,
+    "state.monthly_bar_counts": 12,
+    "mart.fct_daily_prices": 12,
+    "mart.fct_returns": 12,
+}
+
+# The tables that are partitioned by a hash of the ticker, so that a stream's batch touches only its own buckets.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.barloom.tickerBuckets", 32
+BUCKETED_TABLES = frozenset({"state.recent_closes", "state.delivered_months", "online.live_indicators"})
+
+# The columns that the jobs keep for themselves. Every other column of every table is visible.
+BOOKKEEPING = {
+    "raw.stock_prices": (*DELIVERY, REPRICED_IN),
+    "raw.economic_indicators": (*DELIVERY, INSERTED),
+    "raw.company_info": DELIVERY,
+    "features.price_features": SECTOR_INPUTS,
+}
+
+# A file in a published table's folder, which names its view in the catalog.
+PUBLICATION = "catalog_view.json"
 
 
 def split_name(name: str) -> tuple[str, str]:
@@ -40,12 +54,18 @@ def split_name(name: str) -> tuple[str, str]:
     return layer, table
 
 
+def _catalog_name(name: str, schema_prefix: str) -> str:
+    layer, table = split_name(name)
+    return f"{quote(schema_prefix + layer)}.{quote(table)}"
+
+
 class Warehouse:
     """The tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, str(root).rstrip("/")
-        self.months_per_period = int(spark.conf.get(PERIOD_SETTING, "12"))
+        self._months_per_period = int(spark.conf.get(PERIOD_SETTING, "0"))
+        self._n_buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -55,8 +75,44 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """The table called 'layer.table', whether or not it exists yet."""
         layer, table = split_name(name)
-        dated_by = "date" if f"{layer}.{table}" in DATED_TABLES else None
-        return Table(self.spark, f"{self.root}/{layer}/{table}", dated_by, self.months_per_period)
+        name = f"{layer}.{table}"
+        return Table(
+            self.spark,
+            f"{self.root}/{layer}/{table}",
+            "date" if name in DATED_TABLES else None,
+            self._months_per_period or DATED_TABLES.get(name, 1),
+            bucketed_by="ticker" if name in BUCKETED_TABLES else None,
+            n_buckets=self._n_buckets,
+            bookkeeping=BOOKKEEPING.get(name, ()),
+            on_write=lambda _: self._update_catalog_view(name),
+        )
+
+    def publish_table(self, name: str, schema_prefix: str = "") -> str:
+        """Give a table a view in Spark's catalog that follows every later write, and return the view's name.
+
+        A table keeps the name under which it was first published.
+        """
+        table, view = self.table(name), _catalog_name(name, schema_prefix)
+        folder, query = Folder(self.spark, table.path), table.as_sql()
+        if not folder.has(PUBLICATION):
+            folder.create_json(PUBLICATION, view)
+        elif (published := folder.read_json(PUBLICATION)) != view:
+            raise ValueError(f"{name} is already published as {published}")
+        return self.define_view(name, query, schema_prefix)
+
+    def define_view(self, name: str, query: str, schema_prefix: str = "") -> str:
+        """Create or replace the lasting catalog view 'layer.name', and return its quoted name."""
+        (layer, _), view = split_name(name), _catalog_name(name, schema_prefix)
+        location = Folder(self.spark, f"{self.root}/catalog/{layer}").uri
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema_prefix + layer)} LOCATION {location!r}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        return view
+
+    def _update_catalog_view(self, name: str) -> None:
+        table = self.table(name)
+        folder = Folder(self.spark, table.path)
+        if folder.has(PUBLICATION) and self.spark.catalog.tableExists(view := folder.read_json(PUBLICATION)):
+            self.spark.sql(f"ALTER VIEW {view} AS {table.as_sql()}")
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""

@@ -6,13 +6,15 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
 from barloom.functions.dates import add_days, wall_clock
 from barloom.operators.asof import asof_join
-from barloom.operators.sizing import fits_broadcast, total_bytes
+from barloom.operators.sizing import fits_broadcast, measure, total_bytes
+from barloom.operators.skew import lookup_join
+from barloom.session import checkpointed
 from barloom.sources.tables import Table
 from barloom.sources.warehouse import Warehouse
 from barloom.store.views import PRICE_FEATURES, FeatureView, UnknownFeatureError
@@ -124,7 +126,7 @@ class FeatureStore:
                 .withColumns({name: F.when(is_fresh, named(name)) for name in view.features})
                 .withColumnsRenamed(names)
             )
-            entities = entities.join(latest, list(view.keys), "left")
+            entities = lookup_join(entities, latest, view.keys, lookup_bytes=measure(latest).bytes)
             entities = entities if with_times else entities.drop(names[view.time_column])
         return entities
 
@@ -169,14 +171,15 @@ class FeatureStore:
         return view.project(table.read_days(first, last) if is_dated else table.read())
 
     def _history_for(self, view: FeatureView, requests: DataFrame, time_column: str) -> DataFrame:
-        """The days of a view that the requests reach and, if they are few, only their entities."""
-        entities = requests.select(*map(named, view.keys))
-        day = F.unix_date(wall_clock(named(time_column)).cast("date"))
-        first, last, entity_bytes = requests.agg(F.min(day), F.max(day), total_bytes(entities)).first()
-        first, last = add_days(EPOCH, (first or 0) - view.ttl.days - 1), add_days(EPOCH, last or 0)
-        history = self._history(view, first, last)
-        if view.keys and fits_broadcast(self.warehouse.spark, entity_bytes):
-            return history.join(F.broadcast(entities.distinct()), list(view.keys), "left_semi")
+        """The days of a view that the requests reach and, if they name few entities, only these."""
+        day, asked = F.unix_date(wall_clock(named(time_column)).cast("date")), Observation()
+        spans = requests.groupBy(*map(named, view.keys)).agg(F.min(day).alias("_first"), F.max(day).alias("_last"))
+        totals = F.min("_first").alias("first"), F.max("_last").alias("last"), total_bytes(spans).alias("bytes")
+        entities = checkpointed(spans.observe(asked, *totals))
+        first, last = (add_days(EPOCH, asked.get[end] or 0) for end in ("first", "last"))
+        history = self._history(view, add_days(first, -view.ttl.days - 1), last)
+        if view.keys and fits_broadcast(self.warehouse.spark, asked.get["bytes"]):
+            return history.join(F.broadcast(entities), list(view.keys), "left_semi")
         return history
 
     def _timed(self, view: FeatureView, after: datetime | None, end: datetime) -> DataFrame:

@@ -12,6 +12,7 @@ from barloom.operators.sizing import broadcast_if_small
 from barloom.plans.deliveries import CLOSE_MERGE, delivered_closes
 from barloom.plans.indicators import BAND_SPAN, RSI_SPAN, ticker_indicators
 from barloom.plans.marts import BAR_KEY, ticker_history
+from barloom.sources.tables import Table
 from barloom.sources.warehouse import Warehouse
 from barloom.store.feature_store import FeatureStore
 from barloom.streaming.runner import Batch
@@ -41,23 +42,25 @@ def update_live_indicators(warehouse: Warehouse, batch: Batch) -> None:
 
     Deliveries add and correct bars but never remove one. A bar that has dropped out of a ticker's
     newest few can thus never matter again, and those few are all the state that an exact answer needs.
-    Other tickers' rows are only copied. Both writes can be repeated without effect.
+    Only the buckets of the batch's tickers are read and written. Both writes can be repeated without effect.
     """
     delivered = delivered_closes(batch.rows)
-    if not warehouse.table(LIVE_INDICATORS).exists():
-        recent = warehouse.store(RECENT_CLOSES, _newest_bars(delivered))
-        warehouse.table(LIVE_INDICATORS).replace(_newest_indicators(recent))
+    state, indicators = warehouse.table(RECENT_CLOSES), warehouse.table(LIVE_INDICATORS)
+    if not indicators.exists():
+        indicators.replace(_newest_indicators(warehouse.store(RECENT_CLOSES, _newest_bars(delivered))))
         return
 
     touched = broadcast_if_small(delivered.select("ticker").distinct())
 
-    def replace_touched(name: str, rows: DataFrame) -> DataFrame:
-        others = warehouse.read(name).join(touched, "ticker", "left_anti")
-        return warehouse.store(name, others.unionByName(rows))
+    def replace_touched(table: Table, buckets: set[int], rows: DataFrame) -> None:
+        table.rewrite_parts(buckets, lambda stored: stored.join(touched, "ticker", "left_anti").unionByName(rows))
 
-    known = warehouse.read(RECENT_CLOSES).join(touched, "ticker")
-    recent = replace_touched(RECENT_CLOSES, _newest_bars(delivered.unionByName(known)))
-    replace_touched(LIVE_INDICATORS, _newest_indicators(recent.join(touched, "ticker")))
+    def known_bars() -> DataFrame:
+        return state.read_parts(buckets).join(touched, "ticker", "left_semi")
+
+    buckets = state.parts_of(touched)
+    replace_touched(state, buckets, _newest_bars(delivered.unionByName(known_bars())))
+    replace_touched(indicators, indicators.parts_of(touched), _newest_indicators(known_bars()))
 
 
 def answer_requests(warehouse: Warehouse, batch: Batch, features: Sequence[str] = DEFAULT_REQUEST) -> None:

@@ -32,6 +32,7 @@ class StreamJob:
 
 
 PRICE_FILES = StreamJob("price_files", "price_files", loads.stage_price_files, FILE_STAGE)
+PRICE_LOAD = StreamJob("price_load", "price_files", loads.load_price_files, RAW_PRICES)
 PRICES = StreamJob("prices", "stock_prices_stage", loads.merge_prices, RAW_PRICES)
 MACRO = StreamJob("macro", "macro_payloads", loads.merge_macro, RAW_MACRO)
 COMPANIES = StreamJob("companies", "company_payloads", loads.merge_companies, RAW_COMPANIES)
@@ -42,7 +43,5 @@ REQUESTS = StreamJob("requests", "entity_rows", features.answer_requests, featur
 LOAD_QUALITY = StreamJob("load_quality", "stock_prices_stage", monitors.count_load_quality, monitors.LOAD_QUALITY)
 JUMP_ALERTS = StreamJob("jump_alerts", "stock_prices_stage", monitors.update_jump_alerts, monitors.JUMP_ALERTS)
 
-STREAM_JOBS = {
-    job.name: job
-    for job in (PRICE_FILES, PRICES, MACRO, COMPANIES, LIVE_INDICATORS, REQUESTS, LOAD_QUALITY, JUMP_ALERTS)
-}
+_LOADS = (PRICE_FILES, PRICE_LOAD, PRICES, MACRO, COMPANIES)
+STREAM_JOBS = {job.name: job for job in (*_LOADS, LIVE_INDICATORS, REQUESTS, LOAD_QUALITY, JUMP_ALERTS)}

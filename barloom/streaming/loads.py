@@ -22,6 +22,12 @@ def stage_price_files(warehouse: Warehouse, batch: Batch) -> loads.LoadReport:
     return loads.report_load(loads.FILE_STAGE, written, skipped)
 
 
+def load_price_files(warehouse: Warehouse, batch: Batch) -> loads.LoadReport:
+    """Stage newly landed price files and merge whatever the stage holds that the raw prices don't."""
+    staged = stage_price_files(warehouse, batch)
+    return loads.report_load(loads.RAW_PRICES, loads.merge_file_stage(warehouse), staged.skipped)
+
+
 def merge_prices(warehouse: Warehouse, batch: Batch) -> loads.LoadReport:
     """Merge delivered bars into the raw prices, and set those without a valid key aside."""
     set_aside, written = concurrently(

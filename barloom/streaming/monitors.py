@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.sizing import broadcast_if_small
+from barloom.operators.upsert import MergeRule
 from barloom.plans import deliveries
 from barloom.plans.audits import close_jumps
+from barloom.plans.marts import BAR_KEY
+from barloom.plans.updates import Reach
 from barloom.session import concurrently
 from barloom.sources.warehouse import Warehouse
 from barloom.streaming.runner import Batch
@@ -15,6 +17,7 @@ from barloom.streaming.runner import Batch
 LOAD_QUALITY = "monitoring.load_quality"
 QUARANTINE = "rejects.quarantined_bars"
 DELIVERED_CLOSES = "state.delivered_closes"
+DELIVERED_MONTHS = "state.delivered_months"
 JUMP_ALERTS = "monitoring.jump_alerts"
 
 
@@ -38,24 +41,23 @@ def count_load_quality(warehouse: Warehouse, batch: Batch) -> None:
 def update_jump_alerts(warehouse: Warehouse, batch: Batch) -> None:
     """Raise and withdraw the alerts that a batch's new, late and corrected bars call for.
 
-    A ticker's alerts are redone from its earliest delivered date on. Of the bars before that only the
-    last is needed, and it is picked before the shuffle. Both writes can be repeated without effect.
+    A bar can alter its own alert and that of its ticker's next bar. A list of the months in which each ticker
+    has bars tells where its neighbours are, however far away, so only those months of the closes are read
+    and only those of the alerts rewritten. All writes can be repeated without effect.
     """
     delivered = deliveries.delivered_closes(batch.rows)
-    closes, alerts = warehouse.table(DELIVERED_CLOSES), warehouse.table(JUMP_ALERTS).pinned()
-    closes.merge(delivered, deliveries.CLOSE_MERGE)
+    delivered_months = delivered.select("ticker", F.trunc("date", "month").alias("date"), F.lit(1).alias("n_bars"))
+    closes, months = warehouse.table(DELIVERED_CLOSES), warehouse.table(DELIVERED_MONTHS)
+    concurrently(
+        warehouse.spark,
+        lambda: closes.merge(delivered, deliveries.CLOSE_MERGE),
+        lambda: months.merge(delivered_months.distinct(), MergeRule(BAR_KEY)),
+    )
+    alerts = warehouse.table(JUMP_ALERTS).pinned()
     if not alerts.exists():
         alerts.replace(close_jumps(closes.read()))
         return
 
-    touched = broadcast_if_small(delivered.groupBy("ticker").agg(F.min("date").alias("from_date")))
-    is_redone = F.col("date") >= F.col("from_date")
-    bars = closes.read().join(touched, "ticker")
-    last_before = (
-        bars.where(~is_redone)
-        .groupBy("ticker")
-        .agg(F.max("date").alias("date"), F.max_by("close", "date").alias("close"))
-    )
-    raised = close_jumps(last_before.unionByName(bars.where(is_redone).select(*last_before.columns)))
-    kept = alerts.read().join(touched, "ticker", "left").where(~is_redone.eqNullSafe(True)).drop("from_date")
-    alerts.replace(kept.unionByName(raised))
+    reach = Reach(months.read_parts(months.parts_of(delivered)), delivered, lookback=1)
+    raised = reach.stale(close_jumps(reach.needed(closes.read_parts(closes.periods_of(reach.needed_months)))))
+    alerts.rewrite_parts(alerts.periods_of(reach.stale_months), lambda old: reach.current(old).unionByName(raised))

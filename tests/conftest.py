@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from barloom.operators.sizing import BROADCAST_SETTING
 from barloom.operators.skew import HOT_ROWS_SETTING
 from barloom.session import CHECKPOINT_SETTING, build_session
 from barloom.sources.files import Folder
+from barloom.sources.tables import Table, Version
 from barloom.sources.warehouse import Warehouse
 from tests import awkward
 from tests.samples import arrow_table
@@ -26,6 +29,14 @@ LARGE_DATA_SETTINGS = {
 }
 
 
+class Traffic(NamedTuple):
+    """By table name: the parts opened, the parts replaced, and the number of rows written."""
+
+    read: dict[str, set]
+    written: dict[str, set]
+    rows_written: Counter
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
@@ -50,6 +61,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -81,6 +94,30 @@ def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]
     return arm
 
 
+@pytest.fixture
+def traffic(monkeypatch: pytest.MonkeyPatch) -> Callable[[], Traffic]:
+    """Start to record which parts of which tables are opened and written."""
+
+    def record() -> Traffic:
+        seen, scan, write = Traffic(defaultdict(set), defaultdict(set), Counter()), Table._scan, Table._write
+
+        def recorded_scan(table: Table, state: Version, folders: list[str], bookkeeping: bool) -> DataFrame:
+            seen.read[Path(table.path).name] |= {state.folders[folder] for folder in folders}
+            return scan(table, state, folders, bookkeeping)
+
+        def recorded_write(table: Table, base: Version, *arguments: object) -> int:
+            name, written = Path(table.path).name, write(table, base, *arguments)
+            seen.written[name] |= Table(table.spark, table.path).parts_changed_since(base.number)
+            seen.rows_written[name] += written
+            return written
+
+        monkeypatch.setattr(Table, "_scan", recorded_scan)
+        monkeypatch.setattr(Table, "_write", recorded_write)
+        return seen
+
+    return record
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Forbid broadcasts, and salt or chunk every key with more than two rows."""

@@ -62,6 +62,15 @@ def test_the_evening_run_fills_the_store_that_serves_lookups(run, result_of, war
     assert set(values(served.where("price_features__ma_5 IS NOT NULL"), "ticker")) == {"AAA"}
 
 
+def test_price_files_reach_the_raw_table_by_stream_and_by_the_evening_run(run, warehouse, data, capsys):
+    assert run("stream", "price_files", "@price_files") == run("merge") == 0
+    assert_matches_sql(warehouse.read("raw.stock_prices"), loads_sql.INGEST_PRICES, data)
+    landed = ("--prices", "@price_files", "--macro", "@macro_payloads", "--companies", "@company_payloads")
+    assert run("daily", *landed, "--end", "2024-12-31T21:00") == run("publish", "--schema-prefix", "cli_") == 0
+    assert warehouse.table("raw.stock_prices").version_number() == 2
+    assert "`cli_staging`.`stg_prices`" in capsys.readouterr().out
+
+
 def test_single_loads_streams_and_listings(run, result_of, warehouse, data, capsys):
     assert run("load", "prices", "@price_files") == 0
     assert_matches_sql(warehouse.read("raw.stock_prices"), loads_sql.INGEST_PRICES, data)

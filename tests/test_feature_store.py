@@ -4,10 +4,12 @@ from datetime import timedelta
 
 import pytest
 
+from barloom.queries.features import serving_skew_audit
 from barloom.store.feature_store import FeatureStore
 from barloom.store.views import FeatureView, UnknownFeatureError
+from tests import awkward
 from tests.compare import assert_rows
-from tests.samples import at, day
+from tests.samples import at, bar, company, day, walk, weekdays
 
 SCORES = FeatureView("scores", "features.price_features", ["ticker"], "date", timedelta(days=1), {"x": "double"})
 RATES = FeatureView("rates", "features.rates", [], "since", timedelta(days=30), {"rate": "double"})
@@ -90,3 +92,18 @@ def test_corrections_behind_the_watermark_are_found_and_repaired(store, warehous
     assert_rows(store.serving_skew("scores"), expected)
     store.materialize("scores", end, full=True)
     assert_rows(store.serving_skew("scores"), [])
+
+
+def test_the_audit_finds_a_corrected_volume_and_a_change_that_arrives_through_the_sector(spark, tmp_path):
+    days = weekdays("2024-11-01", 10)
+    prices = {ticker: walk(ticker, days) for ticker in ("VOLUME", "MOVED", "PEER", "CALM")}
+    corrections = [(*prices["VOLUME"][-1][:-1], 10**6), bar("MOVED", days[-1], 500.0)]
+    tables = {
+        **awkward.EMPTY_TABLES,
+        "stock_prices": [row for rows in prices.values() for row in rows],
+        "stock_prices_stage": [(*row, at("2024-12-02")) for row in corrections],
+        "company_info": [company("MOVED", "TECH"), company("PEER", "TECH")],
+    }
+    audit = serving_skew_audit(spark, str(awkward.write_tables(tmp_path, tables)))
+    assert_rows(audit.select("ticker", "problem"), [(ticker, "restated") for ticker in ("VOLUME", "MOVED", "PEER")])
+    assert_rows(audit.where("n_differing = 1").select("ticker"), [("VOLUME",), ("PEER",)])

@@ -11,8 +11,10 @@ from barloom.jobs.incremental import (
     refresh_features,
     unused_folders,
 )
+from barloom.queries import models
 from barloom.sources.schemas import SchemaError
 from barloom.store.feature_store import FeatureStore
+from tests import awkward
 from tests.brute_force import feature_rows
 from tests.compare import assert_rows
 from tests.samples import at, bar, company, company_body, macro_body, reading, walk, weekdays
@@ -143,10 +145,70 @@ def test_a_refresh_inserts_updates_and_deletes_in_the_periods_reached(warehouse,
 
     assert refresh_features(warehouse) > 0
     market.assert_features_are_current()
-    assert {file for file in stored if "_period=2022" in file} == stored & feature_files(warehouse) != set()
+    assert {file for file in stored if file.split("_period=")[1] < "202307"} == stored & feature_files(warehouse) != set()
     assert refresh_features(warehouse) == 0
 
 
+def months(first, last):
+    return {period for period in range(first, last + 1) if 1 <= period % 100 <= 12}
+
+
+def test_a_new_day_with_a_new_listing_opens_only_the_months_of_the_look_back(warehouse, market, traffic):
+    rebuild_features(warehouse)
+    append_features(warehouse)
+    market.deliver(bar("DAILY", NEW_DAYS[5], 90.0), *walk("LISTED", NEW_DAYS[4:6]))
+    seen = traffic()
+    assert append_features(warehouse).count() == 2
+    assert seen.read["stock_prices"] == months(202312, 202412) and seen.written["price_features"] == {202412}
+    market.assert_features_are_current()
+
+
+def test_an_old_correction_rewrites_only_the_months_within_its_reach(warehouse, market, traffic):
+    rebuild_features(warehouse)
+    append_features(warehouse)
+    market.deliver(bar("DAILY", "2023-08-15", 900.0))
+    seen = traffic()
+    refresh_features(warehouse)
+    assert seen.read["stock_prices"] == months(202208, 202408)
+    assert seen.read["price_features"] == seen.written["price_features"] == months(202308, 202408)
+    market.assert_features_are_current()
+
+    market.deliver(bar("DAILY", "2022-06-02", 1.0), bar("DAILY", NEW_DAYS[0], 80.0))
+    seen = traffic()
+    refresh_features(warehouse)
+    assert seen.written["price_features"] == months(202206, 202306) | {202411}
+    market.assert_features_are_current()
+
+
+def test_each_built_and_published_model_equals_its_query_also_on_unicode_sectors(spark, warehouse, tmp_path):
+    sectors = [company(ticker, sector) for ticker, sector in (("U1", "BİLİŞİM"), ("U2", "ßeta"), ("U3", "BİLİŞİM"))]
+    prices = [row for ticker, *_ in sectors for row in walk(ticker, DAYS[:9])]
+    more = {"company_info": sectors, "stock_prices": prices}
+    tables = {name: [*rows, *more.get(name, ())] for name, rows in awkward.TABLES.items()}
+    data_dir = str(awkward.write_tables(tmp_path / "data", tables))
+    built = build.build_models(warehouse.import_raw(data_dir))
+    for name, rows in built.items():
+        assert_rows(rows, getattr(models, name)(spark, data_dir))
+
+    views = build.publish_staging_views(warehouse, "unicode_")
+    assert build.publish_staging_views(warehouse, "unicode_") == views
+    for name, view in views.items():
+        published = spark.newSession().table(view)
+        assert published.dtypes == built[name].dtypes
+        assert_rows(published, built[name])
+    with pytest.raises(ValueError, match="already published"):
+        build.publish_staging_views(warehouse, "other_")
+
+
+def test_a_published_view_follows_its_table_when_that_is_emptied_and_loaded(spark, warehouse, market, frame):
+    view, reader = build.publish_staging_views(warehouse, "followed_")["stg_prices"], spark.newSession()
+    assert reader.table(view).count() == len(market.prices)
+    warehouse.store(loads.RAW_PRICES, frame("stock_prices"))
+    assert reader.table(view).count() == 0
+    market.deliver(bar("a", DAYS[0], 1.0))
+    assert_rows(reader.table(view).select("ticker", "date"), [("A", DAYS[0])])
+
+
 def test_a_refresh_follows_changed_sectors_and_macro_values(warehouse, market):
     refresh_features(warehouse)
     market.publish_vix({**market.vix, DAYS[3]: 99.0})

@@ -11,10 +11,11 @@ from barloom.streaming import jobs, loads, monitors
 from barloom.streaming.runner import read_landing, start_stream
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_rows, values
-from tests.samples import at, bar, day, write_parquet
+from tests.samples import at, bar, day, walk, weekdays, write_parquet
 
 FINAL_TABLES = {
     "price_files": streams_sql.STREAM_PRICE_FILES,
+    "price_load": streams_sql.STREAM_INGEST_PRICES,
     "prices": streams_sql.STREAM_MERGE_PRICES,
     "macro": streams_sql.STREAM_MERGE_MACRO,
     "companies": streams_sql.STREAM_MERGE_FUNDAMENTALS,
@@ -81,6 +82,26 @@ def test_late_bars_and_corrections_raise_and_withdraw_alerts(deliver):
     assert alerted("2024-01-06", on_2=1.5) == [day("2024-01-03")]
 
 
+def test_a_batch_of_one_ticker_touches_one_bucket_of_the_live_state(deliver, traffic):
+    days = weekdays("2024-01-01", 31)
+    deliver(jobs.LIVE_INDICATORS, "2024-03-01", *(row for number in range(60) for row in walk(f"T{number}", days[:30])))
+    seen = traffic()
+    live = deliver(jobs.LIVE_INDICATORS, "2024-03-02", bar("T7", days[30], 5.0))
+    assert len(seen.read["recent_closes"]) == len(seen.written["recent_closes"] | seen.written["live_indicators"]) == 1
+    assert seen.rows_written["recent_closes"] == 20 * seen.rows_written["live_indicators"] <= 20 * 6
+    assert live.count() == 60 and values(live.where("close = 5"), "date") == [days[30]]
+
+
+def test_a_late_bar_opens_only_the_months_of_its_neighbours(deliver, traffic):
+    halted = [bar("HALTED", on, close) for on, close in (("2022-03-01", 1.0), ("2022-05-02", 1.0), ("2023-11-01", 50.0))]
+    assert deliver(jobs.JUMP_ALERTS, "2024-01-05", *walk("BUSY", weekdays("2022-01-03", 500)), *halted).count() == 1
+    seen = traffic()
+    alerts = deliver(jobs.JUMP_ALERTS, "2024-01-06", bar("HALTED", "2023-02-01", 20.0))
+    assert seen.read["delivered_closes"] == {202205, 202302, 202311} and len(seen.read["delivered_months"]) == 1
+    assert seen.written["delivered_closes"] == {202302} and seen.rows_written["delivered_closes"] == 21
+    assert values(alerts, "date") == [day("2023-02-01")]
+
+
 def test_a_stop_between_two_writes_doubles_neither_counts_nor_quarantine(deliver, warehouse, stop_before_commit):
     bars = [bar("A", "2024-01-02", 1.0), bar(None, "2024-01-02", 0.0), bar("A", "2024-01-02", 1.0, None)]
     stop_before_commit(monitors.QUARANTINE)

@@ -4,13 +4,14 @@ import math
 import random
 from bisect import bisect_left
 from collections import Counter
+from statistics import correlation, stdev
 
 import pytest
 
-from barloom.operators import drift, profile, sketches
+from barloom.operators import drift, peers, profile, ranks, sketches
 from barloom.queries import market
-from barloom.queries.features import SCALE_FREE, feature_drift
-from barloom.queries.models_sql import FCT_RETURNS
+from barloom.queries.features import feature_drift
+from barloom.queries.models_sql import FCT_RETURNS, PRICE_FEATURES
 from tests.compare import assert_rows, connect
 from tests.samples import NAN
 
@@ -66,17 +67,22 @@ def test_frequent_values_stand_out_among_far_more_values_than_counters(spark):
     assert found == ("in", pytest.approx(2000, abs=500), 200_000)
 
 
+def stability(values, baseline, edges):
+    def shares(xs):
+        counts = Counter(None if x is None or math.isnan(x) else bisect_left(edges, x) for x in xs)
+        bins = [None, *range(len(edges) + 1)]
+        return [(counts[number] + 0.5) / (len(xs) + 0.5 * len(bins)) for number in bins]
+
+    return sum((now - then) * math.log(now / then) for now, then in zip(shares(values), shares(baseline)))
+
+
 def test_the_stability_index_matches_a_loop(frame):
     chance, edges = random.Random(5), [-1.0, 0.0, 1.0]
     periods = {period: [chance.gauss(mean, 1) for _ in range(300)] for period, mean in ((None, 0), (1, 0), (2, 2))}
     periods[2] += [None, NAN, 0.0]
 
-    def shares(xs):
-        counts = Counter(None if x is None or math.isnan(x) else bisect_left(edges, x) for x in xs)
-        return [(counts[number] + 0.5) / (len(xs) + 2.5) for number in (None, 0, 1, 2, 3)]
-
     def index(xs):
-        return sum((now - then) * math.log(now / then) for now, then in zip(shares(xs), shares(periods[None])))
+        return stability(xs, periods[None], edges)
 
     rows = frame("period int, x double", [(period, x) for period, xs in periods.items() for x in xs])
     expected = [("x", period, len(periods[period]), index(periods[period])) for period in (1, 2)]
@@ -89,9 +95,40 @@ def test_quantile_edges_are_distinct_and_ignore_missing_values(frame):
     assert drift.quantile_edges(rows, ["a", "b", "c"], bins=4) == {"a": [25, 50, 75], "b": [7], "c": []}
 
 
-def test_drift_covers_every_recent_feature_row(spark, data_dir):
-    recent = f"SELECT date_trunc('quarter', date)::DATE, count(*) FROM ({FCT_RETURNS}) WHERE year(date) >= 2024"
-    quarters = exact(data_dir, f"{recent} GROUP BY 1")
-    found = feature_drift(spark, data_dir).collect()
-    assert_rows([row[:3] for row in found], [(name, *quarter) for name in SCALE_FREE for quarter in quarters])
-    assert all(0 <= row.psi < math.inf for row in found)
+def test_drift_of_every_scale_free_feature_matches_a_loop(spark, data_dir):
+    expected = []
+    for name in ("return_1d", "rsi_14", "volume_ratio", "price_vs_52w_high", "sector_return_1w", "vix_close"):
+        quarter = "CASE WHEN year(date) >= 2024 THEN date_trunc('quarter', date)::DATE END"
+        periods = dict(exact(data_dir, f"SELECT {quarter}, list(round({name}, 12)) FROM ({PRICE_FEATURES}) GROUP BY 1"))
+        baseline = periods.pop(None, [])
+        known = sorted(x for x in baseline if x is not None)
+        edges = sorted({known[math.ceil(len(known) * tenth / 10) - 1] for tenth in range(1, 10) if known})
+        expected += [(name, start, len(xs), stability(xs, baseline, edges)) for start, xs in periods.items()]
+    found = sorted(feature_drift(spark, data_dir).collect())
+    assert [row[:3] for row in found] == [row[:3] for row in sorted(expected)]
+    assert [row.psi for row in found] == pytest.approx([row[3] for row in sorted(expected)], rel=0.02, abs=0.005)
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_ties_share_their_mean_rank_whether_or_not_groups_are_split(frame, split):
+    xs = [-1e300, -2.0, -0.0, 0.0, 1e-12, 5.0, 5.0, 5.0, 5.001]
+    rows = frame("g int, x double", [(g, x) for g in (1, 2) for x in xs])
+    expected = [(g, x, rank) for g in (1, 2) for x, rank in zip(xs, [1.0, 2.0, 3.5, 3.5, 5.0, 7.0, 7.0, 7.0, 9.0])]
+    assert_rows(ranks.with_mean_rank(rows, ["g"], "x", "rank", split), expected)
+
+
+@pytest.mark.parametrize("tile_series", [1000, 3])
+def test_the_most_correlated_peers_are_those_of_all_pairs(frame, tile_series):
+    chance = random.Random(3)
+    series = {f"S{n}": {t: chance.gauss(0, 1) + t % 3 for t in range(n, 30) if chance.random() < 0.8} for n in range(20)}
+    series |= {"TWIN": series["S1"], "É": series["S1"], "FLAT": dict.fromkeys(range(30), 0.1)}
+    expected = []
+    for key, own in series.items():
+        pairs = {peer: [(own[t], other[t]) for t in own if t in other] for peer, other in series.items() if peer != key}
+        usable = {peer: list(zip(*shared)) for peer, shared in pairs.items() if len(shared) >= 10}
+        found = [(peer, len(x), correlation(x, y)) for peer, (x, y) in usable.items() if min(stdev(x), stdev(y)) > 1e-6]
+        found.sort(key=lambda each: (-round(each[2], 9), each[0]))
+        expected += [(key, position, *each) for position, each in enumerate(found[:3], 1)]
+    rows = frame("k string, t int, x double", [(key, t, x) for key, own in series.items() for t, x in own.items()])
+    limits = {"top": 3, "min_shared": 10, "min_deviation": 1e-6, "tile_series": tile_series}
+    assert_rows(peers.most_correlated(rows, "k", "t", "x", **limits), expected)

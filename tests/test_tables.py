@@ -7,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 
 from barloom import session
+from barloom.operators.reshape import pivot_columns
 from barloom.operators.upsert import MergeRule
 from barloom.sources import catalog, seeds
 from barloom.sources.files import ConcurrentWriteError
@@ -41,6 +42,21 @@ def test_a_merge_rewrites_only_the_periods_it_touches(table, frame):
     assert table.unused_folders(keep_from=1) == []
 
 
+@pytest.mark.usefixtures("at_any_size")
+def test_a_merge_leaves_alone_the_periods_in_which_it_changes_nothing(table, frame, traffic):
+    seen = traffic()
+    assert table.merge(frame(SCHEMA, ROWS[:3]), RULE) == 0 and table.version_number() == 1
+    assert table.merge(frame(SCHEMA, [ROWS[0], ("a", "2024-02-01", None)]), RULE) == 1
+    assert seen.written == {"table": {202402}}
+
+
+def test_columns_that_start_with_an_underscore_are_kept(warehouse, frame, tmp_path):
+    (tmp_path / "tools.csv").write_text("_id,_3d_print,_position,name\n1,yes,top,a\n")
+    assert seeds.load_seed(warehouse, "tools", str(tmp_path / "tools.csv"), {}).first() == ("1", "yes", "top", "a")
+    pivot = frame("kind string", [("3D print",)]).agg(*pivot_columns("kind", ["3D print"]))
+    assert warehouse.store("mart.kinds", pivot).first().asDict() == {"_3d_print": 1}
+
+
 def test_reading_some_days_opens_only_their_periods(table):
     february = table.read_days(day("2024-02-01"))
     assert_rows(february, [ROWS[1]])
@@ -105,7 +121,7 @@ def test_compacting_gathers_scattered_periods_and_keeps_rows_and_properties(tabl
 
 def test_adopted_data_is_never_changed(warehouse, frame, tmp_path):
     source = Path(write_parquet(tmp_path / "source.parquet", SCHEMA, ROWS))
-    content, table = source.read_bytes(), warehouse.table("raw.adopted")
+    content, table = source.read_bytes(), Table(warehouse.spark, f"{warehouse.root}/raw/adopted", bookkeeping=["_load"])
     table.adopt(str(source))
     table.merge(frame(f"{SCHEMA}, _load int", [("a", "2024-01-31", 7, 1)]), RULE)
     assert_rows(table.read(), [("a", "2024-01-31", 7), *ROWS[1:]])

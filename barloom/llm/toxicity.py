@@ -11,20 +11,21 @@ Letters rather than words are modelled so that inflected and misspelled insults
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import gram_hashes, offsets_of, owners, ranges, run_offsets, sums
 from barloom.llm.minhash import minhash_labels, shingle_sets
 from barloom.llm.runtime import Batches, map_batches, one_per_id, slices, stored, text_of
 from barloom.llm.words import Words, code_points
-from barloom.operators.dedupe import top_per_key
+from barloom.operators.sizing import settle
 from barloom.operators.skew import lookup_join
 
 ORDER = 6
@@ -159,12 +160,18 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     labelled = lookup_join(texts, marks, ["doc_id"], "inner")
     marked = map_batches(labelled, _copy_labels, "doc_id bigint, toxic boolean, label bigint")
     firsts = marked.groupBy("toxic", "label").agg(F.min("doc_id").alias("doc_id")).groupBy("toxic", "doc_id")
-    originals = firsts.agg(F.count("*").alias("n"), F.xxhash64(F.min("label")).alias("lot")).where(f"n >= {COPY_LABELS}")
-    drawn = top_per_key(originals, ["toxic"], ["lot", "doc_id"], max_examples)
+    originals = firsts.agg(F.count("*").alias("n_labels"), F.xxhash64(F.min("label")).alias("lot"))
+    originals, _ = settle(originals.where(F.col("n_labels") >= COPY_LABELS))
+    drawn = _first_of_each(originals, "toxic", (True, False), ["lot", "doc_id"], max_examples)
     chosen = drawn.select("doc_id", "toxic", F.pmod(F.hash("lot"), F.lit(FOLDS)).alias("fold"))
     return stored(one_per_id(lookup_join(texts, chosen, ["doc_id"], "inner"), "doc_id", "text").drop("doc_id"))
 
 
+def _first_of_each(rows: DataFrame, key: str, values: Iterable, order: list[Column | str], n: int) -> DataFrame:
+    """The first ``n`` rows for each of a few values. Unlike a window, this gathers no value's rows in one task."""
+    return reduce(DataFrame.union, (rows.where(F.col(key) == value).orderBy(order).limit(n) for value in values))
+
+
 def _copy_labels(batches: Batches) -> Batches:
     for batch in slices(batches, "text"):
         labels = minhash_labels(shingle_sets(batch["text"], COPY_SHINGLE_WORDS), COPY_LABELS) ^ np.arange(COPY_LABELS)
@@ -234,13 +241,15 @@ def _likelihood_ratios(counts: DataFrame, min_g_statistic: float, min_ratio: flo
     g_statistic = " + ".join(f"if({name} > 0, 2 * {name} * ln({name} / {name}_total / {rate}), 0)" for name in CLASSES)
     telling = counts.withColumn("g", F.expr(g_statistic)).where(F.col("g") >= min_g_statistic)
     telling = telling.where("double(toxic) * ordinary_total > double(ordinary) * toxic_total")
-    rows = _with_shared_probability(top_per_key(telling, ["model"], [F.desc("g"), "gram"], max_grams), counts)
+    clearest = _first_of_each(telling, "model", range(FINAL + 1), [F.desc("g"), "gram"], max_grams)
+    rows = _with_shared_probability(clearest, counts)
     for name in CLASSES:
         own, spare = f"greatest({name} - {DISCOUNT}D, 0)", f"{DISCOUNT}D * types"
         rows = rows.withColumn(f"p_{name}", F.expr(f"({own} + {spare} * shared) / ({name}_total + {spare})"))
 
     # What a class doesn't keep for its own n-grams goes to the others, in proportion to the shared model.
-    toxic_rest, ordinary_rest = (1 - F.sum(f"p_{name}").over(Window.partitionBy("model", "history")) for name in CLASSES)
+    by_history = Window.partitionBy("model", "history")
+    toxic_rest, ordinary_rest = (1 - F.sum(f"p_{name}").over(by_history) for name in CLASSES)
     ratio = F.col("p_toxic") / F.col("p_ordinary")
     return rows.where(ratio >= min_ratio).select(
         "model", "gram", F.ln(ratio).alias("ratio"), F.ln(toxic_rest / ordinary_rest).alias("backoff_ratio")

@@ -61,7 +61,8 @@ def _plain_models(examples):
             return counts[gram] / counts.total()
         if not seen:
             return kneser_ney(gram[1:])
-        return (max(counts[gram] - DISCOUNT, 0) + DISCOUNT * len(seen) * kneser_ney(gram[1:])) / sum(map(counts.get, seen))
+        backed_off = DISCOUNT * len(seen) * kneser_ney(gram[1:])
+        return (max(counts[gram] - DISCOUNT, 0) + backed_off) / sum(map(counts.get, seen))
 
     def probability(label, gram):
         seen = siblings(gram)
@@ -101,8 +102,8 @@ def test_unseen_texts_and_odd_rows(frame, model):
     toxic = [(1, _text(rng, True)), (2, f"{prose(rng, 40)} grrakish snivveling"), (3, late), (None, "grrak grraken")]
     clean = [(4, None), (5, ""), (6, "?! 42"), (7, "bako"), (7, "bako"), (8, prose(rng, 30_000))]
     docs = with_clashing_columns(frame(TEXTS, toxic + clean))
-    scores = toxicity_scores(docs, model).collect()
-    assert_rows([(doc_id, 0 <= score < 0.3) for doc_id, score in scores], [(row[0], row in clean) for row in toxic + clean])
+    is_clean = [(doc_id, 0 <= score < 0.3) for doc_id, score in toxicity_scores(docs, model).collect()]
+    assert_rows(is_clean, [(row[0], row in clean) for row in toxic + clean])
     kept = drop_toxic(docs, model, 0.3)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), clean)

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import from_lists, owners, run_offsets, to_lists
-from barloom.llm.graph import OFFER_SCHEMA, NeighbourGraph, best_offers, block_of, by_block, merge_offers
+from barloom.llm.graph import OFFER_SCHEMA, NeighbourGraph, best_offers, block_column, block_of, by_block, merge_offers
 from barloom.llm.runtime import Batches, map_batches, stored
 from barloom.llm.vectors import to_matrix, usable_vectors
 from barloom.operators.dedupe import top_per_key
+from barloom.operators.sizing import settle
 from barloom.operators.skew import lookup_join
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,7 @@ log = logging.getLogger(__name__)
 N_ENTRY_NODES = 16
 # One task routes about this many beam entries, each with all its neighbours.
 BEAM_ENTRIES_PER_TASK = 16_384
+VISITS_PER_TASK = 10_000
 SCAN_ROWS = 4096
 
 
@@ -85,7 +87,8 @@ def exact_lists(graph: NeighbourGraph, few_queries: DataFrame, length: int) -> D
                 part = batch.slice(start, SCAN_ROWS)
                 scores = matrix @ to_matrix(part["embedding"], dimension).T
                 query, node = np.nonzero(scores >= np.sort(scores, axis=1)[:, [max(len(part) - length, 0)]])
-                yield from best_offers(ids[query], part["node"].to_numpy()[node], scores[query, node], length).to_batches()
+                best = best_offers(ids[query], part["node"].to_numpy()[node], scores[query, node], length)
+                yield from best.to_batches()
 
     offers = map_batches(graph.nodes.select("node", "embedding"), scan, OFFER_SCHEMA)
     found = offers.select("owner", F.inline(F.arrays_zip("nodes", "scores"))).toDF("owner", "node", "score")
@@ -108,7 +111,8 @@ def _search(
     wanted, active, finished = seeds.withColumn("bar", F.lit(None).cast("double")), None, []
     is_active = F.array_contains(F.slice("fresh", 1, n_answers), True)
     while True:
-        beams = stored(merge_offers(active, _visit(graph, asked, wanted, width, n_groups), width, n_groups))
+        offers = _score(graph, _route(graph, asked, wanted, n_groups), width, n_queries)
+        beams = stored(merge_offers(active, offers, width, n_groups))
         finished.append(beams.where(~is_active))
         active = beams.where(is_active)
         if active.isEmpty():
@@ -118,12 +122,9 @@ def _search(
         wanted = frontier.join(graph.nodes, "node").select("owner", "bar", F.col("neighbours").alias("nodes"))
 
 
-def _visit(graph: NeighbourGraph, asked: DataFrame, wanted: DataFrame, width: int, n_groups: int) -> DataFrame:
-    """Score the ``nodes`` that each query wants, and offer it those that reach its ``bar``.
-
-    A query's vector is sent once to each block that holds any of these nodes.
-    """
-    n_blocks, dimension = graph.n_blocks, graph.dimension
+def _route(graph: NeighbourGraph, asked: DataFrame, wanted: DataFrame, n_groups: int) -> DataFrame:
+    """One visit, with the query's vector, to each block that holds any of the ``nodes`` which a query wants."""
+    n_blocks = graph.n_blocks
 
     def route(queries: pa.Table, wishes: pa.Table) -> pa.Table:
         nodes, offsets = from_lists(wishes["nodes"])
@@ -140,20 +141,36 @@ def _visit(graph: NeighbourGraph, asked: DataFrame, wanted: DataFrame, width: in
         visits = queries.drop_columns("block").append_column("bar", bars).take(query[offsets[:-1]])
         return visits.append_column("block", [blocks[offsets[:-1]]]).append_column("nodes", to_lists(nodes, offsets))
 
-    def score(visits: pa.Table, block: pa.Table) -> pa.Table:
-        nodes, offsets = from_lists(visits["nodes"])
+    schema = f"{asked.schema.toDDL()}, bar double, block bigint, nodes array<bigint>"
+    return by_block(asked, "owner", n_groups).cogroup(by_block(wanted, "owner", n_groups)).applyInArrow(route, schema)
+
+
+def _score(graph: NeighbourGraph, visits: DataFrame, width: int, n_queries: int) -> DataFrame:
+    """Offer each query the visited nodes that reach its ``bar``. A crowded block is copied to several tasks."""
+    dimension = graph.dimension
+
+    def score(guests: pa.Table, block: pa.Table) -> pa.Table:
+        nodes, offsets = from_lists(guests["nodes"])
         places = pc.index_in(nodes, block["node"].combine_chunks()).to_numpy()
         matrix, scores = to_matrix(block["embedding"], dimension), np.empty(len(nodes))
-        for query, start, end in zip(to_matrix(visits["query"], dimension), offsets, offsets[1:]):
+        for query, start, end in zip(to_matrix(guests["query"], dimension), offsets, offsets[1:]):
             scores[start:end] = np.vecdot(matrix[places[start:end]], query)
         visit = owners(offsets)
-        is_good = scores >= visits["bar"].fill_null(-np.inf).to_numpy()[visit]
-        return best_offers(visits["owner"].to_numpy()[visit[is_good]], nodes[is_good], scores[is_good], width)
+        is_good = scores >= guests["bar"].fill_null(-np.inf).to_numpy()[visit]
+        return best_offers(guests["owner"].to_numpy()[visit[is_good]], nodes[is_good], scores[is_good], width)
 
-    schema = f"{asked.schema.toDDL()}, bar double, block bigint, nodes array<bigint>"
-    visits = by_block(asked, "owner", n_groups).cogroup(by_block(wanted, "owner", n_groups)).applyInArrow(route, schema)
-    blocks = by_block(graph.nodes.select("node", "embedding"), "node", n_blocks)
-    return by_block(visits).cogroup(blocks).applyInArrow(score, OFFER_SCHEMA)
+    blocks = graph.nodes.select("node", "embedding", block_column("node", graph.n_blocks))
+    if n_queries > VISITS_PER_TASK:
+        visits = stored(visits)
+        lanes, n_bytes = settle(visits.groupBy("block").agg(F.ceil(F.count("*") / VISITS_PER_TASK).alias("n_lanes")))
+
+        def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+            rows = lookup_join(rows, lanes, ["block"], "inner", n_bytes).withColumn("lane", F.expr(lane))
+            return rows.withColumn("block", F.col("block") + F.col("lane") * graph.n_blocks)
+
+        visits = in_lanes(visits, "pmod(xxhash64(owner), n_lanes)")
+        blocks = in_lanes(blocks, "explode(sequence(0, n_lanes - 1))")
+    return by_block(visits).cogroup(by_block(blocks)).applyInArrow(score, OFFER_SCHEMA)
 
 
 def _recall(beams: DataFrame, exact: DataFrame) -> float:

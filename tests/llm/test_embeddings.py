@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from barloom.llm import neighbours
 from barloom.llm.cosine import cosine_duplicates, principal_axes
 from barloom.llm.graph import block_column, block_of, build_graph
 from barloom.llm.neighbours import nearest_neighbours
@@ -61,7 +62,8 @@ def test_spark_and_numpy_agree_on_blocks(frame):
     assert found == block_of(np.array(ids), 13).tolist()
 
 
-def test_descent_finds_the_graph_and_search_finds_the_neighbours(frame):
+def test_descent_finds_the_graph_and_search_finds_the_neighbours(frame, monkeypatch):
+    monkeypatch.setattr(neighbours, "VISITS_PER_TASK", 25)
     rng = np.random.default_rng(2)
     matrix = (rng.normal(size=(2400, 12)) * rng.uniform(0.8, 1.2, (2400, 1))).astype(np.float32)
     matrix[2000:2200], matrix[2200:] = matrix[40], matrix[80] + rng.normal(size=(200, 12)) * 0.02
@@ -79,7 +81,8 @@ def test_descent_finds_the_graph_and_search_finds_the_neighbours(frame):
     expected = list(exact_neighbours(ids, matrix, ids[::40], 10))
     assert [row[:2] for row in found] == [row[:2] for row in expected] and recall(found, expected) >= 0.95
     assert found == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
-    assert [row.score for row in found] == pytest.approx([matrix[row[0]].astype(float) @ matrix[row[2]] for row in found])
+    products = [matrix[row.query_id].astype(float) @ matrix[row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(products, rel=1e-12)
 
 
 def test_few_candidates_are_all_returned_with_ties_by_id(frame):

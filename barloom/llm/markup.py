@@ -16,7 +16,8 @@ RAW = frozenset("script style title textarea noscript template iframe noembed no
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that lay a page out. Each is a branch of the style tree.
 CONTAINERS = frozenset(
-    "article aside center details dialog div dl fieldset figure footer form header main menu nav ol section table ul".split()
+    """article aside center details dialog div dl fieldset figure footer form header main menu nav ol section
+    table ul""".split()
 )
 # Elements that only delimit blocks of text. They belong to the branch around them unless they have a name.
 TEXT_BLOCKS = frozenset(
@@ -24,10 +25,15 @@ TEXT_BLOCKS = frozenset(
 )
 CONTROLS = frozenset("audio button canvas object select svg video".split())
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
-IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
+IMPLIED_ENDS = {tag: family for family in (("li",), ("dd", "dt"), ("td", "th"), ("tr",)) for tag in family}
 
 TOKEN = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?)""", re.DOTALL
+    r"""<(?: !--.*?(?:-->|\Z)                                     # a comment,
+           | [!?][^>]*+>?                                         # a declaration, or
+           | (/?)([a-zA-Z][^\s/>]*+)                              # a tag
+             ((?: =\s*+"[^"]*+" | =\s*+'[^']*+' | [^>] )*+)>?     # and its attributes
+        )""",
+    re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

@@ -96,7 +96,8 @@ def site_style_trees(nodes: DataFrame) -> DataFrame:
     node = ["site", "path"]
     styles = nodes.groupBy(*node, "style").count().groupBy(node)
     styles = styles.agg(F.sum("count").alias("n_pages"), F.expr("sum(count * ln(count)) AS order")).where("n_pages > 1")
-    blocks = nodes.select(*node, F.explode("blocks").alias("block", "n_chars")).groupBy(*node, "block", "n_chars").count()
+    blocks = nodes.select(*node, F.explode("blocks").alias("block", "n_chars"))
+    blocks = blocks.groupBy(*node, "block", "n_chars").count()
     spread = blocks.groupBy(node).agg(F.expr("sum(n_chars * count * ln(count)) / sum(n_chars * count) AS spread"))
     return styles.join(spread, node, "left").selectExpr(
         *node,
@@ -171,18 +172,19 @@ def _purposes(tag: str, names: tuple[tuple[str, ...], ...]) -> frozenset[str]:
 
 def _weights(page: Page) -> dict[Branch | None, float]:
     """How likely each branch is to hold main text, judging by the markup alone."""
-    within = Counter()
+    articles, mains = Counter(), Counter()
     for branch in reversed(page.branches):
-        within[branch] += _is_article(branch)
-        within[branch.parent] += within[branch]
+        articles[branch.parent] += articles[branch] + _is_article(branch)
+        mains[branch.parent] += mains[branch] + (branch.tag == "main")
 
     weights, in_article = {None: 1.0}, {None: False}
     for branch in page.branches:
         in_article[branch] = in_article[branch.parent] or _is_article(branch)
-        purposes = _purposes(branch.tag, branch.names)
-        # An article's own header holds its title, and some sites wrap the whole page in a form.
-        excused = {"header"} if in_article[branch] else {"form"} if within[branch] else set()
-        weights[branch] = 0.0 if purposes - excused else weights[branch.parent]
+        # An article's own header holds its title, and some sites wrap the whole page in a form. Whatever
+        # holds the main element is a wrapper, however it is named.
+        excused = {"header"} if in_article[branch] else {"form"} if articles[branch] else set()
+        surrounds = _purposes(branch.tag, branch.names) - excused and not mains[branch]
+        weights[branch] = 0.0 if surrounds else weights[branch.parent]
 
     lengths = Counter()
     for branch in page.branches:

@@ -25,13 +25,14 @@ SURROUNDED = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><
         ("<P title='a>b'>A &amp; B&#33; &lt;p&gt; &eacute;\n\t x<i>y</i>z 1 < 2", "A & B! <p> é xyz 1 < 2"),
         ("<div>a<div>b</div>c<hr>d</div></div></p>e<svg><svg></svg><text>f</text></svg>", "a\nb\nc\nd\ne"),
         ("<table><tr><td>a<td>b<tr><td>c</table><p>again</p><p>again</p>", "a\nb\nc\nagain\nagain"),
-        ("<div><a href=a>One</a> <a href=b>Two</a></div><div>See <a href=c>this</a> for more</div>", "See this for more"),
+        ("<div><a href=a>One</a></div><div>See <a href=c>this</a> for more</div>", "See this for more"),
         ("<form><main><p>Wrapped</p></main></form>", "Wrapped"),
+        ("<div class=content-sidebar><main>Kept</main><div class=sidebar>Not kept</div></div>", "Kept"),
         ("<nav>Only a menu</nav>", ""),
         ("cut <script>never closed", "cut"),
         ("<div>" * 20_000 + "deep" + '<a href="' * 20_000, "deep"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_single_page_is_judged_by_its_markup(html, text):
     page = Page(html)

@@ -15,10 +15,10 @@ from tests.llm.corpus import TEXTS, components
 
 def test_components_of_a_long_chain_a_hub_and_random_links(frame):
     rng = random.Random(0)
-    links = [(n, n + 1) for n in range(60)] + [(999, n) for n in range(900, 980)] + [(5000, 5000), (-7, 2**62)]
+    links = [(n, n + 1) for n in range(60)] + [(999, n) for n in range(900, 980)] + [(-7, 2**62)]
     links += [(rng.randrange(100, 200), rng.randrange(200, 300)) for _ in range(120)]
-    expected = components({node for link in links for node in link} - {5000}, [link for link in links if link[0] != 5000])
-    assert_rows(connected_components(frame("a bigint, b bigint", links)), expected.items())
+    expected = components({node for link in links for node in link}, links)
+    assert_rows(connected_components(frame("a bigint, b bigint", [*links, (5000, 5000)])), expected.items())
 
 
 def test_a_tally_counts_copies_and_connects_its_items():

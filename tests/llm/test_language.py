@@ -55,4 +55,5 @@ def test_a_tie_goes_to_the_first_name_and_no_examples_give_no_language(frame):
     twins = fit_language_filters(frame(EXAMPLES, [(1, "same words", "b"), (2, "same words", "a")]))
     assert twins.identify(pa.array(["same"]))[0].tolist() == ["a"]
     assert identify_languages(frame(TEXTS), twins).count() == 0
-    assert_rows(identify_languages(frame(TEXTS, [(1, "abc")]), fit_language_filters(frame(EXAMPLES))), [(1, "und", 0.0)])
+    untaught = fit_language_filters(frame(EXAMPLES))
+    assert_rows(identify_languages(frame(TEXTS, [(1, "abc")]), untaught), [(1, "und", 0.0)])

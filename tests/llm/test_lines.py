@@ -2,7 +2,7 @@
 
 import random
 import struct
-from itertools import combinations
+from itertools import combinations, compress
 
 import pytest
 import regex
@@ -62,7 +62,8 @@ def all_pairs(rows):
     keeper = components(first.values(), [(first[a], first[b]) for a, b in combinations(hashes, 2) if is_link(a, b)])
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
-        kept = [line for at, line in enumerate(lines) if not _words(line) or keeper[first[_words(line)]] == (doc_id, at)]
+        stays = [not each or keeper[first[each]] == (doc_id, at) for at, each in enumerate(map(_words, lines))]
+        kept = list(compress(lines, stays))
         yield doc_id, len(lines), len(lines) - len(kept), None if text is None else "\n".join(kept)
 
 

@@ -46,7 +46,8 @@ def expected_pieces(file, rows, max_tokens):
 def test_pieces_hold_exactly_the_ids_of_the_whole_text(frame, name):
     file, rng = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(0)
     rows = [*enumerate([*ODD_TEXTS, prose(rng, 20_000), "a " * 63, "a " * 64]), (None, "twice"), (None, "twice")]
-    assert_rows(tokenize_pieces(with_clashing_columns(frame(TEXTS, rows)), file, 64, 1), expected_pieces(file, rows, 64))
+    pieces = tokenize_pieces(with_clashing_columns(frame(TEXTS, rows)), file, 64, 1)
+    assert_rows(pieces, expected_pieces(file, rows, 64))
     assert pack_sequences(tokenize_pieces(frame(TEXTS), file, 64, 1), 64).count() == 0
 
 

@@ -12,16 +12,19 @@ from barloom.llm.substrings import remove_repeated_spans
 from tests.compare import assert_rows
 from tests.llm.corpus import TEXTS, edited, prose, with_clashing_columns
 
+FEW_WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=14)
+
 
 def _covered(texts, length):
     """For each list of words, the places that a window covers which occurs twice."""
     windows = [[tuple(words[at : at + length]) for at in range(len(words) - length + 1)] for words in texts]
     counts = Counter(window for each in windows for window in each)
-    return [{at + step for at, window in enumerate(each) if counts[window] > 1 for step in range(length)} for each in windows]
+    repeats = [[at for at, window in enumerate(each) if counts[window] > 1] for each in windows]
+    return [{at + step for at in starts for step in range(length)} for starts in repeats]
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.tuples(st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=14), st.booleans())), st.integers(1, 5))
+@given(st.lists(st.tuples(FEW_WORDS, st.booleans())), st.integers(1, 5))
 def test_the_automaton_finds_exactly_the_repeated_windows(passages, length):
     automaton = SuffixAutomaton(passages)
     texts = [words for words, _ in passages] + [words for words, has_copies in passages if has_copies]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import or_
 
@@ -62,9 +62,9 @@ def upsert(target: DataFrame, changes: DataFrame, rule: MergeRule, changes_bytes
 def changed_keys(target: DataFrame, changes: DataFrame, rule: MergeRule, changes_bytes: int | None = None) -> DataFrame:
     """The keys of the rows that :func:`upsert` would insert or alter. Changes that lose or repeat give none."""
     if rule.newer_by and not rule.combine:
-        target, changes = (
-            rows.select(*map(named, [*rule.keys, *rule.newer_by])) for rows in (_with_columns_of(target, changes), changes)
-        )
+        deciding = [named(name) for name in (*rule.keys, *rule.newer_by)]
+        target, changes = _with_columns_of(target, changes).select(deciding), changes.select(deciding)
+        rule = replace(rule, update=None)
     paired, merged = _paired(target, changes, rule, changes_bytes)
     differences = (~value.eqNullSafe(named(name)) for name, value in merged.items() if name not in rule.keys)
     return paired.where(reduce(or_, differences, F.isnull("_is_stored"))).select(*map(named, rule.keys))

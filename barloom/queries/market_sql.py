@@ -151,7 +151,8 @@ CORRELATED_PEERS = f"""
     WITH returns AS MATERIALIZED ({FCT_RETURNS})
     SELECT ticker, (row_number() OVER (PARTITION BY ticker ORDER BY round(correlation, 9) DESC, peer))::INT AS position,
            peer, n_days, correlation
-    FROM (SELECT own.ticker, other.ticker AS peer, count(*) AS n_days, corr(own.return_1d, other.return_1d) AS correlation
+    FROM (SELECT own.ticker, other.ticker AS peer, count(*) AS n_days,
+                 corr(own.return_1d, other.return_1d) AS correlation
           FROM returns AS own JOIN returns AS other ON own.date = other.date AND own.ticker <> other.ticker
           GROUP BY 1, 2
           HAVING n_days >= 60 AND least(stddev_samp(own.return_1d), stddev_samp(other.return_1d)) > 1e-6)

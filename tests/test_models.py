@@ -138,6 +138,7 @@ def test_appending_equals_a_rebuild_and_rewrites_nothing(warehouse, market, stop
 
 @pytest.mark.usefixtures("at_any_size")
 def test_a_refresh_inserts_updates_and_deletes_in_the_periods_reached(warehouse, market):
+    market.deliver(*walk("STEADY", STORED_DAYS))
     rebuild_features(warehouse)
     stored = feature_files(warehouse)
     market.deliver(bar("DAILY", DAYS[400], 900.0), bar("PEER", DAYS[290], 50.0), *walk("LISTED", NEW_DAYS))
@@ -145,7 +146,8 @@ def test_a_refresh_inserts_updates_and_deletes_in_the_periods_reached(warehouse,
 
     assert refresh_features(warehouse) > 0
     market.assert_features_are_current()
-    assert {file for file in stored if file.split("_period=")[1] < "202307"} == stored & feature_files(warehouse) != set()
+    before_the_changes = {file for file in stored if file.split("_period=")[1] < "202307"}
+    assert before_the_changes == stored & feature_files(warehouse) != set()
     assert refresh_features(warehouse) == 0
 
 
@@ -210,6 +212,7 @@ def test_a_published_view_follows_its_table_when_that_is_emptied_and_loaded(spar
 
 
 def test_a_refresh_follows_changed_sectors_and_macro_values(warehouse, market):
+    market.deliver(*walk("STEADY", STORED_DAYS))
     refresh_features(warehouse)
     market.publish_vix({**market.vix, DAYS[3]: 99.0})
     refresh_features(warehouse)

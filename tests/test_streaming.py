@@ -93,7 +93,7 @@ def test_a_batch_of_one_ticker_touches_one_bucket_of_the_live_state(deliver, tra
 
 
 def test_a_late_bar_opens_only_the_months_of_its_neighbours(deliver, traffic):
-    halted = [bar("HALTED", on, close) for on, close in (("2022-03-01", 1.0), ("2022-05-02", 1.0), ("2023-11-01", 50.0))]
+    halted = [bar("HALTED", "2022-03-01", 1.0), bar("HALTED", "2022-05-02", 1.0), bar("HALTED", "2023-11-01", 50.0)]
     assert deliver(jobs.JUMP_ALERTS, "2024-01-05", *walk("BUSY", weekdays("2022-01-03", 500)), *halted).count() == 1
     seen = traffic()
     alerts = deliver(jobs.JUMP_ALERTS, "2024-01-06", bar("HALTED", "2023-02-01", 20.0))

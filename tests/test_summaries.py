@@ -120,7 +120,8 @@ def test_ties_share_their_mean_rank_whether_or_not_groups_are_split(frame, split
 @pytest.mark.parametrize("tile_series", [1000, 3])
 def test_the_most_correlated_peers_are_those_of_all_pairs(frame, tile_series):
     chance = random.Random(3)
-    series = {f"S{n}": {t: chance.gauss(0, 1) + t % 3 for t in range(n, 30) if chance.random() < 0.8} for n in range(20)}
+    times = {f"S{n}": [t for t in range(n, 30) if chance.random() < 0.8] for n in range(20)}
+    series = {key: {t: chance.gauss(0, 1) + t % 3 for t in own} for key, own in times.items()}
     series |= {"TWIN": series["S1"], "É": series["S1"], "FLAT": dict.fromkeys(range(30), 0.1)}
     expected = []
     for key, own in series.items():

@@ -30,6 +30,7 @@ from barloom.llm.arrays import MULTIPLIER, gram_hashes, offsets_of, owners, rang
 from barloom.llm.automaton import SuffixAutomaton
 from barloom.llm.runtime import Batches, map_batches, one_per_id, slices, stored, text_of
 from barloom.llm.words import Words
+from barloom.operators.sizing import settle
 from barloom.operators.skew import lookup_join
 
 ANCHOR_WORDS = 8
@@ -39,7 +40,7 @@ PASSAGE_SCHEMA = "doc_id bigint, start int, n_words int, anchor bigint, digest b
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_words: int = 50, shard_words: int = 200_000, broadcast_words: int = 200_000
+    docs: DataFrame, min_words: int = 50, shard_words: int = 40_000, broadcast_words: int = 200_000
 ) -> DataFrame:
     """Remove every word that a run of ``min_words`` covers which also starts anywhere else in the corpus.
 
@@ -59,12 +60,12 @@ def remove_repeated_spans(
     by_anchor = _cut_out(texts, distinct).repartition("anchor").sortWithinPartitions("anchor")
 
     def build(batches: Batches) -> Batches:
-        for _, automaton in _shards(batches, shard_words):
+        for _, automaton in _shards(batches, 2 * shard_words):
             yield pa.record_batch({"automaton": [pickle.dumps(automaton)]})
 
     def match(batches: Batches) -> Batches:
         # Small shards keep an automaton within the processor's cache.
-        for rows, automaton in _shards(batches, shard_words // 100):
+        for rows, automaton in _shards(batches, shard_words // 20):
             anchors, digests, _, words = zip(*rows)
             spans = pa.array([automaton.repeated_spans(each, min_words) for each in words], pa.list_(pa.int32()))
             yield pa.record_batch({"anchor": anchors, "digest": digests, "bounds": spans})
@@ -77,12 +78,18 @@ def remove_repeated_spans(
             words = text.split()
             return [bound for automaton in automata.value for bound in automaton.repeated_spans(words, min_words)]
 
-        return _without_spans(texts.withColumn("clue", F.when(F.isnotnull("doc_id"), F.encode("text", "UTF-8"))), streamed)
+        whole_text = F.when(F.isnotnull("doc_id"), F.encode("text", "UTF-8"))
+        return _without_spans(texts.withColumn("clue", whole_text), streamed)
 
     matches = stored(map_batches(by_anchor, match, "anchor bigint, digest bigint, bounds array<int>"))
     found = lookup_join(passages, matches.where("size(bounds) > 0"), PASSAGE, "inner")
     bounds = F.flatten(F.collect_list(F.expr("transform(bounds, bound -> start + bound)"))).alias("clue")
-    return _without_spans(lookup_join(texts, stored(found.groupBy("doc_id").agg(bounds)), ["doc_id"]), np.asarray)
+    return _without_spans(_with_lists(texts, stored(found.groupBy("doc_id").agg(bounds)), "left"), np.asarray)
+
+
+def _with_lists(texts: DataFrame, per_doc: DataFrame, how: str) -> DataFrame:
+    """Join lists that many documents have. They grow with the corpus, so both sides are shuffled, unsorted."""
+    return texts.join(per_doc.hint("shuffle_hash"), "doc_id", how)
 
 
 def _reference(texts: DataFrame, min_words: int, shard_words: int) -> tuple[DataFrame, DataFrame]:
@@ -90,14 +97,15 @@ def _reference(texts: DataFrame, min_words: int, shard_words: int) -> tuple[Data
     whole = texts.dropna().withColumn("start", F.lit(0))
     passages, distinct = _shared_passages(whole, min_words, min(ANCHOR_WORDS, min_words))
     crowded = distinct.groupBy("anchor").agg(F.sum("n_words").alias("n")).where(F.col("n") > shard_words)
-    crowded = stored(crowded.select("anchor"))
-    if crowded.isEmpty():
+    crowded, crowded_bytes = settle(crowded.select("anchor"))
+    if not crowded_bytes:
         return passages, distinct
-    crowd = _cut_out(texts, lookup_join(passages, crowded, ["anchor"], "left_semi"))
-    windows, distinct_windows = _shared_passages(crowd, min_words, min_words)
+    crowd = stored(lookup_join(passages, crowded, ["anchor"], "left_semi", crowded_bytes))
+    involved = lookup_join(texts, crowd.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    windows, distinct_windows = _shared_passages(_cut_out(involved, crowd), min_words, min_words)
     return (
-        lookup_join(passages, crowded, ["anchor"], "left_anti").union(windows),
-        lookup_join(distinct, crowded, ["anchor"], "left_anti").union(distinct_windows),
+        lookup_join(passages, crowded, ["anchor"], "left_anti", crowded_bytes).union(windows),
+        lookup_join(distinct, crowded, ["anchor"], "left_anti", crowded_bytes).union(distinct_windows),
     )
 
 
@@ -122,7 +130,8 @@ def _passages(batch: pa.RecordBatch, min_words: int, anchor_words: int) -> pa.Re
     grams = gram_hashes(hashes, anchor_words)
 
     # With its place in the low bits, the least key of a window names the window's first least n-gram.
-    least, covered, width = (grams >> 32 << 32) | np.arange(len(grams), dtype=np.uint64), 1, min_words - anchor_words + 1
+    least = (grams >> 32 << 32) | np.arange(len(grams), dtype=np.uint64)
+    covered, width = 1, min_words - anchor_words + 1
     while covered < width:
         step = min(covered, width - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
@@ -184,7 +193,7 @@ def _cut_out(texts: DataFrame, passages: DataFrame) -> DataFrame:
 
     per_doc = passages.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("passages"))
     schema = passages.select("doc_id", *fields, F.lit("").alias("text")).schema
-    return map_batches(texts.join(per_doc.hint("shuffle_hash"), "doc_id"), cut, schema)
+    return map_batches(_with_lists(texts, per_doc, "inner"), cut, schema)
 
 
 def _shards(batches: Batches, min_shard_words: int) -> Iterator[tuple[list[tuple], SuffixAutomaton]]:
@@ -220,8 +229,9 @@ def _without_spans(texts: DataFrame, bounds_from: Callable[[object], Sequence[in
             for row, clue in enumerate(batch["clue"].to_numpy(zero_copy_only=False)):
                 removed.append(spans := _merged(() if clue is None else bounds_from(clue)))
                 if len(spans):
-                    kept = starts[np.concatenate([[0], spans.ravel(), [offsets[row + 1] - offsets[row] - 1]]) + offsets[row]]
-                    rests[row] = b"".join(joined[begin:end] for begin, end in kept.reshape(-1, 2).tolist()).rstrip()
+                    own = starts[offsets[row] : offsets[row + 1]]
+                    kept = own[np.concatenate([[0], spans.ravel(), [-1]])].reshape(-1, 2)
+                    rests[row] = b"".join(joined[begin:end] for begin, end in kept.tolist()).rstrip()
             begins, ends = np.concatenate(removed).T
             span_offsets = offsets_of(np.fromiter(map(len, removed), np.int64))
             yield pa.record_batch(
@@ -234,8 +244,8 @@ def _without_spans(texts: DataFrame, bounds_from: Callable[[object], Sequence[in
                 }
             )
 
-    schema = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, text string"
-    return map_batches(texts, cut, schema)
+    span_list = "spans array<struct<start: bigint, end: bigint>>"
+    return map_batches(texts, cut, f"doc_id bigint, n_words bigint, n_removed bigint, {span_list}, text string")
 
 
 def _merged(bounds: Sequence[int]) -> np.ndarray:

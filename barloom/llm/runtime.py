@@ -22,6 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # A task works on this many bytes of text at a time. Its arrays take about twenty times as much.
 SLICE_BYTES = 4 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -63,8 +64,15 @@ def text_of(column: str = "text") -> Column:
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a task that uses this package."""
-    ship_package(rows.sparkSession)
+    """``mapInArrow`` for a task that uses this package.
+
+    Unless the session has its own limit for Arrow batches, it gets that of a slice. Larger batches only take
+    memory, in the Python worker and outside the executor's heap.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(SLICE_BYTES))
     return rows.mapInArrow(task, schema)
 
 
@@ -72,5 +80,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLIC
     """Cut batches between rows so that a text column holds about ``max_bytes`` at a time."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        _, starts, lengths = np.unique(np.cumsum(sizes) // max_bytes, return_index=True, return_counts=True)
+        n_slices = max(1, round(sizes.sum() / max_bytes))
+        numbers = (np.cumsum(sizes) - sizes) * n_slices // (sizes.sum() + 1)
+        _, starts, lengths = np.unique(numbers, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, lengths)
+        pa.default_memory_pool().release_unused()

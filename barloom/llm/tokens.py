@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barloom.llm.arrays import offsets_of, owners, ranges, to_lists
-from barloom.llm.runtime import SLICE_BYTES, Batches, map_batches, slices, text_of
+from barloom.llm.runtime import Batches, map_batches, slices, text_of
 from barloom.llm.words import Words
 
 # A worker remembers the ids of this many words. When it has more, it keeps the half that it met first.
-MAX_KNOWN_WORDS = 2_000_000
+MAX_KNOWN_WORDS = 1_500_000
 WORDS_PER_CALL = 512
 # A tokenizer that gives this text the ids of its single words is taken to ignore white space.
 SPACING_SAMPLE = " One word,  two\nwords\t3. "
@@ -39,7 +39,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
 
     def tokenize(batches: Batches) -> Batches:
         encoder = _encoder(definition.value)
-        for batch in slices(batches, "text", 2 * SLICE_BYTES):
+        for batch in slices(batches, "text"):
             ids, offsets = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
             n_pieces = -(-sizes // max_tokens)

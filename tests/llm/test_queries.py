@@ -136,7 +136,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, frame, folder, tabl
     # Two texts with the same words but other line breaks, and rows with nulls in every place.
     words = [f"w{number}" for number in range(60)]
     odd = [(9001, " ".join(words), None, None, None), (9002, "\n".join(words), "en", "src0", 1)]
-    odd += [(9003, None, None, None, None), (9004, "", "en", "src1", 0), (None, "no id", "en", "src1", 5), odd[0]]
+    odd += [(9003, None, None, None, None), (9004, "", "en", "src1", 0), (None, "the and", "en", "src1", 7), odd[0]]
     docs = with_clashing_columns(docs.union(frame(docs.schema.toDDL(), odd)))
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:

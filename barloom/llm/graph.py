@@ -5,7 +5,7 @@ iteration joins every node's neighbours, in both directions, with their vectors,
 and lets both ends of a pair keep the other if it beats their worst neighbour. Pairs that an earlier iteration
 compared are skipped. Every iteration is stored, so a lost executor costs part of one at most.
 
-Nodes are dealt into blocks of bounded size by a hash, and a block gets each vector that it needs only once.
+A neighbourhood has twice the degree at most, so an iteration makes a fixed number of rows per node at any size.
 """
 
 from __future__ import annotations
@@ -15,16 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import from_lists, owners, ranges, run_offsets, to_lists
 from barloom.llm.links import with_copies
-from barloom.llm.runtime import spread, stored
+from barloom.llm.runtime import Batches, map_batches, spread, stored
 from barloom.llm.vectors import to_matrix, usable_vectors
 from barloom.operators.dedupe import top_per_key
-from barloom.shipping import ship_package
 
 # Lists of nodes, best first, that belong to an owner. ``fresh`` marks those whose turn is still to come.
 OFFER_SCHEMA = "owner bigint, nodes array<bigint>, scores array<double>"
@@ -34,7 +32,8 @@ HASH_MODULUS, HASH_FACTOR = 2**31 - 1, 48271
 # A start group holds this share of all nodes, within these bounds.
 START_SHARE, MIN_START_ROWS, MAX_START_ROWS = 0.05, 256, 1024
 PAIRS_PER_STEP = 1 << 17
-MAX_PENDING_OFFERS = 2 << 20
+# The size of the vectors that one task gets for its neighbourhoods.
+JOIN_BYTES_PER_TASK = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -60,7 +59,7 @@ def build_graph(
     degree: int = 32,
     max_iterations: int = 12,
     min_change: float = 0.25,
-    block_bytes: int = 128 << 20,
+    block_bytes: int = 2 << 20,
 ) -> NeighbourGraph:
     """Index every usable vector.
 
@@ -71,19 +70,19 @@ def build_graph(
     Args:
         degree: The neighbours per node. As many of the nodes that point to it are added, the nearest first.
         min_change: The descent ends when an iteration replaces less than this share of all neighbours.
-        block_bytes: The size, as doubles, of all vectors that one block may need.
+        block_bytes: The size, as doubles, of the vectors in a block. A search visits the nodes block by block.
     """
-    ship_package(embeddings.sparkSession)
     members = with_copies(stored(usable_vectors(embeddings).dropna(subset=["vec_id", "digest"])), "vec_id")
     nodes = stored(members.where("vec_id = item").selectExpr("item AS node", "digest", "embedding"))
-    vectors = nodes.drop("digest")
     n_nodes, dimension = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    n_blocks = max(1, math.ceil(n_nodes * 2 * degree * dimension * 8 / block_bytes))
+    n_blocks = max(1, math.ceil(n_nodes * dimension * 8 / block_bytes))
+    n_groups = max(1, math.ceil(n_nodes * 2 * degree * dimension * 4 / JOIN_BYTES_PER_TASK))
 
-    lists = stored(merge_offers(None, _random_offers(vectors, n_nodes, dimension, degree), degree, n_blocks))
+    vectors = stored(_packed(nodes, dimension))
+    lists = stored(merge_offers(None, _random_offers(vectors, n_nodes, degree), degree, n_groups))
     for _ in range(max_iterations):
-        offers = _neighbours_of_neighbours(lists, vectors, dimension, degree, n_blocks)
-        lists = stored(merge_offers(lists, offers, degree, n_blocks))
+        offers = _neighbours_of_neighbours(lists, vectors, degree, n_groups)
+        lists = stored(merge_offers(lists, offers, degree, n_groups))
         (n_fresh,) = lists.agg(F.expr("coalesce(sum(size(array_remove(fresh, false))), 0)")).first()
         if n_fresh <= min_change * degree * n_nodes:
             break
@@ -159,11 +158,27 @@ def merge_offers(lists: DataFrame | None, offers: DataFrame, length: int, n_bloc
     return by_block(lists.drop("fresh"), "owner", n_blocks).cogroup(offered).applyInArrow(merge, LIST_SCHEMA)
 
 
-def _random_offers(vectors: DataFrame, n_nodes: int, dimension: int, degree: int) -> DataFrame:
+def _packed(nodes: DataFrame, dimension: int) -> DataFrame:
+    """Each node's ``vector`` as single-precision bytes, which are cheap to shuffle and enough to pick neighbours."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            largest = np.finfo(np.float32).max
+            matrix = to_matrix(batch["embedding"], dimension).clip(-largest, largest).astype(np.float32)
+            yield pa.record_batch({"node": batch["node"], "vector": pa.array(map(bytes, matrix), pa.binary())})
+
+    return map_batches(nodes.select("node", "embedding"), pack, "node bigint, vector binary")
+
+
+def _unpacked(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["vector"].to_numpy()), np.float32).reshape(len(rows), -1)
+
+
+def _random_offers(vectors: DataFrame, n_nodes: int, degree: int) -> DataFrame:
     """Offer each node the nearest of two random groups that it is dealt into. Two make the graph connected."""
 
     def nearest(group: pa.Table) -> pa.Table:
-        ids, matrix = group["node"].to_numpy(), to_matrix(group["embedding"], dimension)
+        ids, matrix = group["node"].to_numpy(), _unpacked(group).astype(np.float64)
         scores = matrix @ matrix.T
         np.fill_diagonal(scores, -np.inf)
         bar = np.sort(scores, axis=1)[:, [max(len(ids) - degree, 0)]]
@@ -184,40 +199,34 @@ def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
     return edges.union(top_per_key(turned, ["owner"], [F.desc("score"), "node"], degree)).drop("score")
 
 
-def _neighbours_of_neighbours(
-    lists: DataFrame, vectors: DataFrame, dimension: int, degree: int, n_blocks: int
-) -> DataFrame:
-    """Offer to each other the nodes that share a neighbourhood."""
-    members = stored(_neighbourhoods(lists, degree).select("*", block_column("owner", n_blocks)))
+def _neighbours_of_neighbours(lists: DataFrame, vectors: DataFrame, degree: int, n_groups: int) -> DataFrame:
+    """Offer to each other the nodes that share a neighbourhood. A node's ``bar`` is its worst neighbour's score."""
     bars = lists.select(F.col("owner").alias("node"), F.get("scores", degree - 1).alias("bar"))
-    supplies = members.select("block", "node").distinct().join(vectors.join(bars, "node"), "node")
-
-    def compare(neighbourhoods: pa.Table, known: pa.Table) -> pa.Table:
-        return _local_joins(neighbourhoods.sort_by("owner"), known, dimension, degree)
-
-    return by_block(members).cogroup(by_block(supplies)).applyInArrow(compare, OFFER_SCHEMA)
-
-
-def _local_joins(members: pa.Table, known: pa.Table, dimension: int, degree: int) -> pa.Table:
-    """Compare the members of each neighbourhood with each other, unless neither is fresh."""
-    ids, matrix = known["node"].to_numpy(), to_matrix(known["embedding"], dimension)
-    bars = known["bar"].fill_null(-np.inf).to_numpy()
-    sizes = np.diff(run_offsets(members["owner"].to_numpy()))
-    is_filled = np.arange(sizes.max()) < sizes[:, None]
-    places, is_fresh = np.zeros(is_filled.shape, np.int32), np.zeros(is_filled.shape, bool)
-    places[is_filled] = pc.index_in(members["node"], known["node"].combine_chunks()).to_numpy()
-    is_fresh[is_filled] = members["fresh"].to_numpy()
-
+    # Stored, so that both sides come straight from a shuffle and adaptive execution can split a hub's rows.
+    members = _neighbourhoods(lists, degree).join(stored(vectors.join(bars, "node")), "node")
+    return by_block(members, "owner", n_groups).applyInArrow(_local_joins, OFFER_SCHEMA)
+
+
+def _local_joins(members: pa.Table) -> pa.Table:
+    """Compare the members of each neighbourhood, unless neither is fresh; one row of offers per member."""
+    members = members.sort_by([("owner", "ascending"), ("node", "ascending"), ("fresh", "ascending")])
+    owner, ids, is_fresh = (members[name].to_numpy() for name in ("owner", "node", "fresh"))
+    matrix, bars = _unpacked(members), members["bar"].fill_null(-np.inf).to_numpy()
+    distinct = run_offsets(owner, ids)[:-1]
+    sizes = np.diff(run_offsets(owner[distinct]))
     width = sizes.max()
-    step, offers = max(1, PAIRS_PER_STEP // width**2), []
-    for start in range(0, len(sizes), step):
-        at, filled, fresh = (each[start : start + step] for each in (places, is_filled, is_fresh))
-        gathered = matrix[at]
+    places = np.full((len(sizes), width), -1)
+    places[np.arange(width) < sizes[:, None]] = distinct
+
+    offers = []
+    for at in np.array_split(places, math.ceil(places.size * width / PAIRS_PER_STEP)):
+        gathered, fresh = matrix[at].astype(np.float64), is_fresh[at]
         scores = gathered @ gathered.transpose(0, 2, 1).copy()
-        beats = scores > np.where(filled, bars[at], np.inf)[:, :, None]
-        pairs = np.flatnonzero(beats & filled[:, None] & (fresh[:, :, None] | fresh[:, None]))
-        owner, node = at.ravel()[pairs // width], at.ravel()[pairs // width**2 * width + pairs % width]
-        offers.append(tuple(each[owner != node] for each in (ids[owner], ids[node], scores.ravel()[pairs])))
-        if sum(len(owner) for owner, _, _ in offers[1:]) > MAX_PENDING_OFFERS:
-            offers = [entries(best_offers(*map(np.concatenate, zip(*offers)), degree))]
-    return best_offers(*map(np.concatenate, zip(*offers)), degree)
+        beats = (scores > np.where(at >= 0, bars[at], np.inf)[:, :, None]) & (at >= 0)[:, None]
+        pairs = np.flatnonzero(beats & (fresh[:, :, None] | fresh[:, None]) & ~np.eye(width, dtype=bool))
+        offered = at.ravel()[pairs // width**2 * width + pairs % width]
+        offers.append((at.ravel()[pairs // width], ids[offered], scores.ravel()[pairs]))
+    member, nodes, scores = map(np.concatenate, zip(*offers))
+    offsets = run_offsets(member)
+    lists = {"nodes": to_lists(nodes, offsets), "scores": to_lists(scores, offsets)}
+    return pa.table({"owner": ids[member[offsets[:-1]]], **lists})

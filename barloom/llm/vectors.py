@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import from_lists, to_lists
+from barloom.llm.arrays import from_lists
 from barloom.llm.runtime import one_per_id
 
 
@@ -37,8 +37,3 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     matrix = np.zeros((len(vectors), dimension))
     matrix[np.arange(dimension) < np.diff(offsets)[:, None]] = values
     return matrix
-
-
-def from_matrix(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as lists."""
-    return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from barloom.llm import neighbours
 from barloom.llm.cosine import cosine_duplicates, principal_axes
 from barloom.llm.graph import block_column, block_of, build_graph
 from barloom.llm.neighbours import nearest_neighbours
@@ -63,13 +62,14 @@ def test_spark_and_numpy_agree_on_blocks(frame):
 
 
 def test_descent_finds_the_graph_and_search_finds_the_neighbours(frame, monkeypatch):
-    monkeypatch.setattr(neighbours, "VISITS_PER_TASK", 25)
+    monkeypatch.setattr("barloom.llm.neighbours.VISITS_PER_TASK", 25)
+    monkeypatch.setattr("barloom.llm.graph.JOIN_BYTES_PER_TASK", 400_000)
     rng = np.random.default_rng(2)
     matrix = (rng.normal(size=(2400, 12)) * rng.uniform(0.8, 1.2, (2400, 1))).astype(np.float32)
     matrix[2000:2200], matrix[2200:] = matrix[40], matrix[80] + rng.normal(size=(200, 12)) * 0.02
     ids = list(range(len(matrix)))
     rows = with_clashing_columns(frame(VECTORS, [*zip(ids, matrix.tolist()), *UNUSABLE_ROWS]))
-    graph = build_graph(rows, degree=12, block_bytes=1 << 20)
+    graph = build_graph(rows, degree=12, block_bytes=40_000)
     assert graph.n_nodes == 2200 and graph.n_blocks > 3 and graph.members.count() == 2400
 
     # The two random groups that a node starts from hold about a fifth of its true neighbours.

@@ -16,11 +16,11 @@ from barloom.sources.tables import Table
 DEFAULT_LAYER = "main"
 
 # The tables that are partitioned by their date column, with the months in a period. A write replaces whole
-# periods, so the tables that are corrected in place have short ones. The setting overrides all of these.
+# periods, so large tables that are corrected in place have short ones. The setting overrides all of these.
 PERIOD_SETTING = "spark.barloom.monthsPerPeriod"
 DATED_TABLES = {
     "raw.stock_prices": 1,
-    "raw.economic_indicators": 1,
+    "raw.economic_indicators": 12,
     "features.price_features": 1,
     "state.delivered_closes": 1,
     "monitoring.jump_alerts": 1,
@@ -62,15 +62,15 @@ def _catalog_name(name: str, schema_prefix: str) -> str:
 class Warehouse:
     """The tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, months_per_period: int | None = None) -> None:
         self.spark, self.root = spark, str(root).rstrip("/")
-        self._months_per_period = int(spark.conf.get(PERIOD_SETTING, "0"))
+        self._months_per_period = months_per_period or int(spark.conf.get(PERIOD_SETTING, "0"))
         self._n_buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, months_per_period: int | None = None) -> Warehouse:
         """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, scratch_folder(spark))
+        return cls(spark, scratch_folder(spark), months_per_period)
 
     def table(self, name: str) -> Table:
         """The table called 'layer.table', whether or not it exists yet."""

@@ -2,12 +2,16 @@
 
 A line is normalised to its lower-case words of letters and digits, and gets a SimHash of them. The SimHash
 is cut into blocks: by the pigeonhole principle, lines that differ in fewer bits than there are blocks share
-one, and many that differ in more do too. Lines that share a block are linked if their edit similarity, counted
-in words, is high enough. Of all occurrences of a connected group of lines the first stays.
+one. Lines that share a block are linked if their edit similarity, counted in words, is high enough. Of all
+occurrences of a connected group of lines the first stays.
+
+A line has few words, so if each voted on every bit, one edit would flip bits in all blocks. Instead words fall
+into four classes by their hash, and each of six blocks is voted on by another two classes. Replacing a word
+touches two classes at most, which leaves the block of the other two as it was.
 
 A bucket of lines that share a block is never expanded into all its pairs. Each line is first compared with
-the bucket's least line. After that only the lines outside the bucket's largest group are compared with the
-others, which finds every link that could still join two groups.
+the bucket's most frequent line. After that only the lines outside the bucket's largest group are compared with
+the others, which finds every link that could still join two groups.
 """
 
 from __future__ import annotations
@@ -23,10 +27,15 @@ from barloom.operators.skew import lookup_join
 
 NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
-# A SimHash is made of parts of 63 bits, each of which holds two blocks.
-PART_BITS, N_PARTS = 63, 3
+# A SimHash is made of parts of two blocks. A word votes on one block of each part.
+BLOCK_BITS, N_PARTS = 30, 3
+PART_BITS, BLOCK_MASK = 2 * BLOCK_BITS, 2**BLOCK_BITS - 1
 # Votes are summed several at a time, in lanes of one long. Narrow lanes are faster but hold fewer words.
-NARROW_LANE_BITS, WIDE_LANE_BITS = 9, 21
+NARROW_LANE_BITS, WIDE_LANE_BITS = 10, 30
+# Unrelated lines often agree on a block of fewer voters than this, so the whole SimHash takes its place.
+MIN_VOTERS = 5
+# A block of fewer voters than this hardly ever survives one more or less, so their number must agree too.
+MANY_VOTERS = 16
 # Lines whose SimHashes differ in more than this share of their bits aren't worth an edit distance.
 MAX_DIFFERING_BITS = 0.3
 
@@ -67,7 +76,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float, n_parts: int) -> Data
     docs = docs.select("doc_id", "text").dropna()
     occurrences = stored(simhash_lines(docs, n_parts))
     groups = _similar_lines(docs, occurrences, min_similarity).toDF("line", "group")
-    grouped = lookup_join(occurrences.drop("simhash"), groups, ["line"])
+    grouped = lookup_join(occurrences.drop("simhash", "n_voters"), groups, ["line"])
     grouped = grouped.selectExpr("doc_id", "number", "coalesce(group, line) AS group")
     firsts = grouped.groupBy("group").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
 
@@ -84,7 +93,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float, n_parts: int) -> Data
 
 
 def simhash_lines(docs: DataFrame, n_parts: int) -> DataFrame:
-    """``doc_id``, ``number``, ``line`` (a hash of its words) and the ``simhash`` of each line with words.
+    """Per line with words: ``doc_id``, ``number``, ``line`` (their hash), ``simhash`` and each block's ``n_voters``.
 
     The documents are dealt out first, so that the words' votes are summed where they arise and never shuffled.
     """
@@ -96,53 +105,73 @@ def simhash_lines(docs: DataFrame, n_parts: int) -> DataFrame:
 
 
 def _simhashes(lines: DataFrame, n_parts: int, lane_bits: int) -> DataFrame:
-    """Let every distinct word of a line vote on each bit. The result doesn't depend on the lanes' width."""
+    """Let every distinct word of a line vote on its blocks. The result doesn't depend on the lanes' width."""
     words = lines.select("doc_id", "number", _words(F.col("text")).alias("words"))
     voters = words.selectExpr("doc_id", "number", "xxhash64(words) AS line", "array_distinct(words) AS voters")
     # The outer form keeps Spark from computing the words a second time, to skip empty lines early.
-    votes = voters.select("doc_id", "number", "line", F.posexplode_outer("voters").alias("place", "word"))
-    votes = votes.where(F.col("place") < 2**lane_bits - 1).withColumn("word", F.xxhash64("word"))
-    votes = votes.withColumns({f"hash_{part}": F.xxhash64("word", F.lit(part)) for part in range(n_parts)})
-
-    ones, shifts = f"{sum(1 << start for start in range(0, PART_BITS, lane_bits))}L", range(lane_bits)
+    votes = voters.select("doc_id", "number", "line", F.explode_outer("voters").alias("word"))
+    votes, parts = votes.where(F.isnotnull("word")).withColumn("word", F.xxhash64("word")), range(n_parts)
+    # These parities of the hash's two lowest bits are the three ways to pair off four classes.
+    votes = votes.withColumns({f"side_{part}": F.expr(f"bit_count(word & {part + 1}) & 1") for part in parts})
+    ballots = (f"xxhash64(word, {part}) & if(side_{part} = 0, {BLOCK_MASK}L, ~{BLOCK_MASK}L)" for part in parts)
+    votes = votes.withColumns({f"hash_{part}": F.expr(ballot) for part, ballot in enumerate(ballots)})
+
+    low_ones = sum(1 << start for start in range(0, BLOCK_BITS, lane_bits))
+    ones, shifts = f"{low_ones | low_ones << BLOCK_BITS}L", range(lane_bits)
     tallies = [
         F.expr(f"coalesce(sum((hash_{part} >> {shift}) & {ones}), 0) AS votes_{part}_{shift}")
-        for part in range(n_parts)
+        for part in parts
         for shift in shifts
     ]
-    # After this is added, a lane's top bit is set if more than half of the words voted for it.
-    bias = F.expr(f"({2 ** (lane_bits - 1) - 1} - (count(*) >> 1)) * {ones} AS bias")
+
+    def turnouts(part: int) -> tuple[Column, Column]:
+        high = F.coalesce(F.sum(f"side_{part}"), F.lit(0))
+        return F.count("*") - high, high
+
+    def bias(part: int) -> Column:
+        """After this is added, a lane's top bit is set if more than half of its block's voters chose it."""
+        low, high = ((2 ** (lane_bits - 1) - 1 - F.shiftright(n, 1)) * low_ones for n in turnouts(part))
+        return low.bitwiseOR(F.shiftleft(high, BLOCK_BITS)).alias(f"bias_{part}")
 
     def majorities(part: int) -> Column:
-        tops = (f"((((votes_{part}_{shift} + bias) >> {lane_bits - 1}) & {ones}) << {shift})" for shift in shifts)
-        return F.expr(" | ".join(tops))
+        tops = (f"((votes_{part}_{shift} + bias_{part}) >> {lane_bits - 1}) & {ones}" for shift in shifts)
+        return F.expr(" | ".join(f"(({top}) << {shift})" for shift, top in enumerate(tops)))
+
+    n_voters = F.array(*(n for part in parts for n in turnouts(part))).alias("n_voters")
+    counted = votes.groupBy("doc_id", "number", "line").agg(n_voters, *map(bias, parts), *tallies)
+    return counted.select("doc_id", "number", "line", F.array(*map(majorities, parts)).alias("simhash"), "n_voters")
+
 
-    counted = votes.groupBy("doc_id", "number", "line").agg(bias, *tallies)
-    return counted.select("doc_id", "number", "line", F.array(*map(majorities, range(n_parts))).alias("simhash"))
+def _in_buckets(occurrences: DataFrame) -> DataFrame:
+    """Each row once for every block of its SimHash, with the ``bucket`` of the lines that share this block."""
+    bits = f"shiftright(simhash[block >> 1], {BLOCK_BITS} * (block & 1)) & {BLOCK_MASK}"
+    kind = f"block * {MANY_VOTERS} + least(n, {MANY_VOTERS})"
+    bucket = f"if(n < {MIN_VOTERS}, xxhash64(simhash), shiftleft({kind}, {BLOCK_BITS}) | ({bits}))"
+    return occurrences.select("*", F.posexplode("n_voters").alias("block", "n")).withColumn("bucket", F.expr(bucket))
 
 
 def _similar_lines(docs: DataFrame, occurrences: DataFrame, min_similarity: float) -> DataFrame:
     """The connected components of the distinct lines that are linked to another."""
-    halves = F.array(F.col("bits") % 2**32, F.shiftright("bits", 32))
-    entries = occurrences.select("*", F.posexplode("simhash").alias("part", "bits"))
-    entries = entries.select("*", F.posexplode(halves).alias("half", "block"))
-    entries = entries.withColumn("bucket", (2 * F.col("part") + F.col("half")) * 2**32 + F.col("block"))
-    buckets = entries.groupBy("bucket").agg(F.min("line").alias("least"), F.max("line").alias("greatest"))
+    entries = _in_buckets(occurrences)
+    buckets = entries.groupBy("bucket").agg((F.min("line") < F.max("line")).alias("is_shared"))
     members = stored(
-        lookup_join(entries, buckets.where("least < greatest").drop("greatest"), ["bucket"], "inner")
-        .groupBy("bucket", "least", "line", "simhash")
-        .agg(F.min(F.struct("doc_id", "number")).alias("first"))
+        lookup_join(entries, buckets.where("is_shared").select("bucket"), ["bucket"], "left_semi")
+        .groupBy("bucket", "line", "simhash")
+        .agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
     )
     spelled = settle(_spelled(docs, members.select("line", "first.*").distinct()))
 
-    pivots = members.where("line = least").selectExpr("bucket", "line AS other", "simhash AS other_simhash")
-    first_round = lookup_join(members, pivots, ["bucket"], "inner")
-    components = connected_components(_verified(first_round, *spelled, min_similarity)).toDF("line", "group")
+    # The most frequent line is the likeliest original, and nearer to its variants than they are to each other.
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("n", "line", "simhash")).alias("top"))
+    pivots, n_bytes = settle(pivots.selectExpr("bucket", "top.line AS other", "top.simhash AS other_simhash"))
+    first_pass = lookup_join(members, pivots, ["bucket"], "inner", n_bytes)
+    components = connected_components(_verified(first_pass, *spelled, min_similarity)).toDF("line", "group")
+    members = first_pass.selectExpr("bucket", "line", "simhash", "line = other AS is_pivot")
     grouped = stored(lookup_join(members, components, ["line"]).withColumn("group", F.coalesce("group", "line")))
 
     sizes = grouped.groupBy("bucket", "group").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
-    others = grouped.where("line != least")
+    others = grouped.where("NOT is_pivot")
     outsiders = lookup_join(others, largest, ["bucket", "group"], "left_anti")
     outsiders = outsiders.selectExpr("bucket", "line AS other", "simhash AS other_simhash", "group AS other_group")
     apart = lookup_join(others, outsiders, ["bucket"], "inner").where("group != other_group")

@@ -9,7 +9,11 @@ import regex
 from xxhash import xxh64_intdigest
 
 from barloom.llm.lines import (
+    BLOCK_BITS,
+    BLOCK_MASK,
+    MANY_VOTERS,
     MAX_DIFFERING_BITS,
+    MIN_VOTERS,
     N_PARTS,
     PART_BITS,
     deduplicate_lines,
@@ -24,16 +28,30 @@ def _words(line):
     return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def _simhash(parts):
-    """A majority vote of the distinct words on each bit, with the hashes that Spark's xxhash64 gives."""
-    seeds = [xxh64_intdigest(struct.pack("<Q", xxh64_intdigest(word.encode(), 42)), 42) for word in set(parts)]
-    voters = [[xxh64_intdigest(struct.pack("<i", part), seed) for seed in seeds] for part in range(N_PARTS)]
+def _ballots(line):
+    """For each block, what its voters among the distinct words cast, with the hashes that Spark's xxhash64 gives."""
+    ballots = [[] for _ in range(2 * N_PARTS)]
+    for word in {xxh64_intdigest(word.encode(), 42) for word in line}:
+        for part in range(N_PARTS):
+            side = (word & part + 1).bit_count() % 2
+            bits = xxh64_intdigest(struct.pack("<i", part), xxh64_intdigest(struct.pack("<Q", word), 42))
+            ballots[2 * part + side].append(bits >> side * BLOCK_BITS & BLOCK_MASK)
+    return ballots
+
+
+def _blocks(line):
+    """Each block's majority vote and its number of voters."""
     return [
-        sum(1 << bit for bit in range(PART_BITS) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
-        for hashes in voters
+        (sum(1 << bit for bit in range(BLOCK_BITS) if 2 * sum(each >> bit & 1 for each in cast) > len(cast)), len(cast))
+        for cast in _ballots(line)
     ]
 
 
+def _simhash(line):
+    bits = [bits for bits, _ in _blocks(line)]
+    return [low | high << BLOCK_BITS for low, high in zip(bits[::2], bits[1::2])]
+
+
 def _edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, word in enumerate(a, 1):
@@ -49,13 +67,14 @@ def all_pairs(rows):
     for doc_id, text in sorted(rows):
         for number, line in enumerate((text or "").split("\n")):
             first.setdefault(_words(line), (doc_id, number))
-    hashes = {line: _simhash(line) for line in first if line}
+    hashes = {line: [(bits, min(n, MANY_VOTERS)) for bits, n in _blocks(line)] for line in first if line}
 
     def is_link(a, b):
-        differences = [x ^ y for x, y in zip(hashes[a], hashes[b])]
+        pairs = list(zip(hashes[a], hashes[b]))
+        n_differing = sum((x[0] ^ y[0]).bit_count() for x, y in pairs)
         return (
-            any(bits >> 32 == 0 or bits % 2**32 == 0 for bits in differences)
-            and sum(map(int.bit_count, differences)) <= MAX_DIFFERING_BITS * PART_BITS * N_PARTS
+            any(x == y if max(x[1], y[1]) >= MIN_VOTERS else not n_differing for x, y in pairs)
+            and n_differing <= MAX_DIFFERING_BITS * PART_BITS * N_PARTS
             and 5 * _edit_distance(a, b) <= max(len(a), len(b))
         )
 
@@ -97,6 +116,16 @@ def test_one_occurrence_of_each_connected_group_stays(frame, rows, at_any_size):
     assert sum(n_removed for _, _, n_removed, _ in expected) >= len(worded) - len(set(worded)) + 40
 
 
+def test_lines_with_one_word_replaced_are_found(frame):
+    rng, least_found = random.Random(1), {10: 100, 20: 190, 40: 200, 100: 200}
+    originals = {n_words: [prose(rng, n_words) for _ in range(200)] for n_words in least_found}
+    rows = [(n, "\n".join([*lines, *(edited(rng, line, 1) for line in lines)])) for n, lines in originals.items()]
+    results = {row.doc_id: row for row in deduplicate_lines(frame(TEXTS, rows)).collect()}
+    for n_words, lines in originals.items():
+        assert results[n_words].text.split("\n")[:200] == lines
+        assert results[n_words].n_removed >= least_found[n_words]
+
+
 def test_only_documents_that_lose_all_their_words_go(frame):
     rows = [(1, "a\nb"), (2, "B\n--\na"), (3, "c\na"), (3, "c\na"), (None, "a"), (4, None), (5, "--")]
     docs = with_clashing_columns(frame(TEXTS, rows))

@@ -1,56 +1,50 @@
 """Removing repeated and nearly repeated lines from a corpus, with DataFrame functions only.
 
-A line is normalised to its lower-case words of letters and digits, and gets a SimHash of them. The SimHash
-is cut into blocks: by the pigeonhole principle, lines that differ in fewer bits than there are blocks share
-one. Lines that share a block are linked if their edit similarity, counted in words, is high enough. Of all
-occurrences of a connected group of lines the first stays.
+A line is normalised to its lower-case words of letters and digits. Two lines are linked if their edit similarity,
+counted in words, is high enough. Of all occurrences of a connected group of lines the first stays.
 
-A line has few words, so if each voted on every bit, one edit would flip bits in all blocks. Instead words fall
-into four classes by their hash, and each of six blocks is voted on by another two classes. Replacing a word
-touches two classes at most, which leaves the block of the other two as it was.
+Candidates come from a prefix filter, which misses no link. A line's grams are its runs of a few words, padded at
+both ends so that short lines have enough of them. An edit spoils only the grams that it touches. So if every line
+takes one gram more than its edits can spoil, all in the same order, then similar lines take a gram in common.
+The order is rarest first, which keeps common phrases from bringing unrelated lines together.
 
-A bucket of lines that share a block is never expanded into all its pairs. Each line is first compared with
-the bucket's most frequent line. After that only the lines outside the bucket's largest group are compared with
+A bucket of lines that took the same gram is not expanded into all its pairs at once. Each line is first compared
+with the bucket's most frequent line. After that only the lines outside the bucket's largest group are compared with
 the others, which finds every link that could still join two groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
 from barloom.llm.components import connected_components
 from barloom.llm.runtime import one_per_id, spread, stored
-from barloom.operators.sizing import settle
-from barloom.operators.skew import lookup_join
+from barloom.operators.sizing import on_all_cores, settle
+from barloom.operators.skew import HotKeys, lookup_join
 
 NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 
-# A SimHash is made of parts of two blocks. A word votes on one block of each part.
-BLOCK_BITS, N_PARTS = 30, 3
-PART_BITS, BLOCK_MASK = 2 * BLOCK_BITS, 2**BLOCK_BITS - 1
-# Votes are summed several at a time, in lanes of one long. Narrow lanes are faster but hold fewer words.
-NARROW_LANE_BITS, WIDE_LANE_BITS = 10, 30
-# Unrelated lines often agree on a block of fewer voters than this, so the whole SimHash takes its place.
-MIN_VOTERS = 5
-# A block of fewer voters than this hardly ever survives one more or less, so their number must agree too.
-MANY_VOTERS = 16
-# Lines whose SimHashes differ in more than this share of their bits aren't worth an edit distance.
-MAX_DIFFERING_BITS = 0.3
+# Longer grams are rarer. A low similarity needs shorter ones, or its edits could spoil them all.
+MAX_GRAM_WORDS = 4
+# Grams are counted in this many passes, so that only a share of them is in shuffle files at a time.
+N_PASSES = 4
 
 
-def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, n_parts: int = N_PARTS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """The rows with the text that :func:`deduplicate_lines` leaves, without those that lost all their words."""
     docs = one_per_id(docs, "doc_id", "text")
     whole = docs.select("doc_id", F.struct(*map(named, docs.columns)).alias("whole"))
-    marked = lookup_join(whole, repeated_lines(docs, min_similarity, n_parts), ["doc_id"])
+    marked = lookup_join(whole, repeated_lines(docs, min_similarity), ["doc_id"])
     cleaned = marked.withColumn("rest", _without(F.col("whole.text"), F.col("removed")))
     survivors = cleaned.where(F.isnull("removed") | (F.size("removed") < F.col("n_worded")))
     return survivors.select(F.col("whole").withField("text", F.col("rest")).alias("whole")).select("whole.*")
 
 
-def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8, n_parts: int = N_PARTS) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Return ``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` without the removed lines.
 
     Lines end at line feeds, and those that stay are unchanged. The first occurrence is the one with the
@@ -59,11 +53,10 @@ def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8, n_parts: int
     the greatest text counts.
 
     Args:
-        min_similarity: The least value of 1 - word edits / words of the longer line for a link.
-        n_parts: The SimHash's length, in parts of two blocks. More blocks find more of the similar lines.
+        min_similarity: The least value of 1 - word edits / words of the longer line for a link; above 0.
     """
     docs = one_per_id(docs.select("doc_id", "text"), "doc_id", "text")
-    return lookup_join(docs, repeated_lines(docs, min_similarity, n_parts), ["doc_id"]).select(
+    return lookup_join(docs, repeated_lines(docs, min_similarity), ["doc_id"]).select(
         "doc_id",
         F.coalesce(F.array_size(_lines(F.col("text"))), F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint").alias("n_removed"),
@@ -71,12 +64,13 @@ def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8, n_parts: int
     )
 
 
-def repeated_lines(docs: DataFrame, min_similarity: float, n_parts: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
     """For each document that loses lines: their numbers, ``removed``, and how many lines are ``n_worded``."""
-    docs = docs.select("doc_id", "text").dropna()
-    occurrences = stored(simhash_lines(docs, n_parts))
-    groups = _similar_lines(docs, occurrences, min_similarity).toDF("line", "group")
-    grouped = lookup_join(occurrences.drop("simhash", "n_voters"), groups, ["line"])
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    occurrences = _worded_lines(docs.select("doc_id", "text"))
+    groups = _similar_lines(_distinct_lines(occurrences), min_similarity).toDF("line", "group")
+    grouped = lookup_join(occurrences.select("doc_id", "number", "line"), groups, ["line"])
     grouped = grouped.selectExpr("doc_id", "number", "coalesce(group, line) AS group")
     firsts = grouped.groupBy("group").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
 
@@ -92,116 +86,100 @@ def repeated_lines(docs: DataFrame, min_similarity: float, n_parts: int) -> Data
     return per_doc.where("size(removed) > 0")
 
 
-def simhash_lines(docs: DataFrame, n_parts: int) -> DataFrame:
-    """Per line with words: ``doc_id``, ``number``, ``line`` (their hash), ``simhash`` and each block's ``n_voters``.
+def _worded_lines(docs: DataFrame) -> DataFrame:
+    """Per line with words: ``doc_id``, ``number``, ``line`` (their hash), ``n_words`` and the words' ``codes``.
 
-    The documents are dealt out first, so that the words' votes are summed where they arise and never shuffled.
+    A code is one of the million characters beyond the basic plane, chosen by the word's hash.
     """
-    lines = docs.repartition("doc_id").select("doc_id", F.posexplode(_lines(F.col("text"))).alias("number", "text"))
-    # A word takes at least two bytes with its separator, so these lines can't overflow a narrow lane.
-    is_short = F.octet_length("text") < 2 * (2**NARROW_LANE_BITS - 1)
-    short, long = lines.where(is_short), lines.where(~is_short)
-    return _simhashes(short, n_parts, NARROW_LANE_BITS).union(_simhashes(long, n_parts, WIDE_LANE_BITS))
-
-
-def _simhashes(lines: DataFrame, n_parts: int, lane_bits: int) -> DataFrame:
-    """Let every distinct word of a line vote on its blocks. The result doesn't depend on the lanes' width."""
+    docs = on_all_cores(docs, "doc_id").dropna()
+    lines = docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("number", "text"))
     words = lines.select("doc_id", "number", _words(F.col("text")).alias("words"))
-    voters = words.selectExpr("doc_id", "number", "xxhash64(words) AS line", "array_distinct(words) AS voters")
-    # The outer form keeps Spark from computing the words a second time, to skip empty lines early.
-    votes = voters.select("doc_id", "number", "line", F.explode_outer("voters").alias("word"))
-    votes, parts = votes.where(F.isnotnull("word")).withColumn("word", F.xxhash64("word")), range(n_parts)
-    # These parities of the hash's two lowest bits are the three ways to pair off four classes.
-    votes = votes.withColumns({f"side_{part}": F.expr(f"bit_count(word & {part + 1}) & 1") for part in parts})
-    ballots = (f"xxhash64(word, {part}) & if(side_{part} = 0, {BLOCK_MASK}L, ~{BLOCK_MASK}L)" for part in parts)
-    votes = votes.withColumns({f"hash_{part}": F.expr(ballot) for part, ballot in enumerate(ballots)})
-
-    low_ones = sum(1 << start for start in range(0, BLOCK_BITS, lane_bits))
-    ones, shifts = f"{low_ones | low_ones << BLOCK_BITS}L", range(lane_bits)
-    tallies = [
-        F.expr(f"coalesce(sum((hash_{part} >> {shift}) & {ones}), 0) AS votes_{part}_{shift}")
-        for part in parts
-        for shift in shifts
-    ]
-
-    def turnouts(part: int) -> tuple[Column, Column]:
-        high = F.coalesce(F.sum(f"side_{part}"), F.lit(0))
-        return F.count("*") - high, high
-
-    def bias(part: int) -> Column:
-        """After this is added, a lane's top bit is set if more than half of its block's voters chose it."""
-        low, high = ((2 ** (lane_bits - 1) - 1 - F.shiftright(n, 1)) * low_ones for n in turnouts(part))
-        return low.bitwiseOR(F.shiftleft(high, BLOCK_BITS)).alias(f"bias_{part}")
-
-    def majorities(part: int) -> Column:
-        tops = (f"((votes_{part}_{shift} + bias_{part}) >> {lane_bits - 1}) & {ones}" for shift in shifts)
-        return F.expr(" | ".join(f"(({top}) << {shift})" for shift, top in enumerate(tops)))
-
-    n_voters = F.array(*(n for part in parts for n in turnouts(part))).alias("n_voters")
-    counted = votes.groupBy("doc_id", "number", "line").agg(n_voters, *map(bias, parts), *tallies)
-    return counted.select("doc_id", "number", "line", F.array(*map(majorities, parts)).alias("simhash"), "n_voters")
-
-
-def _in_buckets(occurrences: DataFrame) -> DataFrame:
-    """Each row once for every block of its SimHash, with the ``bucket`` of the lines that share this block."""
-    bits = f"shiftright(simhash[block >> 1], {BLOCK_BITS} * (block & 1)) & {BLOCK_MASK}"
-    kind = f"block * {MANY_VOTERS} + least(n, {MANY_VOTERS})"
-    bucket = f"if(n < {MIN_VOTERS}, xxhash64(simhash), shiftleft({kind}, {BLOCK_BITS}) | ({bits}))"
-    return occurrences.select("*", F.posexplode("n_voters").alias("block", "n")).withColumn("bucket", F.expr(bucket))
-
-
-def _similar_lines(docs: DataFrame, occurrences: DataFrame, min_similarity: float) -> DataFrame:
+    codes = "transform(words, word -> int(65536 + pmod(xxhash64(word), 1048576))) AS codes"
+    coded = words.selectExpr("doc_id", "number", "xxhash64(words) AS line", "size(words) AS n_words", codes)
+    # An earlier filter would make Spark compute the words a second time.
+    return stored(coded).where("n_words > 0")
+
+
+def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """Each ``line`` once, with ``n_words``, ``codes`` and the number ``n`` of its occurrences."""
+    place = F.struct("doc_id", "number")
+    repeated = occurrences.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = lookup_join(occurrences, repeated, ["line"]).where(F.isnull("n") | (place == F.col("first")))
+    return stored(firsts.selectExpr("line", "n_words", "codes", "coalesce(n, 1) AS n"))
+
+
+def _shared_grams(grams: DataFrame) -> DataFrame:
+    """The rows whose ``gram`` may occur again, with its ``uses``. A hot gram isn't counted but taken as most used."""
+    ordinary, crowded = HotKeys(grams, ["gram"]).split(grams)
+    uses = F.count("*").over(Window.partitionBy("gram"))
+    shares = (ordinary.where(F.pmod("gram", F.lit(N_PASSES)) == number) for number in range(N_PASSES))
+    parts = [stored(share.withColumn("uses", uses).where("uses > 1")) for share in shares]
+    return reduce(DataFrame.union, parts, crowded.withColumn("uses", F.lit(2**63 - 1)))
+
+
+def _in_buckets(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """``bucket``, ``line``, ``n_words`` and ``n``, such that any two similar lines share a bucket."""
+    length = max((n for n in range(2, MAX_GRAM_WORDS + 1) if n * (1 - min_similarity) < 0.9), default=1)
+    padding = length // 2
+    words = ", ".join(f"coalesce(get(codes, start + {step}), 0)" for step in range(length))
+    starts = lines.withColumn("start", F.expr(f"explode(sequence({-padding}, n_words + {padding - length}))"))
+    shared = _shared_grams(starts.selectExpr("line", f"xxhash64({words}) AS gram"))
+    ranked = shared.groupBy("line").agg(F.sort_array(F.collect_list(F.struct("uses", "gram")))["gram"].alias("grams"))
+
+    # So many grams survive at least, also against a longer line, whose further words outweigh its further edits.
+    n_intact = f"n_words + {2 * padding - length + 1} - int({length} * {_edit_budget('n_words', min_similarity)})"
+    # The grams that no other line has are the rarest, so the prefix is measured from the common end.
+    prefix = f"slice(grams, 1, greatest(size(grams) - ({n_intact}) + 1, 0))"
+    sized = ranked.join(lines.drop("codes"), "line")
+    return sized.selectExpr(f"explode(array_distinct({prefix})) AS bucket", "line", "n_words", "n")
+
+
+def _similar_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
     """The connected components of the distinct lines that are linked to another."""
-    entries = _in_buckets(occurrences)
-    buckets = entries.groupBy("bucket").agg((F.min("line") < F.max("line")).alias("is_shared"))
-    members = stored(
-        lookup_join(entries, buckets.where("is_shared").select("bucket"), ["bucket"], "left_semi")
-        .groupBy("bucket", "line", "simhash")
-        .agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
-    )
-    spelled = settle(_spelled(docs, members.select("line", "first.*").distinct()))
+    entries = stored(_in_buckets(lines, min_similarity))
+    # Similar lines share many grams. Of the buckets that hold the same lines, one is enough.
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("line")).alias("content"))
+    buckets = buckets.where("size > 1").groupBy("size", "content").agg(F.min("bucket").alias("bucket"))
+    members = stored(lookup_join(entries, buckets.select("bucket"), ["bucket"], "left_semi"))
+    spelled = settle(_spelled(lookup_join(lines, members.select("line").distinct(), ["line"], "left_semi")))
 
     # The most frequent line is the likeliest original, and nearer to its variants than they are to each other.
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("n", "line", "simhash")).alias("top"))
-    pivots, n_bytes = settle(pivots.selectExpr("bucket", "top.line AS other", "top.simhash AS other_simhash"))
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("n", "line", "n_words")).alias("top"))
+    pivots, n_bytes = settle(pivots.selectExpr("bucket", "top.line AS other", "top.n_words AS other_n_words"))
     first_pass = lookup_join(members, pivots, ["bucket"], "inner", n_bytes)
     components = connected_components(_verified(first_pass, *spelled, min_similarity)).toDF("line", "group")
-    members = first_pass.selectExpr("bucket", "line", "simhash", "line = other AS is_pivot")
+    members = first_pass.selectExpr("bucket", "line", "n_words", "line = other AS is_pivot")
     grouped = stored(lookup_join(members, components, ["line"]).withColumn("group", F.coalesce("group", "line")))
 
     sizes = grouped.groupBy("bucket", "group").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
     others = grouped.where("NOT is_pivot")
     outsiders = lookup_join(others, largest, ["bucket", "group"], "left_anti")
-    outsiders = outsiders.selectExpr("bucket", "line AS other", "simhash AS other_simhash", "group AS other_group")
-    apart = lookup_join(others, outsiders, ["bucket"], "inner").where("group != other_group")
+    outsiders = outsiders.selectExpr("bucket", "line AS other", "n_words AS other_n_words", "group AS other_group")
+    apart = lookup_join(spread(others, "line"), outsiders, ["bucket"], "inner").where("group != other_group")
     return connected_components(grouped.select("line", "group").union(_verified(apart, *spelled, min_similarity)))
 
 
-def _spelled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each wanted ``line`` as a ``spelling`` with one character per word, for ``levenshtein`` to compare.
-
-    The character is one of the million beyond the basic plane, chosen by the word's hash.
-    """
-    per_doc = wanted.groupBy("doc_id").agg(F.collect_list("number").alias("numbers"))
-    found = lookup_join(docs, per_doc, ["doc_id"], "inner").withColumn("lines", _lines(F.col("text")))
-    texts = found.select(F.explode_outer(F.expr("transform(numbers, number -> lines[number])")).alias("text"))
-    characters = "transform(words, word -> lpad(hex(65536 + pmod(xxhash64(word), 1048576)), 8, '0'))"
-    return texts.select(_words(F.col("text")).alias("words")).selectExpr(
-        "xxhash64(words) AS line", f"decode(unhex(concat_ws('', {characters})), 'UTF-32') AS spelling"
-    )
+def _spelled(lines: DataFrame) -> DataFrame:
+    """Each ``line`` as a ``spelling`` with one character per word, for ``levenshtein`` to compare."""
+    characters = "transform(codes, code -> lpad(hex(code), 8, '0'))"
+    return lines.selectExpr("line", f"decode(unhex(concat_ws('', {characters})), 'UTF-32') AS spelling")
 
 
 def _verified(candidates: DataFrame, spelled: DataFrame, spelled_bytes: int, min_similarity: float) -> DataFrame:
-    """The distinct pairs of a ``line`` and an ``other`` whose SimHashes and words are close enough."""
-    differing = "aggregate(zip_with(simhash, other_simhash, (a, b) -> bit_count(a ^ b)), 0, (total, n) -> total + n)"
-    close = candidates.where(f"line != other AND {differing} <= {MAX_DIFFERING_BITS * PART_BITS} * size(simhash)")
-    pairs = close.selectExpr("least(line, other) AS a", "greatest(line, other) AS b")
-    pairs = spread(pairs, "a", "b").distinct()
+    """The distinct pairs of a ``line`` and an ``other`` whose words are close enough."""
+    allowed = F.expr(f"int({_edit_budget('greatest(n_words, other_n_words)', min_similarity)})")
+    close = candidates.withColumn("allowed", allowed).where("line != other AND abs(n_words - other_n_words) <= allowed")
+    pairs = close.selectExpr("least(line, other) AS a", "greatest(line, other) AS b", "allowed")
+    pairs = spread(stored(pairs.distinct()), "a", "b")
     for end in "ab":
         pairs = lookup_join(pairs, spelled.toDF(end, f"{end}_words"), [end], "inner", spelled_bytes)
-    allowed = f"int(greatest(length(a_words), length(b_words)) * {1 - min_similarity}D + 1e-9)"
-    return pairs.where(f"levenshtein(a_words, b_words, {allowed}) >= 0").select("a", "b")
+    return pairs.where("levenshtein(a_words, b_words, allowed) >= 0").select("a", "b")
+
+
+def _edit_budget(n_words: str, min_similarity: float) -> str:
+    """SQL for the edits that so many words allow, before rounding down."""
+    return f"({n_words} * {1 - min_similarity}D + 1e-9)"
 
 
 def _lines(text: Column) -> Column:

@@ -1,25 +1,13 @@
 """Fuzzy line deduplication, against all pairs of lines."""
 
 import random
-import struct
+from collections import Counter
 from itertools import combinations, compress
 
 import pytest
 import regex
-from xxhash import xxh64_intdigest
-
-from barloom.llm.lines import (
-    BLOCK_BITS,
-    BLOCK_MASK,
-    MANY_VOTERS,
-    MAX_DIFFERING_BITS,
-    MIN_VOTERS,
-    N_PARTS,
-    PART_BITS,
-    deduplicate_lines,
-    drop_repeated_lines,
-    simhash_lines,
-)
+
+from barloom.llm.lines import deduplicate_lines, drop_repeated_lines
 from tests.compare import assert_rows
 from tests.llm.corpus import TEXTS, components, edited, prose, with_clashing_columns, words
 
@@ -28,30 +16,6 @@ def _words(line):
     return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def _ballots(line):
-    """For each block, what its voters among the distinct words cast, with the hashes that Spark's xxhash64 gives."""
-    ballots = [[] for _ in range(2 * N_PARTS)]
-    for word in {xxh64_intdigest(word.encode(), 42) for word in line}:
-        for part in range(N_PARTS):
-            side = (word & part + 1).bit_count() % 2
-            bits = xxh64_intdigest(struct.pack("<i", part), xxh64_intdigest(struct.pack("<Q", word), 42))
-            ballots[2 * part + side].append(bits >> side * BLOCK_BITS & BLOCK_MASK)
-    return ballots
-
-
-def _blocks(line):
-    """Each block's majority vote and its number of voters."""
-    return [
-        (sum(1 << bit for bit in range(BLOCK_BITS) if 2 * sum(each >> bit & 1 for each in cast) > len(cast)), len(cast))
-        for cast in _ballots(line)
-    ]
-
-
-def _simhash(line):
-    bits = [bits for bits, _ in _blocks(line)]
-    return [low | high << BLOCK_BITS for low, high in zip(bits[::2], bits[1::2])]
-
-
 def _edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, word in enumerate(a, 1):
@@ -61,24 +25,21 @@ def _edit_distance(a, b):
     return row[-1]
 
 
-def all_pairs(rows):
+def all_pairs(rows, percent=80):
     """What the operator must return, from testing every pair of distinct lines."""
     first = {}
     for doc_id, text in sorted(rows):
         for number, line in enumerate((text or "").split("\n")):
             first.setdefault(_words(line), (doc_id, number))
-    hashes = {line: [(bits, min(n, MANY_VOTERS)) for bits, n in _blocks(line)] for line in first if line}
+    bags = {line: {(word, at) for word, n in Counter(line).items() for at in range(n)} for line in first if line}
 
     def is_link(a, b):
-        pairs = list(zip(hashes[a], hashes[b]))
-        n_differing = sum((x[0] ^ y[0]).bit_count() for x, y in pairs)
-        return (
-            any(x == y if max(x[1], y[1]) >= MIN_VOTERS else not n_differing for x, y in pairs)
-            and n_differing <= MAX_DIFFERING_BITS * PART_BITS * N_PARTS
-            and 5 * _edit_distance(a, b) <= max(len(a), len(b))
-        )
-
-    keeper = components(first.values(), [(first[a], first[b]) for a, b in combinations(hashes, 2) if is_link(a, b)])
+        longer = max(len(a), len(b))
+        allowed = longer * (100 - percent) // 100
+        # Each word that the other line lacks takes an edit.
+        return longer - len(bags[a] & bags[b]) <= allowed and _edit_distance(a, b) <= allowed
+
+    keeper = components(first.values(), [(first[a], first[b]) for a, b in combinations(bags, 2) if is_link(a, b)])
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
         stays = [not each or keeper[first[each]] == (doc_id, at) for at, each in enumerate(map(_words, lines))]
@@ -93,7 +54,7 @@ def rows():
     lines = [edited(rng, base, rng.randrange(3)) for _ in range(40)] + [prose(rng, 12) for _ in range(60)]
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 1))
-    # Lines with the same words in another order share every block. Each is similar only to its own twin.
+    # These lines have the same words in another order. Each is similar only to its own twin.
     for _ in range(6):
         order = rng.sample(bag, len(bag))
         lines += " ".join(order), " ".join([order[1], order[0], *order[2:]])
@@ -103,10 +64,31 @@ def rows():
     return list(enumerate([f"{footer}\n{footer}", *texts, None, "", "\n"]))
 
 
-def test_simhashes_are_majority_votes_also_on_a_very_long_line(frame):
-    texts = ["One", "one, two", "a b c a", " ".join(f"w{number}" for number in range(40_000))]
-    found = simhash_lines(frame(TEXTS, enumerate(texts)), N_PARTS).select("doc_id", "simhash")
-    assert_rows(found, [(doc_id, _simhash(_words(text))) for doc_id, text in enumerate(texts)])
+def test_evenly_spread_edits_link_up_to_the_threshold_also_on_a_very_long_line(frame):
+    rng, rows, expected = random.Random(2), [], []
+    for n_words in (20, 40, 57, 100, 5000):
+        for n_edits in (3, n_words // 5, n_words // 5 + 1):
+            line = words(rng, n_words)
+            places = [*range(4, n_words, 5), 0][:n_edits]
+            variant = [f"x{at}" if at in places else word for at, word in enumerate(line)]
+            expected.append((len(rows), int(5 * n_edits <= n_words)))
+            rows.append((len(rows), f"{' '.join(line)}\n{' '.join(variant)}"))
+    assert_rows(deduplicate_lines(frame(TEXTS, rows)).select("doc_id", "n_removed"), expected)
+
+
+@pytest.mark.parametrize("percent", [50, 75, 80])
+def test_insertions_and_deletions_among_few_words_link_as_in_all_pairs(frame, percent):
+    rng, lines = random.Random(percent), []
+    vocabulary = words(rng, 12)
+    for _ in range(80):
+        line = rng.choices(vocabulary, k=rng.randint(1, 30))
+        lines.append(" ".join(line))
+        for _ in range(len(line) * (100 - percent) // 100 + rng.randrange(3)):
+            at = rng.randint(0, len(line))
+            line[at : at + rng.randrange(2)] = rng.choices(vocabulary, k=rng.randrange(2))
+        lines.append(" ".join(line))
+    rows = list(enumerate(lines))
+    assert_rows(deduplicate_lines(frame(TEXTS, rows), percent / 100), all_pairs(rows, percent))
 
 
 def test_one_occurrence_of_each_connected_group_stays(frame, rows, at_any_size):
@@ -117,7 +99,7 @@ def test_one_occurrence_of_each_connected_group_stays(frame, rows, at_any_size):
 
 
 def test_lines_with_one_word_replaced_are_found(frame):
-    rng, least_found = random.Random(1), {10: 100, 20: 190, 40: 200, 100: 200}
+    rng, least_found = random.Random(1), {10: 200, 20: 200, 40: 200, 100: 200}
     originals = {n_words: [prose(rng, n_words) for _ in range(200)] for n_words in least_found}
     rows = [(n, "\n".join([*lines, *(edited(rng, line, 1) for line in lines)])) for n, lines in originals.items()]
     results = {row.doc_id: row for row in deduplicate_lines(frame(TEXTS, rows)).collect()}

@@ -108,6 +108,17 @@ def test_lines_with_one_word_replaced_are_found(frame):
         assert results[n_words].n_removed >= least_found[n_words]
 
 
+def test_one_edit_anywhere_in_a_short_line_is_found(frame):
+    rng, texts = random.Random(3), []
+    for n_words in range(4, 10):
+        for at in range(n_words):
+            for replacement in ([], ["2024"]):
+                line = words(rng, n_words)
+                texts.append((n_words, f"{' '.join(line)}\n{' '.join(line[:at] + replacement + line[at + 1 :])}"))
+    found = deduplicate_lines(frame(TEXTS, enumerate(text for _, text in texts))).select("doc_id", "n_removed")
+    assert_rows(found, [(doc_id, int(n_words >= 5)) for doc_id, (n_words, _) in enumerate(texts)])
+
+
 def test_only_documents_that_lose_all_their_words_go(frame):
     rows = [(1, "a\nb"), (2, "B\n--\na"), (3, "c\na"), (3, "c\na"), (None, "a"), (4, None), (5, "--")]
     docs = with_clashing_columns(frame(TEXTS, rows))

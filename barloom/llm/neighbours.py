@@ -3,7 +3,8 @@
 A query keeps a beam of the best nodes found. In each hop the beam's fresh nodes are joined with their
 neighbours, the query visits the blocks that hold those, and whatever beats the beam's worst node is merged in.
 A query is done when a hop leaves its answer as it was. Recall is then measured against an exact scan for a
-sample of the queries, and the search goes on with a wider beam until it is high enough.
+sample of the queries, and the search goes on with a wider beam until it is high enough. If the widest beam
+still falls short, all queries are answered by the exact scan.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ N_ENTRY_NODES = 16
 BEAM_ENTRIES_PER_TASK = 16_384
 VISITS_PER_TASK = 10_000
 SCAN_ROWS = 4096
+QUERIES_PER_SCAN = 1024
 
 
 def nearest_neighbours(
@@ -54,7 +56,7 @@ def nearest_neighbours(
         beam: How many nodes a query keeps at first. It is doubled while the recall is too low.
         min_recall: The share of the true neighbours that must be found.
         recall_queries: How many queries, chosen by a hash, are also answered exactly to measure that.
-        max_beam: The widest beam. If even that misses the recall, the result comes with a warning.
+        max_beam: The widest beam. If even that misses the recall, every query is answered exactly.
     """
     asked = usable_vectors(queries).dropna(subset=["vec_id", "digest"])
     asked = stored(asked.selectExpr("vec_id AS owner", "digest", f"slice(embedding, 1, {graph.dimension}) AS query"))
@@ -67,8 +69,11 @@ def nearest_neighbours(
         beams = _search(graph, asked.drop("digest"), seeds, k + 1, width, n_queries)
         recall = _recall(beams, exact)
         log.log(logging.INFO if recall >= min_recall else logging.WARNING, "recall %.3f at beam %d", recall, width)
-        if recall >= min_recall or width >= min(graph.n_nodes, max_beam):
-            return _ranked_rows(beams, graph.members, k)
+        if recall >= min_recall:
+            best = F.slice(F.arrays_zip("nodes", "scores"), 1, k + 1)
+            return _ranked_rows(beams.select("owner", F.inline(best)), graph.members, k)
+        if width >= min(graph.n_nodes, max_beam):
+            return _ranked_rows(_all_exact_lists(graph, asked, k + 1, n_queries), graph.members, k)
         # Further entry nodes reach the parts of the graph that the first ones aren't connected to.
         seeds, width = beams.select("owner", "nodes").union(_entry_nodes(graph, asked, 2 * width)), 2 * width
 
@@ -95,6 +100,13 @@ def exact_lists(graph: NeighbourGraph, few_queries: DataFrame, length: int) -> D
     return top_per_key(found, ["owner"], [F.desc("score"), "node"], length)
 
 
+def _all_exact_lists(graph: NeighbourGraph, asked: DataFrame, length: int, n_queries: int) -> DataFrame:
+    """:func:`exact_lists` for any number of queries, one block of them after the other."""
+    n_scans = math.ceil(n_queries / QUERIES_PER_SCAN)
+    blocks = (asked.where(F.pmod(F.xxhash64("owner"), F.lit(n_scans)) == number) for number in range(n_scans))
+    return reduce(DataFrame.union, (stored(exact_lists(graph, block, length)) for block in blocks))
+
+
 def _entry_nodes(graph: NeighbourGraph, asked: DataFrame, n: int = N_ENTRY_NODES) -> DataFrame:
     """Where each query starts: at ``n`` nodes that all share, and around the node of its own vector, if any."""
     common = [row.node for row in graph.nodes.select("node").orderBy(F.xxhash64("node"), "node").limit(n).collect()]
@@ -179,10 +191,9 @@ def _recall(beams: DataFrame, exact: DataFrame) -> float:
     return beams.join(F.broadcast(exact), "owner").agg(F.coalesce(hits, F.lit(1.0))).first()[0]
 
 
-def _ranked_rows(beams: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def _ranked_rows(best: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Turn the best nodes into the best rows. Of a node's copies only the first ``k + 1`` can be among them."""
-    best = F.slice(F.arrays_zip("nodes", "scores"), 1, k + 1)
-    found = beams.select("owner", F.inline(best)).toDF("query_id", "node", "score")
+    found = best.toDF("query_id", "node", "score")
     rows = lookup_join(found, top_per_key(members, ["node"], ["vec_id"], k + 1), ["node"], "inner")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     return rows.where("vec_id != query_id").select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)

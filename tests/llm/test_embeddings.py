@@ -1,7 +1,10 @@
 """Near-duplicate embeddings and nearest neighbours, against all pairs."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.llm.cosine import cosine_duplicates, principal_axes
 from barloom.llm.graph import block_column, block_of, build_graph
@@ -85,6 +88,17 @@ def test_descent_finds_the_graph_and_search_finds_the_neighbours(frame, monkeypa
     assert [row.score for row in found] == pytest.approx(products, rel=1e-12)
 
 
+def test_queries_are_answered_exactly_if_the_widest_beam_misses_the_recall(frame, monkeypatch):
+    monkeypatch.setattr("barloom.llm.neighbours.QUERIES_PER_SCAN", 8)
+    ids, matrix = list(range(200)), np.random.default_rng(3).normal(size=(200, 8)).astype(np.float32)
+    rows = frame(VECTORS, zip(ids, matrix.tolist()))
+    graph = build_graph(rows)
+    # Without edges between nodes, a search never gets beyond its entry nodes.
+    unconnected = replace(graph, nodes=graph.nodes.withColumn("neighbours", F.array("node")))
+    found = nearest_neighbours(unconnected, rows.where("vec_id % 10 = 0"), 5, beam=6, max_beam=6)
+    assert_rows(found.drop("score"), [row[:3] for row in exact_neighbours(ids, matrix, ids[::10], 5)])
+
+
 def test_few_candidates_are_all_returned_with_ties_by_id(frame):
     rows = [(5, [1.0, 0.0]), (3, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [1.0, 7.0]), (9, [-2.0]), (None, [1.0, 1.0])]
     graph = build_graph(frame(VECTORS, rows + UNUSABLE_ROWS))

@@ -103,12 +103,13 @@ def fit_toxicity_model(
 
     Args:
         max_examples: The size of each class's training sample, at most. It is drawn by a hash of the texts.
+            The curve weights each class back to its share of all labelled texts.
         min_g_statistic: How clearly the classes must differ, by a G-test, for an n-gram to keep own counts.
         min_ratio: How many times likelier the toxic model must then find it. Smaller differences come from the
             languages and topics that happen to be labelled toxic.
         max_grams: How many n-grams may keep own counts, the clearest first. This bounds the model's size.
     """
-    examples = _training_sample(docs, labels, max_examples)
+    examples, class_sizes = _training_sample(docs, labels, max_examples)
     counts = map_batches(examples, _count_grams, "fold int, gram string, toxic bigint, ordinary bigint")
     table = _likelihood_ratios(_counts_per_model(counts), min_g_statistic, min_ratio, max_grams).toArrow()
     models = [LikelihoodRatios.of(table.filter(pc.field("model") == number)) for number in range(FINAL + 1)]
@@ -121,7 +122,8 @@ def fit_toxicity_model(
                 yield pa.record_batch({"evidence": ratios.evidence(part["text"]), "toxic": part["toxic"]})
 
     trials = map_batches(examples, cross_validate, "evidence double, toxic boolean").toArrow().sort_by("evidence")
-    return ToxicityModel(models[FINAL], *_fit_curve(trials["evidence"].to_numpy(), trials["toxic"].to_numpy()))
+    curve = _fit_curve(trials["evidence"].to_numpy(), trials["toxic"].to_numpy(), class_sizes)
+    return ToxicityModel(models[FINAL], *curve)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -152,8 +154,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return map_batches(plain, keep_clean, plain.schema).toDF(*docs.columns)
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``text``, ``toxic`` and ``fold`` of a bounded number of labelled texts that copy no earlier one."""
+def _training_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[DataFrame, dict[bool, int]]:
+    """``text``, ``toxic`` and ``fold`` of a bounded number of labelled texts that copy no earlier one.
+
+    With them comes, by ``toxic``, the number of such texts that they were drawn from.
+    """
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     marks = marks.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of())
@@ -164,7 +169,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     originals, _ = settle(originals.where(F.col("n_labels") >= COPY_LABELS))
     drawn = _first_of_each(originals, "toxic", (True, False), ["lot", "doc_id"], max_examples)
     chosen = drawn.select("doc_id", "toxic", F.pmod(F.hash("lot"), F.lit(FOLDS)).alias("fold"))
-    return stored(one_per_id(lookup_join(texts, chosen, ["doc_id"], "inner"), "doc_id", "text").drop("doc_id"))
+    examples = stored(one_per_id(lookup_join(texts, chosen, ["doc_id"], "inner"), "doc_id", "text").drop("doc_id"))
+    return examples, dict(originals.groupBy("toxic").count().collect())
 
 
 def _first_of_each(rows: DataFrame, key: str, values: Iterable, order: list[Column | str], n: int) -> DataFrame:
@@ -292,22 +298,26 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt's method: logistic regression on softened labels, by damped Newton steps."""
+def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray, class_sizes: dict[bool, int]) -> tuple[float, float]:
+    """Slope and intercept by Platt's method: logistic regression on softened labels, by damped Newton steps.
+
+    An example counts for as many texts of its class as it stands for, so sampling doesn't shift the odds.
+    """
     n_toxic, n_ordinary = np.count_nonzero(is_toxic), np.count_nonzero(~is_toxic)
     if not n_toxic or not n_ordinary:
         return 0.0, np.inf if n_toxic else -np.inf
     targets = np.where(is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
+    stands_for = np.where(is_toxic, class_sizes[True] / n_toxic, class_sizes[False] / n_ordinary)
     inputs = np.column_stack([evidence, np.ones(len(evidence))])
 
     def loss(candidate: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, inputs @ candidate) - targets * (inputs @ candidate))
+        return stands_for @ (np.logaddexp(0, inputs @ candidate) - targets * (inputs @ candidate))
 
-    prior = weights = np.array([0.0, np.log(n_toxic / n_ordinary)])
+    prior = weights = np.array([0.0, np.log(class_sizes[True] / class_sizes[False])])
     for _ in range(50):
         fitted = _logistic(inputs @ weights)
-        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - fitted))
+        curvature = (inputs.T * stands_for * fitted * (1 - fitted)) @ inputs + 1e-9 * np.eye(2)
+        step = np.linalg.solve(curvature, (inputs.T * stands_for) @ (targets - fitted))
         weights = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
     # Too few examples can make the evidence look misleading. It is then ignored rather than turned around.
     return tuple(map(float, weights if weights[0] >= 0 else prior))

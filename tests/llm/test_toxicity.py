@@ -116,6 +116,14 @@ def test_many_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words(frame,
     assert _fit(frame, examples + copies).probabilities(pa.array([harmless]))[0] < 0.3
 
 
+def test_sampling_one_class_more_thinly_does_not_shift_the_score(frame):
+    # Texts without letters give no evidence, so they must score as the toxic share of all labels.
+    docs = frame(TEXTS, [(doc_id, str(doc_id)) for doc_id in range(1000)])
+    labels = frame(LABELS, [(doc_id, int(doc_id % 10 == 0)) for doc_id in range(1000)])
+    sampled = fit_toxicity_model(docs, labels, max_examples=100)
+    assert sampled.probabilities(pa.array(["42"]))[0] == pytest.approx(0.1, abs=0.02)
+
+
 @pytest.mark.parametrize(("rows", "score"), [([], 0.0), ([(1, "grrak", 1), (2, None, 1)], 1.0)])
 def test_one_class_or_none_gives_a_constant_score(frame, rows, score):
     constant = _fit(frame, rows)

@@ -6,6 +6,8 @@ and lets both ends of a pair keep the other if it beats their worst neighbour. P
 compared are skipped. Every iteration is stored, so a lost executor costs part of one at most.
 
 A neighbourhood has twice the degree at most, so an iteration makes a fixed number of rows per node at any size.
+The larger a table, the more iterations a random start needs. So its nodes also start from the best of those that
+point the same way.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ LIST_SCHEMA = f"{OFFER_SCHEMA}, fresh array<boolean>"
 HASH_MODULUS, HASH_FACTOR = 2**31 - 1, 48271
 # A start group holds this share of all nodes, within these bounds.
 START_SHARE, MIN_START_ROWS, MAX_START_ROWS = 0.05, 256, 1024
+# A cell holds the nodes around a sampled direction: about so many, and a crowded one is split at twice as many.
+CELL_ROWS, CELLS_PER_NODE = 2048, 12
+MAX_DIRECTION_BYTES = 8 << 20
 PAIRS_PER_STEP = 1 << 17
 # The size of the vectors that one task gets for its neighbourhoods.
 JOIN_BYTES_PER_TASK = 8 << 20
@@ -79,7 +84,10 @@ def build_graph(
     n_groups = max(1, math.ceil(n_nodes * 2 * degree * dimension * 4 / JOIN_BYTES_PER_TASK))
 
     vectors = stored(_packed(nodes, dimension))
-    lists = stored(merge_offers(None, _random_offers(vectors, n_nodes, degree), degree, n_groups))
+    offers = _nearest_in_blocks(_random_groups(vectors, n_nodes), degree)
+    if START_SHARE * n_nodes > MAX_START_ROWS:
+        offers = offers.union(_nearest_in_blocks(_cells(vectors, n_nodes, dimension), degree))
+    lists = stored(merge_offers(None, offers, degree, n_groups))
     for _ in range(max_iterations):
         offers = _neighbours_of_neighbours(lists, vectors, degree, n_groups)
         lists = stored(merge_offers(lists, offers, degree, n_groups))
@@ -170,24 +178,60 @@ def _packed(nodes: DataFrame, dimension: int) -> DataFrame:
     return map_batches(nodes.select("node", "embedding"), pack, "node bigint, vector binary")
 
 
-def _unpacked(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["vector"].to_numpy()), np.float32).reshape(len(rows), -1)
+def _unpacked(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["vector"].to_numpy(zero_copy_only=False)), np.float32).reshape(len(rows), -1)
 
 
-def _random_offers(vectors: DataFrame, n_nodes: int, degree: int) -> DataFrame:
-    """Offer each node the nearest of two random groups that it is dealt into. Two make the graph connected."""
+def nth_best(scores: np.ndarray, n: int) -> np.ndarray:
+    """Each row's ``n``-th largest score, or its least if it has fewer, as a column."""
+    place = max(scores.shape[1] - n, 0)
+    return np.partition(scores, place, axis=1)[:, [place]]
 
-    def nearest(group: pa.Table) -> pa.Table:
-        ids, matrix = group["node"].to_numpy(), _unpacked(group).astype(np.float64)
-        scores = matrix @ matrix.T
-        np.fill_diagonal(scores, -np.inf)
-        bar = np.sort(scores, axis=1)[:, [max(len(ids) - degree, 0)]]
-        owner, node = np.nonzero((scores >= bar) & ~np.eye(len(ids), dtype=bool))
-        return best_offers(ids[owner], ids[node], scores[owner, node], degree)
 
+def _random_groups(vectors: DataFrame, n_nodes: int) -> DataFrame:
+    """Deal each node into two random groups, as its ``block``. Two make the graph connected."""
     n_groups = max(1, math.ceil(n_nodes / min(max(START_SHARE * n_nodes, MIN_START_ROWS), MAX_START_ROWS)))
     dealt = vectors.withColumn("deal", F.explode(F.lit([0, 1])))
-    dealt = dealt.withColumn("block", F.expr(f"deal * {n_groups} + pmod(xxhash64(deal, node), {n_groups})"))
+    return dealt.withColumn("block", F.expr(f"deal * {n_groups} + pmod(xxhash64(deal, node), {n_groups})"))
+
+
+def _cells(vectors: DataFrame, n_nodes: int, dimension: int) -> DataFrame:
+    """Deal each node into the cells of its nearest directions, which are those of a bounded sample of nodes."""
+    wanted = min(math.ceil(n_nodes * CELLS_PER_NODE / CELL_ROWS), math.ceil(MAX_DIRECTION_BYTES / (8 * dimension)))
+    sample = _unpacked(vectors.orderBy(F.xxhash64("node"), "node").limit(wanted).toArrow()).astype(np.float64)
+    lengths = np.linalg.norm(sample, axis=1).clip(np.finfo(np.float64).tiny)
+    directions, n_cells = vectors.sparkSession.sparkContext.broadcast(sample.T / lengths), len(sample)
+    per_node, step = min(CELLS_PER_NODE, n_cells), math.ceil(PAIRS_PER_STEP / n_cells)
+
+    def place(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                part = batch.slice(start, step)
+                cells = np.argpartition(_unpacked(part) @ directions.value, -per_node, axis=1)[:, -per_node:]
+                yield part.append_column("cells", to_lists(cells.ravel(), np.arange(len(part) + 1) * per_node))
+
+    placed = stored(map_batches(spread(vectors, "node"), place, "node bigint, vector binary, cells array<bigint>"))
+    placed = placed.select("node", "vector", F.explode("cells").alias("cell"))
+    pieces = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).alias("n_pieces"))
+    block = f"cell + {n_cells} * pmod(xxhash64(cell, node), n_pieces) AS block"
+    return placed.join(F.broadcast(pieces), "cell").selectExpr("node", "vector", block)
+
+
+def _nearest_in_blocks(dealt: DataFrame, degree: int) -> DataFrame:
+    """Offer each node the nearest others of every ``block`` that it is dealt into."""
+
+    def nearest(group: pa.Table) -> pa.Table:
+        ids, matrix = group["node"].to_numpy(), _unpacked(group).astype(np.float64)
+        columns, offers = matrix.T.copy(), []
+        for rows in np.array_split(np.arange(len(ids)), math.ceil(len(ids) ** 2 / PAIRS_PER_STEP)):
+            scores = matrix[rows] @ columns
+            scores[np.arange(len(rows)), rows] = -np.inf
+            row, node = np.divmod(np.flatnonzero(scores >= nth_best(scores, degree)), len(ids))
+            offers.append((ids[rows[row]], ids[node], scores[row, node]))
+        owner, node, score = map(np.concatenate, zip(*offers))
+        is_other = owner != node
+        return best_offers(owner[is_other], node[is_other], score[is_other], degree)
+
     return by_block(dealt).applyInArrow(nearest, OFFER_SCHEMA)
 
 

@@ -4,7 +4,7 @@ A query keeps a beam of the best nodes found. In each hop the beam's fresh nodes
 neighbours, the query visits the blocks that hold those, and whatever beats the beam's worst node is merged in.
 A query is done when a hop leaves its answer as it was. Recall is then measured against an exact scan for a
 sample of the queries, and the search goes on with a wider beam until it is high enough. If the widest beam
-still falls short, all queries are answered by the exact scan.
+still falls short, or a wider one would cost more than that, an exact check adds the nodes that beat the answers.
 """
 
 from __future__ import annotations
@@ -16,11 +16,20 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.arrays import from_lists, owners, run_offsets, to_lists
-from barloom.llm.graph import OFFER_SCHEMA, NeighbourGraph, best_offers, block_column, block_of, by_block, merge_offers
+from barloom.llm.graph import (
+    OFFER_SCHEMA,
+    NeighbourGraph,
+    best_offers,
+    block_column,
+    block_of,
+    by_block,
+    merge_offers,
+    nth_best,
+)
 from barloom.llm.runtime import Batches, map_batches, stored
 from barloom.llm.vectors import to_matrix, usable_vectors
 from barloom.operators.dedupe import top_per_key
@@ -34,7 +43,12 @@ N_ENTRY_NODES = 16
 BEAM_ENTRIES_PER_TASK = 16_384
 VISITS_PER_TASK = 10_000
 SCAN_ROWS = 4096
-QUERIES_PER_SCAN = 1024
+# A task of the exact check compares about so many queries with so many blocks, a few queries at a time.
+QUERIES_PER_SCAN, BLOCKS_PER_SCAN, SCORES_PER_STEP = 8192, 4, 1 << 20
+# Following one beam entry through the shuffles takes about as long as checking this many nodes.
+CHECKS_PER_BEAM_ENTRY = 16_384
+# A search with no more beam entries than this, over all queries, is cheap whatever the check would cost.
+CHEAP_BEAM_ENTRIES = 1 << 21
 
 
 def nearest_neighbours(
@@ -56,7 +70,7 @@ def nearest_neighbours(
         beam: How many nodes a query keeps at first. It is doubled while the recall is too low.
         min_recall: The share of the true neighbours that must be found.
         recall_queries: How many queries, chosen by a hash, are also answered exactly to measure that.
-        max_beam: The widest beam. If even that misses the recall, every query is answered exactly.
+        max_beam: The widest beam. If even that misses the recall, every answer is checked exactly.
     """
     asked = usable_vectors(queries).dropna(subset=["vec_id", "digest"])
     asked = stored(asked.selectExpr("vec_id AS owner", "digest", f"slice(embedding, 1, {graph.dimension}) AS query"))
@@ -70,12 +84,14 @@ def nearest_neighbours(
         recall = _recall(beams, exact)
         log.log(logging.INFO if recall >= min_recall else logging.WARNING, "recall %.3f at beam %d", recall, width)
         if recall >= min_recall:
-            best = F.slice(F.arrays_zip("nodes", "scores"), 1, k + 1)
-            return _ranked_rows(beams.select("owner", F.inline(best)), graph.members, k)
-        if width >= min(graph.n_nodes, max_beam):
-            return _ranked_rows(_all_exact_lists(graph, asked, k + 1, n_queries), graph.members, k)
+            break
+        if width >= min(graph.n_nodes, max_beam) or not _is_worth_searching(2 * width, n_queries, graph.n_nodes):
+            beams = _checked(graph, asked, beams, k + 1, n_queries)
+            break
         # Further entry nodes reach the parts of the graph that the first ones aren't connected to.
         seeds, width = beams.select("owner", "nodes").union(_entry_nodes(graph, asked, 2 * width)), 2 * width
+    best = F.slice(F.arrays_zip("nodes", "scores"), 1, k + 1)
+    return _ranked_rows(beams.select("owner", F.inline(best)), graph.members, k)
 
 
 def exact_lists(graph: NeighbourGraph, few_queries: DataFrame, length: int) -> DataFrame:
@@ -91,7 +107,7 @@ def exact_lists(graph: NeighbourGraph, few_queries: DataFrame, length: int) -> D
             for start in range(0, len(batch), SCAN_ROWS):
                 part = batch.slice(start, SCAN_ROWS)
                 scores = matrix @ to_matrix(part["embedding"], dimension).T
-                query, node = np.nonzero(scores >= np.sort(scores, axis=1)[:, [max(len(part) - length, 0)]])
+                query, node = np.nonzero(scores >= nth_best(scores, length))
                 best = best_offers(ids[query], part["node"].to_numpy()[node], scores[query, node], length)
                 yield from best.to_batches()
 
@@ -100,11 +116,47 @@ def exact_lists(graph: NeighbourGraph, few_queries: DataFrame, length: int) -> D
     return top_per_key(found, ["owner"], [F.desc("score"), "node"], length)
 
 
-def _all_exact_lists(graph: NeighbourGraph, asked: DataFrame, length: int, n_queries: int) -> DataFrame:
-    """:func:`exact_lists` for any number of queries, one block of them after the other."""
-    n_scans = math.ceil(n_queries / QUERIES_PER_SCAN)
-    blocks = (asked.where(F.pmod(F.xxhash64("owner"), F.lit(n_scans)) == number) for number in range(n_scans))
-    return reduce(DataFrame.union, (stored(exact_lists(graph, block, length)) for block in blocks))
+def _is_worth_searching(width: int, n_queries: int, n_nodes: int) -> bool:
+    """Whether a search with this beam is cheap, or at least cheaper than the exact check."""
+    return width * n_queries <= CHEAP_BEAM_ENTRIES or width * CHECKS_PER_BEAM_ENTRY <= n_nodes
+
+
+def _checked(graph: NeighbourGraph, asked: DataFrame, beams: DataFrame, length: int, n_queries: int) -> DataFrame:
+    """The first ``length`` nodes of each beam, with every node merged in that is as good as the last of them.
+
+    All queries meet all nodes, in tiles of bounded size. Only what a search has missed or found leaves a tile.
+    """
+    dimension = graph.dimension
+
+    def check(guests: pa.Table, block: pa.Table) -> pa.Table:
+        queries, columns = to_matrix(guests["query"], dimension), to_matrix(block["embedding"], dimension).T.copy()
+        bars = guests["bar"].fill_null(-np.inf).to_numpy()[:, None]
+        found = []
+        for rows in np.array_split(np.arange(len(guests)), len(guests) * len(block) // SCORES_PER_STEP + 1):
+            scores = queries[rows] @ columns
+            places = np.flatnonzero(scores >= bars[rows])
+            if len(places) > length * len(rows):
+                places = np.flatnonzero(scores >= np.maximum(bars[rows], nth_best(scores, length)))
+            row, node = np.divmod(places, len(block))
+            found.append((rows[row], node, scores[row, node]))
+        query, node, score = map(np.concatenate, zip(*found))
+        return best_offers(guests["owner"].to_numpy()[query], block["node"].to_numpy()[node], score, length)
+
+    n_lanes, n_shares = math.ceil(n_queries / QUERIES_PER_SCAN), math.ceil(graph.n_blocks / BLOCKS_PER_SCAN)
+
+    def tiled(rows: DataFrame, lane: str, share: str) -> GroupedData:
+        placed = rows.selectExpr("*", f"{lane} AS lane", f"{share} AS share")
+        return by_block(placed.selectExpr(*rows.columns, f"bigint(lane) * {n_shares} + share AS block"))
+
+    firsts = (f"slice({name}, 1, {length}) AS {name}" for name in ("nodes", "scores"))
+    answers = beams.selectExpr("owner", *firsts)
+    guests = asked.join(answers, "owner", "left").select("owner", "query", F.get("scores", length - 1).alias("bar"))
+    nodes = graph.nodes.select("node", "embedding")
+    tiles = tiled(guests, f"pmod(xxhash64(owner), {n_lanes})", f"explode(sequence(0, {n_shares - 1}))").cogroup(
+        tiled(nodes, f"explode(sequence(0, {n_lanes - 1}))", f"pmod(xxhash64(node), {n_shares})")
+    )
+    n_groups = math.ceil(n_queries * length / BEAM_ENTRIES_PER_TASK)
+    return stored(merge_offers(answers, tiles.applyInArrow(check, OFFER_SCHEMA), length, n_groups))
 
 
 def _entry_nodes(graph: NeighbourGraph, asked: DataFrame, n: int = N_ENTRY_NODES) -> DataFrame:

@@ -99,6 +99,29 @@ def test_queries_are_answered_exactly_if_the_widest_beam_misses_the_recall(frame
     assert_rows(found.drop("score"), [row[:3] for row in exact_neighbours(ids, matrix, ids[::10], 5)])
 
 
+def test_a_costly_search_is_checked_instead_of_widened(frame, monkeypatch, caplog):
+    monkeypatch.setattr("barloom.llm.neighbours.CHEAP_BEAM_ENTRIES", 200)
+    monkeypatch.setattr("barloom.llm.neighbours.QUERIES_PER_SCAN", 2)
+    ids, matrix = list(range(200)), np.random.default_rng(4).normal(size=(200, 8)).astype(np.float32)
+    rows = frame(VECTORS, zip(ids, matrix.tolist()))
+    # The blocks and lanes are so small that some tiles lack nodes or queries.
+    graph = build_graph(rows, degree=2, max_iterations=0, block_bytes=32)
+    with caplog.at_level("INFO", "barloom.llm.neighbours"):
+        found = nearest_neighbours(graph, rows.where("vec_id % 10 = 0"), 5, beam=6, min_recall=1.0)
+    assert [record.levelname for record in caplog.records if "at beam" in record.getMessage()] == ["WARNING"]
+    assert_rows(found, exact_neighbours(ids, matrix, ids[::10], 5))
+
+
+def test_a_large_table_starts_its_descent_from_near_nodes(frame, monkeypatch):
+    monkeypatch.setattr("barloom.llm.graph.MAX_START_ROWS", 30)
+    monkeypatch.setattr("barloom.llm.graph.CELL_ROWS", 60)
+    ids, matrix = list(range(1500)), np.random.default_rng(5).normal(size=(1500, 12))
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+    graph = build_graph(frame(VECTORS, zip(ids, matrix.tolist())), degree=8, max_iterations=0)
+    edges = [(row.node, 0, near) for row in graph.nodes.collect() for near in row.neighbours]
+    assert recall(edges, list(exact_neighbours(ids, matrix, ids[:100], 8))) > 0.8
+
+
 def test_few_candidates_are_all_returned_with_ties_by_id(frame):
     rows = [(5, [1.0, 0.0]), (3, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [1.0, 7.0]), (9, [-2.0]), (None, [1.0, 1.0])]
     graph = build_graph(frame(VECTORS, rows + UNUSABLE_ROWS))

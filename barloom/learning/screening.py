@@ -7,26 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.ranks import rank_correlations
-from barloom.operators.skew import HotKeys
+from barloom.operators.ranks import column_rank_correlations
 from barloom.plans.marts import ticker_history
-from barloom.session import checkpointed
 
 # Values that agree to so many decimals are tied, so that noise in floating-point sums can't order them.
 DECIMALS = 6
 
 
-def yearly_rank_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def yearly_rank_correlations(rows: DataFrame, features: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
     """Per ``feature`` and ``year``, the mean and deviation of its daily rank correlation with the next return.
 
     The next return is the ``return_1d`` of a ticker's next feature row. A day counts if its examples, the rows
     with both values, differ in each. ``n_days`` and ``n_examples`` tell how much evidence there is.
+
+    Args:
+        counted: A table with at least as many rows of each ``date``, if that is cheaper to count.
     """
     labelled = rows.withColumn("label", F.lead("return_1d").over(ticker_history())).where(F.isnotnull("label"))
     rounded = [F.round(name, DECIMALS).alias(name) for name in (*features, "label")]
-    labelled = checkpointed(labelled.select("date", *rounded))
-    examples = labelled.unpivot(["date", "label"], list(features), "feature", "value").where(F.isnotnull("value"))
-    days = rank_correlations(examples, ["feature", "date"], "value", "label", split=bool(HotKeys(labelled, ["date"])))
+    examples = labelled.select("date", *rounded)
+    days = column_rank_correlations(examples, ["date"], features, "label", "feature", counted)
     return days.groupBy("feature", F.year("date").alias("year")).agg(
         F.count("*").alias("n_days"),
         F.sum("n_rows").alias("n_examples"),

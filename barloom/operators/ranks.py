@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import named
-from barloom.operators.skew import lookup_join
+from barloom.functions.columns import named, quote
+from barloom.operators.sizing import in_bounded_tasks
+from barloom.operators.skew import HotKeys, lookup_join
+from barloom.session import checkpointed, concurrently
+from barloom.shipping import ship_package
 
 # A large group is ranked in slices of values, so many to each doubling of their size above the least.
 SLICES_PER_DOUBLING, LEAST_SIZE = 64, 1e-9
+# A group with up to so many rows is ranked in the memory of one task.
+MAX_GROUP_ROWS = 1_000_000
 
 
 def with_mean_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str, split: bool = False) -> DataFrame:
@@ -41,3 +48,46 @@ def rank_correlations(rows: DataFrame, keys: Sequence[str], x: str, y: str, spli
     correlation = F.try_divide(F.covar_pop("_x", "_y"), F.stddev_pop("_x") * F.stddev_pop("_y"))
     groups = ranked.groupBy(*keys).agg(F.count("*").alias("n_rows"), correlation.alias("correlation"))
     return groups.where(F.isnotnull("correlation"))
+
+
+def column_rank_correlations(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], y: str, name: str, counted: DataFrame | None = None
+) -> DataFrame:
+    """:func:`rank_correlations` of each of many double columns, called ``name``, on the rows where it isn't null.
+
+    A row is shuffled once for all columns, and its group is ranked in one task. Only the groups that are too
+    large for that become a row per value and are ranked in slices. Keys and ``y`` must not be null.
+
+    Args:
+        counted: A table with at least as many rows of each key, if that is cheaper to count.
+    """
+
+    def correlate(group: pa.Table) -> pa.Table:
+        pairs = [group.select([column, y]).drop_null() for column in columns]
+        correlations = pa.array([_spearman(*pair.columns) for pair in pairs], pa.float64())
+        own_keys = {key: group[key].take([0] * len(columns)) for key in keys}
+        return pa.table({**own_keys, name: list(columns), "n_rows": list(map(len, pairs)), "correlation": correlations})
+
+    ship_package(rows.sparkSession)
+    rows = rows.select(*keys, *map(named, (*columns, y)))
+    counted = rows if counted is None else counted
+    hot, n_rows = concurrently(rows.sparkSession, lambda: HotKeys(counted, keys, MAX_GROUP_ROWS), counted.count)
+    ordinary, crowded = hot.split(checkpointed(rows) if hot else rows)
+    schema = f"{rows.select(*keys).schema.toDDL()}, {quote(name)} string, n_rows bigint, correlation double"
+    groups = in_bounded_tasks(ordinary, keys, n_rows).groupBy(*keys).applyInArrow(correlate, schema)
+    if hot:
+        values = crowded.unpivot([*keys, y], list(columns), name, "_value").where(F.isnotnull("_value"))
+        groups = groups.unionByName(rank_correlations(values, [*keys, name], "_value", y, split=True))
+    return groups.where(F.isnotnull("correlation"))
+
+
+def _spearman(x: pa.ChunkedArray, y: pa.ChunkedArray) -> float | None:
+    """The correlation of two columns' mean ranks; None if either is constant."""
+    a, b = _centred_ranks(x.to_numpy()), _centred_ranks(y.to_numpy())
+    spread = np.sqrt((a * a).sum() * (b * b).sum())
+    return (a * b).sum() / spread if spread else None
+
+
+def _centred_ranks(values: np.ndarray) -> np.ndarray:
+    _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return (np.cumsum(counts) - (counts + len(values)) / 2)[places]

@@ -117,7 +117,8 @@ def build_models(warehouse: Warehouse, select: Iterable[str] | None = None) -> d
             rows = model.plan(*(relations[name] for name in model.inputs))
             if model.kind == "table":
                 table = warehouse.table(model.path)
-                log.info("%s: wrote %d rows", model.path, table.replace(rows, lineage(raw)))
+                n_prices = relations["stock_prices"].count() if "stock_prices" in _with_upstream([model.name]) else 0
+                log.info("%s: wrote %d rows", model.path, table.replace(rows, lineage(raw), n_prices))
                 rows = table.read()
             relations[model.name] = publish_view(model.path, rows)
         except Exception as error:

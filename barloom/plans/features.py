@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.dates import parse_day
-from barloom.operators.sizing import measure
+from barloom.operators.sizing import in_bounded_tasks, measure
 from barloom.operators.skew import lookup_join
 from barloom.plans.indicators import ticker_indicators
 from barloom.plans.marts import BAR_KEY, daily_bars, macro_by_date, ticker_sectors
@@ -94,6 +94,7 @@ def price_features(bars: DataFrame, returns: DataFrame, companies: DataFrame, ma
     The sector means come from the stored returns, so the bars are sorted and windowed once.
     """
     weekly = _with_sector(returns.selectExpr(*BAR_KEY, "return_5d AS _return_5d"), companies)
+    bars = in_bounded_tasks(bars, ["ticker"], bars.count())
     return with_market_features(ticker_features(bars, companies), macro, weekly)
 
 

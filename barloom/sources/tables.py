@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.columns import named, quote
-from barloom.operators.sizing import total_bytes
+from barloom.operators.sizing import tasks_for, total_bytes
 from barloom.operators.upsert import MergeRule, changed_keys, upsert
 from barloom.session import setting
 from barloom.sources.files import DocumentLog, Folder
@@ -211,10 +211,15 @@ class Table:
         schema = self.spark.read.parquet(path).schema
         self._commit(self._absent, schema, {Folder(self.spark, path).uri: None}, None)
 
-    def replace(self, rows: DataFrame, properties: Properties | None = None) -> int:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, properties: Properties | None = None, expected_rows: int = 0) -> int:
+        """Make ``rows`` the whole table.
+
+        Args:
+            expected_rows: About how many they are, if known. Many are written by the tasks that compute them,
+                without the shuffle that gathers each part into few files.
+        """
         base = self.version()
-        return self._write(base, rows, list(base.folders), properties)
+        return self._write(base, rows, list(base.folders), properties, expected_rows)
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> int:
         """Add ``rows`` without touching the stored ones."""
@@ -288,6 +293,9 @@ class Table:
             return state.period_column(named(self.dated_by))
         return F.pmod(F.xxhash64(named(self.bucketed_by)), F.lit(state.n_buckets))
 
+    def _has_many_parts(self, state: Version) -> bool:
+        return bool(self.bucketed_by or (self.dated_by and state.months_per_period < 12))
+
     def _visible(self, state: Version, bookkeeping: bool) -> StructType:
         return StructType([column for column in state.schema if bookkeeping or column.name not in self._bookkeeping])
 
@@ -304,13 +312,18 @@ class Table:
         return {f"{folder}/{name}": int(name.split("=")[1]) for name in names if name.startswith((PERIOD, BUCKET))}
 
     def _write(
-        self, base: Version, rows: DataFrame, replaced: Sequence[str], properties: Properties | None
+        self,
+        base: Version,
+        rows: DataFrame,
+        replaced: Sequence[str],
+        properties: Properties | None,
+        expected_rows: int = 0,
     ) -> int:
         folder, schema, counter = f"data/{uuid.uuid4().hex}", rows.schema, Observation()
         partition = PERIOD if self.dated_by else BUCKET if self.bucketed_by else None
         if partition:
             rows = rows.withColumn(partition, self._part(base))
-            if self.bucketed_by or base.months_per_period < 12:
+            if self._has_many_parts(base) and tasks_for(self.spark, expected_rows) <= 1:
                 # With many parts, every task would otherwise write a small file to each of them.
                 rows = rows.hint("rebalance", partition)
         rows.observe(counter, F.count("*").alias("rows")).write.parquet(f"{self.path}/{folder}", partitionBy=partition)

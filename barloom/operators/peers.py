@@ -1,16 +1,18 @@
 """Each series' most correlated others, exactly, without a row for every pair.
 
-The series are dealt into tiles of bounded size. A task holds two tiles as matrices of series by times, gets
-the moments of all their pairs over shared times from a few matrix products, and returns only each series'
-best partners. A series is shuffled as one row per tile that it meets.
+The series are dealt into tiles of bounded size, each packed as one row with a matrix of series by times, and the
+tiles into shelves. A task holds two shelves, gets the moments of all pairs of two tiles over shared times from a few
+matrix products, and returns only each series' best partners. A tile is shuffled once per shelf that it meets.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from barloom.shipping import ship_package
 
 # Correlations that agree to so many decimals are tied, and ordered by the peer.
 DECIMALS = 9
+# A shelf holds up to so many tiles. Fewer are put on one if cores would otherwise stay idle.
+TILES_PER_SHELF = 8
 
 
 def most_correlated(
@@ -48,22 +52,29 @@ def most_correlated(
     series = checkpointed(series.where(F.size("times") >= min_shared))
     n_tiles = max(1, math.ceil(series.count() / tile_series))
 
-    def compare(tiles: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        members = members.sort_by("key")
-        sides = [np.flatnonzero(members["tile"].to_numpy() == tile.as_py()) for tile in tiles]
-        n_shared, correlation = _correlations(members, *sides, max(min_shared, 2), min_deviation)
-        found = [_best(members["key"], *sides, n_shared, correlation, top)]
-        if tiles[0] != tiles[1]:
-            found.append(_best(members["key"], *reversed(sides), n_shared.T, correlation.T, top))
-        return pa.concat_tables(found)
+    def compare(shelves: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        held = list(members.to_struct_array())
+        low, high = ([tile for tile in held if tile["shelf"] == shelf] for shelf in shelves)
+        found = []
+        for left, right in combinations_with_replacement(low, 2) if shelves[0] == shelves[1] else product(low, high):
+            n_shared, correlation = _correlations(left, right, max(min_shared, 2), min_deviation)
+            sides = left["keys"].values, right["keys"].values
+            found.append(_best(*sides, n_shared, correlation, top))
+            if left["tile"] != right["tile"]:
+                found.append(_best(*reversed(sides), n_shared.T, correlation.T, top))
+        return pa.Table.from_batches(found)
 
     ship_package(rows.sparkSession)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_shelves = max(min(n_tiles, math.ceil(math.sqrt(2 * cores))), math.ceil(n_tiles / TILES_PER_SHELF))
     key_type = series.schema["key"].dataType.simpleString()
     best_first = Window.partitionBy("key").orderBy(F.round("correlation", DECIMALS).desc(), "peer")
     return (
-        series.withColumn("tile", F.pmod(F.xxhash64("key"), F.lit(n_tiles)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        _tiles(series, n_tiles)
+        .withColumn("shelf", F.col("tile") % n_shelves)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_shelves - 1))))
+        .withColumns({"low": F.least("shelf", "other"), "high": F.greatest("shelf", "other")})
+        .repartition(n_shelves**2, "low", "high")
         .groupBy("low", "high")
         .applyInArrow(compare, f"key {key_type}, peer {key_type}, n_shared bigint, correlation double")
         .withColumn("position", F.row_number().over(best_first))
@@ -72,37 +83,58 @@ def most_correlated(
     )
 
 
+def _tiles(series: DataFrame, n_tiles: int) -> DataFrame:
+    """Per ``tile``: its sorted ``keys``, its ``times``, and the ``matrix`` of their centred values, NaN in gaps."""
+
+    def pack(members: pa.Table) -> pa.Table:
+        members = members.sort_by("key")
+        keys, times, values = (members[name].combine_chunks() for name in ("key", "times", "values"))
+        columns = times.flatten().dictionary_encode()
+        matrix = np.full((len(members), len(columns.dictionary)), np.nan)
+        owners = np.repeat(np.arange(len(members)), times.value_lengths().to_numpy())
+        matrix[owners, columns.indices.to_numpy()] = values.flatten().to_numpy()
+        # Sums of squares around the median lose no digits to a series' level, whatever its outliers.
+        matrix -= np.nanmedian(matrix, axis=1, keepdims=True)
+        lists = [pa.ListArray.from_arrays([0, len(each)], each) for each in (keys, columns.dictionary)]
+        return pa.table([members["tile"][:1], *lists, [matrix.tobytes()]], ["tile", "keys", "times", "matrix"])
+
+    types = dict(series.dtypes)
+    schema = f"tile bigint, keys array<{types['key']}>, times {types['times']}, matrix binary"
+    dealt = series.withColumn("tile", F.pmod(F.xxhash64("key"), F.lit(n_tiles)))
+    return dealt.groupBy("tile").applyInArrow(pack, schema)
+
+
 def _correlations(
-    members: pa.Table, left: np.ndarray, right: np.ndarray, min_shared: int, min_deviation: float
+    left: pa.StructScalar, right: pa.StructScalar, min_shared: int, min_deviation: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The shared times and the correlation of each left and right series; NaN for a pair that doesn't qualify."""
-    times, values = members["times"].combine_chunks(), members["values"].combine_chunks()
-    columns = times.flatten().dictionary_encode()
-    matrix = np.full((len(members), len(columns.dictionary)), np.nan)
-    owners = np.repeat(np.arange(len(members)), times.value_lengths().to_numpy())
-    matrix[owners, columns.indices.to_numpy()] = values.flatten().to_numpy()
-
-    # Sums of squares around the median lose no digits to a series' level, whatever its outliers.
-    present = np.isfinite(matrix).astype(float)
-    centred = np.nan_to_num(matrix - np.nanmedian(matrix, axis=1, keepdims=True))
-    x, y, has_x, has_y = centred[left], centred[right].T, present[left], present[right].T
-    n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+    """The shared times and the correlation of the series of two tiles; NaN for a pair that doesn't qualify."""
+    places = pc.index_in(left["times"].values, right["times"].values).fill_null(-1).to_numpy()
+    (x, has_x), (y, has_y) = _at_times(left, np.flatnonzero(places >= 0)), _at_times(right, places[places >= 0])
+    n, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
     with np.errstate(all="ignore"):
-        squares_x, squares_y = x**2 @ has_y - sum_x**2 / n, has_x @ y**2 - sum_y**2 / n
-        correlation = (x @ y - sum_x * sum_y / n) / np.sqrt(squares_x * squares_y)
+        squares_x, squares_y = x**2 @ has_y.T - sum_x**2 / n, has_x @ y.T**2 - sum_y**2 / n
+        correlation = (x @ y.T - sum_x * sum_y / n) / np.sqrt(squares_x * squares_y)
     varies = np.minimum(squares_x, squares_y) > min_deviation**2 * (n - 1)
-    correlation = np.where((n >= min_shared) & varies & (left[:, None] != right), correlation.clip(-1, 1), np.nan)
-    if np.array_equal(left, right):
+    correlation = np.where((n >= min_shared) & varies, correlation.clip(-1, 1), np.nan)
+    if left["tile"] == right["tile"]:
         correlation = (correlation + correlation.T) / 2
+        np.fill_diagonal(correlation, np.nan)
     return n.astype(np.int64), correlation
 
 
-def _best(
-    keys: pa.ChunkedArray, own: np.ndarray, others: np.ndarray, n_shared: np.ndarray, correlation: np.ndarray, top: int
-) -> pa.Table:
+def _at_times(tile: pa.StructScalar, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some columns of a tile's matrix with 0 in gaps, and a matrix with 1 wherever there is a value."""
+    matrix = np.frombuffer(tile["matrix"].as_buffer()).reshape(len(tile["keys"]), -1).take(places, axis=1)
+    present = np.isfinite(matrix)
+    return np.where(present, matrix, 0.0), present.astype(float)
+
+
+def _best(own: pa.Array, others: pa.Array, n_shared: np.ndarray, correlation: np.ndarray, top: int) -> pa.RecordBatch:
     """The ``top`` columns of each row. The columns are in the order of their keys, which settles ties."""
-    best = np.argsort(-correlation.round(DECIMALS), axis=1, kind="stable")[:, :top]
-    row, place = np.nonzero(np.isfinite(np.take_along_axis(correlation, best, axis=1)))
-    column = best[row, place]
-    pair = {"key": keys.take(own[row]), "peer": keys.take(others[column])}
-    return pa.table({**pair, "n_shared": n_shared[row, column], "correlation": correlation[row, column]})
+    rounded, last = np.fmax(correlation.round(DECIMALS), -np.inf, order="C"), max(len(others) - max(top, 1), 0)
+    row, column = np.nonzero(rounded >= np.partition(rounded, last, axis=1)[:, [last]].clip(-1))
+    order = np.lexsort((column, -rounded[row, column], row))
+    chosen = order[np.arange(len(row)) - np.searchsorted(row, row) < top]
+    row, column = row[chosen], column[chosen]
+    pair = {"key": own.take(row), "peer": others.take(column)}
+    return pa.record_batch({**pair, "n_shared": n_shared[row, column], "correlation": correlation[row, column]})

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from bisect import bisect_left
 from collections import Counter
 from statistics import correlation, stdev
@@ -133,3 +134,12 @@ def test_the_most_correlated_peers_are_those_of_all_pairs(frame, tile_series):
     rows = frame("k string, t int, x double", [(key, t, x) for key, own in series.items() for t, x in own.items()])
     limits = {"top": 3, "min_shared": 10, "min_deviation": 1e-6, "tile_series": tile_series}
     assert_rows(peers.most_correlated(rows, "k", "t", "x", **limits), expected)
+
+
+def test_series_are_not_shuffled_again_for_each_tile_that_they_meet(spark, capsys):
+    rows = spark.range(640).selectExpr("id % 64 AS k", "id div 64 AS t", "sin(id * id) AS x")
+    found = peers.most_correlated(rows, "k", "t", "x", top=2, tile_series=1)
+    found.explain(extended=True)
+    (last_copy,) = set(re.findall(r"sequence\(0, (\d+)", capsys.readouterr().out))
+    assert int(last_copy) < max(8, math.sqrt(2 * spark.sparkContext.defaultParallelism))
+    assert_rows(found, peers.most_correlated(rows, "k", "t", "x", top=2))

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from barloom.jobs.build import build_models
-from barloom.jobs.incremental import FEATURE_TABLE
+from barloom.jobs.incremental import FEATURE_TABLE, rebuild_features
 from barloom.operators.sizing import TASK_ROWS_SETTING
 from tests.brute_force import feature_rows
 from tests.compare import assert_rows
@@ -33,3 +33,9 @@ def test_a_build_does_not_shuffle_the_feature_rows(large):
     build_models(large, ["price_features"])
     assert_not_gathered(large.read(FEATURE_TABLE))
     assert_rows(large.read(FEATURE_TABLE), feature_rows(PRICES, {}, {}))
+
+
+def test_a_rebuild_from_raw_prices_does_not_shuffle_the_feature_rows(large):
+    rebuild_features(large)
+    assert_not_gathered(large.read(FEATURE_TABLE))
+    assert_rows(large.read(FEATURE_TABLE), feature_rows(PRICES, {}, {}))

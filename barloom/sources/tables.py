@@ -267,8 +267,10 @@ class Table:
         if not bytes_in:
             self._on_write(self)
             return 0
-        merged = upsert(self._scan(base, folders_of(bytes_in), bookkeeping=True), changes, rule, sum(bytes_in.values()))
-        return self._write(base, merged, folders_of(bytes_in), properties)
+        stored = self._scan(base, folders_of(bytes_in), bookkeeping=True)
+        merged = upsert(stored, changes, rule, sum(bytes_in.values()))
+        n_stored = stored.count() if self._has_many_parts(base) else 0
+        return self._write(base, merged, folders_of(bytes_in), properties, n_stored)
 
     def compact(self) -> int:
         """Gather each part that appends have scattered over several folders into one."""

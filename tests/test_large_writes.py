@@ -7,6 +7,7 @@ import pytest
 from barloom.jobs.build import build_models
 from barloom.jobs.incremental import FEATURE_TABLE, rebuild_features
 from barloom.operators.sizing import TASK_ROWS_SETTING
+from barloom.operators.upsert import MergeRule
 from tests.brute_force import feature_rows
 from tests.compare import assert_rows
 from tests.samples import walk, weekdays
@@ -39,3 +40,10 @@ def test_a_rebuild_from_raw_prices_does_not_shuffle_the_feature_rows(large):
     rebuild_features(large)
     assert_not_gathered(large.read(FEATURE_TABLE))
     assert_rows(large.read(FEATURE_TABLE), feature_rows(PRICES, {}, {}))
+
+
+def test_a_merge_does_not_shuffle_the_merged_rows(large, frame):
+    table, new = large.table("raw.stock_prices"), list(walk("NEW", weekdays("2024-01-01", 3)))
+    table.merge(frame("stock_prices", new), MergeRule(["ticker", "date"]))
+    assert_not_gathered(table.read())
+    assert_rows(table.read(), PRICES + new)

@@ -36,6 +36,8 @@ UNDATED = 0
 
 # Spark starts a job to list more than 32 folders, which costs more than listing a few hundred directly.
 LISTING_SETTING, FOLDERS_LISTED_DIRECTLY = "spark.sql.sources.parallelPartitionDiscovery.threshold", "256"
+# The codec of the data files, unless the session names one.
+CODEC_SETTING, DEFAULT_CODEC = "spark.sql.parquet.compression.codec", "zstd"
 
 Properties = Mapping[str, Any]
 
@@ -328,7 +330,9 @@ class Table:
             if self._has_many_parts(base) and tasks_for(self.spark, expected_rows) <= 1:
                 # With many parts, every task would otherwise write a small file to each of them.
                 rows = rows.hint("rebalance", partition)
-        rows.observe(counter, F.count("*").alias("rows")).write.parquet(f"{self.path}/{folder}", partitionBy=partition)
+        writer = rows.observe(counter, F.count("*").alias("rows")).write
+        codec = self.spark.conf.get(CODEC_SETTING, DEFAULT_CODEC)
+        writer.parquet(f"{self.path}/{folder}", partitionBy=partition, compression=codec)
 
         written = counter.get["rows"]
         folders = {name: part for name, part in base.folders.items() if name not in replaced}

@@ -8,6 +8,7 @@ from barloom.jobs.build import build_models
 from barloom.jobs.incremental import FEATURE_TABLE, rebuild_features
 from barloom.operators.sizing import TASK_ROWS_SETTING
 from barloom.operators.upsert import MergeRule
+from barloom.sources.tables import CODEC_SETTING
 from tests.brute_force import feature_rows
 from tests.compare import assert_rows
 from tests.samples import walk, weekdays
@@ -47,3 +48,15 @@ def test_a_merge_does_not_shuffle_the_merged_rows(large, frame):
     table.merge(frame("stock_prices", new), MergeRule(["ticker", "date"]))
     assert_not_gathered(table.read())
     assert_rows(table.read(), PRICES + new)
+
+
+def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(spark, warehouse):
+    def codecs():
+        return {file.split(".")[-2] for file in warehouse.store("numbers", spark.range(3)).inputFiles()}
+
+    assert codecs() == {"zstd"}
+    spark.conf.set(CODEC_SETTING, "snappy")
+    try:
+        assert codecs() == {"snappy"}
+    finally:
+        spark.conf.unset(CODEC_SETTING)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Terms are scaled up by at most this much, which keeps their sums far from a double's limit.
-MAX_SCALE = 1e60
-MAX_BLOCK_STEPS = 4096
+# Each level sums this many times as many terms as the one before.
+FAN_IN = 5
+# No window holds so many rows.
+MAX_LAG = 2**31
 
 
 class Recurrence(NamedTuple):
@@ -27,31 +27,28 @@ def exponential_average(value: Column, step: Column, weight: float) -> Recurrenc
 
 
 def with_recurrences(
-    rows: DataFrame, keys: Sequence[str], step: str, recurrences: Mapping[str, Recurrence]
+    rows: DataFrame, keys: Sequence[str], step: str, recurrences: Mapping[str, Recurrence], order_by: str | None = None
 ) -> DataFrame:
     """Add one column per recurrence. ``step`` numbers each key's rows from 0 without gaps.
 
-    Unrolled, y(t) is decay**t times the running sum of term(i) / decay**i. The divisor would
-    underflow on a long series, so the sum restarts in blocks, and each block adds the decayed end
-    values of all blocks before it. The whole history counts; nothing is cut off.
+    Unrolled, y(t) is the sum of decay**k * term(t - k). The first level sums each row's last few terms, and every
+    further level adds the decayed sums of the stretches before, fetched by ``lag``, until the decay over a stretch
+    is too small for a double. So the whole history counts, and all levels and recurrences share one sort.
+
+    Args:
+        order_by: A column in the same order as ``step``. If the rows are already sorted by it, that sort serves.
     """
-    decays = [recurrence.decay for recurrence in recurrences.values()]
-    if not all(0 < decay < 1 for decay in decays):
+    if not all(0 < recurrence.decay < 1 for recurrence in recurrences.values()):
         raise ValueError("a decay must lie strictly between 0 and 1")
-    size = max(1, min(MAX_BLOCK_STEPS, int(math.log(MAX_SCALE) / -math.log(min(decays)))))
-    offset = F.col(step) % size
-    block = Window.partitionBy(*keys, F.floor(F.col(step) / size)).orderBy(step)
-    block_so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy(*keys).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
-
-    def within_block(decay: float, term: Column) -> Column:
-        scale = F.pow(F.lit(decay), offset)
-        return F.sum(term / scale).over(block_so_far) * scale
-
-    def with_carry(name: str, decay: float) -> Column:
-        block_ends = F.collect_list(F.when(offset == size - 1, F.col(name))).over(before)
-        carry = F.aggregate(block_ends, F.lit(0.0), lambda total, end: total * decay**size + end)
-        return F.col(name) + carry * F.pow(F.lit(decay), offset + 1)
-
-    blocks = rows.withColumns({name: within_block(*rule) for name, rule in recurrences.items()})
-    return blocks.withColumns({name: with_carry(name, rule.decay) for name, rule in recurrences.items()})
+    series = Window.partitionBy(*keys).orderBy(order_by or step)
+
+    def widened(name: str, decay: float, stretch: int) -> Column:
+        steps_back = [back for back in range(stretch, min(FAN_IN * stretch, MAX_LAG), stretch) if decay**back]
+        return sum((F.lag(name, back, 0.0).over(series) * decay**back for back in steps_back), F.col(name))
+
+    rows = rows.withColumns({name: rule.term.cast("double") for name, rule in recurrences.items()})
+    stretch = 1
+    while decays := {name: rule.decay for name, rule in recurrences.items() if rule.decay**stretch}:
+        rows = rows.withColumns({name: widened(name, decay, stretch) for name, decay in decays.items()})
+        stretch *= FAN_IN
+    return rows

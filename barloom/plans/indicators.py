@@ -90,9 +90,9 @@ def exponential_macd(closes: DataFrame) -> DataFrame:
         return exponential_average(F.col(column), F.col("_step"), 2 / (span + 1))
 
     averages = {"ema_12": average("close", MACD_FAST), "ema_26": average("close", MACD_SLOW)}
-    lines = with_recurrences(_with_bar_number(closes), ["ticker"], "_step", averages)
+    lines = with_recurrences(_with_bar_number(closes), ["ticker"], "_step", averages, "date")
     lines = lines.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
-    lines = with_recurrences(lines, ["ticker"], "_step", {"macd_signal": average("macd", MACD_SIGNAL)})
+    lines = with_recurrences(lines, ["ticker"], "_step", {"macd_signal": average("macd", MACD_SIGNAL)}, "date")
     return lines.select(*BAR_KEY, *averages, "macd", "macd_signal")
 
 
@@ -113,7 +113,7 @@ def smoothed_rsi(closes: DataFrame) -> DataFrame:
 
     averages = {"avg_gain": average("_gain"), "avg_loss": average("_loss")}
     rsi = _strength_index(F.col("avg_gain"), F.col("avg_loss")).alias("rsi_14")
-    return with_recurrences(seeded, ["ticker"], "_step", averages).select(*BAR_KEY, *averages, rsi)
+    return with_recurrences(seeded, ["ticker"], "_step", averages, "date").select(*BAR_KEY, *averages, rsi)
 
 
 def long_series_indicators(

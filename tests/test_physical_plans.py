@@ -9,7 +9,7 @@ from barloom.operators.asof import asof_join
 from barloom.operators.upsert import MergeRule, upsert
 from barloom.plans.deliveries import PRICE_MERGE, staged_price_changes
 from barloom.plans.features import features_from_raw
-from barloom.plans.indicators import ticker_indicators
+from barloom.plans.indicators import exponential_macd, smoothed_rsi, ticker_indicators
 from barloom.queries import checks, shapes
 from barloom.queries.inputs import closes, staged_macro
 from barloom.sources.schemas import RAW_TABLES, read_input
@@ -86,3 +86,8 @@ def test_many_columns_or_rules_share_one_scan(spark, folder, query):
 
 def test_a_payload_is_parsed_once(spark, folder):
     assert physical_plan(checks.check_columns_equal(spark, folder)).count("from_json(") == 1
+
+
+@pytest.mark.parametrize("smoothed", [exponential_macd, smoothed_rsi])
+def test_smoothed_indicators_sort_their_bars_once(spark, folder, smoothed):
+    assert physical_plan(smoothed(closes(spark, folder))).count("Sort [") == 1

@@ -17,8 +17,10 @@ from barloom.llm.arrays import offsets_of, owners, ranges, to_lists
 from barloom.llm.runtime import Batches, map_batches, slices, text_of
 from barloom.llm.words import Words
 
-# A worker remembers the ids of this many words. When it has more, it keeps the half that it met first.
-MAX_KNOWN_WORDS = 1_500_000
+# A worker remembers words and their ids up to this size. When it has more, it keeps the half that it met first.
+MAX_KNOWN_BYTES = 16 << 20
+# The tokenizer and the known words stay in a worker's memory, so it takes less text at a time than other tasks.
+TEXT_BYTES_PER_CALL = 1 << 20
 WORDS_PER_CALL = 512
 # A tokenizer that gives this text the ids of its single words is taken to ignore white space.
 SPACING_SAMPLE = " One word,  two\nwords\t3. "
@@ -39,7 +41,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
 
     def tokenize(batches: Batches) -> Batches:
         encoder = _encoder(definition.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES_PER_CALL):
             ids, offsets = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
             n_pieces = -(-sizes // max_tokens)
@@ -80,8 +82,9 @@ class _Encoder:
         return ids.take(words.codes).flatten().to_numpy(), offsets_of(words.totals(ids.value_lengths().to_numpy()))
 
     def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
-        if len(self._known) > MAX_KNOWN_WORDS:
-            self._known, self._known_ids = self._known[: MAX_KNOWN_WORDS // 2], self._known_ids[: MAX_KNOWN_WORDS // 2]
+        while len(self._known) and self._known.nbytes + self._known_ids.nbytes > MAX_KNOWN_BYTES:
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
         wanted_as = pc.index_in(self._known, vocabulary)
         places = np.full(len(vocabulary), -1)
         places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()

@@ -6,11 +6,12 @@ import random
 import struct
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from barloom.llm.packing import best_fit, pack_sequences
-from barloom.llm.tokens import tokenize_pieces
+from barloom.llm.tokens import _Encoder, tokenize_pieces
 from tests.compare import assert_rows
 from tests.llm.corpus import TEXTS, prose, with_clashing_columns
 
@@ -72,3 +73,13 @@ def test_equal_rows_that_can_never_share_a_sequence_and_impossible_lengths(frame
     assert sorted(row.doc_id for row in packed if row.sequence_id is None) == [2, 3, 4]
     assert assert_gapless([row for row in packed if row.sequence_id is not None], 10) == 90
     assert len(packed) == len(rows) and {row["a.b"] for row in packed} == {"extra"}
+
+
+def test_remembered_words_are_bounded_by_their_size(monkeypatch):
+    monkeypatch.setattr("barloom.llm.tokens.MAX_KNOWN_BYTES", 50_000)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder, rng, before = _Encoder(tokenizer), random.Random(0), pa.total_allocated_bytes()
+    for _ in range(50):
+        text = " ".join(rng.randbytes(250).hex() for _ in range(10))
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert pa.total_allocated_bytes() - before < 100_000

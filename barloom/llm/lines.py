@@ -11,11 +11,16 @@ The order is rarest first, which keeps common phrases from bringing unrelated li
 A bucket of lines that took the same gram is not expanded into all its pairs at once. Each line is first compared
 with the bucket's most frequent line. After that only the lines outside the bucket's largest group are compared with
 the others, which finds every link that could still join two groups.
+
+Lines that share a passage, or repeat their words, crowd the buckets of its grams without being similar. An edit
+spoils only one single word, so a prefix of single words is much shorter and mostly tells them apart. It misses no
+link either, and the lines of crowded buckets are paired by whichever of the two filters gives fewer pairs.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +37,8 @@ NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 MAX_GRAM_WORDS = 4
 # Grams are counted in this many passes, so that only a share of them is in shuffle files at a time.
 N_PASSES = 4
+# A bucket is crowded if more than so many of its lines are outside its largest group.
+MAX_OUTSIDERS = 8
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -117,9 +124,8 @@ def _shared_grams(grams: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, parts, crowded.withColumn("uses", F.lit(2**63 - 1)))
 
 
-def _in_buckets(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """``bucket``, ``line``, ``n_words`` and ``n``, such that any two similar lines share a bucket."""
-    length = max((n for n in range(2, MAX_GRAM_WORDS + 1) if n * (1 - min_similarity) < 0.9), default=1)
+def _in_buckets(lines: DataFrame, min_similarity: float, length: int) -> DataFrame:
+    """``bucket``, ``line``, ``n_words`` and ``n``, such that any two similar lines share a gram's bucket."""
     padding = length // 2
     words = ", ".join(f"coalesce(get(codes, start + {step}), 0)" for step in range(length))
     starts = lines.withColumn("start", F.expr(f"explode(sequence({-padding}, n_words + {padding - length}))"))
@@ -134,9 +140,53 @@ def _in_buckets(lines: DataFrame, min_similarity: float) -> DataFrame:
     return sized.selectExpr(f"explode(array_distinct({prefix})) AS bucket", "line", "n_words", "n")
 
 
+class _Buckets(NamedTuple):
+    """Buckets whose lines have been compared with their pivots.
+
+    Attributes:
+        links: ``line`` and ``group``, as far as these are known.
+        others: The buckets' lines without the pivots.
+        outsiders: Those of them that are outside their bucket's largest group.
+        work: Per ``bucket``, its ``n_outsiders`` and the ``n_pairs`` that these have with its other lines.
+        spelled: The lines as :func:`_spelled` gives them, and the size of that table.
+    """
+
+    links: DataFrame
+    others: DataFrame
+    outsiders: DataFrame
+    work: DataFrame
+    spelled: tuple[DataFrame, int]
+
+    def all_links(self, min_similarity: float) -> DataFrame:
+        """The known links, and those of the outsiders."""
+        apart = lookup_join(spread(self.others, "line"), self.outsiders, ["bucket"], "inner")
+        return self.links.union(_verified(apart.where("group != other_group"), *self.spelled, min_similarity))
+
+
 def _similar_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
     """The connected components of the distinct lines that are linked to another."""
-    entries = stored(_in_buckets(lines, min_similarity))
+    length = max((n for n in range(2, MAX_GRAM_WORDS + 1) if n * (1 - min_similarity) < 0.9), default=1)
+    by_gram = _compared_with_pivots(lines, min_similarity, length)
+    crowded, n_bytes = settle(by_gram.work.where(F.col("n_outsiders") > MAX_OUTSIDERS))
+    if n_bytes and length > 1:
+        in_crowds = lookup_join(by_gram.others, crowded, ["bucket"], "left_semi", n_bytes).select("line").distinct()
+        alike = stored(spread(lookup_join(lines, in_crowds, ["line"], "left_semi"), "line"))
+        by_word = _compared_with_pivots(alike, min_similarity, 1, by_gram.links)
+        if _n_pairs(by_word.work) < _n_pairs(crowded):
+            rest = by_gram._replace(outsiders=lookup_join(by_gram.outsiders, crowded, ["bucket"], "left_anti", n_bytes))
+            return connected_components(rest.all_links(min_similarity).union(by_word.all_links(min_similarity)))
+    return connected_components(by_gram.all_links(min_similarity))
+
+
+def _n_pairs(work: DataFrame) -> int:
+    return work.selectExpr("coalesce(sum(n_pairs), 0)").first()[0]
+
+
+def _compared_with_pivots(
+    lines: DataFrame, min_similarity: float, length: int, known_links: DataFrame | None = None
+) -> _Buckets:
+    """Put the lines into buckets by grams of ``length`` words, and link each with its buckets' pivots."""
+    entries = stored(_in_buckets(lines, min_similarity, length))
     # Similar lines share many grams. Of the buckets that hold the same lines, one is enough.
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("line")).alias("content"))
     buckets = buckets.where("size > 1").groupBy("size", "content").agg(F.min("bucket").alias("bucket"))
@@ -147,17 +197,19 @@ def _similar_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
     pivots = members.groupBy("bucket").agg(F.max(F.struct("n", "line", "n_words")).alias("top"))
     pivots, n_bytes = settle(pivots.selectExpr("bucket", "top.line AS other", "top.n_words AS other_n_words"))
     first_pass = lookup_join(members, pivots, ["bucket"], "inner", n_bytes)
-    components = connected_components(_verified(first_pass, *spelled, min_similarity)).toDF("line", "group")
+    links = _verified(first_pass, *spelled, min_similarity)
+    components = connected_components(links if known_links is None else links.union(known_links)).toDF("line", "group")
     members = first_pass.selectExpr("bucket", "line", "n_words", "line = other AS is_pivot")
     grouped = stored(lookup_join(members, components, ["line"]).withColumn("group", F.coalesce("group", "line")))
 
-    sizes = grouped.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
-    others = grouped.where("NOT is_pivot")
-    outsiders = lookup_join(others, largest, ["bucket", "group"], "left_anti")
+    sizes = grouped.groupBy("bucket", "group").agg(F.count("*").alias("count"), F.expr("count_if(NOT is_pivot) AS n"))
+    totals = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group", "n")).alias("top"), F.sum("n").alias("n"))
+    work = totals.selectExpr("bucket", "top.group AS largest", "n - top.n AS n_outsiders", "n * (n - top.n) AS n_pairs")
+    work, n_bytes = settle(work.where("n_pairs > 1"))
+    others = lookup_join(grouped.where("NOT is_pivot"), work.select("bucket", "largest"), ["bucket"], "inner", n_bytes)
+    outsiders = others.where("group != largest")
     outsiders = outsiders.selectExpr("bucket", "line AS other", "n_words AS other_n_words", "group AS other_group")
-    apart = lookup_join(spread(others, "line"), outsiders, ["bucket"], "inner").where("group != other_group")
-    return connected_components(grouped.select("line", "group").union(_verified(apart, *spelled, min_similarity)))
+    return _Buckets(components, others.drop("largest"), outsiders, work, spelled)
 
 
 def _spelled(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import combinations, compress
 import pytest
 import regex
 
-from barloom.llm.lines import deduplicate_lines, drop_repeated_lines
+from barloom.llm.lines import _verified, deduplicate_lines, drop_repeated_lines
 from tests.compare import assert_rows
 from tests.llm.corpus import TEXTS, components, edited, prose, with_clashing_columns, words
 
@@ -119,6 +119,26 @@ def test_one_edit_anywhere_in_a_short_line_is_found(frame):
     assert_rows(found, [(doc_id, int(n_words >= 5)) for doc_id, (n_words, _) in enumerate(texts)])
 
 
+def test_lines_that_only_share_a_passage_are_not_all_paired(frame, monkeypatch):
+    rng, n_candidates = random.Random(4), []
+    passage = prose(rng, 30)
+    lines = [" ".join([passage, *(f"w{number}x{at}" for at in range(15))]) for number in range(120)]
+    # These twins keep none of their originals' own grams, so they meet them only in the passage's buckets.
+    for line in lines[:10]:
+        lines.append(" ".join(f"{word}y" if at >= 30 and at % 2 == 0 else word for at, word in enumerate(line.split())))
+
+    def counted(candidates, *arguments):
+        n_candidates.append(candidates.count())
+        return _verified(candidates, *arguments)
+
+    monkeypatch.setattr("barloom.llm.lines._verified", counted)
+    rows = list(enumerate(lines))
+    expected = list(all_pairs(rows))
+    assert_rows(deduplicate_lines(frame(TEXTS, rows)), expected)
+    assert sum(n_removed for _, _, n_removed, _ in expected) == 10
+    assert sum(n_candidates) < 10 * len(lines)
+
+
 def test_only_documents_that_lose_all_their_words_go(frame):
     rows = [(1, "a\nb"), (2, "B\n--\na"), (3, "c\na"), (3, "c\na"), (None, "a"), (4, None), (5, "--")]
     docs = with_clashing_columns(frame(TEXTS, rows))

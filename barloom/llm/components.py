@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.runtime import stored
 from barloom.operators.sizing import settle
 from barloom.operators.skew import lookup_join
 
@@ -17,12 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each step merges every node into the first of itself and its neighbours, and goes on with the links
     between the merged nodes. First means least, which finishes a star around its least node at once. In
     every third step it means least by a fresh hash, which shortens any chain by a constant factor, so the
-    number of steps is logarithmic. Hubs are pre-aggregated or salted, and every step is checkpointed.
+    number of steps is logarithmic. Hubs are pre-aggregated or salted, and every step is written out.
     """
     links, steps = links.toDF("a", "b"), []
     for step in count():
         remaining = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links, n_bytes = settle(remaining)
+        # A checkpoint would keep Spark's size estimate, which joins multiply. Its digits would triple in every
+        # step until that one number fills the driver's memory. A stored table is estimated by its files.
+        links, n_bytes = settle(remaining, stored)
         if not n_bytes:
             break
         around = links.selectExpr("explode(array(a, b)) AS node", "array(a, b) AS ends")

@@ -19,6 +19,7 @@ link either, and the lines of crowded buckets are paired by whichever of the two
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -28,26 +29,34 @@ from pyspark.sql import functions as F
 from barloom.functions.columns import named
 from barloom.llm.components import connected_components
 from barloom.llm.runtime import one_per_id, spread, stored
-from barloom.operators.sizing import on_all_cores, settle
-from barloom.operators.skew import HotKeys, lookup_join
+from barloom.operators.sizing import broadcast_limit, measure, on_all_cores, settle
+from barloom.operators.skew import DEFAULT_HOT_ROWS, HotKeys, lookup_join
 
-NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
+# A run of letters, marks and digits. The range in the middle only spares plain letters the slower Unicode tests.
+WORD = r"[\p{L}\p{M}\p{N}][a-z]*[\p{L}\p{M}\p{N}]*"
+CODE_BYTES = 3
 
 # Longer grams are rarer. A low similarity needs shorter ones, or its edits could spoil them all.
 MAX_GRAM_WORDS = 4
-# Grams are counted in this many passes, so that only a share of them is in shuffle files at a time.
+# Grams are counted in up to this many passes, so that only a share of them is in shuffle files at a time.
 N_PASSES = 4
+# Fewer words than these aren't worth a further pass.
+WORDS_PER_PASS = 10_000_000
 # A bucket is crowded if more than so many of its lines are outside its largest group.
 MAX_OUTSIDERS = 8
+# Hot grams show in one of so many lines. Which grams count as hot changes the work, never the links.
+HOT_GRAM_STRIDE = 16
+# The search makes dozens of joins, and the driver holds the broadcasts of many at once. Larger tables are shuffled.
+MAX_BROADCAST_BYTES = 4 << 20
 
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """The rows with the text that :func:`deduplicate_lines` leaves, without those that lost all their words."""
     docs = one_per_id(docs, "doc_id", "text")
     whole = docs.select("doc_id", F.struct(*map(named, docs.columns)).alias("whole"))
-    marked = lookup_join(whole, repeated_lines(docs, min_similarity), ["doc_id"])
-    cleaned = marked.withColumn("rest", _without(F.col("whole.text"), F.col("removed")))
-    survivors = cleaned.where(F.isnull("removed") | (F.size("removed") < F.col("n_worded")))
+    marked = lookup_join(whole, first_lines(docs, min_similarity), ["doc_id"])
+    cleaned = marked.withColumn("rest", F.array_join(_kept_lines(F.col("whole.text"), F.col("firsts")), "\n"))
+    survivors = cleaned.where(F.isnotnull("firsts") | F.isnull("doc_id") | ~_has_words(F.col("whole.text")))
     return survivors.select(F.col("whole").withField("text", F.col("rest")).alias("whole")).select("whole.*")
 
 
@@ -63,159 +72,180 @@ def deduplicate_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame
         min_similarity: The least value of 1 - word edits / words of the longer line for a link; above 0.
     """
     docs = one_per_id(docs.select("doc_id", "text"), "doc_id", "text")
-    return lookup_join(docs, repeated_lines(docs, min_similarity), ["doc_id"]).select(
-        "doc_id",
-        F.coalesce(F.array_size(_lines(F.col("text"))), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint").alias("n_removed"),
-        _without(F.col("text"), F.col("removed")).alias("text"),
-    )
+    marked = lookup_join(docs, first_lines(docs, min_similarity), ["doc_id"])
+    n_lines = F.coalesce(F.array_size(_lines(F.col("text"))), F.lit(0)).cast("bigint")
+    cleaned = marked.withColumns({"n_lines": n_lines, "kept": _kept_lines(F.col("text"), F.col("firsts"))})
+    n_removed = F.expr("n_lines - coalesce(array_size(kept), 0) AS n_removed")
+    return cleaned.select("doc_id", "n_lines", n_removed, F.array_join("kept", "\n").alias("text"))
 
 
-def repeated_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
-    """For each document that loses lines: their numbers, ``removed``, and how many lines are ``n_worded``."""
+def first_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
+    """For each document in which groups of similar lines occur first: the numbers of these lines, ``firsts``."""
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    occurrences = _worded_lines(docs.select("doc_id", "text"))
-    groups = _similar_lines(_distinct_lines(occurrences), min_similarity).toDF("line", "group")
-    grouped = lookup_join(occurrences.select("doc_id", "number", "line"), groups, ["line"])
-    grouped = grouped.selectExpr("doc_id", "number", "coalesce(group, line) AS group")
-    firsts = grouped.groupBy("group").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"))
-
-    # Within the first document of a group, the group's earliest line stays.
-    per_group = (
-        lookup_join(grouped, firsts.where("n > 1").drop("n"), ["group"])
-        .groupBy("doc_id", F.when(F.isnotnull("first_doc"), F.col("group")), "first_doc")
-        .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
-    )
-    later = "if(doc_id = first_doc, slice(numbers, 2, size(numbers)), numbers)"
-    removed = F.flatten(F.collect_list(F.when(F.isnotnull("first_doc"), F.expr(later)))).alias("removed")
-    per_doc = per_group.groupBy("doc_id").agg(removed, F.sum(F.size("numbers")).alias("n_worded"))
-    return per_doc.where("size(removed) > 0")
-
-
-def _worded_lines(docs: DataFrame) -> DataFrame:
-    """Per line with words: ``doc_id``, ``number``, ``line`` (their hash), ``n_words`` and the words' ``codes``.
-
-    A code is one of the million characters beyond the basic plane, chosen by the word's hash.
+    lines = _distinct_lines(docs.select("doc_id", "text"))
+    with broadcast_limit(MAX_BROADCAST_BYTES):
+        groups = _similar_lines(lines.drop("first"), min_similarity)
+    grouped = lines.select("line", "first").join(groups, "line", "left")
+    firsts = grouped.groupBy(F.coalesce("group", "line")).agg(F.min("first").alias("first")).select("first.*")
+    return stored(firsts.groupBy("doc_id").agg(F.collect_list("number").alias("firsts")))
+
+
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Per ``line``, the hash of its words: ``n_words``, ``codes``, its ``n`` occurrences and the ``first`` of these.
+
+    A word's code is one of the million characters beyond the basic plane, chosen by its hash and packed in bytes.
     """
     docs = on_all_cores(docs, "doc_id").dropna()
     lines = docs.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("number", "text"))
-    words = lines.select("doc_id", "number", _words(F.col("text")).alias("words"))
-    codes = "transform(words, word -> int(65536 + pmod(xxhash64(word), 1048576))) AS codes"
-    coded = words.selectExpr("doc_id", "number", "xxhash64(words) AS line", "size(words) AS n_words", codes)
-    # An earlier filter would make Spark compute the words a second time.
-    return stored(coded).where("n_words > 0")
+    words = lines.select(F.struct("doc_id", "number").alias("place"), _words(F.col("text")).alias("words"))
+    digits = f"transform(words, word -> lpad(hex(65536 + pmod(xxhash64(word), 1048576)), {2 * CODE_BYTES}, '0'))"
+    coded = words.selectExpr("place", "xxhash64(words) AS line", f"unhex(concat_ws('', {digits})) AS codes")
+    totals = F.first("codes").alias("codes"), F.count("*").alias("n"), F.min("place").alias("first")
+    distinct = coded.groupBy("line").agg(*totals).withColumn("n_words", F.expr(f"int(length(codes) / {CODE_BYTES})"))
+    return stored(distinct.where("n_words > 0"))
+
 
+def _grams(lines: DataFrame, length: int) -> DataFrame:
+    """``line`` and ``gram`` for every run of ``length`` words, with half as many blanks at both ends of a line."""
+    blanks, width = F.lit(bytes(length // 2 * CODE_BYTES)), length * CODE_BYTES
+    padded = lines.select("line", F.concat(blanks, "codes", blanks).alias("padded"))
+    starts = padded.withColumn("start", F.expr(f"explode(sequence(1, length(padded) - {width - 1}, {CODE_BYTES}))"))
+    return starts.selectExpr("line", f"xxhash64(substring(padded, start, {width})) AS gram")
 
-def _distinct_lines(occurrences: DataFrame) -> DataFrame:
-    """Each ``line`` once, with ``n_words``, ``codes`` and the number ``n`` of its occurrences."""
-    place = F.struct("doc_id", "number")
-    repeated = occurrences.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    firsts = lookup_join(occurrences, repeated, ["line"]).where(F.isnull("n") | (place == F.col("first")))
-    return stored(firsts.selectExpr("line", "n_words", "codes", "coalesce(n, 1) AS n"))
 
+def _shared_grams(lines: DataFrame, length: int) -> DataFrame:
+    """``line`` and ``bucket`` for the grams that may occur again.
+
+    A bucket is a gram's hash with its uses in the leading bits, so buckets sort rarest first. A hot gram isn't
+    counted but taken as most used.
+    """
+
+    def bucket(uses: Column) -> Column:
+        return (F.shiftleft(uses.cast("bigint"), 48) + F.shiftrightunsigned("gram", 16)).alias("bucket")
 
-def _shared_grams(grams: DataFrame) -> DataFrame:
-    """The rows whose ``gram`` may occur again, with its ``uses``. A hot gram isn't counted but taken as most used."""
-    ordinary, crowded = HotKeys(grams, ["gram"]).split(grams)
-    uses = F.count("*").over(Window.partitionBy("gram"))
-    shares = (ordinary.where(F.pmod("gram", F.lit(N_PASSES)) == number) for number in range(N_PASSES))
-    parts = [stored(share.withColumn("uses", uses).where("uses > 1")) for share in shares]
-    return reduce(DataFrame.union, parts, crowded.withColumn("uses", F.lit(2**63 - 1)))
+    probe = _grams(lines.where(F.pmod("line", F.lit(HOT_GRAM_STRIDE)) == 0), length)
+    ordinary, crowded = HotKeys(probe, ["gram"], DEFAULT_HOT_ROWS // HOT_GRAM_STRIDE).split(_grams(lines, length))
+    uses, most = F.count("*").over(Window.partitionBy("gram")), F.lit(2**15 - 1)
+    n_passes = min(N_PASSES, _total(lines, "n_words") // WORDS_PER_PASS + 1)
+    shares = (ordinary.where(F.pmod("gram", F.lit(n_passes)) == number) for number in range(n_passes))
+    repeated = (share.withColumn("uses", uses).where("uses > 1") for share in shares)
+    parts = [stored(grams.select("line", bucket(F.least("uses", most)))) for grams in repeated]
+    return reduce(DataFrame.union, parts, crowded.select("line", bucket(most)))
 
 
 def _in_buckets(lines: DataFrame, min_similarity: float, length: int) -> DataFrame:
     """``bucket``, ``line``, ``n_words`` and ``n``, such that any two similar lines share a gram's bucket."""
-    padding = length // 2
-    words = ", ".join(f"coalesce(get(codes, start + {step}), 0)" for step in range(length))
-    starts = lines.withColumn("start", F.expr(f"explode(sequence({-padding}, n_words + {padding - length}))"))
-    shared = _shared_grams(starts.selectExpr("line", f"xxhash64({words}) AS gram"))
-    ranked = shared.groupBy("line").agg(F.sort_array(F.collect_list(F.struct("uses", "gram")))["gram"].alias("grams"))
+    # A task holds about one gram of a line, so gathering them before the shuffle would gain nothing.
+    shared = _shared_grams(lines, length).repartition("line")
+    gathered = shared.groupBy("line").agg(F.collect_list("bucket").alias("grams"))
 
     # So many grams survive at least, also against a longer line, whose further words outweigh its further edits.
-    n_intact = f"n_words + {2 * padding - length + 1} - int({length} * {_edit_budget('n_words', min_similarity)})"
+    n_intact = f"n_words + {1 - length % 2} - int({length} * {_edit_budget('n_words', min_similarity)})"
     # The grams that no other line has are the rarest, so the prefix is measured from the common end.
-    prefix = f"slice(grams, 1, greatest(size(grams) - ({n_intact}) + 1, 0))"
-    sized = ranked.join(lines.drop("codes"), "line")
-    return sized.selectExpr(f"explode(array_distinct({prefix})) AS bucket", "line", "n_words", "n")
+    prefix = f"slice(sort_array(grams), 1, greatest(size(grams) - ({n_intact}) + 1, 0))"
+    sized = gathered.join(lines.drop("codes"), "line").where(f"size(grams) >= {n_intact}")
+    prefixes = stored(sized.selectExpr(f"array_distinct({prefix}) AS buckets", "line", "n_words", "n"))
+    return prefixes.selectExpr("explode(buckets) AS bucket", "line", "n_words", "n")
 
 
 class _Buckets(NamedTuple):
     """Buckets whose lines have been compared with their pivots.
 
     Attributes:
-        links: ``line`` and ``group``, as far as these are known.
-        others: The buckets' lines without the pivots.
-        outsiders: Those of them that are outside their bucket's largest group.
-        work: Per ``bucket``, its ``n_outsiders`` and the ``n_pairs`` that these have with its other lines.
-        spelled: The lines as :func:`_spelled` gives them, and the size of that table.
+        groups: ``line`` and ``group``, as far as these are known, and the size of that table.
+        others: The buckets' lines without the pivots, with their ``group`` and their bucket's ``largest`` one.
+        work: Per ``bucket``, whether it ``is_crowded`` and the ``n_pairs`` that its outsiders have with the others.
     """
 
-    links: DataFrame
+    groups: tuple[DataFrame, int]
     others: DataFrame
-    outsiders: DataFrame
     work: DataFrame
-    spelled: tuple[DataFrame, int]
-
-    def all_links(self, min_similarity: float) -> DataFrame:
-        """The known links, and those of the outsiders."""
-        apart = lookup_join(spread(self.others, "line"), self.outsiders, ["bucket"], "inner")
-        return self.links.union(_verified(apart.where("group != other_group"), *self.spelled, min_similarity))
 
 
 def _similar_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """The connected components of the distinct lines that are linked to another."""
+    """``line`` and its connected ``group``, for the distinct lines that are linked to another."""
     length = max((n for n in range(2, MAX_GRAM_WORDS + 1) if n * (1 - min_similarity) < 0.9), default=1)
-    by_gram = _compared_with_pivots(lines, min_similarity, length)
-    crowded, n_bytes = settle(by_gram.work.where(F.col("n_outsiders") > MAX_OUTSIDERS))
-    if n_bytes and length > 1:
-        in_crowds = lookup_join(by_gram.others, crowded, ["bucket"], "left_semi", n_bytes).select("line").distinct()
-        alike = stored(spread(lookup_join(lines, in_crowds, ["line"], "left_semi"), "line"))
-        by_word = _compared_with_pivots(alike, min_similarity, 1, by_gram.links)
-        if _n_pairs(by_word.work) < _n_pairs(crowded):
-            rest = by_gram._replace(outsiders=lookup_join(by_gram.outsiders, crowded, ["bucket"], "left_anti", n_bytes))
-            return connected_components(rest.all_links(min_similarity).union(by_word.all_links(min_similarity)))
-    return connected_components(by_gram.all_links(min_similarity))
+    members = _members(lines, min_similarity, length)
+    lines = stored(_spelled(_among(lines, members)))
+    spelled = lines.select("line", "spelling")
+    spelled_bytes = measure(spelled).bytes
+
+    def verify(candidates: DataFrame) -> DataFrame:
+        return _verified(candidates, spelled, spelled_bytes, min_similarity)
+
+    groups, others, work = _compared_with_pivots(members, verify)
+    if length > 1 and (n_pairs := _total(work.where("is_crowded"), "n_pairs")):
+        alike = stored(spread(_among(lines.drop("spelling"), others.where("is_crowded")), "line"))
+        by_word = _compared_with_pivots(_members(alike, min_similarity, 1), verify, groups)
+        groups = by_word.groups
+        if _total(by_word.work, "n_pairs") < n_pairs:
+            others = others.where("NOT is_crowded").union(by_word.others)
+
+    outsiders = others.where("group != largest")
+    outsiders = outsiders.selectExpr("bucket", "line AS other", "n_words AS other_n_words", "group AS other_group")
+    apart = lookup_join(spread(others, "line"), outsiders, ["bucket"], "inner").where("group != other_group")
+    return _joined(groups, verify(apart))
 
 
-def _n_pairs(work: DataFrame) -> int:
-    return work.selectExpr("coalesce(sum(n_pairs), 0)").first()[0]
+def _among(lines: DataFrame, members: DataFrame) -> DataFrame:
+    return lines.join(members.select("line").distinct(), "line", "left_semi")
 
 
-def _compared_with_pivots(
-    lines: DataFrame, min_similarity: float, length: int, known_links: DataFrame | None = None
-) -> _Buckets:
-    """Put the lines into buckets by grams of ``length`` words, and link each with its buckets' pivots."""
-    entries = stored(_in_buckets(lines, min_similarity, length))
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
+
+
+def _members(lines: DataFrame, min_similarity: float, length: int) -> DataFrame:
+    """The rows of :func:`_in_buckets` in buckets that bring lines together."""
+    entries = _in_buckets(lines, min_similarity, length)
     # Similar lines share many grams. Of the buckets that hold the same lines, one is enough.
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("line")).alias("content"))
     buckets = buckets.where("size > 1").groupBy("size", "content").agg(F.min("bucket").alias("bucket"))
-    members = stored(lookup_join(entries, buckets.select("bucket"), ["bucket"], "left_semi"))
-    spelled = settle(_spelled(lookup_join(lines, members.select("line").distinct(), ["line"], "left_semi")))
+    return stored(lookup_join(entries, buckets.select("bucket"), ["bucket"], "left_semi"))
+
 
+def _compared_with_pivots(
+    members: DataFrame, verify: Callable[[DataFrame], DataFrame], known_groups: tuple[DataFrame, int] | None = None
+) -> _Buckets:
+    """Link each line with its buckets' pivots, and find the buckets that could hold further links."""
     # The most frequent line is the likeliest original, and nearer to its variants than they are to each other.
     pivots = members.groupBy("bucket").agg(F.max(F.struct("n", "line", "n_words")).alias("top"))
-    pivots, n_bytes = settle(pivots.selectExpr("bucket", "top.line AS other", "top.n_words AS other_n_words"))
-    first_pass = lookup_join(members, pivots, ["bucket"], "inner", n_bytes)
-    links = _verified(first_pass, *spelled, min_similarity)
-    components = connected_components(links if known_links is None else links.union(known_links)).toDF("line", "group")
+    pivots = pivots.selectExpr("bucket", "top.line AS other", "top.n_words AS other_n_words")
+    first_pass = lookup_join(members, pivots, ["bucket"], "inner")
+    groups, groups_bytes = settle(_joined(known_groups, verify(first_pass)))
     members = first_pass.selectExpr("bucket", "line", "n_words", "line = other AS is_pivot")
-    grouped = stored(lookup_join(members, components, ["line"]).withColumn("group", F.coalesce("group", "line")))
+    grouped = lookup_join(members, groups, ["line"], lookup_bytes=groups_bytes)
+    grouped = stored(grouped.withColumn("group", F.coalesce("group", "line")))
 
     sizes = grouped.groupBy("bucket", "group").agg(F.count("*").alias("count"), F.expr("count_if(NOT is_pivot) AS n"))
     totals = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group", "n")).alias("top"), F.sum("n").alias("n"))
-    work = totals.selectExpr("bucket", "top.group AS largest", "n - top.n AS n_outsiders", "n * (n - top.n) AS n_pairs")
+    is_crowded = f"n - top.n > {MAX_OUTSIDERS} AS is_crowded"
+    work = totals.selectExpr("bucket", "top.group AS largest", is_crowded, "n * (n - top.n) AS n_pairs")
     work, n_bytes = settle(work.where("n_pairs > 1"))
-    others = lookup_join(grouped.where("NOT is_pivot"), work.select("bucket", "largest"), ["bucket"], "inner", n_bytes)
-    outsiders = others.where("group != largest")
-    outsiders = outsiders.selectExpr("bucket", "line AS other", "n_words AS other_n_words", "group AS other_group")
-    return _Buckets(components, others.drop("largest"), outsiders, work, spelled)
+    others = lookup_join(grouped.where("NOT is_pivot"), work.drop("n_pairs"), ["bucket"], "inner", n_bytes)
+    return _Buckets((groups, groups_bytes), settle(others)[0], work)
+
+
+def _joined(known_groups: tuple[DataFrame, int] | None, links: DataFrame) -> DataFrame:
+    """``line`` and ``group`` after further links. Known groups take part as single nodes."""
+    if known_groups is None:
+        return connected_components(links).toDF("line", "group")
+    groups, n_bytes = known_groups
+    links, _ = settle(links, stored)
+    for end in "ab":
+        links = lookup_join(links, groups.toDF(end, "group"), [end], lookup_bytes=n_bytes)
+        links = links.withColumn(end, F.coalesce("group", end)).drop("group")
+    merges, n_bytes = settle(connected_components(links), stored)
+    moved = lookup_join(groups, merges.toDF("group", "merged"), ["group"], lookup_bytes=n_bytes)
+    # A group is named after one of its lines, so both tables agree on that line.
+    return moved.selectExpr("line", "coalesce(merged, group) AS group").union(merges).distinct()
 
 
 def _spelled(lines: DataFrame) -> DataFrame:
-    """Each ``line`` as a ``spelling`` with one character per word, for ``levenshtein`` to compare."""
-    characters = "transform(codes, code -> lpad(hex(code), 8, '0'))"
-    return lines.selectExpr("line", f"decode(unhex(concat_ws('', {characters})), 'UTF-32') AS spelling")
+    """Add a ``spelling`` with one character per word, for ``levenshtein`` to compare."""
+    characters = F.regexp_replace(F.hex("codes"), f".{{{2 * CODE_BYTES}}}", "00$0")
+    return lines.withColumn("spelling", F.decode(F.unhex(characters), "UTF-32"))
 
 
 def _verified(candidates: DataFrame, spelled: DataFrame, spelled_bytes: int, min_similarity: float) -> DataFrame:
@@ -239,14 +269,20 @@ def _lines(text: Column) -> Column:
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), NOT_A_WORD), "")
+    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
+
+
+def _has_words(text: Column) -> Column:
+    return text.isNotNull() & F.lower(text).rlike(WORD)
 
 
-def _without(text: Column, numbers: Column) -> Column:
-    """The text without the lines of these numbers; as it is if they are null."""
+def _kept_lines(text: Column, firsts: Column) -> Column:
+    """The text's lines of these numbers and those without words; all of them in a row without a ``doc_id``."""
 
-    def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+    def kept(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        later = F.array_except(numbers, F.coalesce(firsts, F.array()))
+        removed = F.filter(later, lambda number: F.isnotnull("doc_id") & _has_words(F.get(lines, number)))
+        return F.transform(F.array_except(numbers, removed), lambda number: F.get(lines, number))
 
-    return F.when(numbers.isNull(), text).otherwise(F.transform(F.array(_lines(text)), rest)[0])
+    return F.transform(F.array(_lines(text)), kept)[0]

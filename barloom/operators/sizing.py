@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,6 +34,8 @@ BYTES_PER_FIELD = 16
 # A number in an array, with its null bit.
 BYTES_PER_NUMBER = 9
 
+_BROADCAST_LIMIT = ContextVar("broadcast_limit", default=math.inf)
+
 
 class Size(NamedTuple):
     """How many rows a table has, and how many bytes they take in memory at most."""
@@ -69,20 +73,33 @@ def measure(rows: DataFrame) -> Size:
     return Size(*rows.agg(F.count("*"), total_bytes(rows)).first())
 
 
-def settle(rows: DataFrame) -> tuple[DataFrame, int]:
+def settle(rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed) -> tuple[DataFrame, int]:
     """Compute ``rows`` once into the shared folder, and measure their bytes in the same pass.
 
     They are read back by no more tasks than that size is worth.
+
+    Args:
+        keep: What writes the rows and reads them back.
     """
     observation = Observation()
-    settled = checkpointed(rows.observe(observation, total_bytes(rows).alias("bytes")))
+    settled = keep(rows.observe(observation, total_bytes(rows).alias("bytes")))
     n_bytes = observation.get["bytes"]
     return settled.coalesce(n_bytes // MIN_TASK_BYTES + 1), n_bytes
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether so many bytes may be sent to every executor."""
-    return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return n_bytes <= min(_BROADCAST_LIMIT.get(), int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))))
+
+
+@contextmanager
+def broadcast_limit(n_bytes: int) -> Iterator[None]:
+    """Lower the size that may be broadcast, for the joins that this thread builds within a block."""
+    token = _BROADCAST_LIMIT.set(min(n_bytes, _BROADCAST_LIMIT.get()))
+    try:
+        yield
+    finally:
+        _BROADCAST_LIMIT.reset(token)
 
 
 def broadcast_within(rows: DataFrame, at_most_bytes: int) -> DataFrame:

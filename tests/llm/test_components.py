@@ -21,6 +21,11 @@ def test_components_of_a_long_chain_a_hub_and_random_links(frame):
     assert_rows(connected_components(frame("a bigint, b bigint", [*links, (5000, 5000)])), expected.items())
 
 
+def test_the_size_estimate_does_not_compound_over_many_steps(frame):
+    found = connected_components(frame("a bigint, b bigint", [(n, n + 1) for n in range(30)]))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 1000
+
+
 def test_a_tally_counts_copies_and_connects_its_items():
     tally = Tally(items=np.array([40, 10, 30, 20, 50]), copies=np.array([1, 5, 1, 2, 1]))
     tally.add(np.array([0, 2]), np.array([2, 3]))

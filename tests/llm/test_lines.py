@@ -7,7 +7,8 @@ from itertools import combinations, compress
 import pytest
 import regex
 
-from barloom.llm.lines import _verified, deduplicate_lines, drop_repeated_lines
+from barloom.llm.lines import MAX_BROADCAST_BYTES, _verified, deduplicate_lines, drop_repeated_lines
+from barloom.operators.sizing import fits_broadcast
 from tests.compare import assert_rows
 from tests.llm.corpus import TEXTS, components, edited, prose, with_clashing_columns, words
 
@@ -139,6 +140,19 @@ def test_lines_that_only_share_a_passage_are_not_all_paired(frame, monkeypatch):
     assert sum(n_candidates) < 10 * len(lines)
 
 
+def test_the_search_keeps_its_broadcasts_small_and_links_across_passes(spark, frame, rows, monkeypatch):
+    too_large, would_broadcast = MAX_BROADCAST_BYTES + 1, []
+
+    def watched(*arguments):
+        would_broadcast.append(fits_broadcast(spark, too_large))
+        return _verified(*arguments)
+
+    monkeypatch.setattr("barloom.llm.lines._verified", watched)
+    monkeypatch.setattr("barloom.llm.lines.WORDS_PER_PASS", 100)
+    assert_rows(deduplicate_lines(frame(TEXTS, rows)), all_pairs(rows))
+    assert set(would_broadcast) == {False} and fits_broadcast(spark, too_large)
+
+
 def test_only_documents_that_lose_all_their_words_go(frame):
     rows = [(1, "a\nb"), (2, "B\n--\na"), (3, "c\na"), (3, "c\na"), (None, "a"), (4, None), (5, "--")]
     docs = with_clashing_columns(frame(TEXTS, rows))

@@ -14,9 +14,10 @@ import pytest
 import corpus_pipeline
 from barloom.llm import queries, queries_sql
 from barloom.llm.runtime import stored
+from barloom.operators.sizing import settle
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm import test_embeddings, test_jaccard, test_lines, test_mixing, test_packing
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import TEXTS, with_clashing_columns
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
 COLUMNS = {
@@ -157,3 +158,17 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, frame, folder, tabl
     assert ids["source_mixing"].keys() <= ids["jaccard_join"].keys()
     assert Counter(row.doc_id for row in kept["best_fit_packing"] if row.piece == 0) == ids["source_mixing"]
     test_packing.assert_gapless(kept["best_fit_packing"], 4096)
+
+
+def test_the_line_stage_keeps_size_estimates_short_on_a_chain_of_near_copies(spark, frame, monkeypatch):
+    n_bits = []
+
+    def watched(rows, *arguments):
+        n_bits.append(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length())
+        return settle(rows, *arguments)
+
+    monkeypatch.setattr("barloom.llm.components.settle", watched)
+    # Each line is two edits from the next, and too far from all others.
+    rows = [(start, " ".join(f"w{start + at}" for at in range(10))) for start in range(200)]
+    assert_rows(corpus_pipeline.remove_repeated_lines(spark, frame(TEXTS, rows), ""), rows[:1])
+    assert max(n_bits) < 1000

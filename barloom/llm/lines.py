@@ -30,7 +30,7 @@ from barloom.functions.columns import named
 from barloom.llm.components import connected_components
 from barloom.llm.runtime import one_per_id, spread, stored
 from barloom.operators.sizing import broadcast_limit, measure, on_all_cores, settle
-from barloom.operators.skew import DEFAULT_HOT_ROWS, HotKeys, lookup_join
+from barloom.operators.skew import DEFAULT_HOT_ROWS, PIECES, HotKeys, lookup_join
 
 # A run of letters, marks and digits. The range in the middle only spares plain letters the slower Unicode tests.
 WORD = r"[\p{L}\p{M}\p{N}][a-z]*[\p{L}\p{M}\p{N}]*"
@@ -44,6 +44,8 @@ N_PASSES = 4
 WORDS_PER_PASS = 10_000_000
 # A bucket is crowded if more than so many of its lines are outside its largest group.
 MAX_OUTSIDERS = 8
+# The greatest count that fits into a bucket's leading bits.
+MAX_USES = 2**15 - 1
 # Hot grams show in one of so many lines. Which grams count as hot changes the work, never the links.
 HOT_GRAM_STRIDE = 16
 # The search makes dozens of joins, and the driver holds the broadcasts of many at once. Larger tables are shuffled.
@@ -118,20 +120,23 @@ def _shared_grams(lines: DataFrame, length: int) -> DataFrame:
     """``line`` and ``bucket`` for the grams that may occur again.
 
     A bucket is a gram's hash with its uses in the leading bits, so buckets sort rarest first. A hot gram isn't
-    counted but taken as most used.
+    counted but taken as most used. It goes through the same pass as the others, dealt out by its lines.
     """
-
-    def bucket(uses: Column) -> Column:
-        return (F.shiftleft(uses.cast("bigint"), 48) + F.shiftrightunsigned("gram", 16)).alias("bucket")
-
     probe = _grams(lines.where(F.pmod("line", F.lit(HOT_GRAM_STRIDE)) == 0), length)
-    ordinary, crowded = HotKeys(probe, ["gram"], DEFAULT_HOT_ROWS // HOT_GRAM_STRIDE).split(_grams(lines, length))
-    uses, most = F.count("*").over(Window.partitionBy("gram")), F.lit(2**15 - 1)
+    hot = HotKeys(probe, ["gram"], DEFAULT_HOT_ROWS // HOT_GRAM_STRIDE)
     n_passes = min(N_PASSES, _total(lines, "n_words") // WORDS_PER_PASS + 1)
-    shares = (ordinary.where(F.pmod("gram", F.lit(n_passes)) == number) for number in range(n_passes))
-    repeated = (share.withColumn("uses", uses).where("uses > 1") for share in shares)
-    parts = [stored(grams.select("line", bucket(F.least("uses", most)))) for grams in repeated]
-    return reduce(DataFrame.union, parts, crowded.select("line", bucket(most)))
+
+    def counted(number: int) -> DataFrame:
+        share = hot.mark(_grams(lines, length).where(F.pmod("gram", F.lit(n_passes)) == number))
+        share = share.withColumn("gram", F.shiftrightunsigned("gram", 1))
+        # A hot gram's key is negative and mixed with its line. One key sorts faster than a gram and a salt would.
+        salt = "~shiftrightunsigned(line, 1)"
+        keyed = share.selectExpr("line", f"if({PIECES} IS NULL, gram, gram ^ {salt}) AS key")
+        repeated = keyed.withColumn("uses", F.count("*").over(Window.partitionBy("key"))).where("uses > 1 OR key < 0")
+        uses, gram = f"if(key < 0, {MAX_USES}, least(uses, {MAX_USES}))", f"if(key < 0, key ^ {salt}, key)"
+        return stored(repeated.selectExpr("line", f"shiftleft({uses}, 48) + shiftright({gram}, 15) AS bucket"))
+
+    return reduce(DataFrame.union, map(counted, range(n_passes)))
 
 
 def _in_buckets(lines: DataFrame, min_similarity: float, length: int) -> DataFrame:

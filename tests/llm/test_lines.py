@@ -7,9 +7,16 @@ from itertools import combinations, compress
 import pytest
 import regex
 
-from barloom.llm.lines import MAX_BROADCAST_BYTES, _verified, deduplicate_lines, drop_repeated_lines
+from barloom.llm.lines import (
+    MAX_BROADCAST_BYTES,
+    _distinct_lines,
+    _shared_grams,
+    _verified,
+    deduplicate_lines,
+    drop_repeated_lines,
+)
 from barloom.operators.sizing import fits_broadcast
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.llm.corpus import TEXTS, components, edited, prose, with_clashing_columns, words
 
 
@@ -140,6 +147,14 @@ def test_lines_that_only_share_a_passage_are_not_all_paired(frame, monkeypatch):
     assert sum(n_candidates) < 10 * len(lines)
 
 
+def test_hot_grams_are_all_kept_without_a_scan_and_join_of_their_own(frame):
+    rows = [(number, f"a b c d w{number}") for number in range(25_000)]
+    shared = _shared_grams(_distinct_lines(frame(TEXTS, rows)), 4)
+    frequent = shared.groupBy("bucket").count().where("count > 100")
+    assert_rows(frequent.selectExpr("shiftright(bucket, 48) AS uses", "count"), [(2**15 - 1, 25_000)] * 3)
+    assert not regex.search("Join|Generate", physical_plan(shared))
+
+
 def test_the_search_keeps_its_broadcasts_small_and_links_across_passes(spark, frame, rows, monkeypatch):
     too_large, would_broadcast = MAX_BROADCAST_BYTES + 1, []
 

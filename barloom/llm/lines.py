@@ -15,6 +15,10 @@ the others, which finds every link that could still join two groups.
 Lines that share a passage, or repeat their words, crowd the buckets of its grams without being similar. An edit
 spoils only one single word, so a prefix of single words is much shorter and mostly tells them apart. It misses no
 link either, and the lines of crowded buckets are paired by whichever of the two filters gives fewer pairs.
+
+Two lines need to meet only in the first bucket that they share. The later a gram stands in a line's order, the fewer
+grams are left to share, and so the shorter a partner must be that it meets there for the first time. That length
+is the line's reach in the bucket. Lines are paired only within each other's reach, which loses no link.
 """
 
 from __future__ import annotations
@@ -140,7 +144,10 @@ def _shared_grams(lines: DataFrame, length: int) -> DataFrame:
 
 
 def _in_buckets(lines: DataFrame, min_similarity: float, length: int) -> DataFrame:
-    """``bucket``, ``line``, ``n_words`` and ``n``, such that any two similar lines share a gram's bucket."""
+    """``bucket``, ``line``, ``n_words``, ``n`` and ``reach``, such that any two similar lines share a gram's bucket.
+
+    In the first bucket that they share, neither has more words than the other's reach.
+    """
     # A task holds about one gram of a line, so gathering them before the shuffle would gain nothing.
     shared = _shared_grams(lines, length).repartition("line")
     gathered = shared.groupBy("line").agg(F.collect_list("bucket").alias("grams"))
@@ -150,8 +157,14 @@ def _in_buckets(lines: DataFrame, min_similarity: float, length: int) -> DataFra
     # The grams that no other line has are the rarest, so the prefix is measured from the common end.
     prefix = f"slice(sort_array(grams), 1, greatest(size(grams) - ({n_intact}) + 1, 0))"
     sized = gathered.join(lines.drop("codes"), "line").where(f"size(grams) >= {n_intact}")
-    prefixes = stored(sized.selectExpr(f"array_distinct({prefix}) AS buckets", "line", "n_words", "n"))
-    return prefixes.selectExpr("explode(buckets) AS bucket", "line", "n_words", "n")
+    kept = "line", "n_words", "n"
+    prefixes = stored(sized.selectExpr(f"array_distinct({prefix}) AS buckets", "size(grams) AS n_shared", *kept))
+
+    # The greatest length for which the grams from this place on are still as many as must survive.
+    intact_share = max(1 - length * (1 - min_similarity), 1e-9)
+    reach = f"floor((n_shared - place - {1 - length % 2} + 1e-6) / {intact_share}D) AS reach"
+    entries = prefixes.selectExpr("posexplode(buckets) AS (place, bucket)", "n_shared", *kept)
+    return entries.selectExpr("bucket", *kept, reach)
 
 
 class _Buckets(NamedTuple):
@@ -187,10 +200,16 @@ def _similar_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
         if _total(by_word.work, "n_pairs") < n_pairs:
             others = others.where("NOT is_crowded").union(by_word.others)
 
-    outsiders = others.where("group != largest")
-    outsiders = outsiders.selectExpr("bucket", "line AS other", "n_words AS other_n_words", "group AS other_group")
-    apart = lookup_join(spread(others, "line"), outsiders, ["bucket"], "inner").where("group != other_group")
-    return _joined(groups, verify(apart))
+    return _joined(groups, verify(_across_groups(others)))
+
+
+def _across_groups(others: DataFrame) -> DataFrame:
+    """The pairs of a bucket's lines that are in different groups and within each other's reach, in one order only."""
+    described = (f"{name} AS other_{name}" for name in ("n_words", "reach", "group"))
+    outsiders = others.where("group != largest").selectExpr("bucket", "line AS other", *described)
+    pairs = lookup_join(spread(others, "line"), outsiders, ["bucket"], "inner")
+    apart = pairs.where("group != other_group AND (group = largest OR line < other)")
+    return apart.where("n_words <= other_reach AND other_n_words <= reach")
 
 
 def _among(lines: DataFrame, members: DataFrame) -> DataFrame:
@@ -204,7 +223,7 @@ def _total(rows: DataFrame, column: str) -> int:
 def _members(lines: DataFrame, min_similarity: float, length: int) -> DataFrame:
     """The rows of :func:`_in_buckets` in buckets that bring lines together."""
     entries = _in_buckets(lines, min_similarity, length)
-    # Similar lines share many grams. Of the buckets that hold the same lines, one is enough.
+    # Similar lines share many grams. Of the buckets that hold the same lines the first is enough: it reaches farthest.
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("line")).alias("content"))
     buckets = buckets.where("size > 1").groupBy("size", "content").agg(F.min("bucket").alias("bucket"))
     return stored(lookup_join(entries, buckets.select("bucket"), ["bucket"], "left_semi"))
@@ -219,7 +238,7 @@ def _compared_with_pivots(
     pivots = pivots.selectExpr("bucket", "top.line AS other", "top.n_words AS other_n_words")
     first_pass = lookup_join(members, pivots, ["bucket"], "inner")
     groups, groups_bytes = settle(_joined(known_groups, verify(first_pass)))
-    members = first_pass.selectExpr("bucket", "line", "n_words", "line = other AS is_pivot")
+    members = first_pass.selectExpr("bucket", "line", "n_words", "reach", "line = other AS is_pivot")
     grouped = lookup_join(members, groups, ["line"], lookup_bytes=groups_bytes)
     grouped = stored(grouped.withColumn("group", F.coalesce("group", "line")))
 

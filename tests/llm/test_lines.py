@@ -147,6 +147,36 @@ def test_lines_that_only_share_a_passage_are_not_all_paired(frame, monkeypatch):
     assert sum(n_candidates) < 10 * len(lines)
 
 
+def test_two_crowds_that_share_too_little_for_their_lengths_are_not_paired(frame, monkeypatch):
+    passage, n_candidates = [f"p{at}" for at in range(40)], []
+    lines = [[*passage, f"a{number}"] for number in range(70)]
+    lines += [[*passage[:36], f"b{number}", *["more"] * 13] for number in range(60)]
+
+    def counted(candidates, *arguments):
+        n_candidates.append(candidates.count())
+        return _verified(candidates, *arguments)
+
+    monkeypatch.setattr("barloom.llm.lines._verified", counted)
+    rows = list(enumerate(map(" ".join, lines)))
+    assert_rows(drop_repeated_lines(frame(TEXTS, rows)), [rows[0], rows[70]])
+    assert sum(n_candidates) < 10 * len(lines)
+
+
+@pytest.mark.parametrize("percent", [50, 75, 80])
+def test_links_at_the_threshold_are_found_behind_a_pivot_that_is_like_neither_line(frame, percent):
+    lines, step = [], 100 // (100 - percent)
+    for n_words in range(12, 61, 3):
+        longer = [f"w{n_words}x{at}" for at in range(n_words)]
+        shorter = [word for at, word in enumerate(longer, 1) if at % step]
+        # The pivot holds both lines and is the most frequent, but its many further words keep it apart.
+        pivot = [*longer, *shorter, *[f"more{n_words}"] * 5 * n_words, *shorter[-3:]]
+        lines += longer, shorter, pivot, pivot
+    rows = list(enumerate(map(" ".join, lines)))
+    expected = list(all_pairs(rows, percent))
+    assert_rows(deduplicate_lines(frame(TEXTS, rows), percent / 100), expected)
+    assert [n_removed for _, _, n_removed, _ in expected] == [0, 1] * (len(rows) // 2)
+
+
 def test_hot_grams_are_all_kept_without_a_scan_and_join_of_their_own(frame):
     rows = [(number, f"a b c d w{number}") for number in range(25_000)]
     shared = _shared_grams(_distinct_lines(frame(TEXTS, rows)), 4)

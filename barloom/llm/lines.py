@@ -23,29 +23,40 @@ is the line's reach in the bucket. Lines are paired only within each other's rea
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
+from string import ascii_lowercase
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
 from barloom.llm.components import connected_components
 from barloom.llm.runtime import one_per_id, spread, stored
-from barloom.operators.sizing import broadcast_limit, measure, on_all_cores, settle
+from barloom.operators.sizing import broadcast_if_small, broadcast_limit, measure, on_all_cores, settle
 from barloom.operators.skew import DEFAULT_HOT_ROWS, PIECES, HotKeys, lookup_join
+from barloom.session import setting
 
-# A run of letters, marks and digits. The range in the middle only spares plain letters the slower Unicode tests.
-WORD = r"[\p{L}\p{M}\p{N}][a-z]*[\p{L}\p{M}\p{N}]*"
+# A word is a run of letters, marks and digits.
+IN_WORD = r"\p{L}\p{M}\p{N}"
+# What parts words besides a space. Listing the plain letters only spares them the slower Unicode tests.
+SEPARATOR = f"[[^ {ascii_lowercase}]&&[^{IN_WORD}]]"
 CODE_BYTES = 3
 
 # Longer grams are rarer. A low similarity needs shorter ones, or its edits could spoil them all.
 MAX_GRAM_WORDS = 4
 # Grams are counted in up to this many passes, so that only a share of them is in shuffle files at a time.
-N_PASSES = 4
+N_PASSES = 2
 # Fewer words than these aren't worth a further pass.
 WORDS_PER_PASS = 10_000_000
+# About so many grams are sorted as one array.
+GRAMS_PER_SHARD = 50_000
+# Lists that are being gathered can't spill, so their tasks read only so many bytes and hold only so many lists.
+TASK_BYTES, MAX_LISTS = 8 << 20, 200_000
+# Hashes hardly repeat, so Parquet would build its dictionaries in vain.
+NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 # A bucket is crowded if more than so many of its lines are outside its largest group.
 MAX_OUTSIDERS = 8
 # The greatest count that fits into a bucket's leading bits.
@@ -92,13 +103,14 @@ def first_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
     lines = _distinct_lines(docs.select("doc_id", "text"))
     with broadcast_limit(MAX_BROADCAST_BYTES):
         groups = _similar_lines(lines.drop("first"), min_similarity)
-    grouped = lines.select("line", "first").join(groups, "line", "left")
-    firsts = grouped.groupBy(F.coalesce("group", "line")).agg(F.min("first").alias("first")).select("first.*")
+    groups, places = broadcast_if_small(groups), lines.select("line", "first")
+    linked = places.join(groups, "line").groupBy("group").agg(F.min("first").alias("first"))
+    firsts = places.join(groups, "line", "left_anti").union(linked).select("first.*")
     return stored(firsts.groupBy("doc_id").agg(F.collect_list("number").alias("firsts")))
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Per ``line``, the hash of its words: ``n_words``, ``codes``, its ``n`` occurrences and the ``first`` of these.
+    """Per distinct ``line``, a small number: ``n_words``, ``codes``, its ``n`` occurrences and the ``first`` of these.
 
     A word's code is one of the million characters beyond the basic plane, chosen by its hash and packed in bytes.
     """
@@ -109,7 +121,10 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     coded = words.selectExpr("place", "xxhash64(words) AS line", f"unhex(concat_ws('', {digits})) AS codes")
     totals = F.first("codes").alias("codes"), F.count("*").alias("n"), F.min("place").alias("first")
     distinct = coded.groupBy("line").agg(*totals).withColumn("n_words", F.expr(f"int(length(codes) / {CODE_BYTES})"))
-    return stored(distinct.where("n_words > 0"))
+    numbered = _in_blocks(distinct.where("n_words > 0").withColumn("line", F.monotonically_increasing_id()))
+    # Such an id has its task's number above 33 bits for the row. Interleaving the tasks makes it short.
+    n_tasks = (numbered.agg(F.max(F.shiftright("line", 33))).first()[0] or 0) + 1
+    return numbered.withColumn("line", F.expr(f"(line & {2**33 - 1}) * {n_tasks} + shiftright(line, 33)"))
 
 
 def _grams(lines: DataFrame, length: int) -> DataFrame:
@@ -121,26 +136,63 @@ def _grams(lines: DataFrame, length: int) -> DataFrame:
 
 
 def _shared_grams(lines: DataFrame, length: int) -> DataFrame:
-    """``line`` and ``bucket`` for the grams that may occur again.
+    """``line`` and ``bucket`` for the grams that may occur again, of lines that :func:`_in_blocks` has stored.
 
     A bucket is a gram's hash with its uses in the leading bits, so buckets sort rarest first. A hot gram isn't
     counted but taken as most used. It goes through the same pass as the others, dealt out by its lines.
+
+    Shuffling and sorting a row per gram would cost more than all other steps. So a use is packed into one number,
+    the gram's hash with the line in its last bits, and a task sends one array of these to each shard of the grams.
+    Grams whose shortened hashes agree count as one, which can add candidates but loses none.
     """
-    probe = _grams(lines.where(F.pmod("line", F.lit(HOT_GRAM_STRIDE)) == 0), length)
-    hot = HotKeys(probe, ["gram"], DEFAULT_HOT_ROWS // HOT_GRAM_STRIDE)
-    n_passes = min(N_PASSES, _total(lines, "n_words") // WORDS_PER_PASS + 1)
+    probe = _grams(lines.where(F.pmod(F.xxhash64("line"), F.lit(HOT_GRAM_STRIDE)) == 0), length)
+    n_words, last_line = (value or 0 for value in lines.agg(F.sum("n_words"), F.max("line")).first())
+    n_passes, line_bits = min(N_PASSES, n_words // WORDS_PER_PASS + 1), last_line.bit_length()
+    n_shards, line_mask = n_words // n_passes // GRAMS_PER_SHARD + 1, f"{2**line_bits - 1}L"
 
-    def counted(number: int) -> DataFrame:
+    def counted(number: int, hot: HotKeys) -> DataFrame:
         share = hot.mark(_grams(lines, length).where(F.pmod("gram", F.lit(n_passes)) == number))
-        share = share.withColumn("gram", F.shiftrightunsigned("gram", 1))
-        # A hot gram's key is negative and mixed with its line. One key sorts faster than a gram and a salt would.
-        salt = "~shiftrightunsigned(line, 1)"
-        keyed = share.selectExpr("line", f"if({PIECES} IS NULL, gram, gram ^ {salt}) AS key")
-        repeated = keyed.withColumn("uses", F.count("*").over(Window.partitionBy("key"))).where("uses > 1 OR key < 0")
-        uses, gram = f"if(key < 0, {MAX_USES}, least(uses, {MAX_USES}))", f"if(key < 0, key ^ {salt}, key)"
-        return stored(repeated.selectExpr("line", f"shiftleft({uses}, 48) + shiftright({gram}, 15) AS bucket"))
-
-    return reduce(DataFrame.union, map(counted, range(n_passes)))
+        # The shards of hot grams are negative.
+        shard = f"if({PIECES} IS NULL, pmod(gram, {n_passes * n_shards}), ~pmod(xxhash64(line), {n_shards}))"
+        packed = share.selectExpr(f"{shard} AS shard", f"(gram & ~{line_mask}) | line AS use")
+        uses = f"if(shard < 0, {MAX_USES}L, least(size(uses), {MAX_USES}L))"
+        gram = f"shiftrightunsigned(xxhash64(greatest(shard, -1), uses[0] & ~{line_mask}), 16)"
+        buckets = _repeats(packed, line_bits).selectExpr("uses", f"shiftleft({uses}, 48) + {gram} AS bucket")
+        entries = buckets.selectExpr("explode(uses) AS use", "bucket")
+        return stored(entries.selectExpr(f"use & {line_mask} AS line", "bucket"), **NO_DICTIONARY)
+
+    with _gathering(lines.sparkSession, n_words // n_passes):
+        hot = HotKeys(probe, ["gram"], DEFAULT_HOT_ROWS // HOT_GRAM_STRIDE)
+        return reduce(DataFrame.union, (counted(number, hot) for number in range(n_passes)))
+
+
+def _repeats(packed: DataFrame, line_bits: int) -> DataFrame:
+    """``shard`` and the packed ``uses`` of each gram that has several. Each use of a hot gram is a row of its own."""
+    ordered = packed.groupBy("shard").agg(F.sort_array(F.collect_list("use")).alias("uses"))
+    same = f"shiftright(uses[at] ^ get(uses, at + 1), {line_bits}) = 0"
+    tied = ordered.withColumn("tied", F.expr(f"filter(sequence(0, size(uses) - 1), at -> {same})"))
+    firsts = "filter(tied, (at, n) -> NOT get(tied, n - 1) <=> at - 1)"
+    lasts = "filter(tied, (at, n) -> NOT get(tied, n + 1) <=> at + 1)"
+    runs = f"zip_with({firsts}, {lasts}, (first, last) -> slice(uses, first + 1, last - first + 2))"
+    return tied.selectExpr("shard", f"explode(if(shard < 0, transform(uses, use -> array(use)), {runs})) AS uses")
+
+
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """Store lines uncompressed in small row groups, so that the bytes a task reads bound its words."""
+    return stored(lines, compression="none", **{"parquet.block.size": str(TASK_BYTES // 2)}, **NO_DICTIONARY)
+
+
+@contextmanager
+def _gathering(spark: SparkSession, n_numbers: int) -> Iterator[None]:
+    """Let ``collect_list`` gather so many numbers without sorting their rows, in tasks small enough to hold them."""
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * n_numbers // TASK_BYTES)
+    with (
+        setting(spark, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", str(MAX_LISTS)),
+        setting(spark, "spark.sql.files.maxPartitionBytes", str(TASK_BYTES)),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TASK_BYTES)),
+        setting(spark, "spark.sql.shuffle.partitions", str(n_tasks)),
+    ):
+        yield
 
 
 def _in_buckets(lines: DataFrame, min_similarity: float, length: int) -> DataFrame:
@@ -149,8 +201,8 @@ def _in_buckets(lines: DataFrame, min_similarity: float, length: int) -> DataFra
     In the first bucket that they share, neither has more words than the other's reach.
     """
     # A task holds about one gram of a line, so gathering them before the shuffle would gain nothing.
-    shared = _shared_grams(lines, length).repartition("line")
-    gathered = shared.groupBy("line").agg(F.collect_list("bucket").alias("grams"))
+    shared = _shared_grams(lines, length)
+    gathered = shared.repartition("line").groupBy("line").agg(F.collect_list("bucket").alias("grams"))
 
     # So many grams survive at least, also against a longer line, whose further words outweigh its further edits.
     n_intact = f"n_words + {1 - length % 2} - int({length} * {_edit_budget('n_words', min_similarity)})"
@@ -158,7 +210,9 @@ def _in_buckets(lines: DataFrame, min_similarity: float, length: int) -> DataFra
     prefix = f"slice(sort_array(grams), 1, greatest(size(grams) - ({n_intact}) + 1, 0))"
     sized = gathered.join(lines.drop("codes"), "line").where(f"size(grams) >= {n_intact}")
     kept = "line", "n_words", "n"
-    prefixes = stored(sized.selectExpr(f"array_distinct({prefix}) AS buckets", "size(grams) AS n_shared", *kept))
+    prefixes = sized.selectExpr(f"array_distinct({prefix}) AS buckets", "size(grams) AS n_shared", *kept)
+    with _gathering(lines.sparkSession, shared.count()):
+        prefixes = stored(prefixes, **NO_DICTIONARY)
 
     # The greatest length for which the grams from this place on are still as many as must survive.
     intact_share = max(1 - length * (1 - min_similarity), 1e-9)
@@ -185,7 +239,7 @@ def _similar_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
     """``line`` and its connected ``group``, for the distinct lines that are linked to another."""
     length = max((n for n in range(2, MAX_GRAM_WORDS + 1) if n * (1 - min_similarity) < 0.9), default=1)
     members = _members(lines, min_similarity, length)
-    lines = stored(_spelled(_among(lines, members)))
+    lines = stored(_spelled(_among(lines, members)), **NO_DICTIONARY)
     spelled = lines.select("line", "spelling")
     spelled_bytes = measure(spelled).bytes
 
@@ -194,7 +248,7 @@ def _similar_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
 
     groups, others, work = _compared_with_pivots(members, verify)
     if length > 1 and (n_pairs := _total(work.where("is_crowded"), "n_pairs")):
-        alike = stored(spread(_among(lines.drop("spelling"), others.where("is_crowded")), "line"))
+        alike = _in_blocks(spread(_among(lines.drop("spelling"), others.where("is_crowded")), "line"))
         by_word = _compared_with_pivots(_members(alike, min_similarity, 1), verify, groups)
         groups = by_word.groups
         if _total(by_word.work, "n_pairs") < n_pairs:
@@ -213,7 +267,7 @@ def _across_groups(others: DataFrame) -> DataFrame:
 
 
 def _among(lines: DataFrame, members: DataFrame) -> DataFrame:
-    return lines.join(members.select("line").distinct(), "line", "left_semi")
+    return lines.join(broadcast_if_small(members.select("line").distinct()), "line", "left_semi")
 
 
 def _total(rows: DataFrame, column: str) -> int:
@@ -268,8 +322,8 @@ def _joined(known_groups: tuple[DataFrame, int] | None, links: DataFrame) -> Dat
 
 def _spelled(lines: DataFrame) -> DataFrame:
     """Add a ``spelling`` with one character per word, for ``levenshtein`` to compare."""
-    characters = F.regexp_replace(F.hex("codes"), f".{{{2 * CODE_BYTES}}}", "00$0")
-    return lines.withColumn("spelling", F.decode(F.unhex(characters), "UTF-32"))
+    digits = f"transform(sequence(1, length(codes), {CODE_BYTES}), at -> hex(substring(codes, at, {CODE_BYTES})))"
+    return lines.withColumn("spelling", F.expr(f"decode(unhex(concat_ws('00', '', {digits})), 'UTF-32')"))
 
 
 def _verified(candidates: DataFrame, spelled: DataFrame, spelled_bytes: int, min_similarity: float) -> DataFrame:
@@ -293,11 +347,11 @@ def _lines(text: Column) -> Column:
 
 
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), SEPARATOR, " "), " "), "")
 
 
 def _has_words(text: Column) -> Column:
-    return text.isNotNull() & F.lower(text).rlike(WORD)
+    return text.isNotNull() & F.lower(text).rlike(f"[{IN_WORD}]")
 
 
 def _kept_lines(text: Column, firsts: Column) -> Column:

@@ -26,15 +26,16 @@ ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, where they outlive any executor.
 
     The shuffle files behind them are released at once, and the table when the program ends.
+    The ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = f"{Folder.temporary(spark).uri}/rows"
     with setting(spark, DROP_SHUFFLE_FILES, "true"):
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -15,6 +15,7 @@ from barloom.llm.lines import (
     deduplicate_lines,
     drop_repeated_lines,
 )
+from barloom.llm.runtime import stored
 from barloom.operators.sizing import fits_broadcast
 from tests.compare import assert_rows, physical_plan
 from tests.llm.corpus import TEXTS, components, edited, prose, with_clashing_columns, words
@@ -185,6 +186,47 @@ def test_hot_grams_are_all_kept_without_a_scan_and_join_of_their_own(frame):
     assert not regex.search("Join|Generate", physical_plan(shared))
 
 
+def _shuffled_rows(plan):
+    """How many rows a physical plan has shuffled."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return _shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(_shuffled_rows(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
+def test_grams_are_counted_without_shuffling_a_row_for_each(frame, monkeypatch):
+    texts = [" ".join([*(f"w{number}x{at}" for at in range(198)), f"end {number // 2}"]) for number in range(100)]
+    lines, n_shuffled = _distinct_lines(frame(TEXTS, enumerate(texts))), []
+
+    def watched(rows, **options):
+        rows.collect()
+        n_shuffled.append(_shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return stored(rows, **options)
+
+    monkeypatch.setattr("barloom.llm.lines.stored", watched)
+    assert_rows(_shared_grams(lines, 4).selectExpr("shiftright(bucket, 48) AS uses"), [(2,)] * 100)
+    assert 0 < sum(n_shuffled) <= len(texts)
+
+
+def test_the_uses_of_grams_are_exact_across_shards_and_passes(frame, monkeypatch):
+    rng = random.Random(5)
+    lines = sorted({tuple(rng.choices("abcdef", k=rng.randint(1, 30))) for _ in range(200)})
+    uses = Counter(("", "", *line, "", "")[at : at + 4] for line in lines for at in range(len(line) + 1))
+    monkeypatch.setattr("barloom.llm.lines.WORDS_PER_PASS", 100)
+    monkeypatch.setattr("barloom.llm.lines.GRAMS_PER_SHARD", 5)
+    shared = _shared_grams(_distinct_lines(frame(TEXTS, enumerate(map(" ".join, lines)))), 4)
+    counts = shared.groupBy("bucket").count().selectExpr("shiftright(bucket, 48) AS uses", "count")
+    assert_rows(counts, [(n, n) for n in uses.values() if n > 1])
+
+
+def test_words_end_at_anything_but_letters_marks_and_digits(frame):
+    between = [*map(chr, range(11, 256)), *"\x00\t\u0301\u0663\u2003\u2028\u4e2d\u3002\U0001f600\U00010400"]
+    rows = [(number, f"a{number} b\n A{number}{each}{each}B ") for number, each in enumerate(between)]
+    assert_rows(deduplicate_lines(frame(TEXTS, rows)), all_pairs(rows))
+
+
 def test_the_search_keeps_its_broadcasts_small_and_links_across_passes(spark, frame, rows, monkeypatch):
     too_large, would_broadcast = MAX_BROADCAST_BYTES + 1, []
 
